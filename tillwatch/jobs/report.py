@@ -84,8 +84,9 @@ class WrittenReport:
         """The three rankings in one table. ``report`` names the folder of each row."""
         parts = [self.read(each).withColumn("report", F.lit(each.name)) for each in RANKING_FOLDERS]
         rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        count = F.coalesce("count", "alertCount").alias("count")
         return rows.select(
-            "report", "position", "orderId", "userId", "total", "createdAt", "razon", "count"
+            "report", "position", "orderId", "userId", "total", "createdAt", "razon", count
         )
 
 

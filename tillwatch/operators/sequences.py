@@ -43,6 +43,11 @@ class Measure:
         window = Window.partitionBy(*by).orderBy(*keys).rowsBetween(*self.frame)
         return self.fold(value).over(window)
 
+    def over_slices(self, summary: Column, by: Sequence[str]) -> Column:
+        """What a slice takes over. A running frame covers the slice's own rows by itself."""
+        frame = _BEFORE if self.frame == _SO_FAR else self.frame
+        return replace(self, frame=frame).over(summary, by, [_SLICE])
+
 
 def running_sum(value: Column | str) -> Measure:
     """The sum up to and including the row. Null counts as 0."""
@@ -133,7 +138,7 @@ class Sequences:
             *(each.summarise(each.value, sort_key).alias(name) for name, each in measures.items())
         )
         carried = [
-            each.over(F.col(name), self.by, [_SLICE]).alias(name) for name, each in measures.items()
+            each.over_slices(F.col(name), self.by).alias(name) for name, each in measures.items()
         ]
         return summaries.select(F.struct(*self.by, _SLICE, *carried).alias("_carry"))
 

@@ -31,7 +31,8 @@ def gather_cases(orders: DataFrame, alerts: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("razon")).alias("razones"),
     )
     alerted = lookup(orders, alerted_ids(alerts), ["order_id"], "semi")
-    return latest_versions(alerted).select(*CURRENT_ORDER_COLUMNS).join(gathered, "order_id")
+    current = latest_versions(alerted).select(*CURRENT_ORDER_COLUMNS).drop("stored_at")
+    return current.join(gathered, "order_id")
 
 
 def draw_weekly_sample(
