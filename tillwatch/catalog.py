@@ -4,178 +4,142 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs.backfill import backfill_order_events
-from tillwatch.jobs.compact import compact_history_files
-from tillwatch.jobs.export import (
-    encode_order_events,
-    history_roundtrip_report,
-    write_history_folders,
-)
-from tillwatch.jobs.incremental import incremental_daily_summary
-from tillwatch.jobs.ingest import (
-    decode_local_datetime,
-    quarantine_bad_lines,
-    read_alert_files,
-    read_order_files,
-)
-from tillwatch.jobs.merge import merge_alert_files, merge_order_files
-from tillwatch.jobs.report import (
-    batch_report,
-    batch_report_by_prefix,
-    batch_report_rerun,
-    date_range_summary,
-)
-from tillwatch.jobs.synthesize import (
-    sample_alerts_from_orders,
-    synthesize_bulk_history,
-    tag_order_reasons,
-)
-from tillwatch.plans.behaviour.patterns import (
-    double_submitted_orders,
-    split_orders_under_limit,
-    user_spend_outliers,
-)
-from tillwatch.plans.behaviour.policies import alert_cooldown, orders_after_alert
-from tillwatch.plans.behaviour.velocity import order_velocity
-from tillwatch.plans.estimates.distinct import approx_active_users, approx_alerted_share
-from tillwatch.plans.estimates.distribution import approx_heavy_users, approx_total_quantiles
-from tillwatch.plans.models.anomalies import order_anomaly_scores
-from tillwatch.plans.models.clipping import clipped_total_limits
-from tillwatch.plans.models.forecast import hourly_order_forecast
-from tillwatch.plans.models.propensity import alert_propensity_model
-from tillwatch.plans.models.segments import user_segments
-from tillwatch.plans.quality.fields import field_quality_by_day, late_arrivals_by_day
-from tillwatch.plans.quality.gaps import order_id_gaps
-from tillwatch.plans.quality.raw_files import history_folder_inventory, json_field_drift
-from tillwatch.plans.quality.reconciliation import alert_order_mismatches, corrected_summary
-from tillwatch.plans.quality.versions import order_versions
-from tillwatch.plans.reasons.combinations import frequent_reason_sets, reason_pairs
-from tillwatch.plans.reasons.rules import (
-    alert_rate_by_total_and_items,
-    reason_threshold_fit,
-    rule_threshold_backtest,
-)
-from tillwatch.plans.reasons.texts import reason_templates, reason_text_groups
-from tillwatch.plans.reasons.usage import reason_exposure, reason_weekly_trend
-from tillwatch.plans.report.cases import alerted_orders, weekly_review_sample
-from tillwatch.plans.report.daily_rankings import (
-    daily_highest_order_totals,
-    daily_top_users_by_alerts,
-)
-from tillwatch.plans.report.headline import daily_summary, history_summary
-from tillwatch.plans.report.rankings import (
-    alert_reason_frequency,
-    highest_order_totals,
-    top_users_by_alerts,
-)
-from tillwatch.plans.trends.delays import detection_delay_by_day
-from tillwatch.plans.trends.drift import order_total_drift
-from tillwatch.plans.trends.hours import hour_of_week_profile, hourly_alert_spikes
-from tillwatch.plans.trends.periods import calendar_rollup, rolling_week_metrics
-from tillwatch.plans.users.links import user_rings, user_risk_propagation
-from tillwatch.plans.users.offenders import (
-    smoothed_user_alert_rate,
-    user_alert_concentration,
-    user_alert_streaks,
-)
-from tillwatch.plans.users.profiles import user_profile, weekly_cohort_retention
-from tillwatch.streaming.alerts import stream_dedupe_alerts, stream_rule_alerts
-from tillwatch.streaming.figures import (
-    stream_hourly_order_metrics,
-    stream_reason_sliding_counts,
-    stream_summary,
-    stream_top_users_by_alerts,
+from tillwatch.jobs import (
+    backfill,
+    compact,
+    export,
+    incremental,
+    ingest,
+    merge,
+    recover,
+    report_runs,
+    synthesize,
 )
+from tillwatch.plans.behaviour import patterns, policies, velocity
+from tillwatch.plans.estimates import distinct, distribution
+from tillwatch.plans.models import anomalies, clipping, forecast, propensity, segments
+from tillwatch.plans.quality import fields, gaps, incidents, raw_files, reconciliation, versions
+from tillwatch.plans.reasons import combinations, rules, texts, usage
+from tillwatch.plans.report import cases, daily_rankings, headline, rankings
+from tillwatch.plans.trends import delays, drift, hours, periods
+from tillwatch.plans.users import links, offenders, profiles
+from tillwatch.streaming import alerts, figures, orders, sessions
 from tillwatch.streaming.ingest import stream_ingest_history_files
-from tillwatch.streaming.orders import stream_current_orders, stream_order_alert_match
-from tillwatch.streaming.sessions import stream_user_sessions
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_ALL = (
-    backfill_order_events,
-    compact_history_files,
-    encode_order_events,
-    write_history_folders,
-    history_roundtrip_report,
-    incremental_daily_summary,
-    read_order_files,
-    read_alert_files,
-    quarantine_bad_lines,
-    decode_local_datetime,
-    merge_order_files,
-    merge_alert_files,
-    batch_report,
-    batch_report_rerun,
-    batch_report_by_prefix,
-    date_range_summary,
-    synthesize_bulk_history,
-    tag_order_reasons,
-    sample_alerts_from_orders,
-    alerted_orders,
-    weekly_review_sample,
-    daily_top_users_by_alerts,
-    daily_highest_order_totals,
-    history_summary,
-    daily_summary,
-    top_users_by_alerts,
-    highest_order_totals,
-    alert_reason_frequency,
-    field_quality_by_day,
-    late_arrivals_by_day,
-    order_id_gaps,
-    history_folder_inventory,
-    json_field_drift,
-    alert_order_mismatches,
-    corrected_summary,
-    order_versions,
-    detection_delay_by_day,
-    order_total_drift,
-    hour_of_week_profile,
-    hourly_alert_spikes,
-    calendar_rollup,
-    rolling_week_metrics,
-    reason_pairs,
-    frequent_reason_sets,
-    alert_rate_by_total_and_items,
-    rule_threshold_backtest,
-    reason_threshold_fit,
-    reason_templates,
-    reason_text_groups,
-    reason_weekly_trend,
-    reason_exposure,
-    user_rings,
-    user_risk_propagation,
-    user_alert_concentration,
-    user_alert_streaks,
-    smoothed_user_alert_rate,
-    user_profile,
-    weekly_cohort_retention,
-    double_submitted_orders,
-    split_orders_under_limit,
-    user_spend_outliers,
-    orders_after_alert,
-    alert_cooldown,
-    order_velocity,
-    approx_alerted_share,
-    approx_active_users,
-    approx_total_quantiles,
-    approx_heavy_users,
-    order_anomaly_scores,
-    clipped_total_limits,
-    hourly_order_forecast,
-    alert_propensity_model,
-    user_segments,
-    stream_dedupe_alerts,
-    stream_rule_alerts,
-    stream_summary,
-    stream_top_users_by_alerts,
-    stream_hourly_order_metrics,
-    stream_reason_sliding_counts,
-    stream_ingest_history_files,
-    stream_current_orders,
-    stream_order_alert_match,
-    stream_user_sessions,
-)
+SUBJECTS: dict[str, tuple[Query, ...]] = {
+    "The report": (
+        report_runs.batch_report,
+        report_runs.batch_report_rerun,
+        report_runs.batch_report_by_prefix,
+        report_runs.date_range_summary,
+        headline.history_summary,
+        headline.daily_summary,
+        rankings.top_users_by_alerts,
+        rankings.highest_order_totals,
+        rankings.alert_reason_frequency,
+        daily_rankings.daily_top_users_by_alerts,
+        daily_rankings.daily_highest_order_totals,
+        cases.alerted_orders,
+        cases.weekly_review_sample,
+    ),
+    "Writing histories": (
+        synthesize.synthesize_bulk_history,
+        synthesize.tag_order_reasons,
+        synthesize.sample_alerts_from_orders,
+        export.encode_order_events,
+        export.write_history_folders,
+        export.history_roundtrip_report,
+        backfill.backfill_order_events,
+    ),
+    "Reading and upkeep": (
+        ingest.read_order_files,
+        ingest.read_alert_files,
+        ingest.decode_local_datetime,
+        ingest.quarantine_bad_lines,
+        recover.recover_lost_events,
+        compact.compact_history_files,
+        merge.merge_order_files,
+        merge.merge_alert_files,
+        incremental.incremental_daily_summary,
+    ),
+    "Data quality": (
+        raw_files.history_folder_inventory,
+        raw_files.json_field_drift,
+        raw_files.live_bulk_overlap,
+        fields.field_quality_by_day,
+        fields.late_arrivals_by_day,
+        incidents.storage_outages,
+        incidents.wrong_clock_events,
+        versions.order_versions,
+        gaps.order_id_gaps,
+        reconciliation.alert_order_mismatches,
+        reconciliation.corrected_summary,
+    ),
+    "Trends": (
+        periods.calendar_rollup,
+        periods.rolling_week_metrics,
+        hours.hour_of_week_profile,
+        hours.hourly_alert_spikes,
+        delays.detection_delay_by_day,
+        drift.order_total_drift,
+    ),
+    "Reasons and rules": (
+        texts.reason_templates,
+        texts.reason_text_groups,
+        usage.reason_weekly_trend,
+        usage.reason_exposure,
+        combinations.reason_pairs,
+        combinations.frequent_reason_sets,
+        rules.alert_rate_by_total_and_items,
+        rules.rule_threshold_backtest,
+        rules.reason_threshold_fit,
+    ),
+    "Users": (
+        profiles.user_profile,
+        profiles.weekly_cohort_retention,
+        offenders.user_alert_concentration,
+        offenders.user_alert_streaks,
+        offenders.smoothed_user_alert_rate,
+        links.user_rings,
+        links.user_risk_propagation,
+    ),
+    "Behaviour": (
+        velocity.order_velocity,
+        patterns.double_submitted_orders,
+        patterns.split_orders_under_limit,
+        patterns.user_spend_outliers,
+        policies.orders_after_alert,
+        policies.alert_cooldown,
+    ),
+    "Estimates": (
+        distinct.approx_alerted_share,
+        distinct.approx_active_users,
+        distribution.approx_total_quantiles,
+        distribution.approx_heavy_users,
+    ),
+    "Models": (
+        propensity.alert_propensity_model,
+        anomalies.order_anomaly_scores,
+        segments.user_segments,
+        clipping.clipped_total_limits,
+        forecast.hourly_order_forecast,
+    ),
+    "Streaming": (
+        stream_ingest_history_files,
+        figures.stream_summary,
+        figures.stream_top_users_by_alerts,
+        figures.stream_hourly_order_metrics,
+        figures.stream_reason_sliding_counts,
+        alerts.stream_dedupe_alerts,
+        alerts.stream_rule_alerts,
+        orders.stream_current_orders,
+        orders.stream_order_alert_match,
+        sessions.stream_user_sessions,
+    ),
+}
 
-QUERIES: dict[str, Query] = {query.__name__: query for query in _ALL}
+QUERIES: dict[str, Query] = {
+    query.__name__: query for queries in SUBJECTS.values() for query in queries
+}

@@ -6,6 +6,7 @@ for orders, ``detected`` for alerts). The JSON names appear only where files are
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -63,9 +64,13 @@ class EventKind:
         columns = [f"{field.column} {field.sql_type}" for field in self.fields]
         return ", ".join([*columns, "folder_date date"])
 
+    @cached_property
+    def _decoded_time(self) -> Column:
+        return decode_time_array(self.time_array.column)
+
     def with_time(self, rows: DataFrame) -> DataFrame:
         """Add the decoded event time to rows that hold the time array."""
-        return rows.withColumn(self.time, decode_time_array(self.time_array.column))
+        return rows.withColumn(self.time, self._decoded_time)
 
     def from_json_names(self, rows: DataFrame) -> DataFrame:
         """Turn freshly parsed JSON rows into event rows."""
@@ -81,6 +86,15 @@ class EventKind:
         return [*self.stored_fields()[:-1], F.col(self.time).alias(self.time_array.json_name)]
 
 
+def timed(events: DataFrame, time: str) -> DataFrame:
+    """The event rows that have a ``created`` or ``detected`` time.
+
+    Spark copies a column's whole expression into every filter that names it. Passing the time
+    through a generator has it decoded once, while other filters still reach the scan.
+    """
+    return events.withColumn(time, F.explode(F.array(time))).where(F.col(time).isNotNull())
+
+
 ORDERS = EventKind(
     name="order",
     event_type="CREATED",

@@ -24,3 +24,8 @@ def amount_sum(amount: Column | str) -> Column:
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``, 0.0 if there is no whole."""
     return or_zero(F.try_divide(part, whole) * 100.0)
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Whole-number division towards zero, exact also where a double is not."""
+    return F.call_function("div", dividend, F.lit(divisor))

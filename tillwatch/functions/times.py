@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.amounts import quotient
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -15,28 +17,38 @@ def decode_time_array(parts: Column | str, zone: str = "UTC") -> Column:
     """The instant that ``[year, month, day, hour, minute, second, nanosecond]`` names in a zone.
 
     The nanosecond is optional and is rounded half-up to microseconds; second 60 starts the next
-    minute. An array that is too short or names no real time gives null, never an error. A local
-    time skipped by daylight saving moves forward, and a doubled one takes the earlier instant.
+    minute. An array that is too short or names no real time in the years 0 to 9999 gives null,
+    never an error. A local time skipped by daylight saving moves forward, and a doubled one takes
+    the earlier instant.
     """
-    *up_to_minute, second, nanosecond = (F.get(parts, index) for index in range(7))
+    year, *month_to_minute, second, nanosecond = (F.get(parts, index) for index in range(7))
+    up_to_minute = [F.when(year.between(0, 9999), year), *month_to_minute]
     nanos = second.cast("bigint") * 1_000_000_000 + F.coalesce(nanosecond, F.lit(0))
-    micros = F.floor((nanos + 500) / 1000)
+    micros = quotient(nanos + 500, 1000)
     within_minute = (nanos > -500) & (micros <= MINUTE * MICROS_PER_SECOND)
-    minute = F.try_make_timestamp_ntz(*up_to_minute, F.lit(0))
-    instant = F.when(within_minute, F.timestamp_micros(_clock_micros(minute) + micros))
+    minute = (F.try_make_timestamp_ntz(*up_to_minute, F.lit(0)) - F.expr(_EPOCH)).cast("bigint")
+    instant = F.when(within_minute, F.timestamp_micros(minute * MICROS_PER_SECOND + micros))
     return instant if zone == "UTC" else F.to_utc_timestamp(instant, zone)
 
 
-def encode_time_array(clock: Column) -> Column:
-    """The seven-element time array of a ``timestamp_ntz`` value, null if it is null."""
-    calendar = [part(clock) for part in (F.year, F.month, F.dayofmonth, F.hour, F.minute, F.second)]
-    nanosecond = F.pmod(_clock_micros(clock), F.lit(MICROS_PER_SECOND)) * 1000
-    return F.when(clock.isNotNull(), F.array(*calendar, nanosecond.cast("int")))
+def encode_time_array(instant: Column | str) -> Column:
+    """The seven-element time array of an instant in UTC, null if it is null."""
+    date = utc_date(instant)
+    micros = F.pmod(F.unix_micros(instant), F.lit(DAY * MICROS_PER_SECOND))
+    seconds = quotient(micros, MICROS_PER_SECOND)
+    clock = (
+        quotient(seconds, HOUR),
+        quotient(seconds % HOUR, MINUTE),
+        seconds % MINUTE,
+        micros % MICROS_PER_SECOND * 1000,
+    )
+    parts = [F.year(date), F.month(date), F.dayofmonth(date), *(part.cast("int") for part in clock)]
+    return F.when(F.isnotnull(instant), F.array(*parts))
 
 
-def utc_clock(instant: Column | str) -> Column:
-    """What a UTC clock shows at an instant, as ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+def utc_instant(clock: Column) -> Column:
+    """The instant at which a UTC clock shows a ``timestamp_ntz`` value."""
+    return F.timestamp_seconds((clock - F.expr(_EPOCH)).cast("decimal(20,6)"))
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -63,6 +75,11 @@ def week_start(date: Column | str) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
+def days_from(date: Column | str, days: int) -> Column:
+    """An array of that many consecutive dates, beginning with the given one."""
+    return F.array(*(F.date_add(date, offset) for offset in range(days)))
+
+
 def plus_seconds(instant: Column | str, seconds: Column | int) -> Column:
     micros = F.lit(seconds).cast("bigint") * MICROS_PER_SECOND
     return F.timestamp_micros(F.unix_micros(instant) + micros)
@@ -71,7 +88,3 @@ def plus_seconds(instant: Column | str, seconds: Column | int) -> Column:
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """``later`` minus ``earlier`` in seconds, with microseconds."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND
-
-
-def _clock_micros(clock: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), clock)

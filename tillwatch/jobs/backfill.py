@@ -7,7 +7,7 @@ from pyspark.sql.types import TimestampType
 from tillwatch.events import ORDERS
 from tillwatch.functions.amounts import AMOUNT, or_zero
 from tillwatch.functions.layout import CHUNK_SIZE, JSON_WRITE_OPTIONS
-from tillwatch.functions.times import encode_time_array, utc_clock
+from tillwatch.functions.times import encode_time_array, utc_instant
 from tillwatch.sources.folders import read_events
 from tillwatch.sources.tables import load_table
 from tillwatch.storage import scratch_path
@@ -19,8 +19,9 @@ def events_from_order_table(order_table: DataFrame, line_items: DataFrame) -> Da
     A price that is not finite or does not fit an amount becomes null.
     """
     baskets = line_items.groupBy(F.col("l_orderkey").alias("o_orderkey")).count()
-    is_instant = isinstance(order_table.schema["o_orderdate"].dataType, TimestampType)
-    clock = utc_clock("o_orderdate") if is_instant else F.col("o_orderdate").cast("timestamp_ntz")
+    created = F.col("o_orderdate")
+    if not isinstance(order_table.schema["o_orderdate"].dataType, TimestampType):
+        created = utc_instant(created.cast("timestamp_ntz"))
     return order_table.join(baskets, "o_orderkey", "left").select(
         F.lit(ORDERS.event_type).alias("event_type"),
         F.current_timestamp().alias("stored_at"),
@@ -28,7 +29,7 @@ def events_from_order_table(order_table: DataFrame, line_items: DataFrame) -> Da
         F.col("o_custkey").cast("bigint").alias("user_id"),
         F.col("o_totalprice").try_cast(AMOUNT).alias("total"),
         or_zero("count").cast("int").alias("item_count"),
-        encode_time_array(clock).alias("created_at"),
+        encode_time_array(created).alias("created_at"),
     )
 
 

@@ -1,21 +1,19 @@
 """Rewriting the many one-event files of a history as few large ones."""
 
-import re
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.events import KINDS
 from tillwatch.functions.amounts import sum_or_zero
 from tillwatch.functions.layout import CHUNK_SIZE, DAY_COLUMNS, day_columns
-from tillwatch.operators.sequences import Sequences, running_sum
-from tillwatch.operators.skew import find_hot_keys
-from tillwatch.session import map_concurrently
+from tillwatch.operators.chunks import gather_full_chunks
+from tillwatch.operators.stacking import stack
 from tillwatch.sinks.folders import count_written_lines
-from tillwatch.sources.files import is_filled, split_lines
+from tillwatch.sources.files import file_lines, is_filled, split_lines
 from tillwatch.sources.tables import load_all_files
-from tillwatch.storage import Folder, materialize, scratch_path
+from tillwatch.storage import Folder, materialize, scratch_path, unique_name
 
 FOLDER = ("kind", "prefix", "folder_date")
 
@@ -28,36 +26,20 @@ class Compaction(NamedTuple):
 def compact_files(files: DataFrame, output_path: str, chunk_size: int = CHUNK_SIZE) -> Compaction:
     """Copy every non-blank line, unchanged, into the fewest files of at most ``chunk_size`` lines.
 
-    Each run writes ``KIND/PREFIX/year=/month=/day=`` folders below a new root. The root replaces
-    the previous one as ``compacted_root`` only once its line counts agree with the source, so
-    readers never meet a half-written or doubled history.
+    Each run writes ``kind=KIND/PREFIX/year=/month=/day=`` folders below a new root. The root
+    replaces the previous one as ``compacted_root`` only once its line counts agree with the
+    source, so readers never meet a half-written or doubled history.
     """
     spark = files.sparkSession
     published = Folder(spark, f"{output_path}/_published")
-    generation = f"{len(published.names()):06}-{uuid.uuid4().hex[:12]}"
+    generation = unique_name(f"{len(published.names()):06}")
     root = f"{output_path}/{generation}"
 
-    texts = files.where(~F.col("hidden")).select(
-        *FOLDER, "file_path", F.filter(split_lines("file_text"), is_filled).alias("lines")
-    )
-    sizes = materialize(texts.withColumn("lines", F.size("lines")))
-    chunks = _assign_chunks(texts, sizes, chunk_size)
-
-    def rewrite(history: tuple[str, str]) -> DataFrame:
-        kind, prefix = history
-        path = f"{root}/{kind}/{_folder_name(prefix)}"
-        own = chunks.where((F.col("kind") == kind) & (F.col("prefix") == prefix))
-        _write_chunks(own, path, chunk_size)
-        written = count_written_lines(spark, path)
-        return written.withColumns({"kind": F.lit(kind), "prefix": F.lit(prefix)})
-
-    counts = sizes
-    histories = sizes.select("kind", "prefix").distinct().collect()
-    for written in map_concurrently(spark, rewrite, histories):
-        counts = counts.unionByName(written, allowMissingColumns=True)
-    folders = materialize(_compare(counts))
+    _write_chunks(files, root, chunk_size)
+    folders = materialize(_compare(files, count_written_lines(spark, root, ["kind", "prefix"])))
     if not folders.where(F.col("source_lines") != F.col("line_count")).isEmpty():
         raise RuntimeError(f"the lines written to {root} do not add up to those of the source")
+    _restore_prefixes(spark, root)
     published.touch(generation)
     return Compaction(root, folders.drop("source_lines"))
 
@@ -70,47 +52,43 @@ def compacted_root(spark: SparkSession, output_path: str) -> str:
     return f"{output_path}/{generations[-1]}"
 
 
-def _assign_chunks(texts: DataFrame, sizes: DataFrame, chunk_size: int) -> DataFrame:
-    """Number each folder's lines from the files' line counts, so no text has to be sorted."""
-    in_order = Sequences.of(sizes, FOLDER, ["file_path"], find_hot_keys(sizes, FOLDER))
-    offsets = in_order.measure(end=running_sum("lines")).rows.select(
-        "kind", "prefix", "file_path", (F.col("end") - F.col("lines")).alias("offset")
-    )
-    return (
-        texts.join(offsets, ["kind", "prefix", "file_path"])
-        .select(*FOLDER, "offset", F.posexplode("lines").alias("index", "line"))
-        .withColumn("chunk", F.floor((F.col("offset") + F.col("index")) / chunk_size))
-    )
-
-
-def _write_chunks(chunks: DataFrame, path: str, chunk_size: int) -> None:
-    # A task gets whole chunks, of which only a folder's last is short, so no file is wasted.
+def _write_chunks(files: DataFrame, root: str, chunk_size: int) -> None:
+    origin = F.xxhash64("file_path", "line_no").alias("origin")
+    lines = file_lines(files).select(*FOLDER, "line", origin)
     (
-        chunks.repartition("folder_date", "chunk")
-        .select(*day_columns("folder_date"), "line")
+        gather_full_chunks(lines, FOLDER, chunk_size, lot="origin")
+        .select("kind", "prefix", *day_columns("folder_date"), "line")
         .write.option("maxRecordsPerFile", chunk_size)
-        .partitionBy(*DAY_COLUMNS)
-        .text(path)
+        .partitionBy("kind", "prefix", *DAY_COLUMNS)
+        .text(root)
     )
 
 
-def _compare(counts: DataFrame) -> DataFrame:
+def _compare(files: DataFrame, written: DataFrame) -> DataFrame:
     """Put the counts of source files and of written folders side by side."""
-    absent = {"line_count", "byte_count", "file_count"} - set(counts.columns)
-    counts = counts.withColumns({name: F.lit(0) for name in absent})
-    return counts.groupBy(*FOLDER).agg(
-        F.count("file_path").alias("files_before"),
-        sum_or_zero("lines").alias("source_lines"),
-        sum_or_zero("line_count").alias("line_count"),
-        sum_or_zero("byte_count").alias("byte_count"),
-        sum_or_zero("file_count").alias("files_after"),
+    lines = F.size(F.filter(split_lines("file_text"), is_filled)).alias("lines")
+    sources = files.where(~F.col("hidden")).select(*FOLDER, lines)
+    return (
+        stack(sources, written.fillna({"prefix": ""}))
+        .groupBy(*FOLDER)
+        .agg(
+            F.count("lines").alias("files_before"),
+            sum_or_zero("lines").alias("source_lines"),
+            sum_or_zero("line_count").alias("line_count"),
+            sum_or_zero("byte_count").alias("byte_count"),
+            sum_or_zero("file_count").alias("files_after"),
+        )
     )
 
 
-def _folder_name(prefix: str) -> str:
-    if not re.fullmatch(r"[^\W_][\w .=-]*", prefix):
-        raise ValueError(f"the prefix {prefix!r} cannot be used as the name of a folder")
-    return prefix
+def _restore_prefixes(spark: SparkSession, root: str) -> None:
+    """Give the ``prefix=NAME`` folders of the partitioned write their plain names."""
+    for kind in KINDS:
+        history = Folder(spark, f"{root}/kind={kind.name}")
+        for name in history.names():
+            prefix = name.removeprefix("prefix=")
+            if prefix not in (".", ".."):
+                history.rename(name, prefix)
 
 
 def compact_history_files(spark: SparkSession, data_dir: str) -> DataFrame:

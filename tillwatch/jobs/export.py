@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.events import ALERTS, ORDERS
+from tillwatch.events import ALERTS, ORDERS, timed
 from tillwatch.functions.layout import CHUNK_SIZE, day_folder, json_line
-from tillwatch.functions.times import encode_time_array, utc_clock, utc_date
+from tillwatch.functions.times import encode_time_array, utc_date
 from tillwatch.jobs.report import run_report
 from tillwatch.operators.skew import lookup
 from tillwatch.sinks.folders import count_written_lines, write_bulk_history
@@ -15,11 +15,11 @@ from tillwatch.storage import scratch_path
 
 def render_orders(orders: DataFrame) -> DataFrame:
     """The day ``folder`` and the JSON ``line`` of a new event for each complete order row."""
-    needed = ["order_id", "user_id", "total", "item_count", "stored_at", "created"]
-    events = orders.dropna(subset=needed).withColumns(
+    complete = orders.dropna(subset=["order_id", "user_id", "total", "item_count", "stored_at"])
+    events = timed(complete, "created").withColumns(
         {
             "event_type": F.lit(ORDERS.event_type),
-            "created_at": encode_time_array(utc_clock("created")),
+            "created_at": encode_time_array("created"),
         }
     )
     folder = day_folder(utc_date("created"))

@@ -1,4 +1,4 @@
-"""Keeping the headline figures of every day current while files keep arriving, some of them late."""
+"""Keeping every day's headline figures current while files keep arriving, some of them late."""
 
 import datetime
 from collections.abc import Sequence
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import ORDERS
-from tillwatch.functions.amounts import AMOUNT
-from tillwatch.plans.report.headline import alert_tallies, figures_from_tallies, order_tallies
+from tillwatch.functions.amounts import AMOUNT, AMOUNT_SUM
+from tillwatch.operators.stacking import stack
+from tillwatch.plans.report import headline
 from tillwatch.sinks.table import VersionedTable
 from tillwatch.sources.files import file_lines, with_line_events
 from tillwatch.sources.tables import load_all_files
@@ -21,6 +22,12 @@ RUN_CUTOFFS = (
 
 _FILE = ["kind", "file_path"]
 _COUNTED_FIELDS = f"orderId bigint, total {AMOUNT}, itemCount int"
+# A ledger row either names a handled file, or holds tallies and has no file_path.
+_LEDGER_SCHEMA = (
+    "run int, kind string, file_path string, folder_date date, order_id bigint, "
+    f"order_rows bigint, total_sum {AMOUNT_SUM}, total_rows bigint, item_sum bigint, "
+    "item_rows bigint, event_rows bigint"
+)
 
 
 class DailySummaryJob:
@@ -29,43 +36,48 @@ class DailySummaryJob:
     A ledger records each handled file together with its tallies, in one atomic update, so a file
     is parsed once and is neither lost nor counted twice. The summary is then refreshed from the
     ledger for the days that changed. Either step is skipped if it has already been done, so a
-    stopped run is simply started again under the same number.
+    stopped run is simply started again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ledger = VersionedTable(spark, f"{path}/ledger")
+        self.ledger = VersionedTable(spark, f"{path}/ledger", schema=_LEDGER_SCHEMA)
         self.summary = VersionedTable(spark, f"{path}/summary", key=["folder_date"])
 
-    def run(self, files: DataFrame, run: int | None = None) -> None:
-        """Handle the new ones among ``files``. Runs count from 1; by default the next one is due."""
-        if run is None:
-            run = max(self.summary.version, 0) + 1
-        self.record_files(files, run)
-        self.refresh_summary(run)
-
-    def record_files(self, files: DataFrame, run: int) -> None:
-        if self.ledger.version >= run:
-            return
-        if self.ledger.exists():
-            files = files.join(self.ledger.read(F.col("file_path").isNotNull()), _FILE, "anti")
-        entries = _tally_days(files).unionByName(files.select(*_FILE), allowMissingColumns=True)
-        self.ledger.update(entries.withColumn("run", F.lit(run)), version=run)
-
-    def refresh_summary(self, run: int) -> None:
-        # Days are compared as structs, so that the folders without a date are one day too.
+    @property
+    def due_run(self) -> int:
+        """The number of the next run, from 1. A stopped run keeps its number."""
+        return max(self.summary.version, 0) + 1
+
+    def run(self, files: DataFrame) -> None:
+        """Handle the new ones among ``files``."""
+        self.record_files(files)
+        self.refresh_summary()
+
+    def record_files(self, files: DataFrame) -> None:
+        """Enter the files that the ledger lacks. No text older than the oldest of them is read."""
+        handled = self.ledger.read(F.col("file_path").isNotNull())
+        new = files.join(handled, _FILE, "anti")
+        oldest = new.agg(F.unix_micros(F.min("modified_at"))).first()[0]
+        if oldest is not None:
+            new = new.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+            entries = stack(_tally_days(new), new.select(*_FILE))
+            self.ledger.update(entries.withColumn("run", F.lit(self.due_run)))
+
+    def refresh_summary(self) -> None:
+        """Recompute the days for which this run has brought rows, and finish the run."""
+        run, day = self.due_run, F.col("folder_date")
         tallies = self.ledger.read(F.col("file_path").isNull())
-        tallies = tallies.withColumn("day", F.struct("folder_date"))
-        changed_days = F.broadcast(
-            tallies.where(F.col("run") > self.summary.version)
-            .groupBy("day")
-            .agg(F.max("run").alias("last_run"))
-        )
-        by = ["folder_date", "last_run"]
-        due = tallies.join(changed_days, "day")
+        changed = tallies.where(F.col("run") == run).select(day).distinct()
+        days = {row.folder_date for row in changed.collect()}
+        due = tallies.where(day.isin(days - {None}) | (day.isNull() & F.lit(None in days)))
         is_order = F.col("kind") == ORDERS.name
-        alerts = alert_tallies(due.where(~is_order), by, F.sum("rows"))
-        both = due.where(is_order).unionByName(alerts, allowMissingColumns=True)
-        self.summary.update(figures_from_tallies(both, by), version=run)
+        alerts = headline.alert_tallies(due.where(~is_order), ["folder_date"], "event_rows")
+        refreshed = (
+            stack(due.where(is_order), alerts)
+            .groupBy(day)
+            .agg(F.lit(run).alias("last_run"), *headline.figures())
+        )
+        self.summary.update(refreshed, version=run)
 
 
 def _tally_days(files: DataFrame) -> DataFrame:
@@ -74,10 +86,11 @@ def _tally_days(files: DataFrame) -> DataFrame:
         "kind", "folder_date", F.inline("events").alias("order_id", "total", "item_count")
     )
     alerted_id = F.when(F.col("kind") != ORDERS.name, F.col("order_id")).alias("order_id")
-    keys = ["kind", "folder_date", "order_id"]
-    tallies = events.select(*keys[:2], alerted_id, F.lit(1).alias("rows"), *order_tallies())
-    sums = [F.sum(name).alias(name) for name in tallies.columns if name not in keys]
-    return tallies.groupBy(*keys).agg(*sums)
+    return (
+        events.select("kind", "folder_date", alerted_id, *headline.order_tallies())
+        .groupBy("kind", "folder_date", "order_id")
+        .agg(F.count("*").alias("event_rows"), *headline.add_up(*headline.ORDER_TALLIES))
+    )
 
 
 def incremental_daily_summary(
@@ -88,7 +101,7 @@ def incremental_daily_summary(
     first, second = (files.where(F.col("modified_at") < cutoff) for cutoff in cutoffs)
     path = scratch_path(spark, "daily-summary")
     DailySummaryJob(spark, path).run(first)
-    DailySummaryJob(spark, path).record_files(second, run=2)
+    DailySummaryJob(spark, path).record_files(second)
     restarted = DailySummaryJob(spark, path)
     restarted.run(second)
     restarted.run(files)

@@ -12,7 +12,7 @@ from tillwatch.sinks.folders import unpack_files
 from tillwatch.sources.files import file_lines, line_events, with_line_events
 from tillwatch.sources.folders import read_events
 from tillwatch.sources.tables import load_all_files, load_files, load_history
-from tillwatch.storage import materialize, scratch_path
+from tillwatch.storage import Folder, materialize, scratch_path
 
 UNREADABLE = "unreadable"
 
@@ -40,14 +40,13 @@ def line_problems(events: Column, kind: EventKind) -> Column:
 
 
 def validate_files(files: DataFrame, output_path: str) -> ValidatedTables:
-    """Divide the lines of raw files between typed tables and a quarantine under a new path.
+    """Divide the lines of raw files between typed tables and a quarantine, replacing all three.
 
     A line is kept whole: if one of its events has a problem, none of them enters a typed table.
     """
     spark = files.sparkSession
-    tables = ValidatedTables(
-        *(f"{output_path}/{name}" for name in ("orders", "alerts", "quarantine"))
-    )
+    output = Folder(spark, output_path)
+    tables = ValidatedTables(*map(output.vacate, ("orders", "alerts", "quarantine")))
     typed_paths = {ORDERS: tables.orders_path, ALERTS: tables.alerts_path}
     is_bad = F.size("problems") > 0
 
@@ -57,10 +56,10 @@ def validate_files(files: DataFrame, output_path: str) -> ValidatedTables:
             with_line_events(lines, kind.json_schema)
             .withColumn("problems", line_problems(F.col("events"), kind))
             .withColumn("raw_line", F.when(is_bad, F.col("line")))
-            .select("kind", "file_path", "line_no", "raw_line", "problems", "folder_date", "events")
+            .drop("line")
         )
         line_events(checked.where(~is_bad), kind).write.parquet(typed_paths[kind])
-        return checked.where(is_bad).drop("folder_date", "events")
+        return checked.where(is_bad).select("kind", "file_path", "line_no", "raw_line", "problems")
 
     bad_orders, bad_alerts = map_concurrently(spark, validate, KINDS)
     bad_orders.unionByName(bad_alerts).hint("rebalance").write.parquet(tables.quarantine_path)
@@ -69,7 +68,8 @@ def validate_files(files: DataFrame, output_path: str) -> ValidatedTables:
 
 def event_times(events: DataFrame, kind: EventKind, zones: dict[str, str]) -> DataFrame:
     """Each event's time array read as a local time of several zones, given by column name."""
-    times = [decode_time_array(kind.time_array.column, zone).alias(to) for to, zone in zones.items()]
+    parts = kind.time_array.column
+    times = [decode_time_array(parts, zone).alias(name) for name, zone in zones.items()]
     return events.select(F.lit(kind.name).alias("kind"), "order_id", *times)
 
 

@@ -1,4 +1,4 @@
-"""Merging newly arrived events into stored tables. Merging the same events again changes nothing."""
+"""Merging newly arrived events into stored tables. Merging them again changes nothing."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

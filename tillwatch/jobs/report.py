@@ -1,35 +1,29 @@
 """The batch report: two JSON histories in, a summary and three rankings out."""
 
 import datetime
-import functools
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.events import ALERTS, KINDS, ORDERS
+from tillwatch.events import ALERTS, ORDERS
 from tillwatch.functions.amounts import AMOUNT
 from tillwatch.jobs.settings import whole_number
-from tillwatch.plans.report.headline import headline_figures
-from tillwatch.plans.report.rankings import (
-    TOP_N,
-    count_reasons,
-    count_user_alerts,
-    rank_order_totals,
-    rank_users,
-    reason_order,
-)
+from tillwatch.operators.ranking import largest_first
+from tillwatch.operators.stacking import stack
+from tillwatch.plans.report import headline, rankings
+from tillwatch.plans.report.rankings import TOP_N
 from tillwatch.session import map_concurrently
-from tillwatch.sinks.folders import unpack_files
 from tillwatch.sinks.reports import read_report_file, write_report_file
 from tillwatch.sources.folders import read_events, read_events_between
-from tillwatch.sources.tables import load_all_files
-from tillwatch.storage import scratch_path
+from tillwatch.storage import Folder
 
 PRINTED_ROWS = 20
+# Order files are tallied in this many lots. Of those, about ``top_n`` are read a second time.
+FILE_LOTS = 2048
 
 
 class ReportFolder(NamedTuple):
@@ -37,6 +31,7 @@ class ReportFolder(NamedTuple):
     file_format: str
     title: str
     schema: str
+    ranked_by: tuple[str, ...] = ()
 
 
 SUMMARY_JSON = ReportFolder(
@@ -48,16 +43,25 @@ SUMMARY_JSON = ReportFolder(
 )
 SUMMARY_CSV = SUMMARY_JSON._replace(name="batch-report-csv", file_format="csv")
 TOP_USERS = ReportFolder(
-    "top-users-by-alerts", "csv", "Most alerted users", "userId bigint, alertCount bigint"
+    "top-users-by-alerts",
+    "csv",
+    "Most alerted users",
+    "userId bigint, alertCount bigint",
+    rankings.USER_RANKING,
 )
 HIGHEST_TOTALS = ReportFolder(
     "highest-order-totals",
     "csv",
     "Largest orders",
     f"orderId bigint, userId bigint, total {AMOUNT}, createdAt timestamp",
+    rankings.ORDER_RANKING,
 )
 REASON_FREQUENCY = ReportFolder(
-    "alert-reason-frequency", "csv", "Alert reasons", "razon string, count bigint"
+    "alert-reason-frequency",
+    "csv",
+    "Alert reasons",
+    "razon string, count bigint",
+    rankings.REASON_RANKING,
 )
 RANKING_FOLDERS = (TOP_USERS, HIGHEST_TOTALS, REASON_FREQUENCY)
 REPORT_FOLDERS = (SUMMARY_JSON, SUMMARY_CSV, *RANKING_FOLDERS)
@@ -83,9 +87,8 @@ class WrittenReport:
     def rankings(self) -> DataFrame:
         """The three rankings in one table. ``report`` names the folder of each row."""
         parts = [self.read(each).withColumn("report", F.lit(each.name)) for each in RANKING_FOLDERS]
-        rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         count = F.coalesce("count", "alertCount").alias("count")
-        return rows.select(
+        return stack(*parts).select(
             "report", "position", "orderId", "userId", "total", "createdAt", "razon", count
         )
 
@@ -106,43 +109,48 @@ def run_report(
 ) -> WrittenReport:
     """Read both histories, replace the report folders under ``output_path`` and print the tables.
 
-    A missing history is an error and an empty one counts 0.
+    A missing history is an error and an empty one counts 0. Files are listed once, so all tables
+    describe the same events even if more arrive during the run.
     """
     orders = read_events(spark, ORDERS, orders_path)
     alerts = read_events(spark, ALERTS, alerts_path)
-    return deliver_report(orders, alerts, output_path, top_n, folders)
-
-
-def deliver_report(
-    orders: DataFrame,
-    alerts: DataFrame,
-    output_path: str,
-    top_n: int | str | None = TOP_N,
-    folders: Sequence[ReportFolder] = REPORT_FOLDERS,
-) -> WrittenReport:
-    """Write and print the report on any event rows."""
-    report = WrittenReport(orders.sparkSession, output_path, valid_top_n(top_n))
+    report = WrittenReport(spark, output_path, valid_top_n(top_n))
     with _report_tables(orders, alerts, report.top_n) as tables:
 
         def write(folder: ReportFolder) -> None:
-            path = f"{output_path}/{folder.name}"
-            write_report_file(tables[folder.title], path, folder.file_format)
-
-        map_concurrently(report.spark, write, folders)
-        for title, table in tables.items():
-            print(f"== {title} ==")
-            table.show(PRINTED_ROWS, truncate=False)
+            path = Folder(spark, output_path).vacate(folder.name)
+            order = largest_first(*folder.ranked_by)
+            write_report_file(tables[folder.title], path, folder.file_format, order)
+
+        map_concurrently(spark, write, folders)
+        _print_table(SUMMARY_JSON.title, tables[SUMMARY_JSON.title])
+        for each in RANKING_FOLDERS:
+            _print_table(each.title, tables[each.title].orderBy(*largest_first(*each.ranked_by)))
     return report
 
 
+def summarise_days(
+    spark: SparkSession,
+    orders_path: str,
+    alerts_path: str,
+    first_day: datetime.date,
+    last_day: datetime.date,
+) -> DataFrame:
+    """The headline figures of the day folders from ``first_day`` to ``last_day``."""
+    orders = read_events_between(spark, ORDERS, orders_path, first_day, last_day)
+    alerts = read_events_between(spark, ALERTS, alerts_path, first_day, last_day)
+    return headline.headline_figures(orders, alerts)
+
+
 @contextmanager
 def _report_tables(
     orders: DataFrame, alerts: DataFrame, top_n: int
 ) -> Iterator[dict[str, DataFrame]]:
     """The four tables by title, cached for as long as they are being written and printed.
 
-    Parsing JSON is most of the work, so the few columns needed are cached too and each history
-    is parsed once.
+    Parsing JSON is most of the work. Alerts are few and are parsed once into a cache. Orders are
+    too many to cache: one pass tallies them per lot of files and notes each lot's greatest total,
+    which tells the few lots that can hold the largest orders.
     """
     with ExitStack() as cleanup:
 
@@ -150,76 +158,35 @@ def _report_tables(
             cleanup.callback(rows.unpersist)
             return rows.persist()
 
-        orders = cached(orders.select("order_id", "user_id", "total", "item_count", "created"))
         alerts = cached(alerts.select("order_id", "user_id", "razones"))
+        lots = cached(
+            orders.select(_lot().alias("lot"), "total", *headline.order_tallies())
+            .groupBy("lot")
+            .agg(F.max("total").alias("greatest"), *headline.add_up(*headline.ORDER_TALLIES))
+        )
+        contenders = orders.where(_may_rank(lots, top_n))
         tables = {
-            SUMMARY_JSON.title: headline_figures(orders, alerts),
-            TOP_USERS.title: rank_users(count_user_alerts(alerts), top_n).drop("position"),
-            HIGHEST_TOTALS.title: rank_order_totals(orders, top_n).drop("position"),
-            REASON_FREQUENCY.title: count_reasons(alerts).orderBy(*reason_order()),
+            SUMMARY_JSON: stack(lots, headline.alert_tallies(alerts)).agg(*headline.figures()),
+            TOP_USERS: rankings.rank_users(rankings.count_user_alerts(alerts), top_n),
+            HIGHEST_TOTALS: rankings.rank_order_totals(contenders, top_n),
+            REASON_FREQUENCY: rankings.count_reasons(alerts),
         }
-        yield {title: cached(table) for title, table in tables.items()}
+        yield {folder.title: cached(table.drop("position")) for folder, table in tables.items()}
 
 
-def summarise_days(
-    spark: SparkSession,
-    orders_path: str,
-    alerts_path: str,
-    first_day: datetime.date,
-    last_day: datetime.date,
-) -> DataFrame:
-    """The headline figures of the day folders from ``first_day`` to ``last_day``."""
-    orders = read_events_between(spark, ORDERS, orders_path, first_day, last_day)
-    alerts = read_events_between(spark, ALERTS, alerts_path, first_day, last_day)
-    return headline_figures(orders, alerts)
-
-
-def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the report on all raw files and return the summary that it wrote."""
-    history = unpack_files(load_all_files(spark, data_dir), scratch_path(spark, "history"))
-    output_path = scratch_path(spark, "report")
-    return run_report(spark, history.path(ORDERS), history.path(ALERTS), output_path).summary()
-
-
-def batch_report_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: leave a report unfinished, rerun it on more files, read the rankings."""
-    files = load_all_files(spark, data_dir)
-    history = unpack_files(files, scratch_path(spark, "history"), keep_prefixes=True)
-    output_path = scratch_path(spark, "report")
-    live_paths = [history.path(kind, kind.live_prefix) for kind in KINDS]
-    run_report(spark, *live_paths, output_path, folders=REPORT_FOLDERS[:-1])
-    return run_report(spark, history.path(ORDERS), history.path(ALERTS), output_path).rankings()
+def _lot() -> Column:
+    return F.pmod(F.xxhash64("file_path"), F.lit(FILE_LOTS))
 
 
-def batch_report_by_prefix(
-    spark: SparkSession, data_dir: str, live_top_n: str = "25", bulk_top_n: str = "-1"
-) -> DataFrame:
-    """Report on the live and the bulk history separately, each with its own output and length."""
-    files = load_all_files(spark, data_dir)
-    history = unpack_files(files, scratch_path(spark, "history"), keep_prefixes=True)
-
-    def run(name: str, orders_prefix: str, alerts_prefix: str, top_n: str) -> DataFrame:
-        paths = history.path(ORDERS, orders_prefix), history.path(ALERTS, alerts_prefix)
-        report = run_report(spark, *paths, scratch_path(spark, f"{name}-report"), top_n)
-        user_rows = report.read(TOP_USERS).agg(F.count("*")).scalar()
-        return report.summary().select(
-            F.lit(name).alias("run"),
-            F.lit(report.top_n).alias("top_n"),
-            user_rows.alias("top_user_rows"),
-            "*",
-        )
-
-    live = run("live", ORDERS.live_prefix, ALERTS.live_prefix, live_top_n)
-    return live.unionByName(run("bulk", ORDERS.bulk_prefix, ALERTS.bulk_prefix, bulk_top_n))
+def _may_rank(lots: DataFrame, top_n: int) -> Column:
+    """Whether an order's lot is not beaten by ``top_n`` others, each with a greater total."""
+    greatest = dict(lots.select("lot", "greatest").dropna().collect())
+    if len(greatest) <= top_n:
+        return F.lit(True)
+    needed = sorted(greatest.values())[-top_n]
+    return _lot().isin([lot for lot, total in greatest.items() if total >= needed])
 
 
-def date_range_summary(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: datetime.date = datetime.date(2026, 3, 27),
-    last_day: datetime.date = datetime.date(2026, 4, 2),
-) -> DataFrame:
-    """The headline figures of a range of day folders, leaving all other folders unread."""
-    files = load_all_files(spark, data_dir).where(F.col("folder_date").between(first_day, last_day))
-    history = unpack_files(files, scratch_path(spark, "history"))
-    return summarise_days(spark, history.path(ORDERS), history.path(ALERTS), first_day, last_day)
+def _print_table(title: str, table: DataFrame) -> None:
+    print(f"== {title} ==")
+    table.show(PRINTED_ROWS, truncate=False)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.events import ALERTS, ORDERS
+from tillwatch.events import ALERTS, ORDERS, timed
 from tillwatch.functions.amounts import AMOUNT
 from tillwatch.functions.draws import DEFAULT_SEED, Draws
 from tillwatch.functions.layout import CHUNK_SIZE
@@ -18,11 +18,11 @@ from tillwatch.functions.times import (
     encode_time_array,
     period_start,
     plus_seconds,
-    utc_clock,
     utc_date,
 )
 from tillwatch.jobs.settings import rate, whole_number
-from tillwatch.plans.orders import NO_HOT_KEYS, mark_alerted
+from tillwatch.operators.skew import NO_HOT_KEYS
+from tillwatch.plans.orders import mark_alerted
 from tillwatch.sinks.folders import write_bulk_history
 from tillwatch.sources.folders import read_events
 from tillwatch.sources.tables import load_orders
@@ -57,19 +57,31 @@ class HistoryShape:
     days_span: int = 30
     chunk_size: int = CHUNK_SIZE
 
-    def __post_init__(self) -> None:
-        """Accept settings as text. Bad numbers take their defaults; a bad date is an error."""
-        counts = ("orders_count", "user_count", "days_span", "chunk_size")
-        settled = {
-            name: max(1, whole_number(getattr(self, name), getattr(HistoryShape, name)))
-            for name in counts
-        } | {
-            "alert_rate": rate(self.alert_rate, ALERT_RATE),
-            "seed": whole_number(self.seed, DEFAULT_SEED),
-            "base_date": datetime.date.fromisoformat(str(self.base_date)),
-        }
-        for name, value in settled.items():
-            object.__setattr__(self, name, value)
+    @classmethod
+    def from_settings(
+        cls,
+        orders_count: object = None,
+        user_count: object = None,
+        alert_rate: object = None,
+        seed: object = None,
+        base_date: object = None,
+        days_span: object = None,
+        chunk_size: object = None,
+    ) -> "HistoryShape":
+        """Read settings given as text. Counts are raised to 1 and the rate is kept within 0 to 1.
+
+        A missing or unreadable number takes its default, but an unreadable date is an error.
+        """
+        date_text = str(datetime.date.today() if base_date is None else base_date)
+        return cls(
+            orders_count=max(1, whole_number(orders_count, cls.orders_count)),
+            user_count=max(1, whole_number(user_count, cls.user_count)),
+            alert_rate=rate(alert_rate, cls.alert_rate),
+            seed=whole_number(seed, cls.seed),
+            base_date=datetime.date.fromisoformat(date_text),
+            days_span=max(1, whole_number(days_span, cls.days_span, bits=32)),
+            chunk_size=max(1, whole_number(chunk_size, cls.chunk_size, bits=32)),
+        )
 
 
 class SyntheticHistory(NamedTuple):
@@ -84,9 +96,9 @@ def synthesize_orders(spark: SparkSession, shape: HistoryShape) -> DataFrame:
     draws = Draws(shape.seed, "order_id")
     day = F.unix_date(F.lit(shape.base_date)) - draws.integer("day", 0, shape.days_span - 1)
     micros_per_day = DAY * MICROS_PER_SECOND
-    created = F.timestamp_micros(day * micros_per_day + draws.integer("time", 0, micros_per_day - 1))
-    splurge = F.when(draws.chance("splurge", SPLURGE_CHANCE), draws.integer("extra", *SPLURGE_CENTS))
-    cents = draws.integer("total", *TOTAL_CENTS) + splurge.otherwise(0)
+    micros = day * micros_per_day + draws.integer("time", 0, micros_per_day - 1)
+    extra = F.when(draws.chance("splurge", SPLURGE_CHANCE), draws.integer("extra", *SPLURGE_CENTS))
+    cents = draws.integer("total", *TOTAL_CENTS) + extra.otherwise(0)
     tasks = max(spark.sparkContext.defaultParallelism, shape.orders_count // ORDERS_PER_TASK)
     ids = spark.range(1, shape.orders_count + 1, numPartitions=tasks).toDF("order_id")
     return ids.withColumns(
@@ -95,12 +107,12 @@ def synthesize_orders(spark: SparkSession, shape: HistoryShape) -> DataFrame:
             "event_type": F.lit(ORDERS.event_type),
             "total": (cents * F.expr("0.01")).cast(AMOUNT),
             "item_count": _basket_size(draws),
-            "created": created,
+            "created": F.timestamp_micros(micros),
         }
     ).withColumns(
         {
             "stored_at": _stored_after("created", draws.integer("stored", *ORDER_STORAGE_SECONDS)),
-            "created_at": encode_time_array(utc_clock("created")),
+            "created_at": encode_time_array("created"),
             "folder_date": utc_date("created"),
         }
     )
@@ -114,17 +126,18 @@ def derive_alerts(
     An alert belongs in its order's day folder, even if it is detected after midnight.
     """
     draws = Draws(seed, *CANDIDATE_COLUMNS)
+    detection_seconds = draws.integer("detect", *DETECTION_SECONDS)
     storage_seconds = draws.integer("alert stored", *ALERT_STORAGE_SECONDS)
     return (
         orders.select(*CANDIDATE_COLUMNS)
         .where(draws.chance("alert", alert_rate))
-        .withColumn("detected", plus_seconds("created", draws.integer("detect", *DETECTION_SECONDS)))
+        .withColumn("detected", plus_seconds("created", detection_seconds))
         .withColumns(
             {
                 "event_type": F.lit(ALERTS.event_type),
                 "stored_at": _stored_after("detected", storage_seconds),
                 "razones": tagged_reasons(F.col("total"), F.col("item_count"), draws),
-                "detected_at": encode_time_array(utc_clock("detected")),
+                "detected_at": encode_time_array("detected"),
                 "folder_date": utc_date("created"),
             }
         )
@@ -136,8 +149,8 @@ def synthesize_history(
 ) -> SyntheticHistory:
     """Replace ``orders-bulk`` and ``alerts-bulk`` under a path, and print what was written."""
     orders = synthesize_orders(spark, shape)
-    alerts = derive_alerts(orders, shape.alert_rate, shape.seed)
-    paths = write_bulk_history(spark, {ORDERS: orders, ALERTS: alerts}, output_path, shape.chunk_size)
+    events = {ORDERS: orders, ALERTS: derive_alerts(orders, shape.alert_rate, shape.seed)}
+    paths = write_bulk_history(spark, events, output_path, shape.chunk_size)
     alert_count = spark.read.text(paths[ALERTS]).count()
     print(f"Wrote {shape.orders_count} orders to {paths[ORDERS]}")
     print(f"Wrote {alert_count} alerts to {paths[ALERTS]}")
@@ -154,7 +167,8 @@ def sample_alerts(
     orders: DataFrame, alert_rate: float = ALERT_RATE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Alerts for a sample of real orders, under their JSON names. Copies are drawn as one."""
-    candidates = orders.select(*CANDIDATE_COLUMNS).dropna(subset=["order_id", "created"]).distinct()
+    known = timed(orders, "created").where(F.col("order_id").isNotNull())
+    candidates = known.select(*CANDIDATE_COLUMNS).distinct()
     return derive_alerts(candidates, alert_rate, seed).select(
         F.col("order_id").alias("orderId"),
         F.col("user_id").alias("userId"),

@@ -1,31 +1,43 @@
-"""Exact distinct counts over many overlapping ranges of days, from one pass over the rows.
+"""Exact sets of ids as bitmaps.
 
-A key counts for a range on the first day it is seen in it, that is, on a day whose previous
-sighting lies before the range. Counting keys by (day, previous day) therefore answers any range
-from a table no larger than the calendar squared, without copying rows once per range.
+Ids are packed 64 to a word before the first shuffle. That shrinks runs of consecutive ids up to
+64 times, costs nothing where ids are sparse, and makes the union of two sets a bitwise or.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.amounts import sum_or_zero
+WORD_BITS = 64
+_WORD_SHIFT = 6
 
 
-def sightings(rows: DataFrame, key: str, count: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count the non-null keys per ``folder_date`` and the ``seen_before`` date, into ``count``."""
-    days = rows.where(F.col(key).isNotNull()).select(*by, key, "folder_date").distinct()
-    # However hot a key is, it has one row per day here.
-    calendar = Window.partitionBy(*by, key).orderBy("folder_date")
-    return (
-        days.withColumn("seen_before", F.lag("folder_date").over(calendar))
-        .groupBy(*by, "folder_date", "seen_before")
-        .agg(F.count("*").alias(count))
+def pack_ids(rows: DataFrame, key: str, *kept: str) -> DataFrame:
+    """Each non-null id as the number of its ``word`` and its one bit among the word's ``bits``."""
+    place = F.pmod(key, F.lit(WORD_BITS)).cast("int")
+    return rows.where(F.col(key).isNotNull()).select(
+        *kept,
+        F.shiftright(key, _WORD_SHIFT).alias("word"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place).alias("bits"),
     )
 
 
-def distinct_since(count: str, first_day: Column) -> Column:
-    """Aggregate the sightings in a range of days to its distinct keys. Null means no first day."""
-    is_first = F.col("seen_before").isNull() | (F.col("seen_before") < first_day)
-    return sum_or_zero(F.when(is_first, F.col(count))).alias(count)
+def unpack_id(word: Column | str, place: Column) -> Column:
+    return F.shiftleft(word, _WORD_SHIFT) + place
+
+
+def distinct_ids_by_period(rows: DataFrame, key: str, periods: Column, count: str) -> DataFrame:
+    """Counts that add up, per ``period``, to the exact number of distinct ids in it.
+
+    ``periods`` is the array of periods that a ``folder_date`` belongs to; they may overlap. Rows
+    are copied per period only after the last shuffle, where a word has at most one row per day.
+    """
+    return (
+        pack_ids(rows, key, "folder_date")
+        .groupBy("word", "folder_date")
+        .agg(F.bit_or("bits").alias("bits"))
+        .repartition("word")
+        .withColumn("period", F.explode(periods))
+        .groupBy("word", "period")
+        .agg(F.bit_count(F.bit_or("bits")).alias(count))
+        .drop("word")
+    )

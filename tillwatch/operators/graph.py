@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import HotKeys, find_hot_keys, lookup
 from tillwatch.storage import LoopState, materialize
 
 
@@ -17,11 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of edges never grows. A node linked only to itself is left out.
     """
     state = LoopState(edges.sparkSession)
-    ends = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    stars = state.save(ends.where(F.col("high") != F.col("low")).distinct())
+    ordered = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
+    stars = state.save(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(stars):
-        stars = state.save(_large_star(stars))
-        stars = state.save(_small_star(stars))
+        hubs = find_hot_keys(_ends(stars), ["node"])
+        stars = state.save(_small_star(_large_star(stars, hubs), hubs))
     centres = stars.select("low", "low").distinct()
     return stars.union(centres).toDF("node", "component")
 
@@ -30,44 +30,49 @@ def follow_chains(starts: DataFrame, links: DataFrame, by: Sequence[str]) -> Dat
     """All nodes that ``starts`` lead to, themselves included, by pointer doubling.
 
     A node is identified by the ``by`` columns and ``node``. ``links`` give each node at most one
-    ``next`` node, and form no cycle. Chains from different starts must not meet.
+    ``next`` node, and form no cycle. Chains from different starts must not meet. Each pass doubles
+    the length of the links, and drops those that nothing leads to any more.
     """
-    key = [*by, "node"]
-    found = newest = starts.select(*key)
-    links = links.select(*key, "next", F.lit(False).alias("reached"))
-    while True:
-        marks = newest.withColumn("newly_reached", F.lit(True))
-        reached = F.col("reached") | F.col("newly_reached").isNotNull()
-        links = materialize(links.join(marks, key, "left").select(*key, "next", reached.alias("reached")))
-        newest = links.where("reached").select(*by, F.col("next").alias("node"))
-        if newest.isEmpty():
-            return found
+    key, onward_key = [*by, "node"], [*by, "next"]
+    target = [*by, F.col("next").alias("node")]
+    reached, arrived = F.col("reached"), F.col("arrived")
+    found = starts.select(*key)
+    links = links.select(*key, "next").join(found.withColumn("reached", F.lit(True)), key, "left")
+    links = materialize(links.fillna({"reached": False}))
+    while not (newest := links.where(reached).select(*target)).isEmpty():
         found = found.unionByName(newest)
-        onward = links.select(*key, "next").toDF(*by, "next", "after_next")
-        links = lookup(links, onward, [*by, "next"], "inner").select(
-            *key, F.col("after_next").alias("next"), "reached"
-        )
+        targets = links.groupBy(*target).agg(F.bool_or(reached).alias("arrived"))
+        live = links.join(targets, key, "left").where(reached | arrived.isNotNull())
+        onward = links.select(*key, "next").toDF(*onward_key, "after_next")
+        doubled = lookup(live, onward, onward_key, "inner", find_hot_keys(links, onward_key))
+        doubled = doubled.withColumns({"next": F.col("after_next"), "reached": reached | arrived})
+        links = materialize(doubled.select(*links.columns))
+    return found
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hand every node's greater neighbours over to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, least, ["low"]).select("high", F.coalesce("least", "low").alias("low"))
+    joined = lookup(edges, least, ["low"], "left", hubs)
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of them."""
-    joined = lookup(edges, _least_neighbours(edges), ["high"], "inner")
+    joined = lookup(edges, _least_neighbours(edges), ["high"], "inner", hubs)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has both a lesser neighbour and any other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return _ends(edges).groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()

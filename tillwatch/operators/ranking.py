@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def largest_first(*columns: str) -> list[Column]:
+    """Descending by the first column, nulls last; ties ascending by the others, nulls first."""
+    return [F.asc(name) if place else F.desc(name) for place, name in enumerate(columns)]
+
+
 def top(rows: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
     """The first ``size`` rows, led by their ``position`` from 1. Each task sends only its best."""
     best = rows.orderBy(*order).limit(size)

@@ -1,19 +1,23 @@
 """Finding keys that are too frequent for one task, and joining in spite of them."""
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot if it holds more than one task's share of the rows. These limit how many tasks
-# are assumed, and with that how many keys can be hot.
+# A key is hot if it holds more than one task's share of the rows, and also so many of them that
+# splitting it pays. The session setting changes the latter limit.
+MIN_HOT_ROWS = 50_000
+MIN_HOT_ROWS_SETTING = "spark.tillwatch.minHotRows"
+
+# These limit how many tasks are assumed, and with that how many keys can be hot.
 MIN_TASKS = 8
 MAX_TASKS = 10_000
 
-_SKETCH_MERGERS = 16
+# Even the smallest hot key is expected this often in the sample.
+_SIGHTINGS = 100
 
 
 @dataclass(frozen=True)
@@ -29,28 +33,35 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def include(self, key: Sequence[str]) -> Column:
+    def include(self, key: Sequence[Column | str]) -> Column:
         """Whether a row's key is hot."""
         return F.xxhash64(*key).isin(list(self.hashes))
 
 
+# For rows that are already aggregated to a few per key.
+NO_HOT_KEYS = HotKeys()
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Find the hot keys in one pass over the key columns; only small sketches are shuffled."""
-    tasks = min(max(_shuffle_tasks(rows.sparkSession), MIN_TASKS), MAX_TASKS)
-    frequent = F.call_function("approx_top_k", F.col("hash"), F.lit(tasks), F.lit(8 * tasks))
-    merger = (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")
-    sketches = (
-        rows.select(merger, F.xxhash64(*key).alias("hash"))
-        .groupBy("merger")
-        .agg(F.count("*").alias("rows"), frequent.alias("frequent"))
-        .collect()
+    """Find the hot keys in one pass over the key columns, of which only a sample is shuffled."""
+    tasks = shuffle_tasks(rows.sparkSession)
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    fraction = _SIGHTINGS / max(min_rows, _SIGHTINGS)
+    counts = dict(
+        rows.select(*key)
+        .sample(fraction=fraction, seed=0)
+        .select(F.xxhash64(*key).alias("hash"))
+        .rollup("hash")
+        .count()
+        .where(F.col("count") >= min_rows * fraction)
+        .orderBy(F.desc("count"), "hash")
+        .take(tasks + 1)
     )
-    rows_per_task = sum(sketch.rows for sketch in sketches) / tasks
-    loads: Counter[int] = Counter()
-    for sketch in sketches:
-        loads.update({key_hash: count / rows_per_task for key_hash, count in sketch.frequent})
-    hashes = tuple(key_hash for key_hash, load in loads.items() if load > 1)
-    return HotKeys(hashes, math.ceil(4 * max(loads.values()))) if hashes else HotKeys()
+    task_share = counts.pop(None, 0) / tasks
+    hashes = tuple(key_hash for key_hash, count in counts.items() if count > task_share)
+    if not hashes:
+        return NO_HOT_KEYS
+    return HotKeys(hashes, spread=math.ceil(4 * max(counts.values()) / task_share))
 
 
 def lookup(
@@ -69,17 +80,20 @@ def lookup(
         hot = find_hot_keys(rows, key)
     if not hot:
         return rows.join(table, list(key), how)
-    is_hot = hot.include(key)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.spread - 1).otherwise(0))
+    # Equal numbers of different types hash differently, so both sides hash the rows' types.
+    table_key = [F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in key]
+    every_salt = F.sequence(F.lit(0), F.when(hot.include(table_key), hot.spread - 1).otherwise(0))
     # The input partition separates even exact copies, and is the same when a task runs again.
-    salt = F.spark_partition_id() % hot.spread
+    salt = F.when(hot.include(key), F.spark_partition_id() % hot.spread).otherwise(0)
     return (
-        rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+        rows.withColumn("_salt", salt)
         .join(table.withColumn("_salt", F.explode(every_salt)), [*key, "_salt"], how)
         .drop("_salt")
     )
 
 
-def _shuffle_tasks(spark: SparkSession) -> int:
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a large shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(tasks, MIN_TASKS), MAX_TASKS)

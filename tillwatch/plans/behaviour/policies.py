@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.events import timed
 from tillwatch.functions.times import DAY, HOUR, plus_seconds, seconds_between
 from tillwatch.operators.graph import follow_chains
 from tillwatch.operators.sequences import Sequences, following, preceding, running_sum
 from tillwatch.operators.skew import find_hot_keys
+from tillwatch.operators.stacking import stack
 from tillwatch.plans.orders import purchases
 from tillwatch.sources.tables import load_alerts, load_histories
 from tillwatch.storage import materialize
@@ -23,12 +25,12 @@ def find_held_orders(
     This as-of join merges both histories into one timeline per user instead of pairing them.
     """
     alarms = (
-        alerts.dropna(subset=["user_id", "detected"])
+        timed(alerts.dropna(subset="user_id"), "detected")
         .groupBy("user_id", F.col("detected").alias("moment"))
         .agg(F.max("order_id").alias("order_id"), F.lit(True).alias("is_alert"))
     )
     placed = purchases(orders).withColumnRenamed("created", "moment")
-    timeline = placed.withColumn("is_alert", F.lit(False)).unionByName(alarms, allowMissingColumns=True)
+    timeline = stack(placed.withColumn("is_alert", F.lit(False)), alarms)
     hot = find_hot_keys(orders.select("user_id").union(alerts.select("user_id")), ["user_id"])
     is_alert = F.col("is_alert")
     merged = Sequences.of(timeline, ["user_id"], ["moment", "is_alert", "order_id"], hot).measure(
@@ -73,7 +75,7 @@ def _possible_notifications(alerts: DataFrame, cooldown_seconds: int) -> DataFra
     ``pending`` counts the alerts whose own cooldown would still be running just after the row.
     """
     instants = (
-        alerts.dropna(subset=["user_id", "detected"])
+        timed(alerts.dropna(subset="user_id"), "detected")
         .groupBy("user_id", F.col("detected").alias("node"))
         .count()
     )
@@ -85,7 +87,8 @@ def _possible_notifications(alerts: DataFrame, cooldown_seconds: int) -> DataFra
         F.when(opens, node).otherwise(plus_seconds(node, cooldown_seconds)).alias("moment"),
         F.when(opens, F.col("count")).otherwise(-F.col("count")).alias("change"),
     )
-    timelines = Sequences.of(moments, ["user_id"], ["moment", "opens"], find_hot_keys(alerts, ["user_id"]))
+    hot = find_hot_keys(alerts, ["user_id"])
+    timelines = Sequences.of(moments, ["user_id"], ["moment", "opens"], hot)
     return timelines.measure(
         pending=running_sum("change"),
         last_detected=preceding(F.when(opens, node)),

@@ -7,6 +7,7 @@ from tillwatch.functions.amounts import AMOUNT_SUM, or_zero
 from tillwatch.functions.times import DAY, MICROS_PER_SECOND, MINUTE, seconds_between
 from tillwatch.operators.sequences import Sequences, preceding, running_sum
 from tillwatch.operators.skew import HotKeys, find_hot_keys
+from tillwatch.operators.stacking import stack
 from tillwatch.plans.orders import purchases
 from tillwatch.sources.tables import load_orders
 
@@ -24,7 +25,7 @@ def measure_velocity(orders: DataFrame) -> DataFrame:
     hot = find_hot_keys(orders, ["user_id"])
     if hot:
         is_hot = hot.include(["user_id"])
-        measured = _look_back(timeline.where(~is_hot)).unionByName(_sweep(timeline.where(is_hot), hot))
+        measured = stack(_look_back(timeline.where(~is_hot)), _sweep(timeline.where(is_hot), hot))
     else:
         measured = _look_back(timeline)
     return measured.select(
@@ -77,7 +78,8 @@ def _sweep(timeline: DataFrame, hot: HotKeys) -> DataFrame:
         moment(_LONG_MICROS + 1, short=0, long=-1),
     )
     in_order = ["moment", "is_reading", "order_id"]
-    swept = Sequences.of(timeline.select("*", F.inline(moments)), ["user_id"], in_order, hot).measure(
+    changes = timeline.select("*", F.inline(moments))
+    swept = Sequences.of(changes, ["user_id"], in_order, hot).measure(
         orders_10m=running_sum("short"),
         orders_24h=running_sum("long"),
         amount_24h=running_sum(F.col("total") * F.col("long")),
@@ -87,5 +89,5 @@ def _sweep(timeline: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def order_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every order, what the user ordered just before: the signal for bursts and card testing."""
+    """What each order's user ordered just before it: the signal for bursts and card testing."""
     return measure_velocity(load_orders(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import or_zero, percent, sum_or_zero
 from tillwatch.functions.times import week_start
+from tillwatch.operators.stacking import stack
 from tillwatch.sinks.table import VersionedTable
 from tillwatch.sources.tables import load_histories, load_orders
 from tillwatch.storage import scratch_path
@@ -22,15 +23,13 @@ def estimate_alerted_share(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     order_weeks = orders.groupBy(week).agg(F.count("*").alias("order_rows"))
     # Hashing first makes the missing id one more distinct value, as it is in the report.
     alert_weeks = alerts.groupBy(week).agg(_sketch(F.xxhash64("order_id")).alias("ids"))
-    weeks = order_weeks.unionByName(alert_weeks, allowMissingColumns=True)
+    weeks = stack(order_weeks, alert_weeks)
     figures = [
         sum_or_zero("order_rows").alias("order_rows"),
         _estimate_union(F.col("ids")).alias("alerted_orders"),
     ]
-    periods = weeks.groupBy("week_start").agg(*figures)
-    return periods.unionByName(weeks.agg(*figures), allowMissingColumns=True).withColumn(
-        "percentage", percent("alerted_orders", "order_rows")
-    )
+    periods = stack(weeks.groupBy("week_start").agg(*figures), weeks.agg(*figures))
+    return periods.withColumn("percentage", percent("alerted_orders", "order_rows"))
 
 
 def store_day_summaries(orders: DataFrame, path: str) -> VersionedTable:
@@ -41,7 +40,9 @@ def store_day_summaries(orders: DataFrame, path: str) -> VersionedTable:
     return table
 
 
-def estimate_active_users(summaries: DataFrame, range_days: Sequence[int] = RANGE_DAYS) -> DataFrame:
+def estimate_active_users(
+    summaries: DataFrame, range_days: Sequence[int] = RANGE_DAYS
+) -> DataFrame:
     """From day summaries alone, the distinct users in each range of days ending with each day."""
     age = F.col("age")
     ranges = [

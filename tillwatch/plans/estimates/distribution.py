@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import KINDS, EventKind
+from tillwatch.functions.amounts import AMOUNT
 from tillwatch.functions.times import week_start
 from tillwatch.plans.orders import mark_alerted
 from tillwatch.sources.tables import load_histories, load_history
@@ -15,6 +16,7 @@ PERCENTS = (50, 90, 95, 99)
 # A percentile's rank is off by at most this share of the rows.
 RANK_ERROR = 0.0005
 HEAVY_SHARE = 0.005
+SKETCH_MERGERS = 256
 
 
 def estimate_total_percentiles(
@@ -22,36 +24,46 @@ def estimate_total_percentiles(
 ) -> DataFrame:
     """Percentiles of alerted and other totals per week, and overall under a null ``week_start``."""
     shares = [percent / 100 for percent in percents]
-    priced = orders.where(F.col("total").isNotNull())
+    # The sketch holds doubles, in which whole cents are exact up to 90 trillion.
+    cents = (F.col("total") * 100).cast("bigint")
+    percentiles = F.inline(F.arrays_zip(F.lit(list(percents)), "sketched"))
+    total = (F.col("cents") * F.expr("0.01")).try_cast(AMOUNT)
     return (
-        mark_alerted(priced, alerts)
+        mark_alerted(orders.where(F.col("total").isNotNull()), alerts)
         .withColumn("week_start", F.explode(F.array(week_start("folder_date"), F.lit(None))))
         .groupBy("week_start", "alerted")
         .agg(
             F.count("*").alias("row_count"),
-            F.percentile_approx("total", shares, round(1 / RANK_ERROR)).alias("totals"),
+            F.max("total").alias("greatest"),
+            F.percentile_approx(cents, shares, round(1 / RANK_ERROR)).alias("sketched"),
         )
-        .select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "totals")).alias("percent", "total"))
+        .select("*", percentiles.alias("percent", "cents"))
+        .withColumn("total", F.least(total, "greatest"))
         .select("week_start", "alerted", "percent", "row_count", "total")
     )
 
 
-def estimate_heavy_users(events: DataFrame, kind: EventKind, share: float = HEAVY_SHARE) -> DataFrame:
+def estimate_heavy_users(
+    events: DataFrame, kind: EventKind, share: float = HEAVY_SHARE
+) -> DataFrame:
     """Every user with at least ``share`` of the rows, and none with less than half of that.
 
     One pass with a frequent-items sketch. It has enough counters to be off by less than a tenth
-    of ``share``, so cutting midway between the two bounds is safe on both sides.
+    of ``share``, so cutting midway between the two bounds is safe on both sides. The sketches of
+    the input's many partitions are merged in two steps, so that no task receives them all.
     """
-    most_users, counters = math.ceil(2 / share), math.ceil(40 / share)
-    frequent = F.call_function("approx_top_k", F.col("user_id"), F.lit(most_users), F.lit(counters))
+    most_users, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("user_id"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_users)
     return (
         events.where(F.col("user_id").isNotNull())
-        .agg(frequent.alias("frequent"), F.count("*").alias("all_rows"))
-        .select(
-            F.lit(kind.name).alias("kind"),
-            F.inline("frequent").alias("user_id", "estimated_rows"),
-            "all_rows",
-        )
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("all_rows"))
+        .groupBy(F.lit(kind.name).alias("kind"))
+        .agg(merged.alias("sketch"), F.sum("all_rows").alias("all_rows"))
+        .select("kind", F.inline(frequent).alias("user_id", "estimated_rows"), "all_rows")
         .where(F.col("estimated_rows") >= F.col("all_rows") * (0.75 * share))
     )
 

@@ -50,7 +50,9 @@ def score_orders(orders: DataFrame) -> DataFrame:
 def _bin_orders(orders: DataFrame) -> DataFrame:
     hot = find_hot_keys(orders, ["user_id"])
     timelines = Sequences.of(latest_versions(orders), ["user_id"], ["created", "order_id"], hot)
-    measured = timelines.measure(previous=preceding(F.col("created")), user_orders=group_sum(F.lit(1)))
+    measured = timelines.measure(
+        previous=preceding(F.col("created")), user_orders=group_sum(F.lit(1))
+    )
     gap = F.when(F.col("user_id").isNotNull(), seconds_between("previous", "created"))
     return measured.rows.withColumn("seconds_since_previous", gap).select(
         *_SHOWN,

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.amounts import quotient
 from tillwatch.functions.reasons import ITEM_LIMIT
 from tillwatch.sources.tables import load_orders
 from tillwatch.storage import materialize
@@ -72,13 +73,14 @@ def clip_totals(orders: DataFrame, deviations: int = CLIP_DEVIATIONS) -> DataFra
                 ranges[row.item_group] = list(kept)
         if not ranges:
             return _describe(histogram, settled, deviations)
-        remaining = histogram.withColumn("range", _by_group(ranges, "array<bigint>")).where(in_range)
+        limited = histogram.withColumn("range", _by_group(ranges, "array<bigint>"))
+        remaining = limited.where(in_range)
         removals += 1
 
 
 def _moment_aggregates() -> list[Column]:
     cents = F.col("cents")
-    high, low = F.call_function("div", cents, F.lit(_LIMB)), cents % _LIMB
+    high, low = quotient(cents, _LIMB), cents % _LIMB
     terms = {"total": cents, "high": high * high, "mixed": high * low, "low": low * low}
     weight = F.col("rows").cast("decimal(17,0)")
     return [
@@ -98,6 +100,7 @@ def _describe(
     histogram: DataFrame, settled: dict[int, tuple[_Moments, int]], deviations: int
 ) -> DataFrame:
     kept = {group: moments for group, (moments, _) in settled.items()}
+    sizes = {group: each.rows for group, each in kept.items()}
     means = {group: each.total / (100 * each.rows) for group, each in kept.items()}
     spreads = {group: math.sqrt(each.scatter) / (100 * each.rows) for group, each in kept.items()}
     return (
@@ -105,7 +108,7 @@ def _describe(
         .agg(F.sum("rows").alias("row_count"))
         .withColumns(
             {
-                "kept_rows": _by_group({group: each.rows for group, each in kept.items()}, "bigint"),
+                "kept_rows": _by_group(sizes, "bigint"),
                 "rounds": _by_group({group: count for group, (_, count) in settled.items()}, "int"),
                 "mean_total": _by_group(means, "double"),
                 "deviation": _by_group(spreads, "double"),

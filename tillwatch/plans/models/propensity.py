@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc_hour
-from tillwatch.operators.skew import find_hot_keys, lookup
-from tillwatch.plans.orders import NO_HOT_KEYS, mark_alerted
+from tillwatch.operators.skew import NO_HOT_KEYS, find_hot_keys, lookup
+from tillwatch.plans.orders import mark_alerted
 from tillwatch.plans.users.links import PRIOR_ALERTS, PRIOR_ORDERS
 from tillwatch.sources.tables import load_histories
 from tillwatch.storage import materialize
@@ -87,14 +87,14 @@ def describe_orders(orders: DataFrame, alerts: DataFrame, held_out_days: int) ->
     labelled = materialize(mark_alerted(per_order, alerts, NO_HOT_KEYS))
     user_day = ["user_id", "folder_date"]
     is_known = ~F.col("held_out")
-    earlier_days = (
-        Window.partitionBy("user_id").orderBy("folder_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    is_known_alert = is_known & F.col("alerted")
+    calendar = Window.partitionBy("user_id").orderBy("folder_date")
+    earlier_days = calendar.rowsBetween(Window.unboundedPreceding, -1)
     past_orders, past_alerts = (F.sum(name).over(earlier_days) for name in ("orders", "alerts"))
     past_rate = (past_alerts + PRIOR_ALERTS) / (past_orders + PRIOR_ORDERS)
     pasts = (
         labelled.groupBy(*user_day)
-        .agg(F.count_if(is_known).alias("orders"), F.count_if(is_known & F.col("alerted")).alias("alerts"))
+        .agg(F.count_if(is_known).alias("orders"), F.count_if(is_known_alert).alias("alerts"))
         .select(*user_day, past_rate.alias("past_alert_rate"))
     )
     return lookup(labelled, pasts, user_day, hot=find_hot_keys(labelled, user_day))
@@ -106,7 +106,8 @@ def score_recent_orders(
     """Train on all but the last ``held_out_days`` day folders, and score the orders of those."""
     described = materialize(describe_orders(orders, alerts, held_out_days))
     model = AlertModel.fit(described.where(~F.col("held_out")))
-    return described.where("held_out").select("order_id", "alerted", model.probability().alias("score"))
+    held_out = described.where("held_out")
+    return held_out.select("order_id", "alerted", model.probability().alias("score"))
 
 
 def _slots() -> list[Column]:

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.events import timed
 from tillwatch.functions.draws import DEFAULT_SEED
 from tillwatch.functions.times import utc_hour
 from tillwatch.sources.tables import load_orders
@@ -23,8 +24,8 @@ def describe_buyers(orders: DataFrame) -> DataFrame:
     """How often, for how much, how many items and how late at night each user buys."""
     rows = F.count("*")
     return (
-        orders.dropna(subset=["user_id", "created"])
-        .where((F.col("total") > 0) & (F.col("item_count") > 0))
+        timed(orders, "created")
+        .where(F.col("user_id").isNotNull() & (F.col("total") > 0) & (F.col("item_count") > 0))
         .groupBy("user_id")
         .agg(
             rows.alias("order_rows"),
@@ -35,7 +36,9 @@ def describe_buyers(orders: DataFrame) -> DataFrame:
     )
 
 
-def segment_users(orders: DataFrame, segments: int = SEGMENTS, seed: int = DEFAULT_SEED) -> DataFrame:
+def segment_users(
+    orders: DataFrame, segments: int = SEGMENTS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Cluster buyers on standardized features. Segments are numbered by their least user id."""
     buyers = materialize(describe_buyers(orders))
     buyer_count, point = _standardized_point(buyers)
@@ -44,7 +47,8 @@ def segment_users(orders: DataFrame, segments: int = SEGMENTS, seed: int = DEFAU
     points = buyers.withColumn("features", array_to_vector(point))
     # The first centres are drawn per partition, so the layout must depend on the data alone.
     laid_out = points.repartition(buyer_count // USERS_PER_TASK + 1, "user_id")
-    k_means = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+    # The block solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
     clustered = k_means.fit(laid_out.sortWithinPartitions("user_id")).transform(points)
     founders = clustered.groupBy("prediction").agg(F.min("user_id").alias("founder")).collect()
     in_order = [row.prediction for row in sorted(founders, key=lambda row: row.founder)]

@@ -11,9 +11,6 @@ from tillwatch.operators.skew import HotKeys, lookup
 VERSION_ORDER = ("stored_at", "total", "item_count", "user_id", "created")
 CURRENT_ORDER_COLUMNS = ("order_id", "user_id", "total", "item_count", "created", "stored_at")
 
-# For joins whose rows are already aggregated to a few per key.
-NO_HOT_KEYS = HotKeys()
-
 
 def latest_versions(orders: DataFrame, version_order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """One row per order id, with the ``version_order`` columns of its latest version."""

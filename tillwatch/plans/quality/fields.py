@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.events import ALERTS, ORDERS, EventKind
+from tillwatch.events import ALERTS, ORDERS, EventKind, timed
 from tillwatch.functions.times import MINUTE, utc_date
 from tillwatch.operators.percentiles import percentile, ranked_values, rows_where
 from tillwatch.sources.tables import load_histories, load_orders
@@ -36,14 +36,14 @@ def measure_fields(events: DataFrame, kind: EventKind) -> DataFrame:
 
 def measure_lateness(orders: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Per day of creation, how many whole seconds order rows took to be stored."""
-    timed = orders.dropna(subset=["created", "stored_at"]).withColumns(
+    stored = timed(orders.dropna(subset="stored_at"), "created").withColumns(
         {
             "created_date": utc_date("created"),
             "lag": F.unix_seconds("stored_at") - F.unix_seconds("created"),
         }
     )
     lags = ranked_values(
-        timed,
+        stored,
         ["created_date"],
         "lag",
         F.count_if(utc_date("stored_at") > F.col("created_date")).alias("after_midnight"),

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.amounts import or_zero
+from tillwatch.operators.distinct import WORD_BITS, pack_ids, unpack_id
 from tillwatch.operators.sequences import Sequences, preceding
+from tillwatch.operators.stacking import stack
 from tillwatch.sources.tables import load_histories
 
-_WORD_BITS = 64
-_WORD_SHIFT = 6
-
 
 def find_id_gaps(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """Maximal runs of missing ids between stored ones, and how many of them alerts name.
@@ -16,13 +16,12 @@ def find_id_gaps(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     Ids are nearly consecutive, so they are packed 64 to a word before the first shuffle. Only the
     ids that may border a gap or lie in one are unpacked again and sorted.
     """
-    no_bits = F.lit(0).cast("bigint")
-    words = (
-        _id_bits(orders, "stored")
-        .withColumn("alerted", no_bits)
-        .unionByName(_id_bits(alerts, "alerted").withColumn("stored", no_bits))
-        .groupBy("word")
-        .agg(F.bit_or("stored").alias("stored"), F.bit_or("alerted").alias("alerted"))
+    both = stack(
+        pack_ids(orders, "order_id").withColumnRenamed("bits", "stored"),
+        pack_ids(alerts, "order_id").withColumnRenamed("bits", "alerted"),
+    )
+    words = both.groupBy("word").agg(
+        *(or_zero(F.bit_or(name)).alias(name) for name in ("stored", "alerted"))
     )
     order_id, is_stored = F.col("order_id"), F.col("is_stored")
     in_order = Sequences.of(_landmarks(words), [], ["order_id"])
@@ -39,14 +38,6 @@ def find_id_gaps(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def _id_bits(events: DataFrame, name: str) -> DataFrame:
-    place = F.pmod("order_id", F.lit(_WORD_BITS)).cast("int")
-    return events.where(F.col("order_id").isNotNull()).select(
-        F.shiftright("order_id", _WORD_SHIFT).alias("word"),
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), place).alias(name),
-    )
-
-
 def _landmarks(words: DataFrame) -> DataFrame:
     """The ends of each word's runs of stored ids, and the ids that only alerts name."""
     stored = F.col("stored")
@@ -58,10 +49,10 @@ def _landmarks(words: DataFrame) -> DataFrame:
         return F.getbit(bits, "place") == 1
 
     return (
-        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
         .where(has(wanted))
         .select(
-            (F.shiftleft("word", _WORD_SHIFT) + F.col("place")).alias("order_id"),
+            unpack_id("word", F.col("place")).alias("order_id"),
             has(stored).alias("is_stored"),
             has(after_stored).alias("continues_run"),
         )

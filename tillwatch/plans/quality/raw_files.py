@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.events import ALERTS, ORDERS, EventKind
+from tillwatch.events import ALERTS, KINDS, ORDERS, EventKind
 from tillwatch.functions.amounts import sum_or_zero
-from tillwatch.sources.files import file_lines, is_filled, is_intact, parse_line, split_lines
-from tillwatch.sources.tables import load_all_files
+from tillwatch.operators.stacking import stack
+from tillwatch.sources.files import (
+    file_events,
+    file_lines,
+    is_filled,
+    is_intact,
+    parse_line,
+    split_lines,
+)
+from tillwatch.sources.tables import load_all_files, load_files
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
@@ -42,6 +50,31 @@ def take_inventory(files: DataFrame) -> DataFrame:
     )
 
 
+def compare_prefixes(files: DataFrame, kind: EventKind) -> DataFrame:
+    """Per day, the events that lie under both the live and the bulk prefix.
+
+    Rows are the same event if order id, user, total and time agree; rows without an order id are
+    left out. ``doubled_rows`` is what a report on both prefixes counts too often.
+    """
+    live, bulk, prefix = F.col("live"), F.col("bulk"), F.col("prefix")
+    return (
+        file_events(files, kind)
+        .where(F.col("order_id").isNotNull())
+        .groupBy("folder_date", "order_id", "user_id", "total", kind.time)
+        .agg(
+            F.count_if(prefix == kind.live_prefix).alias("live"),
+            F.count_if(prefix == kind.bulk_prefix).alias("bulk"),
+        )
+        .groupBy(F.lit(kind.name).alias("kind"), "folder_date")
+        .agg(
+            F.sum(live).alias("live_rows"),
+            F.sum(bulk).alias("bulk_rows"),
+            F.count_if((live > 0) & (bulk > 0)).alias("shared_events"),
+            F.sum(F.least(live, bulk)).alias("doubled_rows"),
+        )
+    )
+
+
 def find_json_fields(files: DataFrame) -> DataFrame:
     """Count the top-level names and JSON types in use, with the first and last day of each."""
     entries = _json_objects(file_lines(files)).select(
@@ -83,7 +116,7 @@ def _last_entries(fields: Column) -> Column:
         F.map_entries(fields),
         lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"]),
     )
-    return F.transform(last, lambda entry: F.struct(F.substr(entry["key"], F.lit(2)), entry["value"]))
+    return F.transform(last, lambda each: F.struct(F.substr(each["key"], F.lit(2)), each["value"]))
 
 
 def _json_type(value: Column) -> Column:
@@ -102,6 +135,11 @@ def history_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return take_inventory(load_all_files(spark, data_dir))
 
 
+def live_bulk_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events stored under both the live and the bulk prefix, which a joint report counts twice."""
+    return stack(*(compare_prefixes(load_files(spark, data_dir, kind), kind) for kind in KINDS))
+
+
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and types that producers send, which the fixed schemas would hide."""
     return find_json_fields(load_all_files(spark, data_dir))

@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import or_zero, percent, sum_or_zero
-from tillwatch.operators.skew import find_hot_keys, lookup
-from tillwatch.plans.orders import NO_HOT_KEYS, alerted_ids
+from tillwatch.operators.skew import NO_HOT_KEYS, find_hot_keys, lookup
+from tillwatch.plans.orders import alerted_ids
 from tillwatch.sources.tables import load_histories
 from tillwatch.storage import materialize
 
 
 def find_mismatches(orders: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The alert rows that no stored version of their order bears out, with the first ``problem``."""
+    """Alert rows that no stored version of their order bears out, with the first ``problem``."""
     # Inside a struct null equals null, so a missing user or total can be confirmed too.
     claims = {"user": F.struct("user_id"), "amount": F.struct("total")}
     orders = orders.select("order_id", "user_id", "total", "created")
-    named = materialize(lookup(orders, alerted_ids(alerts), ["order_id"], "semi")).withColumns(claims)
-    alerts = alerts.withColumns(claims)
+    named = materialize(lookup(orders, alerted_ids(alerts), ["order_id"], "semi"))
+    named, alerts = named.withColumns(claims), alerts.withColumns(claims)
 
     hot_orders = find_hot_keys(alerts, ["order_id"])
-    known = named.groupBy("order_id").agg(F.min("created").alias("created"), F.lit(1).alias("found"))
-    checked = lookup(alerts, known, ["order_id"], hot=hot_orders)
+    known = named.groupBy("order_id").agg(F.min("created").alias("created"))
+    checked = lookup(alerts, known.withColumn("found", F.lit(1)), ["order_id"], hot=hot_orders)
     for claim in claims:
         key = ["order_id", claim]
         confirmed = named.select(*key).distinct().withColumn(f"{claim}_found", F.lit(1))

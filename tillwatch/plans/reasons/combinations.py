@@ -83,8 +83,9 @@ def mine_reason_sets(
         )
     )
     without_one = F.transform("razones", lambda reason: F.array_remove("razones", reason))
-    contained = sets.select(F.explode(without_one).alias("razones"), F.lit(False).alias("is_maximal"))
-    return sets.join(contained.distinct(), "razones", "left").fillna({"is_maximal": True})
+    contained = sets.select(F.explode(without_one).alias("razones")).distinct()
+    marks = contained.withColumn("is_maximal", F.lit(False))
+    return sets.join(marks, "razones", "left").fillna({"is_maximal": True})
 
 
 def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:

@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import AMOUNT, amount_sum, or_zero
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.operators.sequences import Sequences, group_sum, running_sum
-from tillwatch.operators.skew import lookup
-from tillwatch.plans.orders import (
-    NO_HOT_KEYS,
-    alerted_ids,
-    mark_alerted,
-    order_reasons,
-    order_sizes,
-)
+from tillwatch.operators.skew import NO_HOT_KEYS, lookup
+from tillwatch.operators.stacking import stack
+from tillwatch.plans.orders import alerted_ids, mark_alerted, order_reasons, order_sizes
 from tillwatch.sources.tables import load_histories
 from tillwatch.storage import materialize
 
@@ -32,7 +27,10 @@ MIN_CARRIER_PERCENT = 5
 
 def cross_bands(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """The alerted share of order rows by band of total and of item count. ``all`` is a subtotal."""
-    bands = {"total_band": _band("total", TOTAL_BANDS), "item_band": _band("item_count", ITEM_BANDS)}
+    bands = {
+        "total_band": _band("total", TOTAL_BANDS),
+        "item_band": _band("item_count", ITEM_BANDS),
+    }
     cells = (
         mark_alerted(orders, alerts)
         .withColumns(bands)
@@ -101,9 +99,11 @@ def fit_thresholds(
     examples = materialize(order_sizes(orders).dropna().join(alerted_ids(alerts), "order_id"))
     carried = lookup(order_reasons(alerts), examples, ["order_id"], "inner")
     # The rows without a reason stand for all examples.
-    reach = materialize(_orders_at_or_above(carried.unionByName(examples, allowMissingColumns=True)))
-    overall = reach.where(F.col("razon").isNull()).select(
-        "feature", "threshold", F.col("reached").alias("predicted"), F.col("orders").alias("examples")
+    reach = materialize(_orders_at_or_above(stack(carried, examples)))
+    overall = (
+        reach.where(F.col("razon").isNull())
+        .withColumnsRenamed({"reached": "predicted", "orders": "examples"})
+        .drop("razon")
     )
     hits, carriers, false_hits = F.col("hits"), F.col("carriers"), F.col("false_hits")
     others = F.col("examples") - carriers

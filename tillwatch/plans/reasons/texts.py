@@ -80,7 +80,8 @@ def _wording(template: Column) -> Column:
     words = F.regexp_replace(words, "#( #)++", "#")
     heading = F.regexp_extract(template, r"^(\p{L}+(?: \p{L}+){0,2}) ?:", 1)
     is_note = (F.size(F.split(words, " ")) > MAX_RULE_WORDS) & (heading != "")
-    return F.when(is_note, F.concat(heading, F.lit(": ..."))).when(words == "", template).otherwise(words)
+    note = F.concat(heading, F.lit(": ..."))
+    return F.when(is_note, note).when(words == "", template).otherwise(words)
 
 
 def _typo_links(wordings: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ def follow_reasons(alerts: DataFrame) -> DataFrame:
     )
     calendar = Window.partitionBy("razon").orderBy("week_start")
     last_seen = F.lag("week_start").over(calendar)
-    previous_rows = F.when(last_seen == F.date_sub("week_start", 7), F.lag("alert_rows").over(calendar))
+    seen_last_week = last_seen == F.date_sub("week_start", 7)
+    previous_rows = F.when(seen_last_week, F.lag("alert_rows").over(calendar))
+    # The calendar bounds the broadcast: 52 short rows per year.
     return carried.join(F.broadcast(weeks), "week_start").select(
         "week_start",
         "razon",
@@ -34,7 +36,7 @@ def follow_reasons(alerts: DataFrame) -> DataFrame:
 
 
 def measure_exposure(alerts: DataFrame) -> DataFrame:
-    """Per reason, the orders that have it and their amounts: all, and those with no other reason."""
+    """Per reason, its orders and their amounts: all, and those that have no other reason."""
     reasons = order_reasons(alerts)
     amounts = alerts.groupBy("order_id").agg(F.max("total").alias("amount"))
     per_order = reasons.groupBy("order_id").agg((F.count("*") == 1).alias("is_sole"))

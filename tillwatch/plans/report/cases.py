@@ -6,14 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.draws import DEFAULT_SEED, Draws
 from tillwatch.functions.times import week_start
 from tillwatch.operators.ranking import top_per_group
-from tillwatch.operators.skew import lookup
-from tillwatch.plans.orders import (
-    CURRENT_ORDER_COLUMNS,
-    NO_HOT_KEYS,
-    alerted_ids,
-    latest_versions,
-    mark_alerted,
-)
+from tillwatch.operators.skew import NO_HOT_KEYS, lookup
+from tillwatch.plans.orders import CURRENT_ORDER_COLUMNS, alerted_ids, latest_versions, mark_alerted
 from tillwatch.sources.tables import load_histories
 
 SAMPLE_SIZE = 50

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.operators.sequences import Sequences, position
-from tillwatch.operators.skew import find_hot_keys
-from tillwatch.plans.orders import NO_HOT_KEYS, mark_alerted
+from tillwatch.operators.skew import NO_HOT_KEYS, find_hot_keys
+from tillwatch.plans.orders import mark_alerted
 from tillwatch.plans.report.rankings import TOP_N
 from tillwatch.sources.tables import load_alerts, load_histories
 
@@ -22,9 +22,10 @@ def rank_users_by_day(alerts: DataFrame, top_n: int = TOP_N) -> DataFrame:
     days = Sequences.of(counts, ["folder_date"], ["fewness", "user_id"], busy_days)
     calendar = Window.partitionBy("user_id").orderBy("folder_date")
     was_alerted_yesterday = F.lag("folder_date").over(calendar) == F.date_sub("folder_date", 1)
+    previous = F.when(was_alerted_yesterday, F.lag("position").over(calendar))
     return (
         days.measure(position=position())
-        .rows.withColumn("previous", F.when(was_alerted_yesterday, F.lag("position").over(calendar)))
+        .rows.withColumn("previous", previous)
         .where(F.col("position") <= top_n)
         .select(
             "folder_date",

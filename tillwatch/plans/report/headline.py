@@ -1,7 +1,8 @@
 """The five headline figures: orders, alerts, share of orders alerted, and two averages.
 
 They describe the history as stored. Repeated and broken rows count, and alerts are never matched
-to orders, so the share can exceed 100.
+to orders, so the share can exceed 100. They are computed from *tallies*, counts and sums that may
+be added up in any grouping, so batch, incremental and streaming jobs share one definition.
 """
 
 from collections.abc import Sequence
@@ -10,11 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import amount_sum, or_zero, percent, sum_or_zero
+from tillwatch.operators.stacking import stack
 from tillwatch.sources.tables import load_histories
 
+ORDER_TALLIES = ("order_rows", "total_sum", "total_rows", "item_sum", "item_rows")
+ALERT_TALLIES = ("alert_rows", "alerted_ids")
+
 
 def order_tallies() -> list[Column]:
-    """What one order row adds to the figures. Tallies may be summed in any grouping."""
+    """What one order row adds to the ``ORDER_TALLIES``."""
     return [
         F.lit(1).alias("order_rows"),
         F.col("total").alias("total_sum"),
@@ -24,37 +29,42 @@ def order_tallies() -> list[Column]:
     ]
 
 
-def figures_from_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The figures from ``order_tallies`` and from tallies of ``alert_rows`` and ``alerted_ids``."""
+def alert_tallies(alerts: DataFrame, by: Sequence[str] = (), rows: str | None = None) -> DataFrame:
+    """The ``ALERT_TALLIES`` of each distinct order id among alerts. A missing id is one id.
+
+    If the alerts are already counted, ``rows`` names the column that holds the counts.
+    """
+    return (
+        alerts.groupBy(*by, "order_id")
+        .agg((F.sum(rows) if rows else F.count("*")).alias("alert_rows"))
+        .select(*by, "alert_rows", F.lit(1).alias("alerted_ids"))
+    )
+
+
+def add_up(*tallies: str) -> list[Column]:
+    """Aggregate tallies to tallies of the same names."""
+    return [(amount_sum if t == "total_sum" else sum_or_zero)(t).alias(t) for t in tallies]
+
+
+def figures() -> list[Column]:
+    """Aggregate tallies to the five figures."""
     order_rows = sum_or_zero("order_rows")
     # Dividing a decimal(38,2) rounds half-up to six places, as the average of amounts does.
     mean_total = F.try_divide(amount_sum("total_sum").cast("decimal(38,2)"), F.sum("total_rows"))
     mean_items = F.try_divide(F.sum("item_sum"), F.sum("item_rows"))
-    alerted = percent(F.sum("alerted_ids"), order_rows)
-    return tallies.groupBy(*by).agg(
+    return [
         order_rows.alias("totalOrders"),
         sum_or_zero("alert_rows").alias("totalAlerts"),
-        _two_places(alerted).alias("percentageOrdersWithAlerts"),
+        _two_places(percent(F.sum("alerted_ids"), order_rows)).alias("percentageOrdersWithAlerts"),
         _two_places(mean_total).alias("averageOrderTotal"),
         _two_places(mean_items).alias("averageItemCount"),
-    )
-
-
-def alert_tallies(alerts: DataFrame, by: Sequence[str], alert_rows: Column) -> DataFrame:
-    """One tally per distinct order id among alerts. A missing id counts as one id."""
-    return (
-        alerts.groupBy(*by, "order_id")
-        .agg(alert_rows.alias("alert_rows"))
-        .select(*by, "alert_rows", F.lit(1).alias("alerted_ids"))
-    )
+    ]
 
 
 def headline_figures(orders: DataFrame, alerts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The five figures per group, or in exactly one row, from a single pass over each history."""
-    tallies = orders.select(*by, *order_tallies()).unionByName(
-        alert_tallies(alerts, by, F.count("*")), allowMissingColumns=True
-    )
-    return figures_from_tallies(tallies, by)
+    tallies = stack(orders.select(*by, *order_tallies()), alert_tallies(alerts, by))
+    return tallies.groupBy(*by).agg(*figures())
 
 
 def _two_places(figure: Column) -> Column:

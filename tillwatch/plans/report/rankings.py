@@ -1,27 +1,32 @@
 """The three rankings of the report. Repeated rows count, and a missing user id is one user."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ranking import top
+from tillwatch.operators.ranking import largest_first, top
 from tillwatch.operators.sequences import Sequences, position
 from tillwatch.sources.tables import load_alerts, load_orders
 
 TOP_N = 10
 
+# What each ranking is ordered by, and what breaks its ties.
+USER_RANKING = ("alertCount", "userId")
+ORDER_RANKING = ("total", "orderId", "userId", "createdAt")
+REASON_RANKING = ("count", "razon")
+
 
 def count_user_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy(F.col("user_id").alias("userId")).agg(F.count("*").alias("alertCount"))
 
 
 def rank_users(user_counts: DataFrame, top_n: int = TOP_N) -> DataFrame:
-    return top(user_counts, [F.desc("alertCount"), F.asc("userId")], top_n)
+    return top(user_counts, largest_first(*USER_RANKING), top_n)
 
 
 def rank_order_totals(orders: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """The order rows with the highest totals. Every column breaks ties, so reruns agree."""
     shown = orders.select("order_id", "user_id", "total", "created")
-    order = [F.desc("total"), F.asc("orderId"), F.asc("userId"), F.asc("createdAt")]
+    order = largest_first(*ORDER_RANKING)
     return top(shown.toDF("orderId", "userId", "total", "createdAt"), order, top_n)
 
 
@@ -30,10 +35,6 @@ def count_reasons(alerts: DataFrame) -> DataFrame:
     return alerts.select(F.explode("razones").alias("razon")).dropna().groupBy("razon").count()
 
 
-def reason_order() -> list[Column]:
-    return [F.desc("count"), F.asc("razon")]
-
-
 def rank_reasons(alerts: DataFrame) -> DataFrame:
     """All reasons with their ``position``, most frequent first. Free text makes them many."""
     counts = count_reasons(alerts).withColumn("rarity", -F.col("count"))

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.amounts import quotient
 from tillwatch.functions.times import week_start
 from tillwatch.operators.sequences import Sequences, group_sum, running_sum
+from tillwatch.operators.stacking import stack
 from tillwatch.sources.tables import load_orders
 
 BINS = 10
@@ -24,7 +26,7 @@ def measure_drift(orders: DataFrame) -> DataFrame:
         F.explode(every_week).alias("week_start"), "total", F.col("own").alias("base")
     )
     side_by_side = (
-        counts.unionByName(baseline, allowMissingColumns=True)
+        stack(counts, baseline)
         .groupBy("week_start", "total")
         .agg(F.sum("own").alias("own"), F.sum("base").alias("base"))
         .fillna({"own": 0, "base": 0})
@@ -37,18 +39,15 @@ def measure_drift(orders: DataFrame) -> DataFrame:
     )
     # The k-th decile lies below a total exactly if k tenths of the baseline do.
     base_below = F.col("base_up_to") - F.col("base")
-    deciles_below = F.call_function("div", base_below * BINS, F.col("base_count"))
+    deciles_below = quotient(base_below * BINS, F.col("base_count"))
     cdf_gap = F.col("own_up_to") / F.col("row_count") - F.col("base_up_to") / F.col("base_count")
     week = ["week_start", "row_count", "base_count"]
     bins = cumulated.rows.groupBy(*week, F.least(deciles_below, F.lit(BINS - 1))).agg(
         _index_term(F.sum("own"), F.sum("base")).alias("term"), F.max(F.abs(cdf_gap)).alias("gap")
     )
     empty_bins = (BINS - F.count("*")) * _index_term(F.lit(0), F.lit(0))
-    return (
-        bins.groupBy(*week)
-        .agg((F.sum("term") + empty_bins).alias("stability_index"), F.max("gap").alias("max_cdf_gap"))
-        .drop("base_count")
-    )
+    index = (F.sum("term") + empty_bins).alias("stability_index")
+    return bins.groupBy(*week).agg(index, F.max("gap").alias("max_cdf_gap")).drop("base_count")
 
 
 def _index_term(own_rows: Column, base_rows: Column) -> Column:

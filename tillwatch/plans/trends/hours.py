@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.events import timed
 from tillwatch.functions.amounts import amount_sum, or_zero
 from tillwatch.functions.times import HOUR, period_number, utc_date, utc_hour
-from tillwatch.plans.orders import NO_HOT_KEYS, first_times, mark_alerted
+from tillwatch.operators.skew import NO_HOT_KEYS
+from tillwatch.operators.stacking import stack
+from tillwatch.plans.orders import first_times, mark_alerted
 from tillwatch.sources.tables import load_histories
 
 HOURS_PER_WEEK = 7 * 24
@@ -19,8 +22,7 @@ MIN_BASELINE_ORDERS = 100
 
 def profile_week(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """Order rows and their alerted share in all 168 hours of the week. Monday is weekday 1."""
-    timed = mark_alerted(orders, alerts).where(F.col("created").isNotNull())
-    placed = timed.select(
+    placed = timed(mark_alerted(orders, alerts), "created").select(
         (F.weekday(utc_date("created")) + 1).alias("weekday"),
         utc_hour("created").alias("hour"),
         "total",
@@ -31,7 +33,7 @@ def profile_week(orders: DataFrame, alerts: DataFrame) -> DataFrame:
         (F.floor(slot / 24) + 1).cast("int").alias("weekday"), (slot % 24).cast("int").alias("hour")
     )
     return (
-        placed.unionByName(every_hour, allowMissingColumns=True)
+        stack(placed, every_hour)
         .groupBy("weekday", "hour")
         .agg(
             F.count("alerted").alias("order_rows"),

@@ -1,88 +1,74 @@
 """Volumes, revenue and exact distinct counts over calendar periods and moving windows."""
 
-import functools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import amount_sum, sum_or_zero
-from tillwatch.operators.distinct import distinct_since, sightings
+from tillwatch.functions.times import days_from
+from tillwatch.operators.distinct import distinct_ids_by_period
+from tillwatch.operators.stacking import stack
 from tillwatch.sources.tables import load_histories
 
 WINDOW_DAYS = 7
 
+# From coarse to fine: each level adds its own part of the date to those before it.
+LEVELS = ("all", "year", "month", "day")
+
 
 def roll_up_calendar(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """One row per day, month and year of the day folders, and one for the whole history."""
-    days = _day_facts(
-        orders,
-        alerts,
-        sightings(orders, "order_id", "order_count"),
-        sightings(orders, "user_id", "user_count"),
-    )
-    date = F.col("folder_date")
-    starts = {"day": date, "month": F.trunc(date, "month"), "year": F.trunc(date, "year")}
-    periods = F.create_map(*(part for level in starts for part in (F.lit(level), starts[level])))
-    level, start = F.col("level"), F.col("start")
-    figures = [
-        *_row_counts(),
-        distinct_since("order_count", start),
-        distinct_since("user_count", start),
-        amount_sum("total_sum").alias("total_sum"),
-    ]
-    by_period = (
-        days.select("*", F.explode(periods).alias("level", "start"))
-        .groupBy(
-            level,
-            F.year(start).alias("year"),
-            F.when(level != "year", F.month(start)).alias("month"),
-            F.when(level == "day", F.dayofmonth(start)).alias("day"),
-        )
-        .agg(*figures)
+    periods = F.array(*map(_calendar_period, LEVELS))
+    facts = stack(
+        _day_facts(orders, alerts, periods),
+        distinct_ids_by_period(orders, "order_id", periods, "order_count"),
+        distinct_ids_by_period(orders, "user_id", periods, "user_count"),
+        # The overall row exists even for an empty history.
+        orders.sparkSession.range(0, 1, 1, 1).select(_calendar_period("all").alias("period")),
     )
-    overall = days.withColumn("start", F.lit(None).cast("date")).agg(*figures)
-    return by_period.unionByName(overall.withColumn("level", F.lit("all")), allowMissingColumns=True)
+    figures = _sums("order_rows", "alert_rows", "order_count", "user_count")
+    rolled_up = facts.groupBy("period").agg(*figures, amount_sum("total_sum").alias("total_sum"))
+    return rolled_up.select("period.*", "*").drop("period")
 
 
 def roll_window(orders: DataFrame, alerts: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """For every day folder, the figures of the ``window_days`` calendar days that end with it."""
-    days = _day_facts(
-        orders,
-        alerts,
-        sightings(orders, "user_id", "active_users"),
-        sightings(alerts, "user_id", "alerted_users"),
+    last_days = days_from("folder_date", window_days)
+    facts = stack(
+        _day_facts(orders, alerts, last_days),
+        distinct_ids_by_period(orders, "user_id", last_days, "active_users"),
+        distinct_ids_by_period(alerts, "user_id", last_days, "alerted_users"),
     )
-    age = F.col("age")
-    first_day = F.date_sub("last_day", window_days - 1)
-    return (
-        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
-        .withColumn("last_day", F.date_add("folder_date", age))
-        .groupBy(F.col("last_day").alias("folder_date"))
-        .agg(
-            *_row_counts(),
-            amount_sum("total_sum").alias("total_sum"),
-            distinct_since("active_users", first_day),
-            distinct_since("alerted_users", first_day),
-            F.bool_or(age == 0).alias("has_folder"),
-        )
-        .where("has_folder")
-        .drop("has_folder")
+    windows = facts.groupBy("period").agg(
+        F.max("folder_date").alias("folder_date"),
+        *_sums("order_rows", "alert_rows"),
+        amount_sum("total_sum").alias("total_sum"),
+        *_sums("active_users", "alerted_users"),
     )
+    return windows.where(F.col("period") == F.col("folder_date")).drop("period")
+
 
+def _calendar_period(level: str) -> Column:
+    """The period of a level that holds the ``folder_date``. Finer parts of the date are null."""
+    parts = {"year": F.year, "month": F.month, "day": F.dayofmonth}
+    known = LEVELS[: LEVELS.index(level) + 1]
+    numbers = [
+        (part("folder_date") if name in known else F.lit(None).cast("int")).alias(name)
+        for name, part in parts.items()
+    ]
+    return F.struct(F.lit(level).alias("level"), *numbers)
 
-def _day_facts(orders: DataFrame, alerts: DataFrame, *more: DataFrame) -> DataFrame:
-    """Stack each day's row counts and revenue with further facts by ``folder_date``."""
+
+def _day_facts(orders: DataFrame, alerts: DataFrame, periods: Column) -> DataFrame:
+    """Each day's row counts and revenue, once for every ``period`` that it belongs to."""
     order_days = orders.groupBy("folder_date").agg(
         F.count("*").alias("order_rows"), F.sum("total").alias("total_sum")
     )
     alert_days = alerts.groupBy("folder_date").agg(F.count("*").alias("alert_rows"))
-    return functools.reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True), [order_days, alert_days, *more]
-    )
+    return stack(order_days, alert_days).withColumn("period", F.explode(periods))
 
 
-def _row_counts() -> list[Column]:
-    return [sum_or_zero(name).alias(name) for name in ("order_rows", "alert_rows")]
+def _sums(*names: str) -> list[Column]:
+    return [sum_or_zero(name).alias(name) for name in names]
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

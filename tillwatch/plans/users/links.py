@@ -10,6 +10,7 @@ from numpy.polynomial import Chebyshev, Polynomial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.events import timed
 from tillwatch.functions.times import MINUTE, period_number
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.neighbours import Neighbours
@@ -35,7 +36,8 @@ def shared_baskets(orders: DataFrame) -> DataFrame:
     """
     basket = F.struct("total", "item_count", period_number("created", MINUTE).alias("minute"))
     buyers = materialize(
-        orders.dropna(subset=["user_id", "item_count", "created"])
+        timed(orders, "created")
+        .dropna(subset=["user_id", "item_count"])
         .where(F.col("total") > 0)
         .select(basket.alias("group"), F.col("user_id").alias("member"))
         .distinct()
@@ -49,7 +51,8 @@ def shared_baskets(orders: DataFrame) -> DataFrame:
 def find_rings(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """Every linked user with the ring of all users that chains of links connect them to."""
     baskets = shared_baskets(orders)
-    members = connected_components(baskets.select("member", "first_member")).toDF("user_id", "ring_id")
+    stars = baskets.select("member", "first_member")
+    members = connected_components(stars).toDF("user_id", "ring_id")
     alerted = alerts.select("user_id").distinct().withColumn("alerted", F.lit(True))
     rings = (
         members.join(alerted, "user_id", "left")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.distinct import distinct_since, sightings
 from tillwatch.operators.sequences import Sequences, group_sum, position, running_sum
+from tillwatch.operators.skew import lookup
 from tillwatch.plans.orders import user_alert_counts
 from tillwatch.sources.tables import load_alerts, load_histories
 from tillwatch.storage import materialize
@@ -29,25 +29,28 @@ def concentrate_alerts(alerts: DataFrame) -> DataFrame:
 
 def find_streaks(alerts: DataFrame, min_days: int = MIN_STREAK_DAYS) -> DataFrame:
     """Maximal runs of consecutive day folders in each of which a user has an alert."""
-    alerts = alerts.where(F.col("user_id").isNotNull())
-    days = alerts.groupBy("user_id", "folder_date").agg(F.count("*").alias("alert_rows"))
-    orders = sightings(alerts, "order_id", "alerted_orders", by=["user_id"])
+    user_day = ["user_id", "folder_date"]
+    alerts = alerts.where(F.col("user_id").isNotNull()).select(*user_day, "order_id")
     # The calendar bounds a user's rows here. Along a streak, date and rank rise in step.
-    day_rank = F.dense_rank().over(Window.partitionBy("user_id").orderBy("folder_date"))
-    first_date, last_date = F.col("first_date"), F.max("folder_date")
-    return (
-        days.unionByName(orders, allowMissingColumns=True)
+    day_rank = F.row_number().over(Window.partitionBy("user_id").orderBy("folder_date"))
+    streak = Window.partitionBy("user_id", "streak")
+    streak_days = (
+        alerts.select(*user_day)
+        .distinct()
         .withColumn("streak", F.date_sub("folder_date", day_rank))
-        .withColumn("first_date", F.min("folder_date").over(Window.partitionBy("user_id", "streak")))
-        .groupBy("user_id", "first_date")
-        .agg(
-            last_date.alias("last_date"),
-            (F.datediff(last_date, first_date) + 1).alias("day_count"),
-            F.sum("alert_rows").alias("alert_rows"),
-            distinct_since("alerted_orders", first_date),
+        .select(
+            *user_day,
+            F.min("folder_date").over(streak).alias("first_date"),
+            F.max("folder_date").over(streak).alias("last_date"),
+            F.count("*").over(streak).cast("int").alias("day_count"),
         )
         .where(F.col("day_count") >= min_days)
     )
+    return (
+        lookup(alerts, streak_days, user_day, "inner")
+        .groupBy("user_id", "first_date", "last_date", "day_count")
+        .agg(F.count("*").alias("alert_rows"), F.count_distinct("order_id").alias("alerted_orders"))
+    )
 
 
 def smooth_alert_rates(

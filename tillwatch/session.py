@@ -10,13 +10,19 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Printed tables show times in the session's zone.
+    "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of a command-line run. Master, memory and credentials come from spark-submit."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark

@@ -1,6 +1,6 @@
 """Writing histories as ``year=/month=/day=`` folders of JSON lines."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +27,10 @@ def by_day_folder(events: DataFrame, kind: EventKind) -> DataFrame:
 def write_events(
     events: DataFrame, kind: EventKind, path: str, chunk_size: int = CHUNK_SIZE
 ) -> None:
-    """Replace a history with these events, each under its ``folder_date``."""
+    """Write events as a new history, each under its ``folder_date``."""
     (
         by_day_folder(events, kind)
-        .write.mode("overwrite")
-        .options(**JSON_WRITE_OPTIONS, maxRecordsPerFile=chunk_size)
-        .option("partitionOverwriteMode", "static")
+        .write.options(**JSON_WRITE_OPTIONS, maxRecordsPerFile=chunk_size)
         .partitionBy(*DAY_COLUMNS)
         .json(path)
     )
@@ -45,20 +43,26 @@ def write_bulk_history(
     chunk_size: int = CHUNK_SIZE,
 ) -> dict[EventKind, str]:
     """Replace ``orders-bulk`` and ``alerts-bulk`` under a root, and return their paths."""
-    paths = {kind: f"{root}/{kind.bulk_prefix}" for kind in events}
+    paths = {kind: Folder(spark, root).vacate(kind.bulk_prefix) for kind in events}
     map_concurrently(
         spark, lambda kind: write_events(events[kind], kind, paths[kind], chunk_size), events
     )
     return paths
 
 
-def count_written_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a history back as plain text, and count lines, bytes and files per ``folder_date``."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
-    files = lines.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
-        F.count("*").alias("lines"), F.sum(F.octet_length("value")).alias("bytes")
+def count_written_lines(spark: SparkSession, path: str, levels: Sequence[str] = ()) -> DataFrame:
+    """Read day folders back as plain text, and count the lines, bytes and files of each.
+
+    ``levels`` names the partition columns above the day folders, if there are any.
+    """
+    schema = ", ".join(f"{name} string" for name in ("value", *levels, *DAY_COLUMNS))
+    files = (
+        spark.read.schema(schema)
+        .text(path)
+        .groupBy(*levels, F.col("_metadata.file_path").alias("file_path"))
+        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("value")).alias("bytes"))
     )
-    return files.groupBy(date_of_path("file_path").alias("folder_date")).agg(
+    return files.groupBy(*levels, date_of_path("file_path").alias("folder_date")).agg(
         F.sum("lines").alias("line_count"),
         F.sum("bytes").alias("byte_count"),
         F.count("*").alias("file_count"),

@@ -1,6 +1,8 @@
 """Report folders: one data file each, for people and spreadsheets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,10 +12,14 @@ _OPTIONS = {
 }
 
 
-def write_report_file(table: DataFrame, path: str, file_format: str) -> None:
-    """Replace a folder with one file of a finished table's rows, in the table's order."""
-    writer = table.coalesce(1).write.mode("overwrite").options(**_OPTIONS[file_format])
-    writer.format(file_format).save(path)
+def write_report_file(
+    table: DataFrame, path: str, file_format: str, order: Sequence[Column] = ()
+) -> None:
+    """Write a finished table into a new folder as a single file, its rows in ``order``."""
+    rows = table.coalesce(1)
+    # Coalescing cached partitions does not promise to keep their order, so the sort comes after.
+    rows = rows.sortWithinPartitions(*order) if order else rows
+    rows.write.options(**_OPTIONS[file_format]).format(file_format).save(path)
 
 
 def read_report_file(

@@ -1,6 +1,5 @@
 """A Parquet table that jobs can update safely however often they are stopped and restarted."""
 
-import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -8,18 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tillwatch.storage import Folder
+from tillwatch.storage import Folder, unique_name
 
 REMOVED = "_removed"
 MAX_CHANGE_FOLDERS = 64
 
+# Markers are kept in subfolders, so that finding the newest stays quick in a long-lived table.
+_MARKERS_PER_SHELF = 256
 _VERSION = "_version"
 _BOOKKEEPING = (StructField(REMOVED, BooleanType()), StructField(_VERSION, LongType()))
 
 
 class _Commit(NamedTuple):
     version: int
-    whole: bool
     folder: str
 
 
@@ -37,11 +37,11 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
-        schema: StructType | None = None,
+        schema: StructType | str | None = None,
     ):
         """With a ``schema``, the table can be read before its first update."""
         self.path = path
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = spark
         self._key = list(key)
         self._markers = Folder(spark, f"{path}/_commits")
@@ -73,24 +73,33 @@ class VersionedTable:
         self._write(self.read(), self.version, whole=True)
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows.
+        """The current rows. The bulk of the table is only checked against the changed keys.
 
         ``where`` is applied before versions are merged so that it reaches the Parquet scan. If it
         holds for one version of a row, it must hold for all later ones.
         """
         commits = self._live_commits()
+        if self._key and len(commits) > 1:
+            base, changes = self._scan(commits[:1], where), self._scan(commits[1:], where)
+            same_key = [base[name].eqNullSafe(changes[name]) for name in self._key]
+            newest = self._newest(changes) if len(commits) > 2 else changes
+            rows = base.join(changes, same_key, "anti").unionByName(newest)
+        else:
+            rows = self._scan(commits, where)
+        return rows.where(~F.col(REMOVED)).drop(_VERSION, REMOVED)
+
+    def _scan(self, commits: Sequence[_Commit], where: Column | None) -> DataFrame:
         reader = self._spark.read.format("parquet")
         if self._schema:
             reader = reader.schema(StructType([*self._schema, *_BOOKKEEPING]))
         elif not commits:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         rows = reader.load([f"{self.path}/{commit.folder}" for commit in commits])
-        if where is not None:
-            rows = rows.where(where)
-        if self._key and len(commits) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.where(~F.col(REMOVED)).drop("_age", _VERSION, REMOVED)
+        return rows if where is None else rows.where(where)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def _write_once(self, rows: DataFrame, version: int | None, whole: bool) -> bool:
         stored = self.version
@@ -100,19 +109,21 @@ class VersionedTable:
         return True
 
     def _write(self, rows: DataFrame, version: int, whole: bool) -> None:
-        folder = f"{version:010}-{'whole' if whole else 'change'}-{uuid.uuid4().hex[:12]}"
+        folder = unique_name(f"{version:010}-{'whole' if whole else 'change'}")
         self._schema = self._schema or rows.drop(REMOVED).schema
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         rows = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
         rows.write.parquet(f"{self.path}/{folder}")
-        self._markers.touch(folder)
+        self._markers.touch(f"{version // _MARKERS_PER_SHELF:010}/{folder}")
 
     def _live_commits(self) -> list[_Commit]:
         """The last commit that holds the whole table, and the changes since."""
         live = []
-        for folder in self._markers.names():
-            version, scope, _ = folder.split("-")
-            commit = _Commit(int(version), scope == "whole", folder)
-            live = [commit] if commit.whole else [*live, commit]
+        for shelf in reversed(self._markers.names()):
+            for folder in reversed(self._markers.names(shelf)):
+                version, scope, _ = folder.split("-")
+                live.insert(0, _Commit(int(version), folder))
+                if scope == "whole":
+                    return live
         return live

@@ -8,8 +8,10 @@ Lines are parsed exactly as Spark's JSON reader would parse the same files in fo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.events import EventKind
+from tillwatch.events import KINDS, EventKind
 from tillwatch.functions.layout import JSON_READ_OPTIONS, date_of_path, is_hidden, prefix_of_path
+from tillwatch.operators.stacking import stack
+from tillwatch.storage import Folder
 
 FILE_SCHEMA = "file_path string, modified_at timestamp, file_text string"
 
@@ -38,6 +40,16 @@ def read_files(spark: SparkSession, kind: EventKind, root: str, prefix: str) ->
     return describe_files(files, kind)
 
 
+def read_history_files(spark: SparkSession, root: str) -> DataFrame:
+    """File rows for those of the live and bulk prefixes of both kinds that a root holds."""
+    folder = Folder(spark, root)
+    prefixes = [(kind, name) for kind in KINDS for name in (kind.live_prefix, kind.bulk_prefix)]
+    found = [read_files(spark, kind, root, name) for kind, name in prefixes if folder.exists(name)]
+    if not found:
+        raise FileNotFoundError(f"{root} holds no order or alert history")
+    return stack(*found)
+
+
 def split_lines(text: Column | str) -> Column:
     """The lines of a text, blank ones included. Lines end at LF, CRLF or CR."""
     return F.split(text, r"\r\n|\r|\n")
@@ -90,5 +102,5 @@ def file_events(files: DataFrame, kind: EventKind) -> DataFrame:
 
 def line_events(lines: DataFrame, kind: EventKind) -> DataFrame:
     """Spread parsed lines into event rows."""
-    origin = ["file_path", "line_no", "folder_date"]
+    origin = ["file_path", "line_no", "prefix", "folder_date"]
     return kind.from_json_names(lines.select(*origin, F.inline("events")))

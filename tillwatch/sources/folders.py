@@ -1,7 +1,8 @@
 """Event rows from ``year=/month=/day=`` folders of JSON lines, local or in an object store.
 
 The schemas are fixed and no content fails a read: an unfit value nulls its own field, and a
-broken line becomes a row of nulls, which reports count like any other.
+broken line becomes a row of nulls, which reports count like any other. Rows that are read as a
+batch also hold their ``file_path``; a filter on it skips whole files.
 """
 
 import datetime
@@ -67,4 +68,5 @@ def _as_events(rows: DataFrame, kind: EventKind) -> DataFrame:
     in_day_folders = set(DAY_COLUMNS) <= set(rows.columns)
     folder_date = date_of_day_columns() if in_day_folders else F.lit(None).cast("date")
     names = [field.json_name for field in kind.fields]
-    return kind.from_json_names(rows.select(*names, folder_date.alias("folder_date")))
+    origin = [folder_date.alias("folder_date"), F.col("_metadata.file_path")]
+    return kind.from_json_names(rows.select(*names, *origin))

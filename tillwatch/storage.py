@@ -1,5 +1,6 @@
 """Folders on any Hadoop file system, and scratch space that outlives a lost executor."""
 
+import datetime
 import functools
 import tempfile
 import uuid
@@ -8,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+REPLACED_FOLDER = "_replaced"
 
 
 class Folder:
@@ -21,32 +23,48 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate()))
+    def names(self, name: str = "") -> list[str]:
+        """The names directly inside the folder or a subfolder, sorted; none if it is missing."""
+        entries = self._files.listStatus(self._locate(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def create(self) -> None:
-        self._files.mkdirs(self._locate())
+    def create(self, name: str = "") -> None:
+        self._files.mkdirs(self._locate(name))
 
     def touch(self, name: str) -> None:
         """Create an empty file; fails if the name is taken."""
         self._files.create(self._locate(name), False).close()
 
-    def move(self, name: str, target: "Folder") -> None:
-        """Move an entry into another folder of the same file system."""
-        if not self._files.rename(self._locate(name), target._locate(name)):
-            raise OSError(f"could not move {self.path}/{name} to {target.path}")
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._locate(name), self._locate(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def vacate(self, name: str) -> str:
+        """Free a name for new output and return its path.
+
+        Earlier output is never deleted. It moves to ``_replaced``, which readers skip.
+        """
+        if self.exists(name):
+            now = datetime.datetime.now(datetime.UTC)
+            self.create(REPLACED_FOLDER)
+            self.rename(name, unique_name(f"{REPLACED_FOLDER}/{name}-{now:%Y%m%dT%H%M%S}"))
+        return f"{self.path}/{name}"
+
+
+def unique_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that every executor can reach. It lasts until the application ends."""
-    run = _run_folder(spark, _shared_root(spark))
-    return f"{run.path}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_run_folder(spark, _shared_root(spark)).path}/{unique_name(label)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -90,6 +108,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 @functools.cache
 def _run_folder(spark: SparkSession, root: str) -> Folder:
+    """This application's own folder under the shared root. Only it is removed on exit."""
     folder = Folder(spark, f"{root.rstrip('/')}/tillwatch-{uuid.uuid4().hex}")
     folder.create()
     folder._files.deleteOnExit(folder._locate())

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import ALERTS
-from tillwatch.functions.layout import DAY_COLUMNS, JSON_WRITE_OPTIONS
+from tillwatch.functions.layout import CHUNK_SIZE, DAY_COLUMNS, JSON_WRITE_OPTIONS
 from tillwatch.functions.reasons import rule_reasons
-from tillwatch.functions.times import encode_time_array, utc_clock, utc_date
+from tillwatch.functions.times import encode_time_array, utc_date
 from tillwatch.sinks.folders import by_day_folder
 from tillwatch.sources.folders import read_events
 from tillwatch.sources.tables import load_alerts, load_orders
 from tillwatch.storage import scratch_path
-from tillwatch.streaming.job import StreamJob, first_copies
+from tillwatch.streaming.job import StreamJob, first_copies, store_updates
 from tillwatch.streaming.replay import Replay
 
 _ALERT_COLUMNS = ("order_id", "detected", "user_id", "total", "razones")
@@ -20,10 +20,8 @@ _ORDER_COLUMNS = ("order_id", "user_id", "total", "item_count", "created", "fold
 
 def pass_on_alerts(alerts: DataFrame, path: str) -> StreamJob:
     """Append each distinct alert to a table the first time it is seen."""
-    spark, table_path = alerts.sparkSession, f"{path}/table"
-    distinct = first_copies(alerts.select(*_ALERT_COLUMNS).dropna(subset=["order_id", "detected"]))
-    writer = distinct.writeStream.format("parquet").option("path", table_path)
-    return StreamJob(spark, path, writer, lambda: spark.read.schema(distinct.schema).parquet(table_path))
+    known = alerts.select(*_ALERT_COLUMNS).dropna(subset=["order_id", "detected"])
+    return store_updates(first_copies(known), key=(), path=path)
 
 
 def raise_alerts(orders: DataFrame, path: str) -> StreamJob:
@@ -36,7 +34,7 @@ def raise_alerts(orders: DataFrame, path: str) -> StreamJob:
             {
                 "event_type": F.lit(ALERTS.event_type),
                 "stored_at": F.current_timestamp(),
-                "detected_at": encode_time_array(utc_clock(F.current_timestamp())),
+                "detected_at": encode_time_array(F.current_timestamp()),
                 "folder_date": F.coalesce(utc_date("created"), "folder_date"),
             }
         )
@@ -44,7 +42,7 @@ def raise_alerts(orders: DataFrame, path: str) -> StreamJob:
     writer = (
         by_day_folder(alerts, ALERTS)
         .writeStream.format("json")
-        .options(**JSON_WRITE_OPTIONS, path=history_path)
+        .options(**JSON_WRITE_OPTIONS, maxRecordsPerFile=CHUNK_SIZE, path=history_path)
         .partitionBy(*DAY_COLUMNS)
     )
     return StreamJob(spark, path, writer, lambda: read_events(spark, ALERTS, history_path))

@@ -2,32 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwatch.functions.amounts import amount_sum, sum_or_zero
 from tillwatch.functions.times import DAY, HOUR, period_start, plus_seconds
-from tillwatch.plans.report.headline import figures_from_tallies, order_tallies
+from tillwatch.operators.stacking import stack
+from tillwatch.plans.report import headline
 from tillwatch.plans.report.rankings import TOP_N, count_user_alerts, rank_users
 from tillwatch.sinks.table import VersionedTable
 from tillwatch.sources.tables import load_alerts, load_orders
 from tillwatch.storage import scratch_path
-from tillwatch.streaming.job import StreamJob, first_copies, store_batches, upsert_aggregates
+from tillwatch.streaming.job import StreamJob, first_copies, store_batches, store_updates
 from tillwatch.streaming.replay import Replay
 
 OVERDUE_SECONDS = DAY
 
 
 def track_summary(orders: DataFrame, alerts: DataFrame, path: str) -> StreamJob:
-    """Keep the five headline figures in a one-row table."""
-    alert_rows = alerts.select(F.lit(1).alias("alert_rows"))
-    new_ids = first_copies(alerts.select("order_id")).select(F.lit(1).alias("alerted_ids"))
-    figures = figures_from_tallies(
-        orders.select(*order_tallies())
-        .unionByName(alert_rows, allowMissingColumns=True)
-        .unionByName(new_ids, allowMissingColumns=True)
+    """Keep the five headline figures in a one-row table, beside the tallies that they rest on."""
+    news = stack(
+        orders.select(*headline.order_tallies()),
+        alerts.select(F.lit(1).alias("alert_rows")),
+        first_copies(alerts.select("order_id")).select(F.lit(1).alias("alerted_ids")),
     )
-    table = VersionedTable(orders.sparkSession, f"{path}/table", schema=figures.schema)
-    return store_batches(figures, "complete", path, table, table.replace)
+    tallies = [*headline.ORDER_TALLIES, *headline.ALERT_TALLIES]
+    summary = [*headline.figures(), *headline.add_up(*tallies)]
+    table = VersionedTable(orders.sparkSession, f"{path}/table", schema=news.agg(*summary).schema)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.replace(stack(batch, table.read()).agg(*summary), batch_id)
+
+    return store_batches(news, "update", path, table, add, lambda: table.read().drop(*tallies))
 
 
 def track_top_users(alerts: DataFrame, path: str, top_n: int = TOP_N) -> StreamJob:
@@ -35,7 +39,7 @@ def track_top_users(alerts: DataFrame, path: str, top_n: int = TOP_N) -> StreamJ
 
     Counts only grow, so the next ranking lies among the last one and the users of the batch.
     """
-    schema = StructType.fromDDL("position int, userId bigint, alertCount bigint")
+    schema = "position int, userId bigint, alertCount bigint"
     table = VersionedTable(alerts.sparkSession, f"{path}/table", schema=schema)
 
     def rerank(changed: DataFrame, batch_id: int) -> None:
@@ -61,7 +65,7 @@ def track_hours(orders: DataFrame, path: str, overdue_seconds: int = OVERDUE_SEC
             F.max(total).alias("max_total"),
         )
     )
-    return upsert_aggregates(hours, ["hour_start"], path)
+    return store_updates(hours, ["hour_start"], path)
 
 
 def track_reasons(
@@ -75,7 +79,7 @@ def track_reasons(
         .agg(F.count("*").alias("occurrences"))
         .select(F.col("window.start").alias("window_start"), "razon", "occurrences")
     )
-    return upsert_aggregates(counts, ["window_start", "razon"], path)
+    return store_updates(counts, ["window_start", "razon"], path)
 
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,8 @@ def stream_top_users_by_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly order counts and amounts from the stream, with events a day late counted apart."""
     replay = Replay()
-    orders = replay.stream(load_orders(spark, data_dir), "created", "stored_at", "total", "item_count")
+    columns = ("created", "stored_at", "total", "item_count")
+    orders = replay.stream(load_orders(spark, data_dir), *columns)
     return replay.run(track_hours(orders, scratch_path(spark, "hours")))
 
 

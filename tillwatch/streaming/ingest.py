@@ -32,7 +32,8 @@ def ingest_history(
         .option("path", table_path)
         .partitionBy("folder_date")
     )
-    return StreamJob(spark, path, writer, lambda: spark.read.schema(events.schema).parquet(table_path))
+    reader = spark.read.schema(events.schema)
+    return StreamJob(spark, path, writer, lambda: reader.parquet(table_path))
 
 
 def describe_days(events: DataFrame, kind: EventKind) -> DataFrame:

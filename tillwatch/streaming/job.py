@@ -1,6 +1,6 @@
 """What all streaming jobs share: checkpoints, state settings and sinks that survive a restart."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.sinks.table import VersionedTable
+from tillwatch.storage import Folder
 
 # Without watermarks state grows with the keys, so it is kept on disk instead of the heap, and a
-# batch uploads only its changes. These apply unless the session says otherwise.
+# batch uploads only its changes. Times are stored in a form that Parquet can skip files by.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,7 +22,15 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-COPY_SPREAD = 64
+# Hadoop's local file system keeps checksums already, and through Spark's default checkpoint
+# manager it starts several processes for every rename.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 _STARTING = Lock()
 
@@ -39,7 +48,8 @@ class StreamJob:
         """Resume from the checkpoint: every ``interval``, or until all that has arrived is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        with _stream_defaults(self.spark):
+        is_local = Folder(self.spark, self.path).is_local
+        with _unless_set(self.spark, STREAM_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local else {})):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
@@ -53,6 +63,7 @@ def store_batches(
     path: str,
     table: VersionedTable,
     store: Callable[[DataFrame, int], object],
+    result: Callable[[], DataFrame] | None = None,
 ) -> StreamJob:
     """Have ``store`` write each batch as the table version of the same number, exactly once."""
 
@@ -64,32 +75,37 @@ def store_batches(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return StreamJob(stream.sparkSession, path, writer, table.read)
+    return StreamJob(stream.sparkSession, path, writer, result or table.read)
 
 
-def upsert_aggregates(aggregates: DataFrame, key: Sequence[str], path: str) -> StreamJob:
+def store_updates(updates: DataFrame, key: Sequence[str], path: str) -> StreamJob:
     """Keep a streaming aggregation in a table. Each batch writes only the groups it changed."""
-    table = VersionedTable(aggregates.sparkSession, f"{path}/table", key, aggregates.schema)
-    return store_batches(aggregates, "update", path, table, table.update)
+    table = VersionedTable(updates.sparkSession, f"{path}/table", key, updates.schema)
+    return store_batches(updates, "update", path, table, table.update)
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row once, however far apart its copies arrive.
+    """Pass each distinct row once, however far apart its copies arrive. Use it in update mode.
 
-    Streaming de-duplication does not combine rows before it shuffles them, so a flood of one row
-    is first thinned out in several tasks.
+    ``dropDuplicates`` would send a flood of copies to one task. An aggregation combines them
+    before the shuffle, and a row is new if only one batch has seen it so far.
     """
-    spread = stream.withColumn("_salt", F.spark_partition_id() % COPY_SPREAD)
-    return spread.dropDuplicates().drop("_salt").dropDuplicates()
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only that long."""
     with _STARTING:
-        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STREAM_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

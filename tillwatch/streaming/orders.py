@@ -4,20 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MINUTE, period_number, seconds_between
+from tillwatch.operators.stacking import stack
 from tillwatch.plans.orders import CURRENT_ORDER_COLUMNS, latest_versions
 from tillwatch.sinks.table import REMOVED, VersionedTable
 from tillwatch.sources.tables import load_alerts, load_orders
 from tillwatch.storage import scratch_path
-from tillwatch.streaming.job import StreamJob, first_copies, store_batches, upsert_aggregates
+from tillwatch.streaming.job import StreamJob, store_batches, store_updates
+from tillwatch.streaming.reach import Reach
 from tillwatch.streaming.replay import Replay
 
 MATCH_SECONDS = 10 * MINUTE
 
+_MATCH = ["order_id", "created", "detected"]
+# Joining by period as well keeps an order id with very many events from pairing them all.
+_MEETING = ["order_id", "period"]
+
 
 def track_current_orders(orders: DataFrame, path: str) -> StreamJob:
     """Keep each order's latest version. An older one that arrives later does not replace it."""
     latest = latest_versions(orders).select(*CURRENT_ORDER_COLUMNS)
-    return upsert_aggregates(latest, ["order_id"], path)
+    return store_updates(latest, ["order_id"], path)
 
 
 def match_alerts(
@@ -26,39 +32,62 @@ def match_alerts(
     """Keep one row per order and alert detected less than ``within_seconds`` after its creation.
 
     An order shows at once, with a null ``detected``. That row is withdrawn when a match arrives,
-    however late, which an outer join with a watermark could not do.
+    however late, which an outer join with a watermark could not do. The table is the job's only
+    state: it also holds each alert, with a null ``created``, for orders that are still to come.
     """
-    new_orders = first_copies(orders.select("order_id", "created").dropna())
-    new_alerts = first_copies(alerts.select("order_id", "detected").dropna())
-    # Joining by period as well keeps an order id with very many events from pairing them all.
-    period = period_number("detected", within_seconds)
-    delay = seconds_between("created", "detected")
-    matches = (
-        new_orders.withColumn("period", period_number("created", within_seconds))
-        .join(
-            new_alerts.withColumn("period", F.explode(F.array(period, period - 1))),
-            ["order_id", "period"],
-        )
-        .where((delay >= 0) & (delay < within_seconds))
-        .select("order_id", "created", "detected", delay.alias("delay_seconds"))
+    events = stack(
+        orders.select("order_id", "created").dropna(),
+        alerts.select("order_id", "detected").dropna(),
     )
-    key = ["order_id", "created", "detected"]
-    table = VersionedTable(orders.sparkSession, f"{path}/table", key, matches.schema)
+    table = VersionedTable(orders.sparkSession, f"{path}/table", _MATCH, events.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        is_match = F.col("detected").isNotNull()
-        # A match writes its own row, and removes the order's row without a match.
-        rows = batch.select(
-            "order_id",
+        reach = Reach.of(batch, F.coalesce("created", "detected"), within_seconds)
+        stored_orders = table.read(reach.contains("created"))
+        stored_alerts = table.read(F.col("created").isNull() & reach.contains("detected"))
+        table.update(_match_changes(batch, stored_orders, stored_alerts, within_seconds), batch_id)
+
+    def result() -> DataFrame:
+        rows = table.read(F.col("created").isNotNull())
+        return rows.withColumn("delay_seconds", seconds_between("created", "detected"))
+
+    return store_batches(events, "append", path, table, store, result)
+
+
+def _match_changes(
+    batch: DataFrame, stored_orders: DataFrame, stored_alerts: DataFrame, within_seconds: int
+) -> DataFrame:
+    """The rows that a batch adds to the table, and the unmatched rows that it withdraws."""
+    detected, delay = F.col("detected"), seconds_between("created", "detected")
+    own_period = period_number("created", within_seconds).alias("period")
+    alert_period = period_number(detected, within_seconds)
+    order_periods = F.explode(F.array(alert_period, alert_period - 1)).alias("period")
+
+    new_alerts = batch.select("order_id", detected).dropna().distinct()
+    new_orders = batch.select("order_id", "created", own_period, F.lit(True).alias("is_new"))
+    named_orders = stored_orders.select("order_id", "created", own_period).join(
+        new_alerts.select("order_id", order_periods), _MEETING, "semi"
+    )
+    orders = (
+        stack(new_orders.dropna(), named_orders)
+        .groupBy(*_MEETING, "created")
+        .agg(F.bool_or("is_new").alias("is_new"))
+    )
+    alerts = stack(new_alerts, stored_alerts).select("order_id", detected, order_periods).distinct()
+    meet = [F.col(f"o.{name}") == F.col(f"a.{name}") for name in _MEETING]
+    verdicts = (
+        orders.alias("o")
+        .join(alerts.alias("a"), [*meet, delay >= 0, delay < within_seconds], "left")
+        .where(F.col("is_new") | detected.isNotNull())
+        .select(
+            "o.order_id",
             "created",
-            is_match.alias("matched"),
-            F.explode(F.array_distinct(F.array("detected", F.lit(None)))).alias("detected"),
+            detected.isNotNull().alias("matched"),
+            F.explode(F.array_distinct(F.array(detected, F.lit(None)))).alias("detected"),
         )
-        changes = rows.groupBy(*key).agg((F.bool_or("matched") & ~is_match).alias(REMOVED))
-        table.update(changes.withColumn("delay_seconds", delay), batch_id)
-
-    news = matches.unionByName(new_orders, allowMissingColumns=True)
-    return store_batches(news, "append", path, table, store)
+        .select(*_MATCH, (F.col("matched") & detected.isNull()).alias(REMOVED))
+    )
+    return stack(verdicts, new_alerts.withColumn(REMOVED, F.lit(False)))
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:

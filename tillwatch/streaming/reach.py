@@ -1,0 +1,52 @@
+"""Which part of a stored table a batch can affect, so that the rest need not be read."""
+
+import functools
+import operator
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.functions.times import HOUR, period_number
+
+MAX_SPANS = 16
+# A batch spread over more hours than this may reach anything.
+MAX_HOURS = 10_000
+
+
+@dataclass(frozen=True)
+class Reach:
+    """A few spans of time, in seconds from 1970, that cover a batch; ``None`` for all time.
+
+    One span from the least to the greatest time would not do: a single event from a reset clock
+    would stretch it over the whole history.
+    """
+
+    spans: tuple[tuple[int, int], ...] | None
+
+    @classmethod
+    def of(cls, batch: DataFrame, time: Column | str, margin_seconds: int) -> "Reach":
+        """Cover every ``time`` in a batch, and ``margin_seconds`` to both sides of it."""
+        found = batch.select(period_number(time, HOUR)).distinct().take(MAX_HOURS + 1)
+        hours = sorted(hour for (hour,) in found)
+        if not hours or len(hours) > MAX_HOURS:
+            return cls(None if hours else ())
+        # Spans break at the widest gaps between those hours.
+        breaks = sorted(range(1, len(hours)), key=lambda index: hours[index - 1] - hours[index])
+        firsts = [0, *sorted(breaks[: MAX_SPANS - 1])]
+        starts = (hours[first] * HOUR - margin_seconds for first in firsts)
+        ends = ((hours[after - 1] + 1) * HOUR + margin_seconds for after in [*firsts[1:], 0])
+        return cls(tuple(zip(starts, ends)))
+
+    def overlaps(self, start: str, end: str) -> Column:
+        """Whether the time between two columns meets a span, in a form that reaches the scan."""
+        if self.spans is None:
+            return F.lit(True)
+        meets = (
+            F.expr(f"{end} >= timestamp_seconds({first}) AND {start} <= timestamp_seconds({last})")
+            for first, last in self.spans
+        )
+        return functools.reduce(operator.or_, meets, F.lit(False))
+
+    def contains(self, time: str) -> Column:
+        return self.overlaps(time, time)

@@ -15,7 +15,7 @@ class Replay:
 
     def __init__(self, deliveries: int = DELIVERIES):
         self._deliveries = deliveries
-        self._routes: list[tuple[Folder, Folder]] = []
+        self._sources: list[Folder] = []
 
     def stream(self, events: DataFrame, *columns: str, delivery: Column | None = None) -> DataFrame:
         """A stream of some columns of all event rows.
@@ -23,21 +23,21 @@ class Replay:
         Rows arrive roughly as they were stored, unless ``delivery`` numbers them otherwise, from 0.
         """
         spark = events.sparkSession
-        waiting, arrived = (Folder(spark, scratch_path(spark, n)) for n in ("waiting", "arrived"))
+        source = Folder(spark, scratch_path(spark, "replay"))
         if delivery is None:
             delivery = self._by_day_of_arrival(events)
         rows = events.select(*columns, delivery.alias("delivery"))
-        rows.write.partitionBy("delivery").parquet(waiting.path)
-        arrived.create()
-        self._routes.append((waiting, arrived))
+        rows.write.partitionBy("delivery").parquet(f"{source.path}/waiting")
+        source.create("arrived")
+        self._sources.append(source)
         reader = spark.readStream.schema(rows.drop("delivery").schema)
-        return reader.option("recursiveFileLookup", True).parquet(arrived.path)
+        return reader.option("recursiveFileLookup", True).parquet(f"{source.path}/arrived")
 
     def deliver(self, number: int) -> None:
         """Let one delivery of every stream arrive."""
-        for waiting, arrived in self._routes:
-            if waiting.exists(f"delivery={number}"):
-                waiting.move(f"delivery={number}", arrived)
+        for source in self._sources:
+            if source.exists(f"waiting/delivery={number}"):
+                source.rename(f"waiting/delivery={number}", f"arrived/delivery={number}")
 
     def run(self, job: StreamJob) -> DataFrame:
         """The job's result after all deliveries. It is stopped and resumed between them."""

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwatch.functions.amounts import AMOUNT, AMOUNT_SUM, amount_sum
 from tillwatch.functions.times import MINUTE, period_number, plus_seconds
+from tillwatch.operators.stacking import stack
 from tillwatch.sinks.table import REMOVED, VersionedTable
 from tillwatch.sources.tables import load_orders
 from tillwatch.storage import scratch_path
 from tillwatch.streaming.job import StreamJob, store_batches
+from tillwatch.streaming.reach import Reach
 from tillwatch.streaming.replay import Replay
 
 SESSION_GAP_SECONDS = 30 * MINUTE
@@ -20,19 +21,21 @@ _SESSION_SCHEMA = (
 )
 
 
-def track_sessions(orders: DataFrame, path: str, gap_seconds: int = SESSION_GAP_SECONDS) -> StreamJob:
+def track_sessions(
+    orders: DataFrame, path: str, gap_seconds: int = SESSION_GAP_SECONDS
+) -> StreamJob:
     """Keep each user's sessions, which end at a pause of more than ``gap_seconds``.
 
     The table is the job's only state. A batch is merged with the stored sessions that it can
     reach, so a late row extends a session or joins two into one.
     """
     key = ["user_id", "session_start"]
-    table = VersionedTable(orders.sparkSession, f"{path}/table", key, StructType.fromDDL(_SESSION_SCHEMA))
+    table = VersionedTable(orders.sparkSession, f"{path}/table", key, _SESSION_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        reach = batch.agg(F.unix_micros(plus_seconds(F.min("created"), -gap_seconds))).first()[0]
-        recent = table.read(F.col("session_end") >= F.timestamp_micros(F.lit(reach)))
-        stored = recent.join(batch.select("user_id").distinct(), "user_id", "semi")
+        reach = Reach.of(batch, "created", gap_seconds)
+        near = table.read(reach.overlaps("session_start", "session_end"))
+        stored = near.join(batch.select("user_id").distinct(), "user_id", "semi")
         table.update(_merge(_bursts(batch, gap_seconds), stored, gap_seconds), batch_id)
 
     timed = orders.select("user_id", "created", "total").dropna(subset=["user_id", "created"])
@@ -60,10 +63,11 @@ def _bursts(orders: DataFrame, gap_seconds: int) -> DataFrame:
 def _merge(bursts: DataFrame, stored: DataFrame, gap_seconds: int) -> DataFrame:
     """The sessions that new bursts create or change, and the removal of those that they absorb."""
     start = F.col("session_start")
-    pieces = bursts.unionByName(stored.withColumn("stored_start", start), allowMissingColumns=True)
+    pieces = stack(bursts, stored.withColumn("stored_start", start))
     timeline = Window.partitionBy("user_id").orderBy(start)
     busy_until = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens = busy_until.isNull() | (start > plus_seconds(busy_until, gap_seconds))
+    touched_starts = F.array_union("stored_starts", F.array("merged_start"))
     return (
         pieces.withColumn("opening", F.when(opens, start))
         .withColumn("merged_start", F.max("opening").over(timeline))
@@ -77,7 +81,7 @@ def _merge(bursts: DataFrame, stored: DataFrame, gap_seconds: int) -> DataFrame:
             F.bool_or(F.col("stored_start").isNull()).alias("changed"),
         )
         .where("changed")
-        .withColumn("session_start", F.explode(F.array_union("stored_starts", F.array("merged_start"))))
+        .withColumn("session_start", F.explode(touched_starts))
         .withColumn(REMOVED, start != F.col("merged_start"))
         .drop("merged_start", "stored_starts", "changed")
     )
