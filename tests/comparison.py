@@ -7,12 +7,11 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillwatch.statements import statement
-
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables of a data folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
+        database.execute("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.read_parquet(str(files)).create_view(table.stem)
@@ -20,10 +19,9 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
-    columns, expected = run_sql(statement(name), data_dir)
-    assert result.columns == columns
-    assert_same_rows(result.collect(), expected)
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text: the final one if the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
