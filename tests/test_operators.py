@@ -69,14 +69,13 @@ def test_sliced_windows_equal_a_walk_through_each_group(spark, configure, by):
         before = [v for _, s, v in known if s < step]
         after = [v for _, s, v in known if s > step]
         place = sum(s <= step for _, s, _ in group)
-        running, whole = sum(before) + (value or 0), [v for _, _, v in known]
+        running, whole = sum(before) + (value or 0), sum(v for _, _, v in known)
         nearest = (before or [None])[-1], (after or [None])[0]
-        expected.append((key, step, value, place, running, sum(whole), max(whole or [None]), *nearest))
+        expected.append((key, step, value, place, running, whole, *nearest))
     measured = sequences.Sequences.of(table(spark, "key step value", rows), by, ["step"]).measure(
         place=sequences.position(),
         running=sequences.running_sum("value"),
         whole=sequences.group_sum("value"),
-        greatest=sequences.group_max(F.col("value")),
         before=sequences.preceding(F.col("value")),
         after=sequences.following(F.col("value")),
     )

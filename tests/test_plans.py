@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import plan_of
 from tillwatch.catalog import QUERIES
+from tillwatch.events import KINDS
 
 
 @pytest.fixture
@@ -41,5 +42,12 @@ def test_row_by_row_queries_do_not_shuffle(plan, name):
     assert "Exchange" not in plan(name)
 
 
+@pytest.mark.parametrize(
+    "name, costly", [("live_bulk_overlap", "from_json"), ("wrong_clock_events", "make_timestamp")]
+)
+def test_filters_do_not_repeat_costly_expressions(plan, name, costly):
+    assert plan(name).count(costly) == len(KINDS)
+
+
 def test_filters_reach_the_scan(plan):
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(order_id)]" in plan("order_velocity")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import AMOUNT
+from tillwatch.functions.evaluation import once
 from tillwatch.functions.times import decode_time_array
 
 
@@ -87,12 +88,8 @@ class EventKind:
 
 
 def timed(events: DataFrame, time: str) -> DataFrame:
-    """The event rows that have a ``created`` or ``detected`` time.
-
-    Spark copies a column's whole expression into every filter that names it. Passing the time
-    through a generator has it decoded once, while other filters still reach the scan.
-    """
-    return events.withColumn(time, F.explode(F.array(time))).where(F.col(time).isNotNull())
+    """The event rows that have a ``created`` or ``detected`` time, which is decoded only once."""
+    return events.withColumn(time, once(time)).where(F.col(time).isNotNull())
 
 
 ORDERS = EventKind(

@@ -21,12 +21,14 @@ _DAY_FOLDER = r"year=(\d{4})/month=(\d{1,2})/day=(\d{1,2})/"
 
 def day_columns(date: Column | str) -> list[Column]:
     """The partition columns of a date. They are text, so that folders keep their zero padding."""
-    patterns = zip(DAY_COLUMNS, ("yyyy", "MM", "dd"))
-    return [F.date_format(date, pattern).alias(name) for name, pattern in patterns]
+    parts = ((F.year(date), 4), (F.month(date), 2), (F.dayofmonth(date), 2))
+    padded = (F.lpad(part.cast("string"), digits, "0") for part, digits in parts)
+    return [part.alias(name) for name, part in zip(DAY_COLUMNS, padded)]
 
 
 def day_folder(date: Column | str) -> Column:
-    return F.date_format(date, "'year='yyyy'/month='MM'/day='dd")
+    levels = zip(DAY_COLUMNS, day_columns(date))
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), part) for name, part in levels))
 
 
 def day_folder_name(date: datetime.date) -> str:

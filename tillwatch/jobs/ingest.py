@@ -23,20 +23,26 @@ class ValidatedTables(NamedTuple):
     quarantine_path: str
 
 
-def line_problems(events: Column, kind: EventKind) -> Column:
-    """What is wrong with a parsed line: ``unreadable``, or the names of its null fields."""
-
-    def is_void(event: Column) -> Column:
-        return F.least(*(event[field.json_name].isNull() for field in kind.fields))
-
-    def problem(field: Field) -> Column:
-        values = events[field.json_name]
-        if field == kind.time_array:
-            values = F.transform(values, lambda parts: decode_time_array(parts))
-        return F.when(F.exists(values, lambda value: value.isNull()), field.json_name)
-
-    null_fields = F.array_compact(F.array(*map(problem, kind.fields)))
-    return F.when(F.exists(events, is_void), F.array(F.lit(UNREADABLE))).otherwise(null_fields)
+def with_problems(lines: DataFrame, kind: EventKind) -> DataFrame:
+    """Add each parsed line's ``problems``: ``unreadable``, or the names of its null fields."""
+    names = [field.json_name for field in kind.fields]
+    unreadable_bit = 1 << len(names)
+
+    def null_bits(event: Column) -> Column:
+        values = [event[name] for name in names]
+        is_void = F.least(*(value.isNull() for value in values))
+        values[-1] = decode_time_array(values[-1])
+        bits = sum(value.isNull().cast("int") * (1 << bit) for bit, value in enumerate(values))
+        return F.when(is_void, unreadable_bit).otherwise(bits)
+
+    faults = F.aggregate("events", F.lit(0), lambda bits, event: bits.bitwiseOR(null_bits(event)))
+    named = [F.when(F.getbit("faults", F.lit(bit)) == 1, name) for bit, name in enumerate(names)]
+    problems = (
+        F.when(F.col("faults") == 0, F.array())
+        .when(F.col("faults") >= unreadable_bit, F.array(F.lit(UNREADABLE)))
+        .otherwise(F.array_compact(F.array(*named)))
+    )
+    return lines.withColumn("faults", faults).withColumn("problems", problems).drop("faults")
 
 
 def validate_files(files: DataFrame, output_path: str) -> ValidatedTables:
@@ -53,8 +59,7 @@ def validate_files(files: DataFrame, output_path: str) -> ValidatedTables:
     def validate(kind: EventKind) -> DataFrame:
         lines = file_lines(files.where(F.col("kind") == kind.name))
         checked = materialize(
-            with_line_events(lines, kind.json_schema)
-            .withColumn("problems", line_problems(F.col("events"), kind))
+            with_problems(with_line_events(lines, kind.json_schema), kind)
             .withColumn("raw_line", F.when(is_bad, F.col("line")))
             .drop("line")
         )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import KINDS, EventKind, Field
+from tillwatch.functions.evaluation import once
 from tillwatch.functions.layout import JSON_READ_OPTIONS, json_line
 from tillwatch.operators.stacking import stack
 from tillwatch.sources.files import file_lines, with_line_events
@@ -45,8 +46,8 @@ def recover_events(files: DataFrame, kind: EventKind) -> DataFrame:
     events = (
         _damaged_objects(files.where(F.col("kind") == kind.name), kind)
         .withColumn("text", F.when(_as_texts(text).isNull(), closed).otherwise(text))
-        # A generator keeps later filters from parsing the text again for every field they test.
-        .select("*", F.inline(F.array(readings)))
+        .withColumn("readings", once(readings))
+        .select("*", "readings.*")
         .select(*_ORIGIN, "fault", "known", *values)
         .where(F.col("orderId").isNotNull() & (_count_known(*names) > F.col("known")))
     )

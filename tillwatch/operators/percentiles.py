@@ -1,12 +1,11 @@
-"""Exact percentiles of groups that are too large for one task."""
+"""Exact percentiles, also of groups that are too large for one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.sequences import Sequences, group_max, group_sum, position, running_sum
-from tillwatch.operators.skew import HotKeys
+from tillwatch.operators.sequences import Sequences, group_sum, running_sum
 
 
 def ranked_values(rows: DataFrame, by: Sequence[str], value: str, *extras: Column) -> DataFrame:
@@ -30,17 +29,23 @@ def rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
 
-def with_median(
-    rows: DataFrame, by: Sequence[str], value: str, median: str, row_id: str, hot: HotKeys
-) -> DataFrame:
-    """Add the group's lower ``median`` of a value, and ``group_rows``, to every row.
+def with_median(rows: DataFrame, by: Sequence[str], value: str, median: str) -> DataFrame:
+    """Add its group's lower ``median`` and ``group_rows`` to each row. Groups must fit a task."""
+    in_order = Window.partitionBy(*by).orderBy(value)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    middle = F.when(F.col("_place") * 2 >= F.col("group_rows"), F.col(value))
+    places = {"_place": F.row_number().over(in_order), "group_rows": F.count("*").over(whole)}
+    return rows.withColumns(places).withColumn(median, F.min(middle).over(whole)).drop("_place")
 
-    ``row_id`` tells rows of equal value apart, so that they too can be spread over tasks.
+
+def with_hot_median(rows: DataFrame, by: Sequence[str], value: str, median: str) -> DataFrame:
+    """``with_median`` for the rows of hot, non-null keys, which are not shuffled at all.
+
+    The medians are broadcast, as there are never more hot keys than tasks.
     """
-    is_middle = F.col("_place") == F.ceil(F.col("group_rows") / 2)
-    return (
-        Sequences.of(rows, by, [value, row_id], hot)
-        .measure(_place=position(), group_rows=group_sum(F.lit(1)))
-        .measure(**{median: group_max(F.when(is_middle, F.col(value)))})
-        .rows.drop("_place")
+    medians = (
+        ranked_values(rows, by, value)
+        .groupBy(*by, "group_rows")
+        .agg(percentile(value, 50).alias(median))
     )
+    return rows.join(F.broadcast(medians), list(by))

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import or_zero
-from tillwatch.operators.skew import HotKeys, find_hot_keys
+from tillwatch.operators.skew import HotKeys, find_hot_keys, shuffle_tasks
 from tillwatch.storage import materialize
 
 _SLICE = "_slice"
-_UNSLICED = -1
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -64,11 +63,6 @@ def group_sum(value: Column | str) -> Measure:
     return Measure(or_zero(value), _WHOLE, F.sum, _sum, lambda own, whole: F.coalesce(whole, own))
 
 
-def group_max(value: Column) -> Measure:
-    """The greatest value in the whole group."""
-    return Measure(value, _WHOLE, F.max, lambda values, _: F.max(values), F.greatest)
-
-
 def preceding(value: Column) -> Measure:
     """The nearest non-null value before the row."""
     return Measure(value, _BEFORE, _last_known, _latest, F.coalesce)
@@ -105,8 +99,11 @@ class Sequences:
         if not hot:
             return cls(by, order, rows, None)
         sliced = _cut(rows.where(hot.include(by)), [*by, *order])
-        others = rows.where(~hot.include(by)).withColumn(_SLICE, F.lit(_UNSLICED))
-        return cls(by, order, others.unionByName(sliced), sliced)
+        # Any other group is a single slice. Slices are dealt out in turn, as hashing them would
+        # give some tasks several large ones.
+        others = rows.where(~hot.include(by)).withColumn(_SLICE, F.hash(*by))
+        dealt = others.unionByName(sliced).repartitionById(shuffle_tasks(rows.sparkSession), _SLICE)
+        return cls(by, order, dealt, sliced)
 
     @property
     def rows(self) -> DataFrame:

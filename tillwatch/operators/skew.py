@@ -1,7 +1,7 @@
 """Finding keys that are too frequent for one task, and joining in spite of them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +37,18 @@ class HotKeys:
         """Whether a row's key is hot."""
         return F.xxhash64(*key).isin(list(self.hashes))
 
+    def route(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        usual: Callable[[DataFrame], DataFrame],
+        hot: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Compute the same result in one way for the usual keys and in another for the hot."""
+        if not self:
+            return usual(rows)
+        return usual(rows.where(~self.include(key))).unionByName(hot(rows.where(self.include(key))))
+
 
 # For rows that are already aggregated to a few per key.
 NO_HOT_KEYS = HotKeys()
@@ -44,7 +56,7 @@ NO_HOT_KEYS = HotKeys()
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """Find the hot keys in one pass over the key columns, of which only a sample is shuffled."""
-    tasks = shuffle_tasks(rows.sparkSession)
+    tasks = min(max(shuffle_tasks(rows.sparkSession), MIN_TASKS), MAX_TASKS)
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     fraction = _SIGHTINGS / max(min_rows, _SIGHTINGS)
     counts = dict(
@@ -95,5 +107,4 @@ def lookup(
 def shuffle_tasks(spark: SparkSession) -> int:
     """Into how many tasks the session divides a large shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    tasks = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(tasks, MIN_TASKS), MAX_TASKS)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,12 +1,15 @@
 """Orders that look wrong beside the same user's other orders."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import AMOUNT, amount_sum
 from tillwatch.functions.reasons import AMOUNT_LIMIT
 from tillwatch.functions.times import MINUTE, seconds_between, utc_date
-from tillwatch.operators.percentiles import with_median
+from tillwatch.operators.percentiles import with_hot_median, with_median
 from tillwatch.operators.sequences import Sequences, preceding
 from tillwatch.operators.skew import find_hot_keys
 from tillwatch.plans.orders import mark_alerted, purchases
@@ -65,20 +68,27 @@ def find_spend_outliers(
 ) -> DataFrame:
     """Orders that exceed their user's median total by so many median absolute deviations."""
     user = ["user_id"]
-    hot_users = find_hot_keys(orders, user)
     total, median, deviation = F.col("total"), F.col("median_total"), F.col("median_deviation")
+
+    def screen(add_median: Callable[..., DataFrame], totals: DataFrame) -> DataFrame:
+        centred = (
+            add_median(totals, user, "total", "median_total")
+            .where(F.col("group_rows") >= min_orders)
+            .withColumn("distance", F.abs(total - median))
+            .drop("group_rows")
+        )
+        return (
+            add_median(centred, user, "distance", "median_deviation")
+            .where((deviation > 0) & (total > median + deviation * deviations))
+            .withColumn("median_deviation", deviation.cast(AMOUNT))
+        )
+
     priced = orders.select("user_id", "order_id", "total").dropna()
-    totals = priced.groupBy("user_id", "order_id").agg(F.max(total).alias("total"))
-    centred = (
-        with_median(totals, user, "total", "median_total", "order_id", hot_users)
-        .where(F.col("group_rows") >= min_orders)
-        .withColumn("distance", F.abs(total - median))
-        .drop("group_rows")
-    )
-    outliers = (
-        with_median(centred, user, "distance", "median_deviation", "order_id", hot_users)
-        .where((deviation > 0) & (total > median + deviation * deviations))
-        .withColumn("median_deviation", deviation.cast(AMOUNT))
+    outliers = find_hot_keys(orders, user).route(
+        priced.groupBy("user_id", "order_id").agg(F.max(total).alias("total")),
+        user,
+        usual=partial(screen, with_median),
+        hot=partial(screen, with_hot_median),
     )
     return mark_alerted(outliers, alerts, find_hot_keys(orders, ["order_id"])).select(
         "user_id", "order_id", "total", "median_total", "median_deviation", "alerted"

@@ -7,7 +7,6 @@ from tillwatch.functions.amounts import AMOUNT_SUM, or_zero
 from tillwatch.functions.times import DAY, MICROS_PER_SECOND, MINUTE, seconds_between
 from tillwatch.operators.sequences import Sequences, preceding, running_sum
 from tillwatch.operators.skew import HotKeys, find_hot_keys
-from tillwatch.operators.stacking import stack
 from tillwatch.plans.orders import purchases
 from tillwatch.sources.tables import load_orders
 
@@ -23,11 +22,7 @@ def measure_velocity(orders: DataFrame) -> DataFrame:
     """
     timeline = purchases(orders).withColumn("micros", F.unix_micros("created"))
     hot = find_hot_keys(orders, ["user_id"])
-    if hot:
-        is_hot = hot.include(["user_id"])
-        measured = stack(_look_back(timeline.where(~is_hot)), _sweep(timeline.where(is_hot), hot))
-    else:
-        measured = _look_back(timeline)
+    measured = hot.route(timeline, ["user_id"], _look_back, lambda rows: _sweep(rows, hot))
     return measured.select(
         "user_id",
         "order_id",

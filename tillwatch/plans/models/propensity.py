@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc_hour
-from tillwatch.operators.skew import NO_HOT_KEYS, find_hot_keys, lookup
+from tillwatch.operators.skew import NO_HOT_KEYS, lookup
 from tillwatch.plans.orders import mark_alerted
 from tillwatch.plans.users.links import PRIOR_ALERTS, PRIOR_ORDERS
 from tillwatch.sources.tables import load_histories
@@ -97,14 +97,14 @@ def describe_orders(orders: DataFrame, alerts: DataFrame, held_out_days: int) ->
         .agg(F.count_if(is_known).alias("orders"), F.count_if(is_known_alert).alias("alerts"))
         .select(*user_day, past_rate.alias("past_alert_rate"))
     )
-    return lookup(labelled, pasts, user_day, hot=find_hot_keys(labelled, user_day))
+    return lookup(labelled, materialize(pasts), user_day)
 
 
 def score_recent_orders(
     orders: DataFrame, alerts: DataFrame, held_out_days: int = HELD_OUT_DAYS
 ) -> DataFrame:
     """Train on all but the last ``held_out_days`` day folders, and score the orders of those."""
-    described = materialize(describe_orders(orders, alerts, held_out_days))
+    described = describe_orders(orders, alerts, held_out_days)
     model = AlertModel.fit(described.where(~F.col("held_out")))
     held_out = described.where("held_out")
     return held_out.select("order_id", "alerted", model.probability().alias("score"))

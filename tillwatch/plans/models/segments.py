@@ -17,7 +17,8 @@ NIGHT_ENDS = 6
 TOLERANCE = 0.01
 MAX_ITERATIONS = 50
 
-USERS_PER_TASK = 2_000_000
+USERS_PER_TASK = 40_000
+MAX_TASKS = 20_000
 
 
 def describe_buyers(orders: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def segment_users(
         return buyers.withColumn("segment", F.lit(0))
     points = buyers.withColumn("features", array_to_vector(point))
     # The first centres are drawn per partition, so the layout must depend on the data alone.
-    laid_out = points.repartition(buyer_count // USERS_PER_TASK + 1, "user_id")
+    laid_out = points.repartition(min(buyer_count // USERS_PER_TASK + 1, MAX_TASKS), "user_id")
     # The block solver fails if there are fewer distinct points than segments.
     k_means = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
     clustered = k_means.fit(laid_out.sortWithinPartitions("user_id")).transform(points)

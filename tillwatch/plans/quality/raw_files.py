@@ -18,12 +18,13 @@ from tillwatch.sources.tables import load_all_files, load_files
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
-_TYPE_BY_FIRST_CHARACTER = {
+_TYPE_BY_INITIAL = {
     _STRING_MARK: "string",
     "{": "object",
     "[": "array",
     "t": "boolean",
     "f": "boolean",
+    "n": "null",
 }
 
 
@@ -76,17 +77,31 @@ def compare_prefixes(files: DataFrame, kind: EventKind) -> DataFrame:
 
 
 def find_json_fields(files: DataFrame) -> DataFrame:
-    """Count the top-level names and JSON types in use, with the first and last day of each."""
-    entries = _json_objects(file_lines(files)).select(
-        "kind",
-        "folder_date",
-        F.inline(_last_entries(F.col("object"))).alias("field_name", "value"),
+    """Count the top-level names and JSON types in use, with the first and last day of each.
+
+    Objects are first counted by their shape: their names, and the first character of each value,
+    which tells its type. Only the few distinct shapes are then taken apart.
+    """
+    initials = F.transform(F.map_values("object"), lambda value: F.substring(value, 1, 1))
+    shapes = (
+        _json_objects(file_lines(files))
+        .withColumns({"names": F.map_keys("object"), "initials": F.array_join(initials, "", "n")})
+        .groupBy("kind", "folder_date", "names", "initials")
+        .count()
     )
+    place = F.col("place")
+    is_repeated = F.array_contains(F.slice("names", place + 2, F.size("names")), F.col("name"))
     is_order = F.col("kind") == ORDERS.name
     return (
-        entries.groupBy("kind", "field_name", _json_type(F.col("value")).alias("json_type"))
+        shapes.select("*", F.posexplode("names").alias("place", "name"))
+        .where(~is_repeated)
+        .groupBy(
+            "kind",
+            F.substr("name", F.lit(len(_STRING_MARK) + 1)).alias("field_name"),
+            _json_type(F.substring("initials", place + 1, 1)).alias("json_type"),
+        )
         .agg(
-            F.count("*").alias("occurrences"),
+            F.sum("count").alias("occurrences"),
             F.min("folder_date").alias("first_date"),
             F.max("folder_date").alias("last_date"),
         )
@@ -97,10 +112,10 @@ def find_json_fields(files: DataFrame) -> DataFrame:
 def _json_objects(lines: DataFrame) -> DataFrame:
     """Each object as a map of texts. Strings get a mark first, or "7" and 7 would look alike."""
     marked = F.regexp_replace("line", _JSON_STRING, f'"{_STRING_MARK}$1"')
-    objects = F.coalesce(
+    objects = F.when(
+        F.ltrim("line", F.lit(" \t")).startswith("["),
         F.from_json("line", "array<map<string,string>>"),
-        F.array(F.from_json("line", "map<string,string>")),
-    )
+    ).otherwise(F.array(F.from_json("line", "map<string,string>")))
     intact_objects = F.when(is_intact(F.col("objects")), F.col("objects"))
     return (
         lines.withColumn("line", marked)
@@ -109,21 +124,9 @@ def _json_objects(lines: DataFrame) -> DataFrame:
     )
 
 
-def _last_entries(fields: Column) -> Column:
-    """An object's entries with unmarked names. Of a repeated name only the last counts."""
-    names = F.map_keys(fields)
-    last = F.filter(
-        F.map_entries(fields),
-        lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"]),
-    )
-    return F.transform(last, lambda each: F.struct(F.substr(each["key"], F.lit(2)), each["value"]))
-
-
-def _json_type(value: Column) -> Column:
-    json_type = F.when(value.isNull(), "null")
-    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
-        json_type = json_type.when(value.startswith(character), name)
-    return json_type.otherwise("number")
+def _json_type(initial: Column) -> Column:
+    named = (F.when(initial == character, name) for character, name in _TYPE_BY_INITIAL.items())
+    return F.coalesce(*named, F.lit("number"))
 
 
 def _is_known(kind: EventKind) -> Column:

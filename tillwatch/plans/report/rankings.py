@@ -30,6 +30,18 @@ def rank_order_totals(orders: DataFrame, top_n: int = TOP_N) -> DataFrame:
     return top(shown.toDF("orderId", "userId", "total", "createdAt"), order, top_n)
 
 
+def large_orders(orders: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """The order rows whose total is among the ``top_n`` highest, ties included.
+
+    Finding the limit reads one column. A Parquet scan then skips nearly all of the other columns.
+    """
+    totals = orders.select("total").orderBy(F.desc("total"))
+    last = totals.limit(top_n).offset(top_n - 1).first()
+    if last is None or last.total is None:
+        return orders
+    return orders.where(F.col("total") >= F.lit(last.total))
+
+
 def count_reasons(alerts: DataFrame) -> DataFrame:
     """Occurrences of each exact reason text. A reason twice in one alert counts twice."""
     return alerts.select(F.explode("razones").alias("razon")).dropna().groupBy("razon").count()
@@ -49,7 +61,7 @@ def top_users_by_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def highest_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten order events with the highest totals."""
-    return rank_order_totals(load_orders(spark, data_dir))
+    return rank_order_totals(large_orders(load_orders(spark, data_dir)))
 
 
 def alert_reason_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

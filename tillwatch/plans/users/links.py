@@ -34,18 +34,26 @@ def shared_baskets(orders: DataFrame) -> DataFrame:
 
     ``size`` is the number of those users, and ``first_member`` the least of them.
     """
-    basket = F.struct("total", "item_count", period_number("created", MINUTE).alias("minute"))
-    buyers = materialize(
+    basket = ["total", "item_count", "minute"]
+    placed = (
         timed(orders, "created")
         .dropna(subset=["user_id", "item_count"])
         .where(F.col("total") > 0)
-        .select(basket.alias("group"), F.col("user_id").alias("member"))
-        .distinct()
+        .select("user_id", "total", "item_count", period_number("created", MINUTE).alias("minute"))
+    )
+    # Nearly all baskets have one buyer, and are ruled out before anything is stored.
+    shared = (
+        placed.groupBy(*basket)
+        .agg(F.min("user_id").alias("first_member"), F.max("user_id").alias("last_member"))
+        .where(F.col("first_member") < F.col("last_member"))
     )
-    baskets = buyers.groupBy("group").agg(
-        F.count("*").alias("size"), F.min("member").alias("first_member")
+    buyers = materialize(
+        lookup(placed, shared, basket, "inner")
+        .select(F.struct(*basket).alias("group"), F.col("user_id").alias("member"), "first_member")
+        .distinct()
     )
-    return materialize(lookup(buyers, baskets.where(F.col("size") > 1), ["group"], "inner"))
+    sizes = buyers.groupBy("group").agg(F.count("*").alias("size"))
+    return materialize(lookup(buyers, sizes, ["group"], "inner"))
 
 
 def find_rings(orders: DataFrame, alerts: DataFrame) -> DataFrame:

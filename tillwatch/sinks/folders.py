@@ -17,11 +17,12 @@ from tillwatch.functions.layout import (
 from tillwatch.session import map_concurrently
 from tillwatch.storage import Folder
 
+SMALL_BYTES = 32 * 2**20
+
 
 def by_day_folder(events: DataFrame, kind: EventKind) -> DataFrame:
-    """Events in their stored form, gathered by day. Spark splits a busy day over several tasks."""
-    gathered = events.select(*kind.stored_fields(), "folder_date").hint("rebalance", "folder_date")
-    return gathered.select("*", *day_columns("folder_date")).drop("folder_date")
+    """Events in their stored form, with the partition columns of their ``folder_date``."""
+    return events.select(*kind.stored_fields(), *day_columns("folder_date"))
 
 
 def write_events(
@@ -29,7 +30,7 @@ def write_events(
 ) -> None:
     """Write events as a new history, each under its ``folder_date``."""
     (
-        by_day_folder(events, kind)
+        by_day_folder(_gather_if_small(events, "folder_date"), kind)
         .write.options(**JSON_WRITE_OPTIONS, maxRecordsPerFile=chunk_size)
         .partitionBy(*DAY_COLUMNS)
         .json(path)
@@ -55,12 +56,13 @@ def count_written_lines(spark: SparkSession, path: str, levels: Sequence[str] =
 
     ``levels`` names the partition columns above the day folders, if there are any.
     """
-    schema = ", ".join(f"{name} string" for name in ("value", *levels, *DAY_COLUMNS))
-    files = (
-        spark.read.schema(schema)
-        .text(path)
-        .groupBy(*levels, F.col("_metadata.file_path").alias("file_path"))
-        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("value")).alias("bytes"))
+    if any("=" in name for name in Folder(spark, path).names()):
+        schema = ", ".join(f"{name} string" for name in ("value", *levels, *DAY_COLUMNS))
+        lines = spark.read.schema(schema).text(path)
+    else:
+        lines = spark.read.text(path).withColumns(dict.fromkeys(levels, F.lit("")))
+    files = lines.groupBy(*levels, F.col("_metadata.file_path").alias("file_path")).agg(
+        F.count("*").alias("lines"), F.sum(F.octet_length("value")).alias("bytes")
     )
     return files.groupBy(*levels, date_of_path("file_path").alias("folder_date")).agg(
         F.sum("lines").alias("line_count"),
@@ -91,12 +93,20 @@ def unpack_files(files: DataFrame, root: str, keep_prefixes: bool = False) -> Un
     """
     folder = ["kind", "prefix"] if keep_prefixes else ["kind"]
     (
-        files.where(~F.col("hidden"))
-        .select(*folder, "folder_date", "file_text")
-        .hint("rebalance", *folder, "folder_date")
+        _gather_if_small(files.where(~F.col("hidden")), *folder, "folder_date")
         .select(*folder, *day_columns("folder_date"), "file_text")
         .write.mode("append")
         .partitionBy(*folder, *DAY_COLUMNS)
         .text(root)
     )
     return UnpackedFiles(files.sparkSession, root)
+
+
+def _gather_if_small(rows: DataFrame, *folder: str) -> DataFrame:
+    """Bring a small table's rows together by folder, or every task would write many tiny files.
+
+    The tasks of a large table fill files by themselves. It is written without a shuffle, which
+    also leaves a busy day spread over all of them.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.hint("rebalance", *folder) if int(str(estimate)) < SMALL_BYTES else rows

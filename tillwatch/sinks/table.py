@@ -88,6 +88,10 @@ class VersionedTable:
             rows = self._scan(commits, where)
         return rows.where(~F.col(REMOVED)).drop(_VERSION, REMOVED)
 
+    def read_unmerged(self, where: Column | None = None) -> DataFrame:
+        """The current rows and some replaced or removed ones, which saves merging the versions."""
+        return self._scan(self._live_commits(), where).drop(_VERSION, REMOVED)
+
     def _scan(self, commits: Sequence[_Commit], where: Column | None) -> DataFrame:
         reader = self._spark.read.format("parquet")
         if self._schema:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import KINDS, EventKind
+from tillwatch.functions.evaluation import once
 from tillwatch.functions.layout import JSON_READ_OPTIONS, date_of_path, is_hidden, prefix_of_path
 from tillwatch.operators.stacking import stack
 from tillwatch.storage import Folder
@@ -89,9 +90,9 @@ def with_line_events(lines: DataFrame, json_schema: str) -> DataFrame:
     counts as one null event.
     """
     parsed = F.col("events")
-    return lines.withColumn("events", parse_line("line", json_schema)).withColumn(
-        "events", F.when(is_intact(parsed), parsed).otherwise(F.array(F.lit(None)))
-    )
+    events = F.when(is_intact(parsed), parsed).otherwise(F.array(F.lit(None)))
+    lines = lines.withColumn("events", parse_line("line", json_schema))
+    return lines.withColumn("events", once(events))
 
 
 def file_events(files: DataFrame, kind: EventKind) -> DataFrame:

@@ -31,7 +31,10 @@ def track_summary(orders: DataFrame, alerts: DataFrame, path: str) -> StreamJob:
     def add(batch: DataFrame, batch_id: int) -> None:
         table.replace(stack(batch, table.read()).agg(*summary), batch_id)
 
-    return store_batches(news, "update", path, table, add, lambda: table.read().drop(*tallies))
+    def result() -> DataFrame:
+        return table.read().agg(*headline.figures())
+
+    return store_batches(news, "update", path, table, add, result)
 
 
 def track_top_users(alerts: DataFrame, path: str, top_n: int = TOP_N) -> StreamJob:

@@ -24,16 +24,11 @@ def ingest_history(
     max_files_per_batch: int | None = None,
 ) -> StreamJob:
     """Append every file's event rows, exactly once, to a Parquet table partitioned by day."""
-    table_path = f"{path}/table"
+    table = f"{path}/table"
     events = stream_events(spark, kind, history_path, max_files_per_batch)
-    writer = (
-        events.hint("rebalance", "folder_date")
-        .writeStream.format("parquet")
-        .option("path", table_path)
-        .partitionBy("folder_date")
-    )
+    writer = events.writeStream.format("parquet").partitionBy("folder_date").options(path=table)
     reader = spark.read.schema(events.schema)
-    return StreamJob(spark, path, writer, lambda: reader.parquet(table_path))
+    return StreamJob(spark, path, writer, lambda: reader.parquet(table))
 
 
 def describe_days(events: DataFrame, kind: EventKind) -> DataFrame:

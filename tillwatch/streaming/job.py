@@ -48,8 +48,12 @@ class StreamJob:
         """Resume from the checkpoint: every ``interval``, or until all that has arrived is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        is_local = Folder(self.spark, self.path).is_local
-        with _unless_set(self.spark, STREAM_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local else {})):
+        defaults = dict(STREAM_DEFAULTS)
+        if Folder(self.spark, self.path).is_local:
+            # Every shuffle partition gets a state store, and one machine needs one per core.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults |= LOCAL_DISK_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+        with _unless_set(self.spark, defaults):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:

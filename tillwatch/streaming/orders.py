@@ -43,8 +43,8 @@ def match_alerts(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         reach = Reach.of(batch, F.coalesce("created", "detected"), within_seconds)
-        stored_orders = table.read(reach.contains("created"))
-        stored_alerts = table.read(F.col("created").isNull() & reach.contains("detected"))
+        stored_orders = table.read_unmerged(reach.contains("created"))
+        stored_alerts = table.read_unmerged(F.col("created").isNull() & reach.contains("detected"))
         table.update(_match_changes(batch, stored_orders, stored_alerts, within_seconds), batch_id)
 
     def result() -> DataFrame:
