@@ -1,7 +1,6 @@
 """Models and groupings, by held-out accuracy and on rows with a planted answer."""
 
 import datetime
-import random
 
 import numpy as np
 import pytest
@@ -96,24 +95,26 @@ def test_users_who_buy_alike_share_one_segment(spark):
 
 
 def test_planted_anomalies_score_highest_for_the_right_factor(spark):
-    chance = random.Random(5)
+    # Twenty users order daily at noon: the even ones for 40, the odd ones for 400.
     usual = [
-        order(n, n % 20, str(chance.randint(32, 43)), 2, at(days=n // 20, minutes=n % 20))
+        order(n, n % 20, "400" if n % 2 else "40", 2, at(days=n // 20, minutes=n % 20))
         for n in range(600)
     ]
     planted = {
-        "amount": order(1001, 1, "90000", 2, at(days=30)),
+        "amount": order(1001, 99, "90000", 2, at(days=30)),
         "basket": order(1002, 2, "40", 300, at(days=30)),
-        "hour": order(1003, 3, "40", 2, at(days=30, hours=9)),
-        "pace": order(1004, 4, "40", 2, at(days=29, minutes=4, seconds=1)),
+        "hour": order(1003, 4, "40", 2, at(days=30, hours=9)),
+        "pace": order(1004, 6, "40", 2, at(days=29, minutes=6, seconds=1)),
+        "habit": order(1005, 8, "400", 2, at(days=30)),
     }
-    void = order(1005, None, None, None, created_at=None)
+    void = order(1006, None, None, None, created_at=None)
     orders = order_rows(spark, [*usual, *usual[:9], *planted.values(), void, order(None)])
     rows = sorted(anomalies.score_orders(orders).collect(), key=lambda row: -row.anomaly_score)
-    assert len(rows) == 605
+    assert len(rows) == 606
     expected = {factor: event["order_id"] for factor, event in planted.items()}
-    assert {row.main_factor: row.order_id for row in rows[:4]} == expected
-    assert [row.anomaly_score for row in rows if row.order_id == 1005] == [0.0]
+    assert {row.main_factor: row.order_id for row in rows[:5]} == expected
+    assert {row.order_id for row in rows if row.meets_rule} == {1001, 1002}
+    assert [row.anomaly_score for row in rows if row.order_id == 1006] == [0.0]
 
 
 def test_clipping_keeps_a_total_at_exactly_three_deviations_and_survives_huge_ones(spark):
@@ -136,6 +137,7 @@ def test_reason_texts_are_grouped_by_meaning(spark):
         ],
         "regla # intentos": ["Regla 2: 27 intentos", "Regla 14: 3.5 intentos"],
         "nota: ...": [note, f"{note} y cuelga"],
+        "...": ["a" * 50_000, "sin encabezado " * 20],
         "ip alta": ["IP alta"],
         "ip alfa": ["IP alfa"],
         "🚩": ["🚩"],

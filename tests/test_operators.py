@@ -120,15 +120,21 @@ def test_pointer_doubling_equals_following_each_link(spark):
     assert_same_rows(found.collect(), expected)
 
 
-def test_neighbour_sums_count_each_neighbour_once_across_tiers(spark):
+@pytest.mark.parametrize("max_listed_size", [1, 1000], ids=["through totals", "listed"])
+def test_neighbour_sums_count_each_neighbour_once(spark, max_listed_size):
     chance = random.Random(4)
-    groups = [chance.sample(range(80), size) for size in (50, 20, 9, 7, 5, 3, 3, 2, 2, 2, 2)]
+    groups = [
+        *(chance.sample(range(90), size) for size in (70, 50, 40, 20, 9, 5, 3, 2)),
+        # A crowd that meets three times, and a few members who meet each other all the time.
+        *[list(range(85, 130))] * 3,
+        *([*chance.sample(range(3), 2), chance.randrange(3, 12)] for _ in range(40)),
+    ]
     linked = defaultdict(set)
     for members in groups:
         for member in members:
             linked[member] |= set(members) - {member}
-    seats = [(number, member, len(group)) for number, group in enumerate(groups) for member in group]
-    neighbours = Neighbours(table(spark, "group member size", seats), tier_ratio=4)
+    seats = [(name, member, len(group)) for name, group in enumerate(groups) for member in group]
+    neighbours = Neighbours(table(spark, "group member size", seats), max_listed_size)
     totals = neighbours.total(table(spark, "member value", [(each, each**3) for each in linked]))
     expected = [(member, sum(other**3 for other in others)) for member, others in linked.items()]
     assert_same_rows(totals.collect(), expected)

@@ -1,97 +1,137 @@
 """Sums over the members that share a group with each member, each of them counted once.
 
-A group of n members stands for n * n links, which must not be listed when n is large. Links are
-therefore listed only for small groups. In larger groups, members who belong to exactly the same
-such groups form a *circle* and have the same neighbours, so links are listed between circles.
-Groups are tiered by size and each tier has its own, coarser circles: a giant group is a handful
-of circles, whatever smaller groups its members are also in.
+A group of n members stands for n * n links, so links are listed only after checking that every
+group is small. Otherwise each member adds up the totals of its groups. That counts too often the
+member itself and anyone it meets in several groups, so just these repeats are found and
+subtracted. The search starts from whichever side is cheaper for a member, as in Chiba and
+Nishizeki, "Arboricity and Subgraph Listing Algorithms" (1985).
+
+The cost is about linear for one giant group, for many large ones, and for crowds that meet again
+and again. It is quadratic only if many large groups share most members in differing combinations.
 """
 
+import functools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import HotKeys, find_hot_keys, lookup
 from tillwatch.storage import materialize
 
-# Groups below this size are small. Each further tier holds groups this many times larger.
-TIER_RATIO = 16
+MAX_LISTED_SIZE = 32
+# A member of more groups than this always searches through their other members.
+MAX_COMBINED_GROUPS = 256
+
+_OVERLAP = ["larger", "group"]
 
 
 @dataclass(frozen=True)
 class _Route:
-    """A stored table of ``source`` and ``target`` along which values are added up."""
+    """A stored table that adds ``weight`` times each ``source``'s value to its ``target``."""
 
     table: DataFrame
     hot: HotKeys
 
     @classmethod
-    def of(cls, pairs: DataFrame) -> "_Route":
-        table = materialize(pairs.toDF("source", "target"))
+    def of(cls, *parts: DataFrame) -> "_Route":
+        rows = functools.reduce(DataFrame.union, parts)
+        table = materialize(rows.toDF("source", "target", "weight"))
         return cls(table, find_hot_keys(table, ["source"]))
 
     def carry(self, values: DataFrame) -> DataFrame:
         sent = lookup(self.table, values.toDF("source", "value"), ["source"], "inner", self.hot)
-        return sent.groupBy("target").agg(F.sum("value").alias("value"))
+        return sent.groupBy("target").agg(F.sum(F.col("weight") * F.col("value")))
 
 
 class Neighbours:
     """The links implied by distinct rows of ``group``, ``member`` and the group's ``size``."""
 
-    def __init__(self, memberships: DataFrame, tier_ratio: int = TIER_RATIO):
-        tiered = memberships.withColumn("tier", F.floor(F.log(float(tier_ratio), "size")))
-        tiers = {row.tier for row in tiered.select("tier").distinct().collect()} - {0}
-        # From the largest groups down: who is in which circle, and which circles are linked.
-        above: list[tuple[DataFrame, DataFrame]] = []
-        for tier in sorted(tiers, reverse=True):
-            circles = materialize(_circles(tiered, tier))
-            seats = lookup(tiered.where(F.col("tier") == tier), circles, ["member"], "inner")
-            above.append((circles, materialize(_new_links(seats, above))))
-        small = tiered.where(F.col("tier") == 0).withColumn("circle", F.col("member"))
-        self._direct = _Route.of(_new_links(small, above).where(F.col("a") != F.col("b")))
-        self._via_circles: list[_Route] = []
-        if above:
-            circles, links = above[0]
-            for more_circles, more_links in above[1:]:
-                circles, links = circles.union(more_circles), links.union(more_links)
-            steps = [circles.select("member", "circle"), links, circles.select("circle", "member")]
-            self._via_circles = [_Route.of(step) for step in steps]
-            self._in_circles = above[-1][0].select("member")
-
-    @property
-    def are_all_listed(self) -> bool:
-        """Whether there are only small groups, so that ``total`` reads its input just once."""
-        return not self._via_circles
+    def __init__(self, memberships: DataFrame, max_listed_size: int = MAX_LISTED_SIZE):
+        if memberships.where(F.col("size") > max_listed_size).isEmpty():
+            self._routes = [_Route.of(_listed_links(memberships))]
+        else:
+            self._routes = _routes_through_totals(memberships)
 
     def total(self, values: DataFrame) -> DataFrame:
         """Given each ``member``'s ``value``, the sum of the values of its neighbours."""
-        direct = self._direct.carry(values).toDF("member", "value")
-        if self.are_all_listed:
-            return direct
-        shared = values
-        for route in self._via_circles:
-            shared = route.carry(shared)
-        # A circle is linked to itself, so each of its members has received its own value.
-        own = values.join(self._in_circles, "member", "semi").select("member", -F.col("value"))
-        return direct.union(shared).union(own).groupBy("member").agg(F.sum("value").alias("value"))
-
-
-def _circles(tiered: DataFrame, tier: int) -> DataFrame:
-    """Name each member's circle by a 128-bit digest of its groups in this tier and above."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(tier), F.lit(half), "group")) for half in range(2)]
-    circle = F.concat_ws(":", *(F.hex(half) for half in halves))
-    return tiered.where(F.col("tier") >= tier).groupBy("member").agg(circle.alias("circle"))
-
-
-def _new_links(seats: DataFrame, above: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Circles ``a`` and ``b`` that share a group, unless a higher tier has linked them already."""
-    parents = [f"parent_{level}" for level in range(len(above))]
-    for parent, (circles, _) in zip(parents, above):
-        seats = lookup(seats, circles.toDF("member", parent), ["member"])
-    seats = seats.select("group", F.struct("circle", *parents).alias("seat")).distinct()
-    links = seats.toDF("group", "one").join(seats.toDF("group", "other"), "group")
-    for parent, (_, linked) in zip(parents, above):
-        ends = {"a": F.col("one")[parent], "b": F.col("other")[parent]}
-        links = lookup(links.withColumns(ends), linked, ["a", "b"], "anti")
-    return links.select(F.col("one.circle").alias("a"), F.col("other.circle").alias("b")).distinct()
+        for route in self._routes:
+            values = route.carry(values)
+        return values.toDF("member", "value")
+
+
+def _listed_links(memberships: DataFrame) -> DataFrame:
+    others = memberships.select("group", F.col("member").alias("other"))
+    links = memberships.join(others, "group").where(F.col("other") != F.col("member"))
+    return links.select("other", "member", F.lit(1)).distinct()
+
+
+def _routes_through_totals(memberships: DataFrame) -> list[_Route]:
+    """Routes into the totals of groups, circles and single members, between them, and back out."""
+    count, one = F.count("*"), F.lit(1)
+    is_busy = (count > MAX_COMBINED_GROUPS) | (count > F.avg("size"))
+    members = memberships.groupBy("member").agg(count.alias("groups"), is_busy.alias("busy"))
+    regulars = materialize(lookup(memberships, members.where("groups > 1"), ["member"], "inner"))
+    circles, meetings = _quiet_repeats(regulars.where(~F.col("busy")))
+    inward = _Route.of(
+        memberships.select("member", _total_of("group"), one),
+        circles.select("member", _total_of("circle"), one),
+        members.select("member", _total_of("member"), one),
+    )
+    between = _Route.of(
+        memberships.select(_total_of("group"), _total_of("group"), one).distinct(),
+        meetings.select(_total_of("circle", "other"), _total_of("circle"), one),
+        members.select(_total_of("member"), _total_of("member"), one),
+    )
+    outward = _Route.of(
+        memberships.select(_total_of("group"), "member", one),
+        circles.select(_total_of("circle"), "member", -one),
+        _busy_repeats(regulars).select(_total_of("member", "other"), "member", -F.col("excess")),
+        # A member has come in with each of its groups, and gone out with each of its circles.
+        members.select(_total_of("member"), "member", -F.col("groups")),
+        circles.groupBy("member").count().select(_total_of("member"), "member", "count"),
+    )
+    return [inward, between, outward]
+
+
+def _busy_repeats(regulars: DataFrame) -> DataFrame:
+    """How many times in ``excess`` of once a ``member`` meets an ``other``, if either is busy."""
+    busy = regulars.where("busy").select("group", F.col("member").alias("other"))
+    repeats = (
+        lookup(regulars, busy, ["group"], "inner")
+        .where(F.col("other") != F.col("member"))
+        .groupBy("member", "busy", "other")
+        .agg((F.count("*") - 1).alias("excess"))
+        .where(F.col("excess") > 0)
+    )
+    mirrored = repeats.where(~F.col("busy")).select("other", "member", "excess")
+    return repeats.select("member", "other", "excess").union(mirrored)
+
+
+def _quiet_repeats(quiet: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Whom the members of few groups have, in each group, already met in a larger one.
+
+    Within a group, members who also belong to the same larger groups form a ``circle``, so a crowd
+    that acts together again and again is a single row. Returns each member's circles, and for
+    each circle every ``other`` that it has met before, itself included.
+    """
+    largest_first = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
+    smaller_groups = F.slice("groups", F.col("index") + 2, F.size("groups"))
+    overlaps = materialize(
+        quiet.groupBy("member")
+        .agg(largest_first.alias("groups"))
+        .select("*", F.posexplode("groups").alias("index", "larger"))
+        .select("member", "larger", F.explode(smaller_groups).alias("group"))
+    )
+    crowded = overlaps.groupBy(*_OVERLAP).count().where(F.col("count") > 1)
+    shared = materialize(lookup(overlaps, crowded, _OVERLAP, "semi"))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), *_OVERLAP)) for half in range(2)))
+    circles = shared.groupBy("member", "group").agg(digest.alias("circle"))
+    seats = shared.join(circles, ["member", "group"]).select(*_OVERLAP, "circle").distinct()
+    meetings = seats.join(seats.withColumnRenamed("circle", "other"), _OVERLAP)
+    return circles, meetings.select("circle", "other").distinct()
+
+
+def _total_of(kind: str, column: str | None = None) -> Column:
+    """The name of a group's, a circle's or a single member's total."""
+    return F.concat(F.lit(kind[0]), F.col(column or kind).cast("string"))

@@ -1,0 +1,13 @@
+"""Keeping all cores busy on tables too small for Spark to split."""
+
+from pyspark.sql import DataFrame
+
+SMALL_BYTES = 32 * 2**20
+
+
+def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
+    """Divide a small table over the cores, evenly or by some columns. A large one stays put."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(estimate)) >= SMALL_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)

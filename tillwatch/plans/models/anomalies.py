@@ -1,7 +1,11 @@
 """Unusual orders, found without labels.
 
-The score is the histogram-based outlier score of Goldstein and Dengel (2012): each feature is
+The score is the histogram-based outlier score of Goldstein and Dengel (2012): each factor is
 binned, and an order earns the logarithm of how much rarer its bin is than the fullest one.
+
+- ``amount``, ``basket``, ``hour``: the total, the item count and the hour of the day.
+- ``pace``: the time since the user's last order, given how often the user orders anyway.
+- ``habit``: the total, compared with the user's other orders.
 """
 
 import math
@@ -11,14 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import or_zero
+from tillwatch.functions.reasons import rule_reasons
 from tillwatch.functions.times import seconds_between, utc_hour
 from tillwatch.operators.sequences import Sequences, group_sum, preceding
-from tillwatch.operators.skew import find_hot_keys
 from tillwatch.plans.orders import latest_versions
 from tillwatch.sources.tables import load_orders
 from tillwatch.storage import materialize
 
-FACTORS = ("amount", "basket", "hour", "pace")
+FACTORS = ("amount", "basket", "hour", "pace", "habit")
 
 _SHOWN = ("order_id", "user_id", "total", "item_count", "created", "seconds_since_previous")
 
@@ -26,7 +30,8 @@ _SHOWN = ("order_id", "user_id", "total", "item_count", "created", "seconds_sinc
 def score_orders(orders: DataFrame) -> DataFrame:
     """Every order in its latest version, with a score per factor, their sum and the greatest.
 
-    A missing value scores 0: it is a fault of the data, not of the order.
+    High scores where ``meets_rule`` is false are what the fixed rules miss. A missing value
+    scores 0: it is a fault of the data, not of the order.
     """
     binned = materialize(_bin_orders(orders))
     # Bins are logarithmic, so there are a few hundred at most.
@@ -37,30 +42,36 @@ def score_orders(orders: DataFrame) -> DataFrame:
 
     rarities = {f"{name}_score": _rarity(F.col(name), histograms[name]) for name in FACTORS}
     scores = [F.col(column) for column in rarities]
-    labelled = [F.struct(s.alias("score"), F.lit(n).alias("name")) for s, n in zip(scores, FACTORS)]
-    greatest = F.greatest(*labelled)
+    greatest = F.nullif(F.greatest(*scores), F.lit(0.0))
+    main_factor = F.coalesce(*(F.when(s == greatest, name) for s, name in zip(scores, FACTORS)))
     return binned.withColumns(rarities).select(
         *_SHOWN,
         *scores,
-        sum(scores[1:], scores[0]).alias("anomaly_score"),
-        F.when(greatest["score"] > 0, greatest["name"]).alias("main_factor"),
+        sum(scores).alias("anomaly_score"),
+        main_factor.alias("main_factor"),
+        (F.size(rule_reasons(F.col("total"), F.col("item_count"))) > 0).alias("meets_rule"),
     )
 
 
 def _bin_orders(orders: DataFrame) -> DataFrame:
-    hot = find_hot_keys(orders, ["user_id"])
-    timelines = Sequences.of(latest_versions(orders), ["user_id"], ["created", "order_id"], hot)
-    measured = timelines.measure(
-        previous=preceding(F.col("created")), user_orders=group_sum(F.lit(1))
+    amount, has_user = F.col("amount"), F.col("user_id").isNotNull()
+    latest = latest_versions(orders).drop("stored_at")
+    priced = latest.withColumn("amount", _log_bin(F.col("total"), per_doubling=2))
+    measured = Sequences.of(priced, ["user_id"], ["created", "order_id"]).measure(
+        previous=preceding(F.col("created")),
+        user_orders=group_sum(F.lit(1)),
+        user_amounts=group_sum(amount.isNotNull().cast("int")),
+        user_amount_sum=group_sum(amount),
     )
-    gap = F.when(F.col("user_id").isNotNull(), seconds_between("previous", "created"))
+    gap = F.when(has_user, seconds_between("previous", "created"))
+    usual_amount = F.try_divide(F.col("user_amount_sum") - amount, F.col("user_amounts") - 1)
     return measured.rows.withColumn("seconds_since_previous", gap).select(
         *_SHOWN,
-        _log_bin(F.col("total"), per_doubling=2).alias("amount"),
+        amount,
         _log_bin(F.col("item_count"), per_doubling=1).alias("basket"),
         utc_hour("created").alias("hour"),
-        # A short gap means less the more the user orders anyway.
         _log_bin(gap * F.col("user_orders"), per_doubling=1).alias("pace"),
+        F.when(has_user, F.floor(amount - usual_amount + 0.5)).cast("int").alias("habit"),
     )
 
 

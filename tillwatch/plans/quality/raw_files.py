@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.events import ALERTS, KINDS, ORDERS, EventKind
 from tillwatch.functions.amounts import sum_or_zero
+from tillwatch.operators.small import spread_if_small
 from tillwatch.operators.stacking import stack
 from tillwatch.sources.files import (
     file_events,
@@ -38,7 +39,8 @@ def take_inventory(files: DataFrame) -> DataFrame:
         lambda rows, events: rows + F.when(is_intact(events), F.size(events)).otherwise(1),
     )
     return (
-        files.withColumn("event_rows", F.when(visible, event_rows))
+        spread_if_small(files)
+        .withColumn("event_rows", F.when(visible, event_rows))
         .groupBy("kind", "prefix", "folder_date")
         .agg(
             F.count_if("hidden").alias("hidden_files"),
@@ -118,7 +120,8 @@ def _json_objects(lines: DataFrame) -> DataFrame:
     ).otherwise(F.array(F.from_json("line", "map<string,string>")))
     intact_objects = F.when(is_intact(F.col("objects")), F.col("objects"))
     return (
-        lines.withColumn("line", marked)
+        spread_if_small(lines)
+        .withColumn("line", marked)
         .withColumn("objects", objects)
         .select("kind", "folder_date", F.explode(intact_objects).alias("object"))
     )

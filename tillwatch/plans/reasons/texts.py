@@ -12,8 +12,8 @@ from tillwatch.storage import materialize
 
 # Shorter wordings are never taken for misspellings of each other: "ip alta" is not "ip alfa".
 MIN_TYPO_LENGTH = 10
-# A wording of more words is prose rather than the name of a rule.
-MAX_RULE_WORDS = 15
+# A longer wording is a note in prose rather than the name of a rule.
+MAX_RULE_LENGTH = 120
 
 _FULL_WIDTH_OFFSET = 0xFEE0
 _ASCII = "".join(map(chr, range(ord("!"), ord("~") + 1)))
@@ -75,13 +75,13 @@ def _commonest_text() -> Column:
 
 
 def _wording(template: Column) -> Column:
-    """A template's words, or only its heading if it is a note such as ``nota: ...``."""
+    """A template's words. Notes become ``nota: ...`` by their heading, or ``...`` without one."""
     words = F.trim(F.regexp_replace(template, r"[^\p{L}#]+", " "))
     words = F.regexp_replace(words, "#( #)++", "#")
-    heading = F.regexp_extract(template, r"^(\p{L}+(?: \p{L}+){0,2}) ?:", 1)
-    is_note = (F.size(F.split(words, " ")) > MAX_RULE_WORDS) & (heading != "")
-    note = F.concat(heading, F.lit(": ..."))
-    return F.when(is_note, note).when(words == "", template).otherwise(words)
+    heading = F.regexp_extract(template, r"^([\p{L} ]{1,40}?) ?:", 1)
+    note = F.concat_ws(": ", F.nullif(heading, F.lit("")), F.lit("..."))
+    wording = F.coalesce(F.nullif(words, F.lit("")), template)
+    return F.when(F.length(wording) > MAX_RULE_LENGTH, note).otherwise(wording)
 
 
 def _typo_links(wordings: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def propagate_risk(
         risk = F.col("own_risk") * weight + F.col("value") / F.col("linked_users")
         risks = users.join(around.toDF("user_id", "value"), "user_id")
         risks = risks.select(*users.columns, risk.alias("risk"))
-        if step % _STEPS_PER_SAVE == 0 or not neighbours.are_all_listed:
+        if step % _STEPS_PER_SAVE == 0:
             risks = state.save(risks)
     return risks
 

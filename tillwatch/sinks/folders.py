@@ -14,11 +14,10 @@ from tillwatch.functions.layout import (
     date_of_path,
     day_columns,
 )
+from tillwatch.operators.small import spread_if_small
 from tillwatch.session import map_concurrently
 from tillwatch.storage import Folder
 
-SMALL_BYTES = 32 * 2**20
-
 
 def by_day_folder(events: DataFrame, kind: EventKind) -> DataFrame:
     """Events in their stored form, with the partition columns of their ``folder_date``."""
@@ -28,9 +27,13 @@ def by_day_folder(events: DataFrame, kind: EventKind) -> DataFrame:
 def write_events(
     events: DataFrame, kind: EventKind, path: str, chunk_size: int = CHUNK_SIZE
 ) -> None:
-    """Write events as a new history, each under its ``folder_date``."""
+    """Write events as a new history, each under its ``folder_date``.
+
+    A small history is gathered by day, or every task would write many tiny files. The tasks of a
+    large one fill files by themselves, so it needs no shuffle and a busy day stays spread out.
+    """
     (
-        by_day_folder(_gather_if_small(events, "folder_date"), kind)
+        by_day_folder(spread_if_small(events, "folder_date"), kind)
         .write.options(**JSON_WRITE_OPTIONS, maxRecordsPerFile=chunk_size)
         .partitionBy(*DAY_COLUMNS)
         .json(path)
@@ -93,20 +96,10 @@ def unpack_files(files: DataFrame, root: str, keep_prefixes: bool = False) -> Un
     """
     folder = ["kind", "prefix"] if keep_prefixes else ["kind"]
     (
-        _gather_if_small(files.where(~F.col("hidden")), *folder, "folder_date")
+        spread_if_small(files.where(~F.col("hidden")), *folder, "folder_date")
         .select(*folder, *day_columns("folder_date"), "file_text")
         .write.mode("append")
         .partitionBy(*folder, *DAY_COLUMNS)
         .text(root)
     )
     return UnpackedFiles(files.sparkSession, root)
-
-
-def _gather_if_small(rows: DataFrame, *folder: str) -> DataFrame:
-    """Bring a small table's rows together by folder, or every task would write many tiny files.
-
-    The tasks of a large table fill files by themselves. It is written without a shuffle, which
-    also leaves a busy day spread over all of them.
-    """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.hint("rebalance", *folder) if int(str(estimate)) < SMALL_BYTES else rows

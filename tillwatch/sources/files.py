@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.events import KINDS, EventKind
 from tillwatch.functions.evaluation import once
 from tillwatch.functions.layout import JSON_READ_OPTIONS, date_of_path, is_hidden, prefix_of_path
+from tillwatch.operators.small import spread_if_small
 from tillwatch.operators.stacking import stack
 from tillwatch.storage import Folder
 
@@ -91,8 +92,11 @@ def with_line_events(lines: DataFrame, json_schema: str) -> DataFrame:
     """
     parsed = F.col("events")
     events = F.when(is_intact(parsed), parsed).otherwise(F.array(F.lit(None)))
-    lines = lines.withColumn("events", parse_line("line", json_schema))
-    return lines.withColumn("events", once(events))
+    return (
+        spread_if_small(lines)
+        .withColumn("events", parse_line("line", json_schema))
+        .withColumn("events", once(events))
+    )
 
 
 def file_events(files: DataFrame, kind: EventKind) -> DataFrame:
