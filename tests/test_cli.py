@@ -23,7 +23,8 @@ def paths(history):
 
 
 def test_report(spark, paths, tmp_path):
-    cli.main(["report", *paths, f"--outputPath={tmp_path.as_uri()}", "--topN=3", "--other=1"], spark)
+    options = [f"--outputPath={tmp_path.as_uri()}", "--topN=3", "--unknown=1"]
+    cli.main(["report", *paths, *options], spark)
     (summary,) = data_files(tmp_path / "batch-report-json")
     (totals,) = data_files(tmp_path / "highest-order-totals")
     assert json.loads(summary.read_text())["totalOrders"] == 200
@@ -42,8 +43,7 @@ def test_daily(spark, history, tmp_path, capsys):
 
 def test_compact(spark, history, tmp_path):
     cli.main(["compact", f"--historyPath={history}", f"--outputPath={tmp_path}"], spark)
-    (orders,) = tmp_path.glob("*/kind=order/orders-bulk")
-    assert len(data_files(orders)) == 2
+    assert len(data_files(tmp_path / "history/orders-bulk")) == 2
 
 
 def test_validate(spark, history, tmp_path):

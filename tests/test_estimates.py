@@ -59,7 +59,7 @@ def test_active_users(spark, data_dir, history):
     assert_same_rows((row[:2] for row in rows), ((day, len(seen)) for day, seen in users.items()))
     for row in rows:
         for length in (1, 7, 30):
-            days = [seen for day, seen in users.items() if 0 <= (row.folder_date - day).days < length]
+            days = [users[day] for day in users if 0 <= (row.folder_date - day).days < length]
             assert is_close(row[f"users_{length}d"], len(set().union(*days) - {None}))
 
 
@@ -85,7 +85,7 @@ def test_heavy_users(spark, data_dir, history):
     for kind, events in zip(("order", "alert"), history):
         counts = Counter(event.user_id for event in events if event.user_id is not None)
         found = {row.user_id: row for row in rows if row.kind == kind}
-        assert {user for user, count in counts.items() if count >= 0.005 * counts.total()} <= {*found}
+        assert {user for user in counts if counts[user] >= 0.005 * counts.total()} <= found.keys()
         for user, row in found.items():
             assert row.all_rows == counts.total()
             assert abs(row.estimated_rows - counts[user]) <= 0.0025 * row.all_rows <= counts[user]
@@ -110,7 +110,8 @@ def test_weekly_sample(spark, data_dir, history):
 
     orders, alerts = load_histories(spark, data_dir)
     rows = draw_weekly_sample(orders, alerts).collect()
-    assert_same_rows(draw_weekly_sample(orders.union(orders).repartition(3), alerts).collect(), rows)
+    repeated = orders.union(orders).repartition(3)
+    assert_same_rows(draw_weekly_sample(repeated, alerts).collect(), rows)
     drawn = Counter((row.week_start, row.alerted) for row in rows)
     assert drawn == {stratum: min(50, len(ids)) for stratum, ids in strata.items()}
     is_low = []

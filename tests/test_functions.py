@@ -95,7 +95,8 @@ def test_templates_fold_case_accents_numbers_and_blanks(spark):
         ("Regla 12: 3.5 veces", "regla #: #.# veces"),
         ("Ça va", "ça va"),
     ]
-    assert table(spark, "text", cases).select("*", reasons.reason_template("text")).collect() == cases
+    folded = table(spark, "text", cases).select("*", reasons.reason_template("text"))
+    assert folded.collect() == cases
 
 
 def test_draws_depend_on_seed_and_purpose_but_not_on_partitions(spark):

@@ -45,7 +45,8 @@ def test_a_sample_finds_the_hot_key_once_splitting_pays(spark, configure, hot_ke
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     rows = skewed(spark, 600, 3)
     names = spark.range(0, 600, 3).select(F.col("id").cast("int").alias("key"), F.lit("name"))
-    assert_same_rows(lookup(rows, names, ["key"], how).collect(), rows.join(names, "key", how).collect())
+    plain = rows.join(names, "key", how)
+    assert_same_rows(lookup(rows, names, ["key"], how).collect(), plain.collect())
 
 
 def test_lookups_and_sequences_spread_a_hot_key_over_tasks(spark, cluster_like):

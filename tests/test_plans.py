@@ -36,7 +36,8 @@ def test_rankings_per_group_are_cut_before_the_shuffle(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["decode_local_datetime", "encode_order_events", "tag_order_reasons", "read_order_files"]
+    "name",
+    ["decode_local_datetime", "encode_order_events", "tag_order_reasons", "read_order_files"],
 )
 def test_row_by_row_queries_do_not_shuffle(plan, name):
     assert "Exchange" not in plan(name)

@@ -1,5 +1,6 @@
 """The batch report, from JSON folders to the files that it delivers."""
 
+import itertools
 import json
 
 import pytest
@@ -18,7 +19,13 @@ from tests.builders import (
     order_rows,
     write_files,
 )
-from tillwatch.jobs.report import REPORT_FOLDERS, run_report, valid_top_n
+from tillwatch.jobs.report import (
+    REASON_FREQUENCY,
+    REPORT_FOLDERS,
+    WrittenReport,
+    run_report,
+    valid_top_n,
+)
 from tillwatch.plans.report.headline import headline_figures
 from tillwatch.storage import REPLACED_FOLDER
 
@@ -108,6 +115,15 @@ def test_twenty_untruncated_rows_are_printed_while_files_hold_all(report, capsys
     assert [event["razones"][0] in printed for event in alerts] == [True] * 20 + [False] * 10
 
 
+def test_any_reason_survives_the_csv_file_apart_from_outer_blanks(report, spark, tmp_path):
+    # Every made-up text of up to three characters that mean something in CSV.
+    spellings = itertools.product(["", *'"\\,\n\r #ñ'], repeat=3)
+    texts = sorted({"".join(letters) for letters in spellings})
+    report([], [alert(razones=texts)])
+    rows = WrittenReport(spark, f"{tmp_path}/out", 10).read(REASON_FREQUENCY).orderBy("position")
+    assert [row.razon for row in rows.collect()] == [text.strip() for text in texts]
+
+
 def test_a_missing_history_fails_before_anything_is_written(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run_report(spark, str(tmp_path), f"{tmp_path}/missing", f"{tmp_path}/out")

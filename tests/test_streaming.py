@@ -47,9 +47,10 @@ def test_shuffled_arrivals_and_crashes_change_nothing(
                 touch(folder, marker)
             raise OSError("made-up crash")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(Folder, "touch", commit)
-            job.catch_up()
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                job.catch_up()
 
     replay.deliver(0)
     crash(after_commit=True)

@@ -122,7 +122,8 @@ def test_export_files_alerts_under_their_orders_day(spark, tmp_path):
     later = at(days=5).date()
     orders = [order(1, folder_date=later)] * 3 + [order(2, created_at=None, folder_date=later)]
     alerts = [alert(1, time=at(days=1)), alert(None, time=at(days=2)), alert(9, time=at(days=2))]
-    export_history(order_rows(spark, [order(time=at(days=9))]), alert_rows(spark, []), str(tmp_path))
+    outdated = order_rows(spark, [order(time=at(days=9))])
+    export_history(outdated, alert_rows(spark, []), str(tmp_path))
     folders = export_history(order_rows(spark, orders), alert_rows(spark, alerts), str(tmp_path), 2)
     assert_same_rows(
         folders.collect(),
@@ -160,8 +161,7 @@ def test_compaction_keeps_every_line_in_the_fewest_files(spark, tmp_path):
     compact.compact_files(files, str(tmp_path), chunk_size=4)
     root, folders = compact.compact_files(files, str(tmp_path), chunk_size=4)
 
-    assert compact.compacted_root(spark, str(tmp_path)) == root
-    written = [lines_of(file) for file in data_files(day_path(f"{root}/kind=order/orders", START, ""))]
+    written = [lines_of(file) for file in data_files(day_path(f"{root}/orders", START, ""))]
     assert sorted(map(len, written)) == [3] + [4] * 25
     expected = [f" {n % 9} ñ " for n in range(60)] + ["same"] * 43
     assert Counter(line for lines in written for line in lines) == Counter(expected)
@@ -178,5 +178,12 @@ def test_a_compaction_that_loses_lines_is_not_published(spark, tmp_path, monkeyp
     monkeypatch.setattr(compact, "gather_full_chunks", lambda rows, *_, **__: rows.limit(1))
     with pytest.raises(RuntimeError, match="do not add up"):
         compact.compact_files(file_rows(spark, ORDERS, {"orders/a": "1\n2"}), str(tmp_path))
-    with pytest.raises(FileNotFoundError):
-        compact.compacted_root(spark, str(tmp_path))
+    assert not (tmp_path / compact.ROOT).exists()
+
+
+def test_odd_prefixes_stay_inside_the_compacted_root(spark, tmp_path):
+    orders = file_rows(spark, ORDERS, {"../a": "1", "/a": "2", "007/a": "3", "both/a": "4"})
+    files = orders.union(file_rows(spark, ALERTS, {"both/a": "5"}))
+    root, folders = compact.compact_files(files, str(tmp_path))
+    assert sorted(line for file in data_files(root) for line in lines_of(file)) == list("12345")
+    assert sorted(row.prefix for row in folders.collect()) == ["", "..", "007", "both", "both"]

@@ -8,6 +8,7 @@ from tillwatch.events import ORDERS
 from tillwatch.functions.amounts import AMOUNT, or_zero
 from tillwatch.functions.layout import CHUNK_SIZE, JSON_WRITE_OPTIONS
 from tillwatch.functions.times import encode_time_array, utc_instant
+from tillwatch.operators.small import spread_if_small
 from tillwatch.sources.folders import read_events
 from tillwatch.sources.tables import load_table
 from tillwatch.storage import scratch_path
@@ -22,7 +23,8 @@ def events_from_order_table(order_table: DataFrame, line_items: DataFrame) -> Da
     created = F.col("o_orderdate")
     if not isinstance(order_table.schema["o_orderdate"].dataType, TimestampType):
         created = utc_instant(created.cast("timestamp_ntz"))
-    return order_table.join(baskets, "o_orderkey", "left").select(
+    orders = spread_if_small(order_table, "o_orderkey")
+    return orders.join(baskets, "o_orderkey", "left").select(
         F.lit(ORDERS.event_type).alias("event_type"),
         F.current_timestamp().alias("stored_at"),
         F.col("o_orderkey").cast("bigint").alias("order_id"),

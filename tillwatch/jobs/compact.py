@@ -16,6 +16,7 @@ from tillwatch.sources.tables import load_all_files
 from tillwatch.storage import Folder, materialize, scratch_path, unique_name
 
 FOLDER = ("kind", "prefix", "folder_date")
+ROOT = "history"
 
 
 class Compaction(NamedTuple):
@@ -26,30 +27,17 @@ class Compaction(NamedTuple):
 def compact_files(files: DataFrame, output_path: str, chunk_size: int = CHUNK_SIZE) -> Compaction:
     """Copy every non-blank line, unchanged, into the fewest files of at most ``chunk_size`` lines.
 
-    Each run writes ``kind=KIND/PREFIX/year=/month=/day=`` folders below a new root. The root
-    replaces the previous one as ``compacted_root`` only once its line counts agree with the
-    source, so readers never meet a half-written or doubled history.
+    The copy has the prefixes and day folders of the source. It replaces ``output_path/history``
+    only once its line counts agree with the source, so a failed run leaves the last one in place.
     """
     spark = files.sparkSession
-    published = Folder(spark, f"{output_path}/_published")
-    generation = unique_name(f"{len(published.names()):06}")
-    root = f"{output_path}/{generation}"
-
-    _write_chunks(files, root, chunk_size)
-    folders = materialize(_compare(files, count_written_lines(spark, root, ["kind", "prefix"])))
+    output, draft = Folder(spark, output_path), unique_name("_drafts/run")
+    _write_chunks(files, f"{output.path}/{draft}", chunk_size)
+    written = count_written_lines(spark, f"{output.path}/{draft}", ["kind", "prefix"])
+    folders = materialize(_compare(files, written))
     if not folders.where(F.col("source_lines") != F.col("line_count")).isEmpty():
-        raise RuntimeError(f"the lines written to {root} do not add up to those of the source")
-    _restore_prefixes(spark, root)
-    published.touch(generation)
-    return Compaction(root, folders.drop("source_lines"))
-
-
-def compacted_root(spark: SparkSession, output_path: str) -> str:
-    """The root that the last successful ``compact_files`` wrote."""
-    generations = Folder(spark, f"{output_path}/_published").names()
-    if not generations:
-        raise FileNotFoundError(f"no compaction has finished in {output_path}")
-    return f"{output_path}/{generations[-1]}"
+        raise RuntimeError(f"the lines in {output.path}/{draft} do not add up to the source's")
+    return Compaction(_publish(output, draft), folders.drop("source_lines"))
 
 
 def _write_chunks(files: DataFrame, root: str, chunk_size: int) -> None:
@@ -81,14 +69,18 @@ def _compare(files: DataFrame, written: DataFrame) -> DataFrame:
     )
 
 
-def _restore_prefixes(spark: SparkSession, root: str) -> None:
-    """Give the ``prefix=NAME`` folders of the partitioned write their plain names."""
+def _publish(output: Folder, draft: str) -> str:
+    """Move a draft's ``kind=/prefix=`` folders into a new root, under their plain prefixes."""
+    root = output.vacate(ROOT)
+    output.create(ROOT)
     for kind in KINDS:
-        history = Folder(spark, f"{root}/kind={kind.name}")
-        for name in history.names():
+        history = f"{draft}/kind={kind.name}"
+        for name in output.names(history):
             prefix = name.removeprefix("prefix=")
-            if prefix not in (".", ".."):
-                history.rename(name, prefix)
+            if prefix in (".", "..") or output.exists(f"{ROOT}/{prefix}"):
+                prefix = f"{kind.name}-{prefix}"
+            output.rename(f"{history}/{name}", f"{ROOT}/{prefix}")
+    return root
 
 
 def compact_history_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def recover_events(files: DataFrame, kind: EventKind) -> DataFrame:
     """
     names = [field.json_name for field in kind.fields]
     text = F.col("text")
-    closed = F.concat(F.rtrim(F.regexp_extract(text, _COMPLETE_FIELDS, 0), F.lit(",")), F.lit("}"))
+    closed = F.concat(F.btrim(F.regexp_extract(text, _COMPLETE_FIELDS, 0), F.lit(",")), F.lit("}"))
     readings = F.struct(
         F.from_json(text, kind.json_schema, JSON_READ_OPTIONS).alias("strict"),
         F.map_entries(_as_texts(text)).alias("entries"),

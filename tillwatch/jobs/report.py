@@ -34,6 +34,7 @@ class ReportFolder(NamedTuple):
     ranked_by: tuple[str, ...] = ()
 
 
+# The names and columns of the five folders, on which the report's readers rely.
 SUMMARY_JSON = ReportFolder(
     "batch-report-json",
     "json",
@@ -164,6 +165,8 @@ def _report_tables(
             .groupBy("lot")
             .agg(F.max("total").alias("greatest"), *headline.add_up(*headline.ORDER_TALLIES))
         )
+        # Filled now, or the tables would race to fill them and parse the same files several times.
+        map_concurrently(orders.sparkSession, DataFrame.count, [lots, alerts])
         contenders = orders.where(_may_rank(lots, top_n))
         tables = {
             SUMMARY_JSON: stack(lots, headline.alert_tallies(alerts)).agg(*headline.figures()),

@@ -115,7 +115,7 @@ def _json_objects(lines: DataFrame) -> DataFrame:
     """Each object as a map of texts. Strings get a mark first, or "7" and 7 would look alike."""
     marked = F.regexp_replace("line", _JSON_STRING, f'"{_STRING_MARK}$1"')
     objects = F.when(
-        F.ltrim("line", F.lit(" \t")).startswith("["),
+        F.btrim("line", F.lit(" \t")).startswith("["),
         F.from_json("line", "array<map<string,string>>"),
     ).otherwise(F.array(F.from_json("line", "map<string,string>")))
     intact_objects = F.when(is_intact(F.col("objects")), F.col("objects"))

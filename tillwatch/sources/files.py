@@ -2,7 +2,7 @@
 
 A *file row* holds ``file_path`` (starting at the prefix), ``modified_at`` and the whole
 ``file_text``, plus what the path says: ``kind``, ``prefix``, ``folder_date`` and ``hidden``.
-Lines are parsed exactly as Spark's JSON reader would parse the same files in folders.
+Lines are parsed by the rules by which Spark's JSON reader parses the same files in folders.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,7 +59,7 @@ def split_lines(text: Column | str) -> Column:
 
 def is_filled(line: Column) -> Column:
     """Whether a line holds more than spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) != ""
+    return F.btrim(line, F.lit(" \t")) != ""
 
 
 def file_lines(files: DataFrame) -> DataFrame:

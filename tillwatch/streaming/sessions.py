@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import AMOUNT, AMOUNT_SUM, amount_sum
-from tillwatch.functions.times import MINUTE, period_number, plus_seconds
+from tillwatch.functions.times import DAY, MINUTE, period_number, plus_seconds
 from tillwatch.operators.stacking import stack
 from tillwatch.sinks.table import REMOVED, VersionedTable
 from tillwatch.sources.tables import load_orders
@@ -35,13 +35,23 @@ def track_sessions(
     def store(batch: DataFrame, batch_id: int) -> None:
         reach = Reach.of(batch, "created", gap_seconds)
         near = table.read(reach.overlaps("session_start", "session_end"))
-        stored = near.join(batch.select("user_id").distinct(), "user_id", "semi")
+        stored = _touched(near, batch, gap_seconds)
         table.update(_merge(_bursts(batch, gap_seconds), stored, gap_seconds), batch_id)
 
     timed = orders.select("user_id", "created", "total").dropna(subset=["user_id", "created"])
     return store_batches(timed, "append", path, table, store)
 
 
+def _touched(sessions: DataFrame, orders: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions within one gap of the times between which their user ordered on some day."""
+    visits = orders.groupBy(F.col("user_id").alias("visitor"), period_number("created", DAY)).agg(
+        plus_seconds(F.min("created"), -gap_seconds).alias("earliest"),
+        plus_seconds(F.max("created"), gap_seconds).alias("latest"),
+    )
+    meets = F.expr("user_id = visitor AND session_end >= earliest AND session_start <= latest")
+    return sessions.join(visits, meets, "semi")
+
+
 def _bursts(orders: DataFrame, gap_seconds: int) -> DataFrame:
     """Sum up each user's rows per period of one gap, within which no session can end.
 
@@ -62,28 +72,25 @@ def _bursts(orders: DataFrame, gap_seconds: int) -> DataFrame:
 
 def _merge(bursts: DataFrame, stored: DataFrame, gap_seconds: int) -> DataFrame:
     """The sessions that new bursts create or change, and the removal of those that they absorb."""
-    start = F.col("session_start")
-    pieces = stack(bursts, stored.withColumn("stored_start", start))
+    start, merged_start = F.col("session_start"), F.col("merged_start")
+    pieces = stack(bursts.withColumn("is_new", F.lit(True)), stored)
     timeline = Window.partitionBy("user_id").orderBy(start)
     busy_until = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens = busy_until.isNull() | (start > plus_seconds(busy_until, gap_seconds))
-    touched_starts = F.array_union("stored_starts", F.array("merged_start"))
+    # An absorbed session counts towards the merged one, and gets a second row for its removal.
+    is_absorbed = F.col("is_new").isNull() & (start != merged_start)
+    starts = F.when(is_absorbed, F.array(merged_start, start)).otherwise(F.array(merged_start))
     return (
         pieces.withColumn("opening", F.when(opens, start))
         .withColumn("merged_start", F.max("opening").over(timeline))
-        .groupBy("user_id", "merged_start")
+        .withColumn("session_start", F.explode(starts))
+        .groupBy("user_id", "session_start", (start != merged_start).alias(REMOVED))
         .agg(
             F.max("session_end").alias("session_end"),
             F.sum("order_rows").alias("order_rows"),
             amount_sum("total_sum").alias("total_sum"),
             F.max("max_total").alias("max_total"),
-            F.collect_list("stored_start").alias("stored_starts"),
-            F.bool_or(F.col("stored_start").isNull()).alias("changed"),
         )
-        .where("changed")
-        .withColumn("session_start", F.explode(touched_starts))
-        .withColumn(REMOVED, start != F.col("merged_start"))
-        .drop("merged_start", "stored_starts", "changed")
     )
 
 
