@@ -73,11 +73,14 @@ def _event(order_id, user_id, total, time) -> dict:
 def as_line(event: Mapping) -> str:
     """The JSON line that stores an ``order`` or an ``alert``."""
     kind = ORDERS if "item_count" in event else ALERTS
-    return json.dumps(
-        {field.json_name: event[field.column] for field in kind.fields},
-        default=lambda value: float(value) if isinstance(value, Decimal) else str(value),
-        separators=(",", ":"),
-    )
+    members = (f'"{field.json_name}":{_as_json(event[field.column])}' for field in kind.fields)
+    return "{" + ",".join(members) + "}"
+
+
+def _as_json(value: object) -> str:
+    if isinstance(value, Decimal):
+        return str(value)
+    return json.dumps(value, default=str, separators=(",", ":"))
 
 
 def day_path(prefix: str, day: datetime.date, name: str) -> str:

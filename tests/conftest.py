@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.shuffle.partitions": "3",
+    # Merged into one, the partitions of a small table would hide every mistake between them.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     # A zone with daylight saving, to show that no result depends on the session's zone.
     "spark.sql.session.timeZone": "America/New_York",
     # Low enough for the frequent keys of small tables to be split as they would be at scale.

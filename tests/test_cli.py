@@ -1,6 +1,7 @@
 """The command line, from a synthetic history through every job that reads folders."""
 
 import json
+import shutil
 
 import pytest
 
@@ -46,16 +47,17 @@ def test_compact(spark, history, tmp_path):
     assert len(data_files(tmp_path / "history/orders-bulk")) == 2
 
 
-def test_validate(spark, history, tmp_path):
+def test_validate_can_write_beside_the_history_again_and_again(spark, history, tmp_path):
+    shutil.copytree(history / "orders-bulk", tmp_path / "orders")
     for _ in range(2):
-        cli.main(["validate", f"--historyPath={history}", f"--outputPath={tmp_path}"], spark)
-    assert spark.read.parquet(f"{tmp_path}/orders").count() == 200
+        cli.main(["validate", f"--historyPath={tmp_path}", f"--outputPath={tmp_path}"], spark)
+    assert spark.read.parquet(f"{tmp_path}/typed-orders").count() == 200
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 0
 
 
 def test_ingest(spark, paths, tmp_path):
     cli.main(["ingest", *paths, f"--outputPath={tmp_path}"], spark)
-    assert spark.read.parquet(f"{tmp_path}/orders/table").count() == 200
+    assert spark.read.parquet(f"{tmp_path}/typed-orders/table").count() == 200
 
 
 def test_queries_run_on_tables_built_from_folders(spark, history, tmp_path):

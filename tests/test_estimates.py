@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import START
 from tests.comparison import assert_same_rows
 from tillwatch.events import ORDERS
 from tillwatch.plans.estimates import distinct, distribution
@@ -51,6 +52,17 @@ def test_alerted_share(spark, data_dir, history):
     assert_same_rows(repeated.collect(), rows)
 
 
+def test_repeats_and_partitions_do_not_change_a_large_estimate(spark):
+    def estimate(ids):
+        alerts = ids.select(F.col("id").alias("order_id"), F.lit(START.date()).alias("folder_date"))
+        rows = distinct.estimate_alerted_share(alerts, alerts).collect()
+        return {row.alerted_orders for row in rows}
+
+    (plain,) = estimate(spark.range(0, 200_000, 1, 1))
+    assert is_close(plain, 200_000)
+    assert estimate(spark.range(199_999, -1, -1, 3).union(spark.range(5000))) == {plain}
+
+
 def test_active_users(spark, data_dir, history):
     users = defaultdict(list)
     for event in history[0]:

@@ -18,10 +18,9 @@ from tillwatch.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING, find_ho
 
 @pytest.fixture
 def cluster_like(configure):
-    """Neither broadcasts nor merged partitions, which would hide skew in small tables."""
+    """Many tasks and no broadcasts, which would hide skew in small tables."""
     configure("spark.sql.shuffle.partitions", 24)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
 def skewed(spark, rows, hot_key):

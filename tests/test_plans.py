@@ -7,6 +7,7 @@ import pytest
 from tests.comparison import plan_of
 from tillwatch.catalog import QUERIES
 from tillwatch.events import KINDS
+from tillwatch.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING
 
 
 @pytest.fixture
@@ -50,5 +51,13 @@ def test_filters_do_not_repeat_costly_expressions(plan, name, costly):
     assert plan(name).count(costly) == len(KINDS)
 
 
+@pytest.mark.parametrize(
+    "name", ["order_velocity", "double_submitted_orders", "orders_after_alert", "order_versions"]
+)
+def test_timelines_without_hot_keys_need_one_shuffle(plan, configure, name):
+    configure(MIN_HOT_ROWS_SETTING, MIN_HOT_ROWS)
+    assert plan(name).count("Exchange") == 1
+
+
 def test_filters_reach_the_scan(plan):
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(order_id)]" in plan("order_velocity")

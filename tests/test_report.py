@@ -100,10 +100,12 @@ def test_a_rerun_replaces_every_folder_and_deletes_nothing(report, tmp_path):
 
 
 def test_the_largest_orders_are_found_among_many_files_with_ties(report):
-    orders = [order(number, total=str(number * 7 % 12)) for number in range(40)]
-    expected = sorted(orders, key=lambda event: (-event["total"], event["order_id"]))[:5]
-    written = report([*orders, order(99, total=None)], [], top_n=5)["highest-order-totals"]
-    assert [int(line.split(",")[0]) for line in written[1:]] == [o["order_id"] for o in expected]
+    greatest = "9999999999999999.99"
+    ids = [*range(30, 0, -1), 2**63 - 1, -(2**63), None]
+    orders = [order(each, total=total) for each in ids for total in (greatest, f"-{greatest}")]
+    written = report([*orders, order(0, total=None)], [], top_n=4)["highest-order-totals"]
+    assert [line.split(",")[0] for line in written[1:]] == ["", str(-(2**63)), "1", "2"]
+    assert {line.split(",")[2] for line in written[1:]} == {greatest}
 
 
 def test_twenty_untruncated_rows_are_printed_while_files_hold_all(report, capsys):

@@ -1,19 +1,32 @@
 """Streaming jobs under the worst arrival orders, and stopped in the middle of a batch."""
 
+import json
 import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import alert, alert_rows, as_line, at, day_path, order, order_rows, write_files
+from tests.builders import (
+    alert,
+    alert_rows,
+    as_line,
+    at,
+    data_files,
+    day_path,
+    order,
+    order_rows,
+    write_files,
+)
 from tests.comparison import assert_same_rows, run_sql
 from tillwatch.events import ALERTS, ORDERS
+from tillwatch.functions.reasons import HIGH_AMOUNT
+from tillwatch.sources.folders import stream_events
 from tillwatch.sources.tables import load_history
 from tillwatch.statements import statement
 from tillwatch.storage import Folder
 from tillwatch.streaming import figures
-from tillwatch.streaming.alerts import pass_on_alerts
+from tillwatch.streaming.alerts import pass_on_alerts, raise_alerts
 from tillwatch.streaming.ingest import ingest_history
 from tillwatch.streaming.job import STREAM_DEFAULTS
 from tillwatch.streaming.orders import match_alerts, track_current_orders
@@ -90,6 +103,18 @@ def test_ingestion_picks_up_old_files_in_old_folders_once(spark, tmp_path):
     )
 
 
+def test_a_running_job_raises_alerts_from_json_files_into_day_folders(spark, tmp_path):
+    lines = [as_line(order(1, total="500.01")), as_line(order(2)), "{made-up junk"]
+    write_files(tmp_path, {day_path("orders", at(days=3), "a.json"): "\n".join(lines)})
+    job = raise_alerts(stream_events(spark, ORDERS, f"{tmp_path}/orders"), f"{tmp_path}/job")
+    running = job.start("100 milliseconds")
+    running.processAllAvailable()
+    running.stop()
+    (written,) = data_files(tmp_path / day_path("job/alerts", at(days=0), ""))
+    assert json.loads(written.read_text())["razones"] == [HIGH_AMOUNT]
+    assert job.result().where("detected IS NOT NULL AND stored_at IS NOT NULL").count() == 1
+
+
 def test_a_reach_covers_its_batch_but_not_the_years_up_to_a_wrong_clock(spark):
     times = [at(days=-20_000), *(at(hours=3 * step) for step in range(40))]
     reach = Reach.of(order_rows(spark, [order(time=time) for time in times]), "created", 60)

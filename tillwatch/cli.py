@@ -97,7 +97,7 @@ def ingest(
     """Load new files into typed day tables, once or at an interval such as "5 minutes"."""
     histories = {ORDERS: orders_path, ALERTS: alerts_path}
     jobs = [
-        ingest_history(spark, kind, path, f"{output_path}/{kind.live_prefix}")
+        ingest_history(spark, kind, path, f"{output_path}/{kind.typed_folder}")
         for kind, path in histories.items()
     ]
     if interval is None:

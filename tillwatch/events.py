@@ -56,6 +56,11 @@ class EventKind:
         """The folder that receives events in chunks."""
         return f"{self.name}s-bulk"
 
+    @property
+    def typed_folder(self) -> str:
+        """The folder for parsed events. It can lie beside the prefixes without replacing one."""
+        return f"typed-{self.name}s"
+
     @property
     def json_schema(self) -> str:
         return ", ".join(f"{field.json_name} {field.sql_type}" for field in self.fields)

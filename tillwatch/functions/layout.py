@@ -16,7 +16,7 @@ JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
 }
 
-_DAY_FOLDER = r"year=(\d{4})/month=(\d{1,2})/day=(\d{1,2})/"
+_DAY_FOLDER = r"year=(\d{4}/month=\d{1,2}/day=\d{1,2})/"
 
 
 def day_columns(date: Column | str) -> list[Column]:
@@ -43,8 +43,10 @@ def date_of_day_columns() -> Column:
 
 def date_of_path(path: Column | str) -> Column:
     """The date of the day folder in a file's path, null if there is none."""
-    folder = F.regexp_extract(path, _DAY_FOLDER, 0)
-    return F.regexp_replace(folder, _DAY_FOLDER, "$1-$2-$3").try_cast("date")
+    text = F.regexp_extract(path, _DAY_FOLDER, 1)
+    for level in ("/month=", "/day="):
+        text = F.replace(text, F.lit(level), F.lit("-"))
+    return text.try_cast("date")
 
 
 def prefix_of_path(path: Column | str) -> Column:

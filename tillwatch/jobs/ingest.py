@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import ALERTS, KINDS, ORDERS, EventKind
+from tillwatch.functions.evaluation import once
 from tillwatch.functions.times import decode_time_array
+from tillwatch.operators.stacking import stack
 from tillwatch.session import map_concurrently
 from tillwatch.sinks.folders import unpack_files
-from tillwatch.sources.files import file_lines, line_events, with_line_events
+from tillwatch.sources.files import file_lines, files_of, line_events, with_line_events
 from tillwatch.sources.folders import read_events
 from tillwatch.sources.tables import load_all_files, load_files, load_history
-from tillwatch.storage import Folder, materialize, scratch_path
+from tillwatch.storage import Folder, scratch_path
 
 UNREADABLE = "unreadable"
 
@@ -42,7 +44,7 @@ def with_problems(lines: DataFrame, kind: EventKind) -> DataFrame:
         .when(F.col("faults") >= unreadable_bit, F.array(F.lit(UNREADABLE)))
         .otherwise(F.array_compact(F.array(*named)))
     )
-    return lines.withColumn("faults", faults).withColumn("problems", problems).drop("faults")
+    return lines.withColumn("faults", once(faults)).withColumn("problems", problems).drop("faults")
 
 
 def validate_files(files: DataFrame, output_path: str) -> ValidatedTables:
@@ -51,23 +53,21 @@ def validate_files(files: DataFrame, output_path: str) -> ValidatedTables:
     A line is kept whole: if one of its events has a problem, none of them enters a typed table.
     """
     spark = files.sparkSession
-    output = Folder(spark, output_path)
-    tables = ValidatedTables(*map(output.vacate, ("orders", "alerts", "quarantine")))
-    typed_paths = {ORDERS: tables.orders_path, ALERTS: tables.alerts_path}
+    names = (ORDERS.typed_folder, ALERTS.typed_folder, "quarantine")
+    tables = ValidatedTables(*map(Folder(spark, output_path).vacate, names))
     is_bad = F.size("problems") > 0
-
-    def validate(kind: EventKind) -> DataFrame:
-        lines = file_lines(files.where(F.col("kind") == kind.name))
-        checked = materialize(
-            with_problems(with_line_events(lines, kind.json_schema), kind)
-            .withColumn("raw_line", F.when(is_bad, F.col("line")))
-            .drop("line")
-        )
-        line_events(checked.where(~is_bad), kind).write.parquet(typed_paths[kind])
-        return checked.where(is_bad).select("kind", "file_path", "line_no", "raw_line", "problems")
-
-    bad_orders, bad_alerts = map_concurrently(spark, validate, KINDS)
-    bad_orders.unionByName(bad_alerts).hint("rebalance").write.parquet(tables.quarantine_path)
+    orders, alerts = (
+        with_problems(with_line_events(file_lines(files_of(files, kind)), kind.json_schema), kind)
+        for kind in KINDS
+    )
+    shown = ["kind", "file_path", "line_no", F.col("line").alias("raw_line"), "problems"]
+    # Lines are parsed twice, so that no copy of the whole history has to be stored in between.
+    contents = {
+        tables.orders_path: line_events(orders.where(~is_bad), ORDERS),
+        tables.alerts_path: line_events(alerts.where(~is_bad), ALERTS),
+        tables.quarantine_path: stack(orders.select(shown), alerts.select(shown)).where(is_bad),
+    }
+    map_concurrently(spark, lambda path: contents[path].write.parquet(path), contents)
     return tables
 
 

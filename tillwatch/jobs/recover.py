@@ -11,7 +11,7 @@ from tillwatch.events import KINDS, EventKind, Field
 from tillwatch.functions.evaluation import once
 from tillwatch.functions.layout import JSON_READ_OPTIONS, json_line
 from tillwatch.operators.stacking import stack
-from tillwatch.sources.files import file_lines, with_line_events
+from tillwatch.sources.files import file_lines, files_of, with_line_events
 from tillwatch.sources.tables import load_files
 
 # Other names that producers use for a field. Case and underscores never matter.
@@ -44,7 +44,7 @@ def recover_events(files: DataFrame, kind: EventKind) -> DataFrame:
         for field in kind.fields
     ]
     events = (
-        _damaged_objects(files.where(F.col("kind") == kind.name), kind)
+        _damaged_objects(files_of(files, kind), kind)
         .withColumn("text", F.when(_as_texts(text).isNull(), closed).otherwise(text))
         .withColumn("readings", once(readings))
         .select("*", "readings.*")

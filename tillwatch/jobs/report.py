@@ -150,8 +150,8 @@ def _report_tables(
     """The four tables by title, cached for as long as they are being written and printed.
 
     Parsing JSON is most of the work. Alerts are few and are parsed once into a cache. Orders are
-    too many to cache: one pass tallies them per lot of files and notes each lot's greatest total,
-    which tells the few lots that can hold the largest orders.
+    too many to cache: one pass tallies them per lot of files and notes each lot's largest order,
+    which tells the few lots that can hold the largest of all.
     """
     with ExitStack() as cleanup:
 
@@ -160,11 +160,7 @@ def _report_tables(
             return rows.persist()
 
         alerts = cached(alerts.select("order_id", "user_id", "razones"))
-        lots = cached(
-            orders.select(_lot().alias("lot"), "total", *headline.order_tallies())
-            .groupBy("lot")
-            .agg(F.max("total").alias("greatest"), *headline.add_up(*headline.ORDER_TALLIES))
-        )
+        lots = cached(_tally_lots(orders))
         # Filled now, or the tables would race to fill them and parse the same files several times.
         map_concurrently(orders.sparkSession, DataFrame.count, [lots, alerts])
         contenders = orders.where(_may_rank(lots, top_n))
@@ -181,13 +177,25 @@ def _lot() -> Column:
     return F.pmod(F.xxhash64("file_path"), F.lit(FILE_LOTS))
 
 
+def _tally_lots(orders: DataFrame) -> DataFrame:
+    """The tallies of each lot of files, and the standing of its ``best`` order."""
+    # Total and order id in one number, since a hash aggregation cannot keep the greatest struct.
+    cents = (F.col("total") * 100).cast("decimal(18,0)")
+    standing = cents * F.expr("1e20BD") - F.coalesce("order_id", F.expr("-1e19BD"))
+    return (
+        orders.select(_lot().alias("lot"), standing.alias("standing"), *headline.order_tallies())
+        .groupBy("lot")
+        .agg(F.max("standing").alias("best"), *headline.add_up(*headline.ORDER_TALLIES))
+    )
+
+
 def _may_rank(lots: DataFrame, top_n: int) -> Column:
-    """Whether an order's lot is not beaten by ``top_n`` others, each with a greater total."""
-    greatest = dict(lots.select("lot", "greatest").dropna().collect())
-    if len(greatest) <= top_n:
+    """Whether the best order of a row's lot is beaten by those of fewer than ``top_n`` others."""
+    best = dict(lots.select("lot", "best").dropna().collect())
+    if len(best) <= top_n:
         return F.lit(True)
-    needed = sorted(greatest.values())[-top_n]
-    return _lot().isin([lot for lot, total in greatest.items() if total >= needed])
+    needed = sorted(best.values())[-top_n]
+    return _lot().isin([lot for lot, standing in best.items() if standing >= needed])
 
 
 def _print_table(title: str, table: DataFrame) -> None:

@@ -44,10 +44,15 @@ class HotKeys:
         usual: Callable[[DataFrame], DataFrame],
         hot: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        """Compute the same result in one way for the usual keys and in another for the hot."""
+        """Compute the same result in one way for the usual keys and in another for the hot.
+
+        The usual rows arrive partitioned by the key, so that groupings and windows that include
+        it share a single shuffle.
+        """
         if not self:
-            return usual(rows)
-        return usual(rows.where(~self.include(key))).unionByName(hot(rows.where(self.include(key))))
+            return usual(rows.repartition(*key))
+        is_hot = self.include(key)
+        return usual(rows.where(~is_hot).repartition(*key)).unionByName(hot(rows.where(is_hot)))
 
 
 # For rows that are already aggregated to a few per key.

@@ -11,8 +11,8 @@ from tillwatch.functions.reasons import AMOUNT_LIMIT
 from tillwatch.functions.times import MINUTE, seconds_between, utc_date
 from tillwatch.operators.percentiles import with_hot_median, with_median
 from tillwatch.operators.sequences import Sequences, preceding
-from tillwatch.operators.skew import find_hot_keys
-from tillwatch.plans.orders import mark_alerted, purchases
+from tillwatch.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
+from tillwatch.plans.orders import USER, mark_alerted, purchases
 from tillwatch.sources.tables import load_histories, load_orders
 
 RESUBMIT_SECONDS = MINUTE
@@ -24,14 +24,19 @@ OUTLIER_DEVIATIONS = 10
 
 def find_double_submissions(orders: DataFrame, max_seconds: int = RESUBMIT_SECONDS) -> DataFrame:
     """Orders that follow one of the same user and total within ``max_seconds``."""
-    same_purchase = ["user_id", "total"]
-    paid = purchases(orders).where(F.col("total") > 0)
-    hot = find_hot_keys(orders, same_purchase)
-    repeats = Sequences.of(paid, same_purchase, ["created", "order_id"], hot).measure(
-        previous_order_id=preceding(F.col("order_id")), previous_created=preceding(F.col("created"))
-    )
+
+    def with_previous(rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        paid = purchases(rows).where(F.col("total") > 0)
+        repeats = Sequences.of(paid, ["user_id", "total"], ["created", "order_id"], hot).measure(
+            previous_order_id=preceding(F.col("order_id")),
+            previous_created=preceding(F.col("created")),
+        )
+        return repeats.rows
+
     return (
-        repeats.rows.withColumn("gap_seconds", seconds_between("previous_created", "created"))
+        find_hot_keys(orders, USER)
+        .route(orders, USER, usual=partial(with_previous, hot=NO_HOT_KEYS), hot=with_previous)
+        .withColumn("gap_seconds", seconds_between("previous_created", "created"))
         .where(F.col("gap_seconds") <= max_seconds)
         .drop("previous_created")
     )
@@ -67,28 +72,25 @@ def find_spend_outliers(
     min_orders: int = MIN_ORDERS_FOR_NORM,
 ) -> DataFrame:
     """Orders that exceed their user's median total by so many median absolute deviations."""
-    user = ["user_id"]
     total, median, deviation = F.col("total"), F.col("median_total"), F.col("median_deviation")
 
-    def screen(add_median: Callable[..., DataFrame], totals: DataFrame) -> DataFrame:
+    def screen(add_median: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("user_id", "order_id").agg(F.max(total).alias("total"))
         centred = (
-            add_median(totals, user, "total", "median_total")
+            add_median(totals, USER, "total", "median_total")
             .where(F.col("group_rows") >= min_orders)
             .withColumn("distance", F.abs(total - median))
             .drop("group_rows")
         )
         return (
-            add_median(centred, user, "distance", "median_deviation")
+            add_median(centred, USER, "distance", "median_deviation")
             .where((deviation > 0) & (total > median + deviation * deviations))
             .withColumn("median_deviation", deviation.cast(AMOUNT))
         )
 
     priced = orders.select("user_id", "order_id", "total").dropna()
-    outliers = find_hot_keys(orders, user).route(
-        priced.groupBy("user_id", "order_id").agg(F.max(total).alias("total")),
-        user,
-        usual=partial(screen, with_median),
-        hot=partial(screen, with_hot_median),
+    outliers = find_hot_keys(orders, USER).route(
+        priced, USER, usual=partial(screen, with_median), hot=partial(screen, with_hot_median)
     )
     return mark_alerted(outliers, alerts, find_hot_keys(orders, ["order_id"])).select(
         "user_id", "order_id", "total", "median_total", "median_deviation", "alerted"

@@ -1,5 +1,7 @@
 """Replaying two policies on the history: a hold after each alert, and a notification cooldown."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from tillwatch.events import timed
 from tillwatch.functions.times import DAY, HOUR, plus_seconds, seconds_between
 from tillwatch.operators.graph import follow_chains
 from tillwatch.operators.sequences import Sequences, following, preceding, running_sum
-from tillwatch.operators.skew import find_hot_keys
+from tillwatch.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from tillwatch.operators.stacking import stack
-from tillwatch.plans.orders import purchases
+from tillwatch.plans.orders import USER
 from tillwatch.sources.tables import load_alerts, load_histories
 from tillwatch.storage import materialize
 
@@ -24,20 +26,34 @@ def find_held_orders(
 
     This as-of join merges both histories into one timeline per user instead of pairing them.
     """
-    alarms = (
-        timed(alerts.dropna(subset="user_id"), "detected")
-        .groupBy("user_id", F.col("detected").alias("moment"))
-        .agg(F.max("order_id").alias("order_id"), F.lit(True).alias("is_alert"))
-    )
-    placed = purchases(orders).withColumnRenamed("created", "moment")
-    timeline = stack(placed.withColumn("is_alert", F.lit(False)), alarms)
-    hot = find_hot_keys(orders.select("user_id").union(alerts.select("user_id")), ["user_id"])
-    is_alert = F.col("is_alert")
-    merged = Sequences.of(timeline, ["user_id"], ["moment", "is_alert", "order_id"], hot).measure(
-        alert=preceding(F.when(is_alert, F.struct("moment", "order_id")))
+    is_alert, moment = F.col("is_alert"), F.col("moment")
+    placed = orders.select("user_id", "order_id", "total", F.col("created").alias("moment"))
+    raised = alerts.select("user_id", "order_id", F.col("detected").alias("moment"))
+    events = stack(
+        placed.where(F.col("order_id").isNotNull()).withColumn("is_alert", F.lit(False)),
+        raised.withColumn("is_alert", F.lit(True)),
+    ).where(F.col("user_id").isNotNull())
+
+    def with_last_alert(hot: HotKeys, rows: DataFrame) -> DataFrame:
+        # The rows of an order make one entry, and so do a user's alerts at the same instant.
+        entry = F.when(is_alert, F.unix_micros(moment)).otherwise(F.col("order_id"))
+        merged = {"order_id": F.max, "total": F.max, "moment": F.min}
+        entries = (
+            rows.groupBy("user_id", is_alert, entry.alias("entry"))
+            .agg(*(merge(name).alias(name) for name, merge in merged.items()))
+            .where(moment.isNotNull())
+            .drop("entry")
+        )
+        timelines = Sequences.of(entries, USER, ["moment", "is_alert", "order_id"], hot)
+        last_alert = preceding(F.when(is_alert, F.struct("moment", "order_id")))
+        return timelines.measure(alert=last_alert).rows
+
+    hot = find_hot_keys(events, USER)
+    timelines = hot.route(
+        events, USER, usual=partial(with_last_alert, NO_HOT_KEYS), hot=partial(with_last_alert, hot)
     )
     seconds_after = seconds_between("alert.moment", "moment")
-    return merged.rows.where(~is_alert & (seconds_after <= hold_seconds)).select(
+    return timelines.where(~is_alert & (seconds_after <= hold_seconds)).select(
         "user_id",
         "order_id",
         "total",
@@ -60,7 +76,7 @@ def replay_cooldown(alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS)
     candidates = moments.where(~F.col("opens"))
     # A next instant that follows a quiet period is a start anyway, which keeps chains short.
     links = candidates.where(F.col("next") < plus_seconds("last_detected", cooldown_seconds))
-    notifying = follow_chains(starts, links, by=["user_id"])
+    notifying = follow_chains(starts, links, by=USER)
     return candidates.join(notifying, ["user_id", "node"], "semi").select(
         "user_id",
         F.col("node").alias("notified_at"),
@@ -87,8 +103,8 @@ def _possible_notifications(alerts: DataFrame, cooldown_seconds: int) -> DataFra
         F.when(opens, node).otherwise(plus_seconds(node, cooldown_seconds)).alias("moment"),
         F.when(opens, F.col("count")).otherwise(-F.col("count")).alias("change"),
     )
-    hot = find_hot_keys(alerts, ["user_id"])
-    timelines = Sequences.of(moments, ["user_id"], ["moment", "opens"], hot)
+    hot = find_hot_keys(alerts, USER)
+    timelines = Sequences.of(moments, USER, ["moment", "opens"], hot)
     return timelines.measure(
         pending=running_sum("change"),
         last_detected=preceding(F.when(opens, node)),

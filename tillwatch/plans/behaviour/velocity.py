@@ -7,7 +7,7 @@ from tillwatch.functions.amounts import AMOUNT_SUM, or_zero
 from tillwatch.functions.times import DAY, MICROS_PER_SECOND, MINUTE, seconds_between
 from tillwatch.operators.sequences import Sequences, preceding, running_sum
 from tillwatch.operators.skew import HotKeys, find_hot_keys
-from tillwatch.plans.orders import purchases
+from tillwatch.plans.orders import USER, purchases
 from tillwatch.sources.tables import load_orders
 
 _SHORT_MICROS = 10 * MINUTE * MICROS_PER_SECOND
@@ -20,9 +20,8 @@ def measure_velocity(orders: DataFrame) -> DataFrame:
     Simultaneous orders do not see each other. The work per order is constant however many orders
     fall into its window.
     """
-    timeline = purchases(orders).withColumn("micros", F.unix_micros("created"))
-    hot = find_hot_keys(orders, ["user_id"])
-    measured = hot.route(timeline, ["user_id"], _look_back, lambda rows: _sweep(rows, hot))
+    hot = find_hot_keys(orders, USER)
+    measured = hot.route(orders, USER, usual=_look_back, hot=lambda rows: _sweep(rows, hot))
     return measured.select(
         "user_id",
         "order_id",
@@ -35,7 +34,11 @@ def measure_velocity(orders: DataFrame) -> DataFrame:
     )
 
 
-def _look_back(timeline: DataFrame) -> DataFrame:
+def _timeline(orders: DataFrame) -> DataFrame:
+    return purchases(orders).withColumn("micros", F.unix_micros("created"))
+
+
+def _look_back(orders: DataFrame) -> DataFrame:
     """For users who fit a task: everything before the order, less everything before its window."""
 
     def older_than(micros: int, aggregate: Column) -> Column:
@@ -45,7 +48,7 @@ def _look_back(timeline: DataFrame) -> DataFrame:
     def within(micros: int, aggregate: Column) -> Column:
         return or_zero(older_than(0, aggregate)) - or_zero(older_than(micros, aggregate))
 
-    return timeline.withColumns(
+    return _timeline(orders).withColumns(
         {
             "orders_10m": within(_SHORT_MICROS, F.count("*")),
             "orders_24h": within(_LONG_MICROS, F.count("*")),
@@ -55,7 +58,7 @@ def _look_back(timeline: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(timeline: DataFrame, hot: HotKeys) -> DataFrame:
+def _sweep(orders: DataFrame, hot: HotKeys) -> DataFrame:
     """For hot users: running sums over the moments at which orders enter and leave the windows."""
 
     def moment(micros_later: int, short: int, long: int) -> Column:
@@ -73,8 +76,8 @@ def _sweep(timeline: DataFrame, hot: HotKeys) -> DataFrame:
         moment(_LONG_MICROS + 1, short=0, long=-1),
     )
     in_order = ["moment", "is_reading", "order_id"]
-    changes = timeline.select("*", F.inline(moments))
-    swept = Sequences.of(changes, ["user_id"], in_order, hot).measure(
+    changes = _timeline(orders).select("*", F.inline(moments))
+    swept = Sequences.of(changes, USER, in_order, hot).measure(
         orders_10m=running_sum("short"),
         orders_24h=running_sum("long"),
         amount_24h=running_sum(F.col("total") * F.col("long")),

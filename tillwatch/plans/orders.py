@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import HotKeys, lookup
 
+USER = ("user_id",)
+
 # Among the events of one order, the greatest in these columns is its latest version.
 VERSION_ORDER = ("stored_at", "total", "item_count", "user_id", "created")
 CURRENT_ORDER_COLUMNS = ("order_id", "user_id", "total", "item_count", "created", "stored_at")

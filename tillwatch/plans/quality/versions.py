@@ -4,24 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.sequences import Sequences, following, position, preceding
-from tillwatch.operators.skew import find_hot_keys
+from tillwatch.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from tillwatch.sources.tables import load_orders
 
 TRACKED_COLUMNS = ("user_id", "total", "item_count")
 
+_ORDER = ("order_id",)
+
 
 def trace_versions(orders: DataFrame) -> DataFrame:
     """One row per period in which an order's user, total and item count stayed the same.
 
     A resent event adds nothing, while a return to earlier values starts a new version.
     """
-    events = orders.select("order_id", "stored_at", *TRACKED_COLUMNS).dropna(
-        subset=["order_id", "stored_at"]
+    events = orders.select("order_id", "stored_at", *TRACKED_COLUMNS).where(
+        F.col("order_id").isNotNull() & F.col("stored_at").isNotNull()
+    )
+    hot = find_hot_keys(orders, _ORDER)
+    return hot.route(
+        events,
+        _ORDER,
+        usual=lambda rows: _versions(rows, NO_HOT_KEYS),
+        # A flood of copies could not be cut into slices.
+        hot=lambda rows: _versions(rows.distinct(), hot),
     )
+
+
+def _versions(events: DataFrame, hot: HotKeys) -> DataFrame:
     values = F.struct(*TRACKED_COLUMNS)
-    in_order = ["stored_at", "total", "item_count", "user_id"]
     versions = (
-        Sequences.of(events.distinct(), ["order_id"], in_order, find_hot_keys(events, ["order_id"]))
+        Sequences.of(events, _ORDER, ["stored_at", "total", "item_count", "user_id"], hot)
         .measure(values_before=preceding(values))
         .where(~values.eqNullSafe(F.col("values_before")))
         .measure(version=position(), valid_to=following(F.col("stored_at")))

@@ -10,6 +10,8 @@ from tillwatch.plans.orders import mark_alerted
 from tillwatch.plans.report.rankings import TOP_N
 from tillwatch.sources.tables import load_alerts, load_histories
 
+LOTS_PER_PLACE = 10
+
 
 def rank_users_by_day(alerts: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Each day's most alerted users, with their place the day before however low it was."""
@@ -43,7 +45,7 @@ def rank_orders_by_day(orders: DataFrame, alerts: DataFrame, top_n: int = TOP_N)
         (-F.col("total")).alias("negated_total"), F.col("user_id").isNull(), "user_id"
     )
     distinct_orders = (
-        orders.dropna(subset=["order_id", "total"])
+        _contenders(orders.dropna(subset=["order_id", "total"]), top_n)
         .groupBy("folder_date", "order_id")
         .agg(F.min(greatest_total_first).alias("best"))
         .withColumns({"total": -F.col("best.negated_total"), "user_id": F.col("best.user_id")})
@@ -55,6 +57,21 @@ def rank_orders_by_day(orders: DataFrame, alerts: DataFrame, top_n: int = TOP_N)
     )
 
 
+def _contenders(orders: DataFrame, top_n: int) -> DataFrame:
+    """The few rows per day that can rank, so that the history need not be shuffled.
+
+    Order ids are hashed into lots. Different lots hold different orders, so no total below the
+    greatest of a day's ``top_n``-th best lot can rank.
+    """
+    lot = F.pmod(F.xxhash64("order_id"), F.lit(LOTS_PER_PLACE * top_n))
+    lots = orders.groupBy("folder_date", lot).agg(F.max("total").alias("needed"))
+    best = top_per_group(lots, ["folder_date"], [F.desc("needed")], top_n)
+    limits = best.where(F.col("position") == top_n).select("folder_date", "needed")
+    # The calendar bounds the broadcast: one short row per day folder.
+    limited = orders.join(F.broadcast(limits), "folder_date", "left")
+    return limited.where(F.col("needed").isNull() | (F.col("total") >= F.col("needed")))
+
+
 def daily_top_users_by_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most alerted users, and where they stood the day before."""
     return rank_users_by_day(load_alerts(spark, data_dir))

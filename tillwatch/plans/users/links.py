@@ -90,6 +90,7 @@ def propagate_risk(
         .fillna(0)
         .select("user_id", own_risk.alias("own_risk"), "linked_users")
     )
+    # The series bounds the mean square error over all links, of which one user may hold the most.
     link_count = users.agg(F.sum("linked_users")).first()[0] or 1
     *weights, highest = _walk_weights(neighbour_weight, tolerance / math.sqrt(link_count))
 
