@@ -60,6 +60,16 @@ def test_ingest(spark, paths, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/typed-orders/table").count() == 200
 
 
+def test_merge(spark, history, tmp_path, capsys):
+    cli.main(["merge", f"--historyPath={history}", f"--outputPath={tmp_path}"], spark)
+    assert "current-orders holds 200 rows" in capsys.readouterr().out
+
+
+def test_stream(spark, paths, tmp_path, capsys):
+    cli.main(["stream", "--queryName=stream_summary", *paths, f"--outputPath={tmp_path}"], spark)
+    assert "|200 " in capsys.readouterr().out
+
+
 def test_queries_run_on_tables_built_from_folders(spark, history, tmp_path):
     data, result = f"--dataPath={tmp_path}/tables", f"{tmp_path}/result"
     cli.main(["tables", f"--historyPath={history}", data], spark)

@@ -19,36 +19,29 @@ from tests.builders import (
     write_files,
 )
 from tests.comparison import assert_same_rows, run_sql
-from tillwatch.events import ALERTS, ORDERS
+from tillwatch.catalog import STREAM_JOBS
+from tillwatch.events import ORDERS
 from tillwatch.functions.reasons import HIGH_AMOUNT
 from tillwatch.sources.folders import stream_events
 from tillwatch.sources.tables import load_history
 from tillwatch.statements import statement
 from tillwatch.storage import Folder
-from tillwatch.streaming import figures
-from tillwatch.streaming.alerts import pass_on_alerts, raise_alerts
+from tillwatch.streaming.alerts import raise_alerts
 from tillwatch.streaming.ingest import ingest_history
 from tillwatch.streaming.job import STREAM_DEFAULTS
-from tillwatch.streaming.orders import match_alerts, track_current_orders
+from tillwatch.streaming.orders import match_alerts
 from tillwatch.streaming.reach import MAX_SPANS, Reach
 from tillwatch.streaming.replay import Replay
-from tillwatch.streaming.sessions import track_sessions
 
-JOBS = {
-    "stream_summary": (figures.track_summary, [ORDERS, ALERTS]),
-    "stream_top_users_by_alerts": (figures.track_top_users, [ALERTS]),
-    "stream_dedupe_alerts": (pass_on_alerts, [ALERTS]),
-    "stream_current_orders": (track_current_orders, [ORDERS]),
-    "stream_order_alert_match": (match_alerts, [ORDERS, ALERTS]),
-    "stream_user_sessions": (track_sessions, [ORDERS]),
-}
+# The rule alerts go through Spark's own file sink instead of a table.
+TABLE_JOBS = [name for name in STREAM_JOBS if name != "stream_rule_alerts"]
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", TABLE_JOBS)
 def test_shuffled_arrivals_and_crashes_change_nothing(
     spark, awkward_dir, tmp_path, monkeypatch, name
 ):
-    build, kinds = JOBS[name]
+    build, kinds = STREAM_JOBS[name]
     replay, touch = Replay(), Folder.touch
     histories = [load_history(spark, awkward_dir, kind) for kind in kinds]
     anywhen = F.floor(F.rand(1) * 3)

@@ -1,9 +1,10 @@
-"""All queries by name. Each takes a session and the folder that holds the tables."""
+"""All queries and streaming jobs by name."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.events import ALERTS, ORDERS, EventKind
 from tillwatch.jobs import (
     backfill,
     compact,
@@ -25,7 +26,9 @@ from tillwatch.plans.trends import delays, drift, hours, periods
 from tillwatch.plans.users import links, offenders, profiles
 from tillwatch.streaming import alerts, figures, orders, sessions
 from tillwatch.streaming.ingest import stream_ingest_history_files
+from tillwatch.streaming.job import StreamJob
 
+# A query takes a session and the folder that holds the tables.
 Query = Callable[[SparkSession, str], DataFrame]
 
 SUBJECTS: dict[str, tuple[Query, ...]] = {
@@ -143,3 +146,16 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
 QUERIES: dict[str, Query] = {
     query.__name__: query for queries in SUBJECTS.values() for query in queries
 }
+
+# A streaming job takes a stream of each of these kinds, and the path under which it stores.
+STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], list[EventKind]]] = {
+    "stream_summary": (figures.track_summary, [ORDERS, ALERTS]),
+    "stream_top_users_by_alerts": (figures.track_top_users, [ALERTS]),
+    "stream_hourly_order_metrics": (figures.track_hours, [ORDERS]),
+    "stream_reason_sliding_counts": (figures.track_reasons, [ALERTS]),
+    "stream_dedupe_alerts": (alerts.pass_on_alerts, [ALERTS]),
+    "stream_rule_alerts": (alerts.raise_alerts, [ORDERS]),
+    "stream_current_orders": (orders.track_current_orders, [ORDERS]),
+    "stream_order_alert_match": (orders.match_alerts, [ORDERS, ALERTS]),
+    "stream_user_sessions": (sessions.track_sessions, [ORDERS]),
+}

@@ -1,7 +1,7 @@
 """Reports, load tests, upkeep and analyses of a shop's order and risk-alert histories.
 
-An option that is not on the command line is looked up in the environment (``--ordersPath`` as
-``TILLWATCH_ORDERS_PATH``), then in the ``--config`` file (as ``orders.path``).
+An option that is not on the command line is looked up in the environment (--ordersPath as
+TILLWATCH_ORDERS_PATH), then in the --config file (as orders.path).
 """
 
 import argparse
@@ -14,16 +14,18 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tillwatch.catalog import QUERIES
+from tillwatch.catalog import QUERIES, STREAM_JOBS
 from tillwatch.events import ALERTS, ORDERS
 from tillwatch.jobs.compact import compact_files
 from tillwatch.jobs.incremental import DailySummaryJob
 from tillwatch.jobs.ingest import validate_files
+from tillwatch.jobs.merge import merge_files
 from tillwatch.jobs.report import run_report, summarise_days
 from tillwatch.jobs.synthesize import HistoryShape, synthesize_history
 from tillwatch.jobs.tables import build_tables
 from tillwatch.session import map_concurrently, start_session
 from tillwatch.sources.files import read_history_files
+from tillwatch.sources.folders import stream_events
 from tillwatch.streaming.ingest import ingest_history
 from tillwatch.streaming.job import StreamJob
 
@@ -86,6 +88,12 @@ def validate(spark: SparkSession, *, history_path: str, output_path: str) -> Non
     spark.read.parquet(written.quarantine_path).groupBy("kind").count().show()
 
 
+def merge(spark: SparkSession, *, history_path: str, output_path: str) -> None:
+    """Merge a history into stored tables of latest order versions and of distinct alerts."""
+    for table in merge_files(read_history_files(spark, history_path), output_path):
+        print(f"{table.path} holds {table.read().count()} rows")
+
+
 def ingest(
     spark: SparkSession,
     *,
@@ -100,12 +108,27 @@ def ingest(
         ingest_history(spark, kind, path, f"{output_path}/{kind.typed_folder}")
         for kind, path in histories.items()
     ]
-    if interval is None:
-        map_concurrently(spark, StreamJob.catch_up, jobs)
-        return
-    for job in jobs:
-        job.start(interval)
-    spark.streams.awaitAnyTermination()
+    _run_streams(spark, jobs, interval)
+
+
+def stream(
+    spark: SparkSession,
+    *,
+    query_name: str,
+    orders_path: str,
+    alerts_path: str,
+    output_path: str,
+    interval: str | None = None,
+) -> None:
+    """Keep a streaming query's table current from new files, once or at an interval."""
+    if query_name not in STREAM_JOBS:
+        raise SystemExit(f"the streaming queries are {', '.join(STREAM_JOBS)}")
+    build, kinds = STREAM_JOBS[query_name]
+    histories = {ORDERS: orders_path, ALERTS: alerts_path}
+    streams = (stream_events(spark, kind, histories[kind]) for kind in kinds)
+    job = build(*streams, f"{output_path}/{query_name}")
+    _run_streams(spark, [job], interval)
+    job.result().show(truncate=False)
 
 
 def tables(spark: SparkSession, *, history_path: str, data_path: str) -> None:
@@ -127,8 +150,17 @@ def query(
 
 
 COMMANDS = {
-    command.__name__: command
-    for command in (report, synthesize, days, daily, compact, validate, ingest, tables, query)
+    "report": report,
+    "synthesize": synthesize,
+    "days": days,
+    "daily": daily,
+    "compact": compact,
+    "validate": validate,
+    "merge": merge,
+    "ingest": ingest,
+    "stream": stream,
+    "tables": tables,
+    "query": query,
 }
 
 
@@ -154,6 +186,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         command(own_session, **settings)
 
 
+def _run_streams(spark: SparkSession, jobs: Sequence[StreamJob], interval: str | None) -> None:
+    if interval is None:
+        map_concurrently(spark, StreamJob.catch_up, jobs)
+        return
+    for job in jobs:
+        job.start(interval)
+    spark.streams.awaitAnyTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

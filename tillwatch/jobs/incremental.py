@@ -13,7 +13,7 @@ from tillwatch.plans.report import headline
 from tillwatch.sinks.table import VersionedTable
 from tillwatch.sources.files import file_lines, with_line_events
 from tillwatch.sources.tables import load_all_files
-from tillwatch.storage import scratch_path
+from tillwatch.storage import materialize, scratch_path
 
 RUN_CUTOFFS = (
     datetime.datetime(2026, 3, 23, tzinfo=datetime.UTC),
@@ -56,11 +56,11 @@ class DailySummaryJob:
     def record_files(self, files: DataFrame) -> None:
         """Enter the files that the ledger lacks. No text older than the oldest of them is read."""
         handled = self.ledger.read(F.col("file_path").isNotNull())
-        new = files.join(handled, _FILE, "anti")
+        new = materialize(files.select(*_FILE, "modified_at").join(handled, _FILE, "anti"))
         oldest = new.agg(F.unix_micros(F.min("modified_at"))).first()[0]
         if oldest is not None:
-            new = new.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-            entries = stack(_tally_days(new), new.select(*_FILE))
+            recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+            entries = stack(_tally_days(recent.join(new, _FILE, "semi")), new.select(*_FILE))
             self.ledger.update(entries.withColumn("run", F.lit(self.due_run)))
 
     def refresh_summary(self) -> None:

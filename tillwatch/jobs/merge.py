@@ -50,6 +50,16 @@ def insert_new_alerts(table: VersionedTable, alerts: DataFrame, origin: str = "f
     table.update(arrived.join(stored, same_alert, "anti"))
 
 
+def merge_files(files: DataFrame, path: str) -> tuple[VersionedTable, VersionedTable]:
+    """Merge raw files into the order and alert tables under a path, which start out empty."""
+    orders, alerts = file_events(files, ORDERS), file_events(files, ALERTS)
+    order_table = create_order_table(orders.limit(0), f"{path}/current-orders")
+    alert_table = create_alert_table(alerts.limit(0), f"{path}/distinct-alerts")
+    upsert_orders(order_table, orders)
+    insert_new_alerts(alert_table, alerts)
+    return order_table, alert_table
+
+
 def _distinct_alerts(alerts: DataFrame, origin: str) -> DataFrame:
     return (
         alerts.dropna(how="all", subset=list(ALERT_IDENTITY))
