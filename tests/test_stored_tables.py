@@ -19,6 +19,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows
 from tillwatch import storage
+from tillwatch.catalog import QUERIES
 from tillwatch.events import ORDERS
 from tillwatch.jobs import merge
 from tillwatch.jobs.incremental import DailySummaryJob
@@ -108,6 +109,17 @@ def test_scratch_tables_lie_in_the_shared_folder_and_keep_their_rows(spark):
     assert_same_rows(fixed.collect(), fixed.alias("again").collect())
 
 
+@pytest.mark.parametrize("name", ["alert_cooldown", "frequent_reason_sets", "order_velocity"])
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(result.collect(), before)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):

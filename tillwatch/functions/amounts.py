@@ -21,9 +21,9 @@ def amount_sum(amount: Column | str) -> Column:
     return sum_or_zero(amount).cast(AMOUNT_SUM)
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
+def percent(part: Column, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``, 0.0 if there is no whole."""
-    return or_zero(F.try_divide(part, whole) * 100.0)
+    return or_zero(F.try_divide(100.0 * part, whole))
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -6,8 +6,8 @@ member itself and anyone it meets in several groups, so just these repeats are f
 subtracted. The search starts from whichever side is cheaper for a member, as in Chiba and
 Nishizeki, "Arboricity and Subgraph Listing Algorithms" (1985).
 
-The cost is about linear for one giant group, for many large ones, and for crowds that meet again
-and again. It is quadratic only if many large groups share most members in differing combinations.
+The cost is about linear for one giant group, for many large ones, and for a crowd that meets
+repeatedly. It is quadratic in a crowd that meets hundreds of times, or in ever new combinations.
 """
 
 import functools

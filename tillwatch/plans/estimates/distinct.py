@@ -29,7 +29,7 @@ def estimate_alerted_share(orders: DataFrame, alerts: DataFrame) -> DataFrame:
         _estimate_union(F.col("ids")).alias("alerted_orders"),
     ]
     periods = stack(weeks.groupBy("week_start").agg(*figures), weeks.agg(*figures))
-    return periods.withColumn("percentage", percent("alerted_orders", "order_rows"))
+    return periods.withColumn("percentage", percent(F.col("alerted_orders"), "order_rows"))
 
 
 def store_day_summaries(orders: DataFrame, path: str) -> VersionedTable:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.amounts import amount_sum, or_zero, percent, sum_or_zero
+from tillwatch.functions.amounts import amount_sum, or_zero, sum_or_zero
 from tillwatch.operators.stacking import stack
 from tillwatch.sources.tables import load_histories
 
@@ -52,10 +52,11 @@ def figures() -> list[Column]:
     # Dividing a decimal(38,2) rounds half-up to six places, as the average of amounts does.
     mean_total = F.try_divide(amount_sum("total_sum").cast("decimal(38,2)"), F.sum("total_rows"))
     mean_items = F.try_divide(F.sum("item_sum"), F.sum("item_rows"))
+    alerted_share = F.try_divide(F.sum("alerted_ids"), order_rows)
     return [
         order_rows.alias("totalOrders"),
         sum_or_zero("alert_rows").alias("totalAlerts"),
-        _two_places(percent(F.sum("alerted_ids"), order_rows)).alias("percentageOrdersWithAlerts"),
+        _two_places(alerted_share * 100.0).alias("percentageOrdersWithAlerts"),
         _two_places(mean_total).alias("averageOrderTotal"),
         _two_places(mean_items).alias("averageItemCount"),
     ]
