@@ -37,14 +37,17 @@ def with_problems(lines: DataFrame, kind: EventKind) -> DataFrame:
         bits = sum(value.isNull().cast("int") * (1 << bit) for bit, value in enumerate(values))
         return F.when(is_void, unreadable_bit).otherwise(bits)
 
-    faults = F.aggregate("events", F.lit(0), lambda bits, event: bits.bitwiseOR(null_bits(event)))
+    # Spark interprets functions over arrays, so the usual line of one event takes a compiled path.
+    of_all = F.aggregate("events", F.lit(0), lambda bits, event: bits.bitwiseOR(null_bits(event)))
+    faults = F.when(F.size("events") == 1, null_bits(F.get("events", 0))).otherwise(of_all)
     named = [F.when(F.getbit("faults", F.lit(bit)) == 1, name) for bit, name in enumerate(names)]
     problems = (
         F.when(F.col("faults") == 0, F.array())
         .when(F.col("faults") >= unreadable_bit, F.array(F.lit(UNREADABLE)))
         .otherwise(F.array_compact(F.array(*named)))
     )
-    return lines.withColumn("faults", once(faults)).withColumn("problems", problems).drop("faults")
+    checked = lines.withColumn("faults", faults).withColumn("faults", once("faults"))
+    return checked.withColumn("problems", problems).drop("faults")
 
 
 def validate_files(files: DataFrame, output_path: str) -> ValidatedTables:

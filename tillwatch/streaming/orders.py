@@ -64,28 +64,25 @@ def _match_changes(
     order_periods = F.explode(F.array(alert_period, alert_period - 1)).alias("period")
 
     new_alerts = batch.select("order_id", detected).dropna().distinct()
-    new_orders = batch.select("order_id", "created", own_period, F.lit(True).alias("is_new"))
+    new_orders = batch.select("order_id", "created", own_period).dropna()
     named_orders = stored_orders.select("order_id", "created", own_period).join(
         new_alerts.select("order_id", order_periods), _MEETING, "semi"
     )
     orders = (
-        stack(new_orders.dropna(), named_orders)
+        stack(new_orders, named_orders.withColumn("stored", F.lit(True)))
         .groupBy(*_MEETING, "created")
-        .agg(F.bool_or("is_new").alias("is_new"))
+        .agg((F.count("stored") > 0).alias("stored"))
     )
     alerts = stack(new_alerts, stored_alerts).select("order_id", detected, order_periods).distinct()
     meet = [F.col(f"o.{name}") == F.col(f"a.{name}") for name in _MEETING]
+    # A match of a stored order gets a second row, which removes the order's unmatched one.
+    removals = F.when(F.col("stored"), F.lit([False, True])).otherwise(F.lit([False]))
     verdicts = (
         orders.alias("o")
         .join(alerts.alias("a"), [*meet, delay >= 0, delay < within_seconds], "left")
-        .where(F.col("is_new") | detected.isNotNull())
-        .select(
-            "o.order_id",
-            "created",
-            detected.isNotNull().alias("matched"),
-            F.explode(F.array_distinct(F.array(detected, F.lit(None)))).alias("detected"),
-        )
-        .select(*_MATCH, (F.col("matched") & detected.isNull()).alias(REMOVED))
+        .where(~F.col("stored") | detected.isNotNull())
+        .select("o.order_id", "created", detected, F.explode(removals).alias(REMOVED))
+        .withColumn("detected", F.when(~F.col(REMOVED), detected))
     )
     return stack(verdicts, new_alerts.withColumn(REMOVED, F.lit(False)))
 
