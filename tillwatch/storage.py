@@ -1,5 +1,6 @@
 """Folders on any Hadoop file system, and scratch space that outlives a lost executor."""
 
+import contextlib
 import datetime
 import functools
 import tempfile
@@ -23,6 +24,11 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._locate()).toString()
+
     @property
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
@@ -42,6 +48,11 @@ class Folder:
         """Create an empty file; fails if the name is taken."""
         self._files.create(self._locate(name), False).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file; fails if the name is taken."""
+        with contextlib.closing(self._files.create(self._locate(name), False)) as file:
+            file.write(content)
+
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
@@ -76,6 +87,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows in the shared folder, then free the shuffle files that they were made from.
+
+    Spark would keep those until the driver next collects its garbage, so that the shuffles of
+    successive steps would need disk space all at once.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    saved = rows.checkpoint()
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return saved
+
+
 class LoopState:
     """Materializes the state of a loop step by step, keeping only the newest on disk."""
 
