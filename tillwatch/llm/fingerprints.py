@@ -29,6 +29,7 @@ _PEELING_STEPS = 12
 _CELL_FIELDS = ("cell", "count", "digests", "checks")
 _TABLE = "array<struct<cell: bigint, count: bigint, digests: bigint, checks: bigint>>"
 _ENTRIES = "array<struct<digest: bigint, sign: bigint>>"
+_DIFFERENCE = "struct<removed: array<bigint>, added: array<bigint>, complete: boolean, width: bigint>"
 _ADDED_COLUMNS = ("old_fingerprint", "new_fingerprint", "removed", "added", "likeness", "width")
 
 
@@ -88,7 +89,7 @@ def subtract_and_peel(old: Column, new: Column, width: Column | int = WIDTH) ->
             own = F.filter(last["found"], lambda entry: entry["sign"] == sign)
             return F.sort_array(F.transform(own, lambda entry: entry["digest"]))
 
-        return _difference(digests(1), digests(-1), F.size(last["table"]) == 0, width)
+        return F.struct(digests(1), digests(-1), F.size(last["table"]) == 0, width).cast(_DIFFERENCE)
 
     start = state(_combined(F.concat(old, negated)), F.array(), F.lit(False))
     return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_STEPS)), start, peel, report)
@@ -109,18 +110,21 @@ def recover_difference(old: Column, new: Column, width: int = WIDTH) -> Column:
     both that are in each, which is 1 if neither has any.
     """
 
-    def retry(failed: Column, _: Column) -> Column:
-        wider = failed["width"] * _GROWTH
-        tables = (sketch(version["digests"], wider) for version in (old, new))
-        return F.when(failed["complete"], failed).otherwise(subtract_and_peel(*tables, wider))
+    def attempt(before: Column, growth: Column) -> Column:
+        tables = (
+            F.when(growth == 1, version["table"]).otherwise(sketch(version["digests"], growth * width))
+            for version in (old, new)
+        )
+        found = subtract_and_peel(*tables, growth * width)
+        return F.when(before["complete"], before).otherwise(found)
 
     def with_likeness(found: Column) -> Column:
         count = F.size(old["digests"])
         likeness = F.try_divide(count - F.size(found["removed"]), count + F.size(found["added"]))
         return found.withField("likeness", F.coalesce(likeness, F.lit(1.0)))
 
-    first = subtract_and_peel(old["table"], new["table"], width)
-    return F.aggregate(F.sequence(F.lit(2), F.lit(_ATTEMPTS)), first, retry, with_likeness)
+    growths = F.lit([_GROWTH**number for number in range(_ATTEMPTS)]).cast("array<bigint>")
+    return F.aggregate(growths, F.lit(None).cast(_DIFFERENCE), attempt, with_likeness)
 
 
 def compare_versions(
@@ -158,15 +162,6 @@ def _cell(*fields: Column) -> Column:
     return F.struct(*(field.alias(name) for field, name in zip(fields, _CELL_FIELDS, strict=True)))
 
 
-def _difference(removed: Column, added: Column, complete: Column, width: Column) -> Column:
-    return F.struct(
-        removed.alias("removed"),
-        added.alias("added"),
-        complete.alias("complete"),
-        width.alias("width"),
-    )
-
-
 def _checksum(digest: Column) -> Column:
     return F.xxhash64(digest)
 
