@@ -61,6 +61,15 @@ def test_the_forecast_beats_a_flat_line_without_seeing_the_week(spark, medium_di
     assert_same_rows(again.collect(), ((row.hour_start, *row[2:]) for row in rows))
 
 
+def test_every_training_week_feeds_the_level_and_recent_ones_more(spark):
+    def expected_orders(busier_week):
+        days = [7 * week for week in range(12) for _ in range(12 if week == busier_week else 10)]
+        orders = order_rows(spark, [order(time=at(days=day)) for day in days])
+        return sum(row.forecast for row in forecast.forecast_last_week(orders).collect())
+
+    assert 10.01 < expected_orders(0) < expected_orders(10) < 11
+
+
 def test_a_history_shorter_than_a_week_gives_a_whole_week_of_zeros(spark):
     rows = forecast.forecast_last_week(order_rows(spark, [order(), order(created_at=[])])).collect()
     assert len(rows) == 168 and sum(row.actual_rows for row in rows) == 1
@@ -126,7 +135,8 @@ def test_clipping_keeps_a_total_at_exactly_three_deviations_and_survives_huge_on
 
 def test_reason_texts_are_grouped_by_meaning(spark):
     # Made-up reasons with deliberate typing errors.
-    note = "Nota: " + "el cliente llama otra vez al banco " * 40
+    note = "nota " + " ".join(["el cliente llama otra vez al banco y cuelga"] * 40)
+    unrelated = [" ".join([words] * 12) for words in ("tarjeta robada ayer", "otra direccion dada")]
     groups = {
         "senal debil sin regla": [
             "Señal débil, sin regla",
@@ -136,8 +146,15 @@ def test_reason_texts_are_grouped_by_meaning(spark):
             "Ｓeñal débil, sin regla",
         ],
         "regla # intentos": ["Regla 2: 27 intentos", "Regla 14: 3.5 intentos"],
-        "nota: ...": [note, f"{note} y cuelga"],
-        "...": ["a" * 50_000, "sin encabezado " * 20],
+        "monto alto #": [
+            "Monto alto (> $500.00)",
+            "Monto alto (> $500.00) revisado por Ana",
+            f"Monto alto (> $500.00) {note}",
+        ],
+        "monto bajo #": ["Monto bajo (< $5.00)"],
+        "duplicado": ["Duplicado", "DUPLICADO", "Duplcado"],
+        note: [note, f"{note} pronto", f"{note[:-3]}x{note[-2:]}"],
+        **{text: [text] for text in ["a" * 50_000, *unrelated]},
         "ip alta": ["IP alta"],
         "ip alfa": ["IP alfa"],
         "🚩": ["🚩"],

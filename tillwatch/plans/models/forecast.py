@@ -9,7 +9,10 @@ from tillwatch.sources.tables import load_orders
 from tillwatch.storage import materialize
 
 HORIZON_DAYS = 7
-LEVEL_WEEKS = 6
+# A day counts half as much towards the level as one that many weeks younger.
+HALF_LIFE_WEEKS = 3.0
+# No day counts as further than this share above or below the median of its weekday.
+MAX_DEVIATION = 0.25
 # A weekday's own hourly shape outweighs the common one once it rests on this many orders.
 SHAPE_PRIOR_ORDERS = 20_000
 
@@ -34,20 +37,24 @@ def count_hours(orders: DataFrame) -> DataFrame:
     )
 
 
-def fit_week(training: DataFrame) -> DataFrame:
+def fit_week(training: DataFrame, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
     """The expected orders per weekday and hour: the weekday's level times the hour's share of it.
 
-    The level is the median of recent weeks, so a holiday, a sale or an outage does not carry over.
+    The level is a mean over all weeks, weighted by age. Days are first clipped to a band around
+    the median, so that a holiday, a sale or an outage carries over only a little.
     """
-    hours = training.withColumn("weekday", F.weekday("folder_date"))
-    is_recent = F.col("age") < HORIZON_DAYS + 7 * LEVEL_WEEKS
+    median = F.median("day_rows").over(Window.partitionBy("weekday", "hour"))
+    low, high = (median * (1 + side * MAX_DEVIATION) for side in (-1, 1))
+    weight = F.pow(0.5, F.col("age") / (7 * half_life_weeks))
     slots = (
-        hours.withColumn("day_rows", F.sum("rows").over(Window.partitionBy("folder_date")))
+        training.withColumn("weekday", F.weekday("folder_date"))
+        .withColumn("day_rows", F.sum("rows").over(Window.partitionBy("folder_date")))
+        .withColumn("clipped", F.least(F.greatest("day_rows", low), high))
         .groupBy("weekday", "hour")
         .agg(
             F.sum("rows").alias("rows"),
             F.sum("day_rows").alias("day_rows"),
-            F.median(F.when(is_recent, F.col("day_rows"))).alias("level"),
+            F.try_divide(F.sum(weight * F.col("clipped")), F.sum(weight)).alias("level"),
         )
     )
     all_weekdays = Window.partitionBy("hour")
@@ -56,7 +63,7 @@ def fit_week(training: DataFrame) -> DataFrame:
     return slots.select("weekday", "hour", (F.col("level") * share).alias("forecast"))
 
 
-def forecast_last_week(orders: DataFrame) -> DataFrame:
+def forecast_last_week(orders: DataFrame, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
     """Forecast the last seven days from those before, beside the truth and a flat ``baseline``."""
     hours = materialize(count_hours(orders))
     is_held_out = F.col("age") < HORIZON_DAYS
@@ -73,7 +80,7 @@ def forecast_last_week(orders: DataFrame) -> DataFrame:
         .withColumn("baseline", or_zero(training.agg(F.avg("rows")).scalar()))
     )
     seconds = F.unix_date("folder_date").cast("bigint") * DAY + F.col("hour") * HOUR
-    return week.join(fit_week(training), ["weekday", "hour"], "left").select(
+    return week.join(fit_week(training, half_life_weeks), ["weekday", "hour"], "left").select(
         F.timestamp_seconds(seconds).alias("hour_start"),
         "actual_rows",
         "baseline",

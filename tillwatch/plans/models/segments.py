@@ -1,5 +1,7 @@
 """Segments of users who buy alike, by k-means."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,7 @@ SEGMENTS = 4
 NIGHT_ENDS = 6
 # K-means stops when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 200
 
 USERS_PER_TASK = 40_000
 MAX_TASKS = 20_000
@@ -50,7 +52,10 @@ def segment_users(
     laid_out = points.repartition(min(buyer_count // USERS_PER_TASK + 1, MAX_TASKS), "user_id")
     # The block solver fails if there are fewer distinct points than segments.
     k_means = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
-    clustered = k_means.fit(laid_out.sortWithinPartitions("user_id")).transform(points)
+    model = k_means.fit(laid_out.sortWithinPartitions("user_id"))
+    if model.summary.numIter >= MAX_ITERATIONS:
+        warnings.warn(f"k-means did not settle within {MAX_ITERATIONS} iterations", stacklevel=2)
+    clustered = model.transform(points)
     founders = clustered.groupBy("prediction").agg(F.min("user_id").alias("founder")).collect()
     in_order = [row.prediction for row in sorted(founders, key=lambda row: row.founder)]
     segment = F.array_position(F.lit(in_order), F.col("prediction")) - 1

@@ -1,8 +1,9 @@
 """Bringing the many spellings of a reason together."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.evaluation import once
 from tillwatch.functions.reasons import reason_template
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.skew import lookup
@@ -10,11 +11,13 @@ from tillwatch.plans.report.rankings import count_reasons
 from tillwatch.sources.tables import load_alerts
 from tillwatch.storage import materialize
 
-# Shorter wordings are never taken for misspellings of each other: "ip alta" is not "ip alfa".
-MIN_TYPO_LENGTH = 10
-# A longer wording is a note in prose rather than the name of a rule.
-MAX_RULE_LENGTH = 120
+# Wordings are alike with one edit in so many characters, which leaves "ip alta" and "ip alfa"
+# apart, or with this share of their distinct words in common.
+CHARACTERS_PER_EDIT = 8
+MIN_SHARED_WORDS = 0.8
 
+# Wordings are compared if they agree in one of so many pairs of MinHashes of their trigrams.
+_BLOCKING_KEYS = 16
 _FULL_WIDTH_OFFSET = 0xFEE0
 _ASCII = "".join(map(chr, range(ord("!"), ord("~") + 1)))
 _FULL_WIDTH = "".join(chr(ord(character) + _FULL_WIDTH_OFFSET) for character in _ASCII)
@@ -37,26 +40,31 @@ def count_templates(alerts: DataFrame) -> DataFrame:
 def group_texts(alerts: DataFrame) -> DataFrame:
     """Assign every distinct reason text to an entry of a short catalog.
 
-    Texts belong together if they have the same wording once case, accents, punctuation and
-    numbers are set aside, or if a chain of single typing errors leads from one to the other.
-    Notes in prose are gathered under their heading. An entry is named after its commonest wording.
+    Texts have the same wording if they agree once case, accents, punctuation and numbers are set
+    aside. A wording joins a commoner one that it begins with, as a rule with a note does, or else
+    the commonest one that it is like. Whole texts count at every length. As each wording joins
+    only one other, no rare text can tie two rules together. An entry is named after its commonest
+    wording.
     """
     texts = materialize(
         count_reasons(alerts)
         .withColumn("wording", reason_template(F.translate("razon", _FULL_WIDTH, _ASCII)))
         .withColumn("wording", _wording(F.col("wording")))
     )
-    wordings = texts.groupBy("wording").agg(
-        F.sum("count").alias("count"), F.count("*").alias("texts")
+    wordings = materialize(
+        texts.groupBy("wording").agg(F.sum("count").alias("count"), F.count("*").alias("texts"))
     )
-    components = connected_components(_typo_links(wordings)).toDF("wording", "component")
+    options = _rules_of_notes(wordings).unionByName(_lookalikes(wordings))
+    links = options.groupBy("wording").agg(F.min(F.struct("preference", "leader"))["leader"])
+    links = links.toDF("wording", "leader").select("wording", F.col("leader.wording").alias("to"))
+    components = connected_components(links).toDF("wording", "component")
     members = materialize(
         wordings.join(components, "wording", "left").withColumn(
             "component", F.coalesce("component", "wording")
         )
     )
     entries = members.groupBy("component").agg(
-        F.min_by("wording", F.struct(-F.col("count"), "wording")).alias("group_label"),
+        F.min(_standing())["wording"].alias("group_label"),
         F.sum("texts").alias("group_texts"),
         F.sum("count").alias("group_occurrences"),
     )
@@ -75,31 +83,79 @@ def _commonest_text() -> Column:
 
 
 def _wording(template: Column) -> Column:
-    """A template's words. Notes become ``nota: ...`` by their heading, or ``...`` without one."""
+    """A template's words, or the template itself if it has none."""
     words = F.trim(F.regexp_replace(template, r"[^\p{L}#]+", " "))
-    words = F.regexp_replace(words, "#( #)++", "#")
-    heading = F.regexp_extract(template, r"^([\p{L} ]{1,40}?) ?:", 1)
-    note = F.concat_ws(": ", F.nullif(heading, F.lit("")), F.lit("..."))
-    wording = F.coalesce(F.nullif(words, F.lit("")), template)
-    return F.when(F.length(wording) > MAX_RULE_LENGTH, note).otherwise(wording)
+    return F.coalesce(F.nullif(F.regexp_replace(words, "#( #)++", "#"), F.lit("")), template)
 
 
-def _typo_links(wordings: DataFrame) -> DataFrame:
-    """Link wordings that become equal when each loses at most one character.
+def _standing() -> Column:
+    """Orders wordings with the commonest first, and of equally common ones the shortest."""
+    return F.struct((-F.col("count")).alias("rarity"), F.length("wording").alias("size"), "wording")
 
-    That covers a missing, added, wrong or swapped letter. Each wording is linked only to the least
-    one with the same shortened form, so wordings are never compared pair by pair.
+
+def _rules_of_notes(wordings: DataFrame) -> DataFrame:
+    """Each wording with every ``leader`` that it begins with, the longest preferred."""
+    so_far = Window.partitionBy("name").orderBy("place")
+    halves = (F.xxhash64(F.lit(half), "place", "word") for half in range(2))
+    opening = F.array(*(F.bit_xor(half).over(so_far) for half in halves))
+    named = wordings.select(F.md5("wording").alias("name"), _standing().alias("own"))
+    openings = materialize(
+        named.withColumn("words", F.split("own.wording", " "))
+        .select("name", F.size("words").alias("size"), "words")
+        .select("name", "size", F.posexplode("words").alias("place", "word"))
+        .select("name", "place", F.expr("place = size - 1 AS is_whole"), opening.alias("opening"))
+    )
+    leaders = openings.where("is_whole").join(named, "name").selectExpr("opening", "own AS leader")
+    return (
+        lookup(openings.where(~F.col("is_whole")), leaders, ["opening"], "inner")
+        .join(named, "name")
+        .where(F.col("leader") < F.col("own"))
+        .selectExpr("own.wording", "leader", "-place - 1 AS preference")
+    )
+
+
+def _lookalikes(wordings: DataFrame) -> DataFrame:
+    """Each wording with every ``leader`` that it is like.
+
+    A wording is compared only with the commonest of each block that it falls into, never pair by
+    pair with all of them.
     """
-    wording, cut = F.col("wording"), F.col("cut")
-    shortened = F.concat(F.substring(wording, 1, cut), F.substr(wording, cut + 2))
-    forms = materialize(
-        wordings.where(F.length(wording) >= MIN_TYPO_LENGTH)
-        .select(wording, F.explode(F.sequence(F.lit(0), F.length(wording))).alias("cut"))
-        .select(wording, F.unhex(F.md5(shortened)).alias("form"))
+    characters = F.col("characters")
+    trigrams = F.transform(
+        characters,
+        lambda first, at: F.xxhash64(first, F.get(characters, at + 1), F.get(characters, at + 2)),
     )
-    shared = forms.groupBy("form").agg(F.min(wording).alias("least"), F.max(wording).alias("last"))
-    shared = shared.where(F.col("least") != F.col("last"))
-    return lookup(forms, shared, ["form"], "inner").select("wording", "least")
+
+    def minhash(seed: Column) -> Column:
+        return F.array_min(F.transform("trigrams", lambda trigram: F.xxhash64(seed, trigram)))
+
+    keys = F.transform(
+        F.sequence(F.lit(1), F.lit(_BLOCKING_KEYS)),
+        lambda number: F.xxhash64(minhash(number), minhash(-number)),
+    )
+    blocks = materialize(
+        wordings.withColumn("characters", F.split("wording", ""))
+        .withColumn("trigrams", once(F.array_distinct(trigrams)))
+        .select(_standing().alias("own"), F.explode(keys).alias("block"))
+    )
+    leaders = blocks.groupBy("block").agg(F.min("own").alias("leader"))
+    return (
+        lookup(blocks, leaders, ["block"], "inner")
+        .where(F.col("leader") < F.col("own"))
+        .select("own.wording", "leader")
+        .distinct()
+        .withColumn("is_alike", once(_are_alike(F.col("wording"), F.col("leader.wording"))))
+        .where("is_alike")
+        .select("wording", "leader", F.lit(0).alias("preference"))
+    )
+
+
+def _are_alike(one: Column, other: Column) -> Column:
+    words = [F.split(text, " ") for text in (one, other)]
+    shared = F.size(F.array_intersect(*words)) / F.size(F.array_union(*words))
+    allowed = (F.greatest(F.length(one), F.length(other)) / CHARACTERS_PER_EDIT).cast("int")
+    # Beyond its limit the distance is given as -1.
+    return (shared >= MIN_SHARED_WORDS) | (F.call_function("levenshtein", one, other, allowed) >= 0)
 
 
 def reason_templates(spark: SparkSession, data_dir: str) -> DataFrame:
