@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import START
+from tests.builders import START, alert_rows, order, order_rows
 from tests.comparison import assert_same_rows
 from tillwatch.events import ORDERS
 from tillwatch.plans.estimates import distinct, distribution
@@ -92,6 +92,16 @@ def test_total_percentiles(spark, data_dir, history):
         assert first - slack <= len(totals) * row.percent / 100 <= last + slack
 
 
+def test_a_percentile_is_a_real_total_to_the_last_cent(spark):
+    totals = ["1234567890123456.78"] * 9 + ["9999999999999999.99"]
+    orders = order_rows(spark, [order(total=total) for total in totals])
+    rows = distribution.estimate_total_percentiles(orders, alert_rows(spark, [])).collect()
+    assert {(row.percent, str(row.total)) for row in rows if row.percent in (50, 99)} == {
+        (50, totals[0]),
+        (99, totals[-1]),
+    }
+
+
 def test_heavy_users(spark, data_dir, history):
     rows = distribution.approx_heavy_users(spark, data_dir).collect()
     for kind, events in zip(("order", "alert"), history):

@@ -16,6 +16,8 @@ MIN_HOT_ROWS_SETTING = "spark.tillwatch.minHotRows"
 MIN_TASKS = 8
 MAX_TASKS = 10_000
 
+SKETCH_MERGERS = 256
+
 # Even the smallest hot key is expected this often in the sample.
 _SIGHTINGS = 100
 
@@ -59,10 +61,13 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Find the hot keys in one pass over the key columns, of which only a sample is shuffled."""
+def find_hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+    """Find the hot keys in one pass over the key columns, of which only a sample is shuffled.
+
+    A lower ``min_rows`` finds smaller keys too, from a larger sample.
+    """
     tasks = min(max(shuffle_tasks(rows.sparkSession), MIN_TASKS), MAX_TASKS)
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(min_rows)))
     fraction = _SIGHTINGS / max(min_rows, _SIGHTINGS)
     counts = dict(
         rows.select(*key)
@@ -109,6 +114,11 @@ def lookup(
     )
 
 
+def merger() -> Column:
+    """One more grouping column for sketches, so that no task merges those of all partitions."""
+    return F.spark_partition_id() % SKETCH_MERGERS
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Into how many tasks the session divides a large shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

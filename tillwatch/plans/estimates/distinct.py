@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import or_zero, percent, sum_or_zero
 from tillwatch.functions.times import week_start
+from tillwatch.operators.skew import merger
 from tillwatch.operators.stacking import stack
 from tillwatch.sinks.table import VersionedTable
 from tillwatch.sources.tables import load_histories, load_orders
@@ -22,7 +23,7 @@ def estimate_alerted_share(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     week = week_start("folder_date").alias("week_start")
     order_weeks = orders.groupBy(week).agg(F.count("*").alias("order_rows"))
     # Hashing first makes the missing id one more distinct value, as it is in the report.
-    alert_weeks = alerts.groupBy(week).agg(_sketch(F.xxhash64("order_id")).alias("ids"))
+    alert_weeks = _sketches(alerts.select(week, F.xxhash64("order_id").alias("ids")))
     weeks = stack(order_weeks, alert_weeks)
     figures = [
         sum_or_zero("order_rows").alias("order_rows"),
@@ -35,8 +36,8 @@ def estimate_alerted_share(orders: DataFrame, alerts: DataFrame) -> DataFrame:
 def store_day_summaries(orders: DataFrame, path: str) -> VersionedTable:
     """Store a row count and a sketch of the users for each day in ``orders``; other days stay."""
     table = VersionedTable(orders.sparkSession, path, key=["folder_date"])
-    days = orders.groupBy("folder_date")
-    table.update(days.agg(F.count("*").alias("order_rows"), _sketch("user_id").alias("users")))
+    days = _sketches(orders.select("folder_date", F.col("user_id").alias("users")))
+    table.update(days.withColumnRenamed("rows", "order_rows"))
     return table
 
 
@@ -57,8 +58,16 @@ def estimate_active_users(
     )
 
 
-def _sketch(value: Column | str) -> Column:
-    return F.hll_sketch_agg(value, SKETCH_BITS)
+def _sketches(values: DataFrame) -> DataFrame:
+    """For each period in the first column, its ``rows`` and a sketch of the second column."""
+    period, name = values.columns
+    return (
+        values.withColumn("merger", merger())
+        .groupBy(period, "merger")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(name, SKETCH_BITS).alias(name))
+        .groupBy(period)
+        .agg(F.sum("rows").alias("rows"), F.hll_union_agg(name).alias(name))
+    )
 
 
 def _estimate_union(sketches: Column) -> Column:

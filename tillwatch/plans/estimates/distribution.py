@@ -9,36 +9,43 @@ from pyspark.sql import functions as F
 from tillwatch.events import KINDS, EventKind
 from tillwatch.functions.amounts import AMOUNT
 from tillwatch.functions.times import week_start
+from tillwatch.operators.skew import merger
 from tillwatch.plans.orders import mark_alerted
 from tillwatch.sources.tables import load_histories, load_history
 
 PERCENTS = (50, 90, 95, 99)
-# A percentile's rank is off by at most this share of the rows.
-RANK_ERROR = 0.0005
+# The size of the KLL sketches. In 99 of 100 cases a rank is off by less than 0.04% of the rows.
+SKETCH_SIZE = 8192
 HEAVY_SHARE = 0.005
-SKETCH_MERGERS = 256
 
 
 def estimate_total_percentiles(
     orders: DataFrame, alerts: DataFrame, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
-    """Percentiles of alerted and other totals per week, and overall under a null ``week_start``."""
-    shares = [percent / 100 for percent in percents]
-    # The sketch holds doubles, in which whole cents are exact up to 90 trillion.
+    """Percentiles of alerted and other totals per week, and overall under a null ``week_start``.
+
+    Each order enters one sketch. Sketches are merged in two steps to one per week, and those to
+    the overall ones. They hold samples of whole cents, so every percentile is a real total.
+    """
     cents = (F.col("total") * 100).cast("bigint")
-    percentiles = F.inline(F.arrays_zip(F.lit(list(percents)), "sketched"))
-    total = (F.col("cents") * F.expr("0.01")).try_cast(AMOUNT)
+    merged = F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch")
+    shares = F.lit([percent / 100 for percent in percents])
+    percentiles = F.arrays_zip(
+        F.lit(list(percents)), F.kll_sketch_get_quantile_bigint("sketch", shares)
+    )
     return (
         mark_alerted(orders.where(F.col("total").isNotNull()), alerts)
-        .withColumn("week_start", F.explode(F.array(week_start("folder_date"), F.lit(None))))
+        .withColumns({"week_start": week_start("folder_date"), "merger": merger()})
+        .groupBy("week_start", "alerted", "merger")
+        .agg(F.kll_sketch_agg_bigint(cents, SKETCH_SIZE).alias("sketch"))
+        .groupBy("week_start", "alerted")
+        .agg(merged)
+        .withColumn("week_start", F.explode(F.array("week_start", F.lit(None))))
         .groupBy("week_start", "alerted")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.max("total").alias("greatest"),
-            F.percentile_approx(cents, shares, round(1 / RANK_ERROR)).alias("sketched"),
-        )
-        .select("*", percentiles.alias("percent", "cents"))
-        .withColumn("total", F.least(total, "greatest"))
+        .agg(merged)
+        .withColumn("row_count", F.kll_sketch_get_n_bigint("sketch"))
+        .select("*", F.inline(percentiles).alias("percent", "cents"))
+        .withColumn("total", (F.col("cents") * F.expr("0.01")).cast(AMOUNT))
         .select("week_start", "alerted", "percent", "row_count", "total")
     )
 
@@ -58,7 +65,7 @@ def estimate_heavy_users(
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_users)
     return (
         events.where(F.col("user_id").isNotNull())
-        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .withColumn("merger", merger())
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("all_rows"))
         .groupBy(F.lit(kind.name).alias("kind"))

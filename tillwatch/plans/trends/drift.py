@@ -8,6 +8,7 @@ from tillwatch.functions.times import week_start
 from tillwatch.operators.sequences import Sequences, group_sum, running_sum
 from tillwatch.operators.stacking import stack
 from tillwatch.sources.tables import load_orders
+from tillwatch.storage import materialize
 
 BINS = 10
 
@@ -19,9 +20,9 @@ def measure_drift(orders: DataFrame) -> DataFrame:
     ``max_cdf_gap`` is the Kolmogorov-Smirnov statistic.
     """
     totals = orders.select(week_start("folder_date").alias("week_start"), "total").dropna()
-    weeks = sorted(row.week_start for row in totals.select("week_start").distinct().collect())
+    counts = materialize(totals.groupBy("week_start", "total").agg(F.count("*").alias("own")))
+    weeks = sorted(row.week_start for row in counts.select("week_start").distinct().collect())
     every_week = F.lit(weeks).cast("array<date>")
-    counts = totals.groupBy("week_start", "total").agg(F.count("*").alias("own"))
     baseline = counts.where(F.col("week_start") == F.get(every_week, 0)).select(
         F.explode(every_week).alias("week_start"), "total", F.col("own").alias("base")
     )
