@@ -120,11 +120,13 @@ def test_pointer_doubling_equals_following_each_link(spark):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("max_listed_size", [1, 1000], ids=["through totals", "listed"])
-def test_neighbour_sums_count_each_neighbour_once(spark, max_listed_size):
+@pytest.mark.parametrize("block_rows", [2, 1000])
+def test_neighbour_sums_count_each_neighbour_once(spark, block_rows):
     chance = random.Random(4)
     groups = [
         *(chance.sample(range(90), size) for size in (70, 50, 40, 20, 9, 5, 3, 2)),
+        # Popular groups that are shared in random combinations.
+        *(chance.sample(range(200, 300), 30) for _ in range(8)),
         # A crowd that meets three times, and a few members who meet each other all the time.
         *[list(range(85, 130))] * 3,
         *([*chance.sample(range(3), 2), chance.randrange(3, 12)] for _ in range(40)),
@@ -133,8 +135,8 @@ def test_neighbour_sums_count_each_neighbour_once(spark, max_listed_size):
     for members in groups:
         for member in members:
             linked[member] |= set(members) - {member}
-    seats = [(name, member, len(group)) for name, group in enumerate(groups) for member in group]
-    neighbours = Neighbours(table(spark, "group member size", seats), max_listed_size)
-    totals = neighbours.total(table(spark, "member value", [(each, each**3) for each in linked]))
+    seats = [(name, member) for name, group in enumerate(groups) for member in group]
+    neighbours = Neighbours(table(spark, "group member", seats), block_rows)
+    totals = neighbours.with_total(neighbours.members, F.expr("member * member * member"), "total")
     expected = [(member, sum(other**3 for other in others)) for member, others in linked.items()]
-    assert_same_rows(totals.collect(), expected)
+    assert_same_rows(totals.select("member", "total").collect(), expected)

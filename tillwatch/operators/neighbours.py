@@ -1,137 +1,164 @@
 """Sums over the members that share a group with each member, each of them counted once.
 
-A group of n members stands for n * n links, so links are listed only after checking that every
-group is small. Otherwise each member adds up the totals of its groups. That counts too often the
-member itself and anyone it meets in several groups, so just these repeats are found and
-subtracted. The search starts from whichever side is cheaper for a member, as in Chiba and
+A group of n members stands for n * n links, so links are never listed. Members with the same
+groups are merged into one cohort, and each cohort adds up the totals of its groups. That counts
+too often itself and any cohort that it meets in several groups, so just these repeats are found
+and subtracted. The search starts from whichever side is cheaper for a cohort, as in Chiba and
 Nishizeki, "Arboricity and Subgraph Listing Algorithms" (1985).
 
-The cost is about linear for one giant group, for many large ones, and for a crowd that meets
-repeatedly. It is quadratic in a crowd that meets hundreds of times, or in ever new combinations.
+The cost is about linear for one giant group, for many large ones, for a crowd that meets
+repeatedly, and for crowds that each pick a few of the same popular groups. It is quadratic in the
+number of different combinations of groups that overlap in more than one; that work is spread over
+tasks in blocks.
 """
 
 import functools
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import HotKeys, find_hot_keys, lookup
+from tillwatch.operators.skew import find_hot_keys, lookup
 from tillwatch.storage import materialize
 
-MAX_LISTED_SIZE = 32
-# A member of more groups than this always searches through their other members.
-MAX_COMBINED_GROUPS = 256
+# One task pairs about so many rows of a key with as many others.
+BLOCK_ROWS = 1000
 
 _OVERLAP = ["larger", "group"]
 
 
-@dataclass(frozen=True)
-class _Route:
-    """A stored table that adds ``weight`` times each ``source``'s value to its ``target``."""
-
-    table: DataFrame
-    hot: HotKeys
-
-    @classmethod
-    def of(cls, *parts: DataFrame) -> "_Route":
-        rows = functools.reduce(DataFrame.union, parts)
-        table = materialize(rows.toDF("source", "target", "weight"))
-        return cls(table, find_hot_keys(table, ["source"]))
-
-    def carry(self, values: DataFrame) -> DataFrame:
-        sent = lookup(self.table, values.toDF("source", "value"), ["source"], "inner", self.hot)
-        return sent.groupBy("target").agg(F.sum(F.col("weight") * F.col("value")))
-
-
 class Neighbours:
-    """The links implied by distinct rows of ``group``, ``member`` and the group's ``size``."""
-
-    def __init__(self, memberships: DataFrame, max_listed_size: int = MAX_LISTED_SIZE):
-        if memberships.where(F.col("size") > max_listed_size).isEmpty():
-            self._routes = [_Route.of(_listed_links(memberships))]
-        else:
-            self._routes = _routes_through_totals(memberships)
-
-    def total(self, values: DataFrame) -> DataFrame:
-        """Given each ``member``'s ``value``, the sum of the values of its neighbours."""
-        for route in self._routes:
-            values = route.carry(values)
-        return values.toDF("member", "value")
-
-
-def _listed_links(memberships: DataFrame) -> DataFrame:
-    others = memberships.select("group", F.col("member").alias("other"))
-    links = memberships.join(others, "group").where(F.col("other") != F.col("member"))
-    return links.select("other", "member", F.lit(1)).distinct()
-
-
-def _routes_through_totals(memberships: DataFrame) -> list[_Route]:
-    """Routes into the totals of groups, circles and single members, between them, and back out."""
+    """The links implied by distinct rows of ``group`` and ``member``."""
+
+    def __init__(self, memberships: DataFrame, block_rows: int = BLOCK_ROWS):
+        self._cohorts = materialize(
+            memberships.groupBy("member").agg(_set_digest("group").alias("cohort"))
+        )
+        seats = lookup(memberships, self._cohorts, ["member"], "inner")
+        seats = materialize(seats.select(_digest("group").alias("group"), "cohort").distinct())
+        inward, outward = _routes(seats, block_rows)
+        self._inward, self._outward = materialize(inward), materialize(outward)
+        self._crowded = find_hot_keys(self._cohorts, ["cohort"])
+        self._busy = find_hot_keys(self._inward, ["cohort"])
+        self._popular = find_hot_keys(self._outward, ["pool"])
+
+    @property
+    def members(self) -> DataFrame:
+        """Each ``member`` with its ``cohort``."""
+        return self._cohorts
+
+    def with_total(self, members: DataFrame, value: Column, name: str) -> DataFrame:
+        """Given all ``members`` with any more columns, add the sum of the neighbours' values."""
+        own = members.groupBy("cohort").agg(F.sum(value).alias("_sum"))
+        pools = lookup(self._inward, own, ["cohort"], "inner", self._busy)
+        pools = pools.groupBy("pool").agg(F.sum("_sum").alias("_sum"))
+        around = lookup(self._outward, pools, ["pool"], "inner", self._popular)
+        around = around.groupBy("cohort").agg(F.sum(F.col("weight") * F.col("_sum")).alias("_sum"))
+        joined = lookup(members, around, ["cohort"], "inner", self._crowded)
+        return joined.withColumn(name, F.col("_sum") - value).drop("_sum")
+
+
+def _routes(seats: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Into which ``pool`` each cohort pays its value, and with what ``weight`` it draws on pools.
+
+    There is a pool for each group, for each circle, and for each cohort of several groups.
+    """
     count, one = F.count("*"), F.lit(1)
-    is_busy = (count > MAX_COMBINED_GROUPS) | (count > F.avg("size"))
-    members = memberships.groupBy("member").agg(count.alias("groups"), is_busy.alias("busy"))
-    regulars = materialize(lookup(memberships, members.where("groups > 1"), ["member"], "inner"))
-    circles, meetings = _quiet_repeats(regulars.where(~F.col("busy")))
-    inward = _Route.of(
-        memberships.select("member", _total_of("group"), one),
-        circles.select("member", _total_of("circle"), one),
-        members.select("member", _total_of("member"), one),
+    sized = lookup(seats, seats.groupBy("group").agg(count.alias("size")), ["group"], "inner")
+    busy_keys = find_hot_keys(seats, ["cohort"])
+    several = materialize(
+        sized.groupBy("cohort")
+        .agg(count.alias("groups"), (count > F.avg("size")).alias("busy"))
+        .where(F.col("groups") > 1)
     )
-    between = _Route.of(
-        memberships.select(_total_of("group"), _total_of("group"), one).distinct(),
-        meetings.select(_total_of("circle", "other"), _total_of("circle"), one),
-        members.select(_total_of("member"), _total_of("member"), one),
+    regulars = materialize(lookup(sized, several, ["cohort"], "inner", busy_keys))
+    circles, meetings = _quiet_repeats(regulars.where(~F.col("busy")), block_rows)
+    inward = _union(
+        seats.select("cohort", "group"),
+        circles.select("cohort", "circle"),
+        several.select("cohort", "cohort"),
     )
-    outward = _Route.of(
-        memberships.select(_total_of("group"), "member", one),
-        circles.select(_total_of("circle"), "member", -one),
-        _busy_repeats(regulars).select(_total_of("member", "other"), "member", -F.col("excess")),
-        # A member has come in with each of its groups, and gone out with each of its circles.
-        members.select(_total_of("member"), "member", -F.col("groups")),
-        circles.groupBy("member").count().select(_total_of("member"), "member", "count"),
+    outward = _union(
+        seats.select("cohort", "group", one),
+        meetings.select("cohort", "other", -one),
+        _busy_repeats(regulars, block_rows).select("cohort", "other", -F.col("excess")),
+        # A cohort has come in with each of its groups, and gone out with each of its circles.
+        several.select("cohort", "cohort", one - F.col("groups")),
+        circles.groupBy("cohort").count().select("cohort", "cohort", "count"),
     )
-    return [inward, between, outward]
+    return inward.toDF("cohort", "pool"), outward.toDF("cohort", "pool", "weight")
 
 
-def _busy_repeats(regulars: DataFrame) -> DataFrame:
-    """How many times in ``excess`` of once a ``member`` meets an ``other``, if either is busy."""
-    busy = regulars.where("busy").select("group", F.col("member").alias("other"))
+def _busy_repeats(regulars: DataFrame, block_rows: int) -> DataFrame:
+    """How many times in ``excess`` of once a ``cohort`` meets an ``other``, if either is busy."""
+    busy = regulars.where("busy").select("group", "size", F.col("cohort").alias("other"))
     repeats = (
-        lookup(regulars, busy, ["group"], "inner")
-        .where(F.col("other") != F.col("member"))
-        .groupBy("member", "busy", "other")
+        _join_in_blocks(regulars, busy, ["group"], block_rows)
+        .where(F.col("other") != F.col("cohort"))
+        .groupBy("cohort", "busy", "other")
         .agg((F.count("*") - 1).alias("excess"))
         .where(F.col("excess") > 0)
     )
-    mirrored = repeats.where(~F.col("busy")).select("other", "member", "excess")
-    return repeats.select("member", "other", "excess").union(mirrored)
+    ends = F.array(F.array("cohort", "other"), F.when(~F.col("busy"), F.array("other", "cohort")))
+    both_ways = repeats.select(F.explode(F.array_compact(ends)).alias("ends"), "excess")
+    return both_ways.selectExpr("ends[0] AS cohort", "ends[1] AS other", "excess")
 
 
-def _quiet_repeats(quiet: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Whom the members of few groups have, in each group, already met in a larger one.
+def _quiet_repeats(quiet: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Whom the cohorts of few groups have, in each group, already met in a larger one.
 
-    Within a group, members who also belong to the same larger groups form a ``circle``, so a crowd
-    that acts together again and again is a single row. Returns each member's circles, and for
-    each circle every ``other`` that it has met before, itself included.
+    Within a group, cohorts that also belong to the same larger groups form a ``circle``, so a
+    crowd that acts together again and again is a single row. Returns each cohort's circles, and
+    for each cohort every ``other`` circle that it has met before, its own included.
     """
     largest_first = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
     smaller_groups = F.slice("groups", F.col("index") + 2, F.size("groups"))
     overlaps = materialize(
-        quiet.groupBy("member")
+        quiet.groupBy("cohort")
         .agg(largest_first.alias("groups"))
         .select("*", F.posexplode("groups").alias("index", "larger"))
-        .select("member", "larger", F.explode(smaller_groups).alias("group"))
+        .select("cohort", "larger", F.explode(smaller_groups).alias("group"))
+    )
+    hot = find_hot_keys(overlaps, _OVERLAP)
+    crowded = overlaps.groupBy(*_OVERLAP).agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    shared = materialize(lookup(overlaps, crowded, _OVERLAP, "inner", hot))
+    circles = shared.groupBy("cohort", "group").agg(_set_digest(*_OVERLAP).alias("circle"))
+    others = shared.join(circles, ["cohort", "group"]).withColumnRenamed("circle", "other")
+    others = others.select(*_OVERLAP, "size", "other").distinct()
+    meetings = _join_in_blocks(shared, others, _OVERLAP, block_rows)
+    return circles, meetings.select("cohort", "other").distinct()
+
+
+def _join_in_blocks(
+    cohorts: DataFrame, others: DataFrame, key: Sequence[str], block_rows: int
+) -> DataFrame:
+    """Join many to many. The ``size`` cohorts of a key and its others meet block by block."""
+    blocks = others.groupBy(*key).agg(F.ceil(F.count("*") / block_rows).alias("columns"))
+    rows, columns = F.ceil(F.col("size") / block_rows), F.col("columns")
+    hot = find_hot_keys(cohorts, key)
+    left = (
+        lookup(cohorts, blocks, key, "inner", hot)
+        .withColumn("row", F.pmod(F.xxhash64("cohort"), rows))
+        .withColumn("column", F.explode(F.sequence(F.lit(0), columns - 1)))
     )
-    crowded = overlaps.groupBy(*_OVERLAP).count().where(F.col("count") > 1)
-    shared = materialize(lookup(overlaps, crowded, _OVERLAP, "semi"))
-    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), *_OVERLAP)) for half in range(2)))
-    circles = shared.groupBy("member", "group").agg(digest.alias("circle"))
-    seats = shared.join(circles, ["member", "group"]).select(*_OVERLAP, "circle").distinct()
-    meetings = seats.join(seats.withColumnRenamed("circle", "other"), _OVERLAP)
-    return circles, meetings.select("circle", "other").distinct()
-
-
-def _total_of(kind: str, column: str | None = None) -> Column:
-    """The name of a group's, a circle's or a single member's total."""
-    return F.concat(F.lit(kind[0]), F.col(column or kind).cast("string"))
+    right = (
+        lookup(others, blocks, key, "inner", hot)
+        .withColumn("column", F.pmod(F.xxhash64("other"), columns))
+        .select(*key, "column", "other", F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"))
+    )
+    return left.join(right, [*key, "row", "column"])
+
+
+def _digest(column: str) -> Column:
+    """A 128-bit name for a value."""
+    return F.unhex(F.md5(F.col(column).cast("string")))
+
+
+def _set_digest(*columns: str) -> Column:
+    """Aggregate distinct rows to a 128-bit name for their set, without gathering them."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in range(2))
+    return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
+
+
+def _union(*tables: DataFrame) -> DataFrame:
+    return functools.reduce(DataFrame.union, tables)

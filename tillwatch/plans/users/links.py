@@ -5,8 +5,8 @@ the same clock minute.
 """
 
 import math
+from collections.abc import Iterator
 
-from numpy.polynomial import Chebyshev, Polynomial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,34 +26,30 @@ PRIOR_ORDERS = 20
 NEIGHBOUR_WEIGHT = 0.5
 RISK_TOLERANCE = 1e-9
 
-_STEPS_PER_SAVE = 4
-
 
 def shared_baskets(orders: DataFrame) -> DataFrame:
     """Who (``member``) ordered which basket (``group``), for baskets of several users.
 
-    ``size`` is the number of those users, and ``first_member`` the least of them.
+    ``first_member`` is the least of those users.
     """
     basket = ["total", "item_count", "minute"]
-    placed = (
+    placed = materialize(
         timed(orders, "created")
         .dropna(subset=["user_id", "item_count"])
         .where(F.col("total") > 0)
         .select("user_id", "total", "item_count", period_number("created", MINUTE).alias("minute"))
     )
-    # Nearly all baskets have one buyer, and are ruled out before anything is stored.
+    # Nearly all baskets have one buyer, and are ruled out here.
     shared = (
         placed.groupBy(*basket)
         .agg(F.min("user_id").alias("first_member"), F.max("user_id").alias("last_member"))
         .where(F.col("first_member") < F.col("last_member"))
     )
-    buyers = materialize(
+    return materialize(
         lookup(placed, shared, basket, "inner")
         .select(F.struct(*basket).alias("group"), F.col("user_id").alias("member"), "first_member")
         .distinct()
     )
-    sizes = buyers.groupBy("group").agg(F.count("*").alias("size"))
-    return materialize(lookup(buyers, sizes, ["group"], "inner"))
 
 
 def find_rings(orders: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -69,7 +65,7 @@ def find_rings(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     )
     return (
         lookup(members, rings, ["ring_id"], "inner")
-        .join(_count_links(baskets, Neighbours(baskets)), "user_id")
+        .join(_count_links(Neighbours(baskets)), "user_id")
         .select("user_id", "ring_id", "ring_size", "linked_users", "ring_alerted_users")
     )
 
@@ -80,49 +76,47 @@ def propagate_risk(
     neighbour_weight: float = NEIGHBOUR_WEIGHT,
     tolerance: float = RISK_TOLERANCE,
 ) -> DataFrame:
-    """Solve ``risk = (1 - w) * own_risk + w * mean risk of the linked users`` for linked users."""
-    baskets = shared_baskets(orders)
-    neighbours = Neighbours(baskets)
+    """Solve ``risk = (1 - w) * own_risk + w * mean risk of the linked users`` for linked users.
+
+    Chebyshev semi-iteration needs about half the passes over the links that plain iteration does,
+    and far fewer for a weight near 1.
+    """
+    if not 0 <= neighbour_weight < 1:
+        raise ValueError("neighbour_weight must be at least 0 and less than 1")
+    neighbours = Neighbours(shared_baskets(orders))
     own_risk = (F.col("alerted_orders") + PRIOR_ALERTS) / (F.col("order_count") + PRIOR_ORDERS)
-    users = materialize(
-        _count_links(baskets, neighbours)
+    state = LoopState(orders.sparkSession)
+    users = state.save(
+        _count_links(neighbours)
         .join(user_alert_counts(orders, alerts), "user_id", "left")
         .fillna(0)
-        .select("user_id", own_risk.alias("own_risk"), "linked_users")
+        .withColumns(dict.fromkeys(["own_risk", "risk", "previous"], own_risk))
+        .drop("order_count", "alerted_orders")
     )
-    # The series bounds the mean square error over all links, of which one user may hold the most.
+    # The error is bounded in the mean square over all links, of which one user may hold the most.
     link_count = users.agg(F.sum("linked_users")).first()[0] or 1
-    *weights, highest = _walk_weights(neighbour_weight, tolerance / math.sqrt(link_count))
-
-    state = LoopState(orders.sparkSession)
-    risks = users.withColumn("risk", F.col("own_risk") * highest)
-    for step, weight in enumerate(reversed(weights), start=1):
-        around = neighbours.total(risks.select("user_id", "risk").toDF("member", "value"))
-        risk = F.col("own_risk") * weight + F.col("value") / F.col("linked_users")
-        risks = users.join(around.toDF("user_id", "value"), "user_id")
-        risks = risks.select(*users.columns, risk.alias("risk"))
-        if step % _STEPS_PER_SAVE == 0:
-            risks = state.save(risks)
-    return risks
-
-
-def _count_links(baskets: DataFrame, neighbours: Neighbours) -> DataFrame:
-    ones = baskets.select("member", F.lit(1).alias("value")).distinct()
-    return neighbours.total(ones).toDF("user_id", "linked_users")
-
-
-def _walk_weights(neighbour_weight: float, tolerance: float) -> list[float]:
-    """How much the mean own risk at the end of a walk of 0, 1, 2, ... links adds to a risk.
-
-    The exact weights are the endless power series of ``(1 - w) / (1 - w * x)``. Cutting off its
-    Chebyshev series instead reaches the same tolerance with half as many passes over the links.
-    """
-    root = math.sqrt(1 - neighbour_weight**2)
-    decay = neighbour_weight / (1 + root)
-    series = [(1 - neighbour_weight) / root]
-    while (term := 2 * series[0] * decay ** len(series)) > tolerance * (1 - decay):
-        series.append(term)
-    return Chebyshev(series).convert(kind=Polynomial).coef.tolist()
+    risk, previous, mean = F.col("risk"), F.col("previous"), F.col("around") / F.col("linked_users")
+    plain_step = (1 - neighbour_weight) * F.col("own_risk") + neighbour_weight * mean
+    for factor in _step_factors(neighbour_weight, tolerance / math.sqrt(link_count)):
+        step = {"risk": previous + factor * (plain_step - previous), "previous": risk}
+        users = neighbours.with_total(users, risk, "around").withColumns(step).drop("around")
+        users = state.save(users)
+    return users.select("user_id", "own_risk", "linked_users", "risk")
+
+
+def _count_links(neighbours: Neighbours) -> DataFrame:
+    counted = neighbours.with_total(neighbours.members, F.lit(1), "linked_users")
+    return counted.withColumnRenamed("member", "user_id")
+
+
+def _step_factors(weight: float, tolerance: float) -> Iterator[float]:
+    """By how much each step overshoots, for as many steps as bring an error of 1 within bounds."""
+    decay = weight / (1 + math.sqrt(1 - weight**2))
+    factor, error = 2.0, 2 * decay
+    yield 1.0
+    while error > tolerance:
+        factor, error = 1 / (1 - weight**2 * factor / 4), error * decay
+        yield factor
 
 
 def user_rings(spark: SparkSession, data_dir: str) -> DataFrame:
