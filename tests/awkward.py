@@ -58,6 +58,10 @@ ODD_LINES = (
     '[{"orderId":4},2]',
     '[{"orderId":4,"total":1},{"orderId":"5","total":2.005}]',
     '{"orderId":"7","userId":7.0,"total":"99.10","itemCount":3000000000,"razones":"one"}',
+    '{"orderId":1,"orderId":"x","userId":2}',
+    '{"orderId":15,"total":900,"createdAt":[2026 3],"userId":1}',
+    '{"orderId":3,"total":5,"createdAt":[2026,x],"userId":3}',
+    '[{"orderId":1000001,"userId":86},{"orderId":17,"userId":1},{"orderId":1000001}]',
     '{"OrderID":8,"more":{"orderId":1,"list":[true]},"flag":false,"":null}',
     '{"orderId":1,"orderId":2,"storedAt":"2026-02-30 00:00:00","total":1e3}',
     '{"orderId":3,"storedAt":"2026-03-08T02:30:00.5","createdAt":[2026,"x"],"userId":9} again',

@@ -45,7 +45,9 @@ def test_row_by_row_queries_do_not_shuffle(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name, costly", [("live_bulk_overlap", "from_json"), ("wrong_clock_events", "make_timestamp")]
+    "name, costly",
+    # The option stands in the one parse that every line goes through.
+    [("live_bulk_overlap", "columnNameOfCorruptRecord"), ("wrong_clock_events", "make_timestamp")],
 )
 def test_filters_do_not_repeat_costly_expressions(plan, name, costly):
     assert plan(name).count(costly) == len(KINDS)

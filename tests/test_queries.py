@@ -5,11 +5,12 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
 from tests.comparison import assert_same_rows, plan_of, run_sql
 from tillwatch.catalog import QUERIES
 from tillwatch.statements import has_statement, statement
+from tillwatch.storage import materialize
 
 FOLDERS = ("awkward_dir", "small_dir", "empty_dir")
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas", "InArrow")
@@ -21,8 +22,28 @@ class Outcome(NamedTuple):
     plan: str
 
 
+def unwanted_steps(plan: str) -> list[str]:
+    return [step for step in UNWANTED_STEPS if step in plan]
+
+
 @pytest.fixture(scope="module")
-def outcomes(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
+def inspected_writes() -> Iterator[None]:
+    """Fail any write with an unwanted step, since a result's plan ends at the last stored table."""
+    create = DataFrameWriter.__init__
+
+    def inspect(writer: DataFrameWriter, rows: DataFrame) -> None:
+        assert not unwanted_steps(plan_of(rows)), plan_of(rows)
+        create(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", inspect)
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(
+    spark: SparkSession, request: pytest.FixtureRequest, inspected_writes: None
+) -> Iterator[dict[tuple, Future]]:
     """Run the selected queries side by side, since each alone leaves most cores idle."""
 
     def run(name: str, data_dir: str) -> Outcome:
@@ -42,7 +63,7 @@ def outcomes(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[di
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(outcomes, request, name, folder):
     outcome = outcomes[name, folder].result()
-    assert not [step for step in UNWANTED_STEPS if step in outcome.plan]
+    assert not unwanted_steps(outcome.plan)
     if folder == "awkward_dir":
         assert outcome.rows
     if has_statement(name):
@@ -51,5 +72,10 @@ def test_query(outcomes, request, name, folder):
         assert_same_rows(outcome.rows, expected)
 
 
+def test_a_cross_join_cannot_hide_behind_a_stored_table(spark, inspected_writes):
+    with pytest.raises(AssertionError, match="Cartesian|NestedLoop"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

@@ -13,7 +13,8 @@ from tillwatch.events import ALERTS, ORDERS
 from tillwatch.jobs.ingest import validate_files
 from tillwatch.jobs.recover import recover_events
 from tillwatch.sources.files import file_events, read_history_files
-from tillwatch.sources.folders import read_events, read_events_between
+from tillwatch.sources.folders import read_events, read_events_between, read_lines, stream_events
+from tillwatch.sources.lines import line_events
 
 # Each line, and the non-null fields of the rows that it gives.
 LINES = {
@@ -26,6 +27,12 @@ LINES = {
     '{"ORDERID":8,"inner":{"orderId":8},"userId":4}': [{"user_id": 4}],
     '{"createdAt":[2026,4,"x",1,1,1],"orderId":9}': [{"order_id": 9}],
     '{"orderId":10,"orderId":11,"userId":1,"userId":null}': [{"order_id": 11}],
+    '{"orderId":1,"orderId":"x","userId":2}': [{"user_id": 2}],
+    '{"orderId":7,"orderId":"7","total":"x","total":"1.5"}': [{"total": Decimal("1.50")}],
+    '{"eventType":"[a\\"]","createdAt":[1],"createdAt":"[1]"}': [{"event_type": '[a"]'}],
+    '{"orderId":15,"total":900,"createdAt":[2026 3],"userId":1}': [{}],
+    '{"orderId":3,"total":5,"createdAt":[2026,x],"userId":3}': [{}],
+    '{"orderId":16,"_fault":"none"}': [{"order_id": 16}],
     '{"storedAt":"2026-02-30 00:00:00","orderId":13}': [{"order_id": 13}],
     '{"storedAt":"2026-03-02T12:00:00.5"}': [{"stored_at": at(seconds=0.5)}],
     '{"orderId":14,"itemCount":3000000000}': [{"order_id": 14}],
@@ -39,14 +46,19 @@ FIELDS = [field.column for field in ORDERS.fields]
 ORDER_FILE = day_path("orders", START, "a.json")
 
 
-@pytest.fixture(params=["folders", "file rows"])
+@pytest.fixture(params=["folders", "file rows", "stream"])
 def read_orders(request, spark, tmp_path):
-    """Write files and read them in one of the two ways, which must agree."""
+    """Write files and read them in one of the three ways, which must agree."""
 
     def read(texts):
         write_files(tmp_path, texts)
         if request.param == "folders":
             return read_events(spark, ORDERS, f"{tmp_path}/orders")
+        if request.param == "stream":
+            writer = stream_events(spark, ORDERS, f"{tmp_path}/orders").writeStream
+            writer = writer.option("checkpointLocation", f"{tmp_path}/checkpoint")
+            writer.trigger(availableNow=True).start(f"{tmp_path}/rows").awaitTermination()
+            return spark.read.parquet(f"{tmp_path}/rows")
         return file_events(read_history_files(spark, str(tmp_path)), ORDERS)
 
     return read
@@ -60,6 +72,19 @@ def test_an_unfit_value_nulls_its_field_and_a_broken_line_its_row(read_orders, c
     assert_same_rows(rows.collect(), expected)
 
 
+@pytest.mark.parametrize("column", FIELDS)
+def test_no_value_depends_on_which_other_fields_are_read(spark, tmp_path, column):
+    write_files(tmp_path, {ORDER_FILE: "\n".join(LINES)})
+    alone = line_events(read_lines(spark, [str(tmp_path)]), ORDERS, [column]).select(column)
+    expected = [[row.get(column)] for rows in LINES.values() for row in rows]
+    assert_same_rows(alone.collect(), expected)
+
+
+def test_files_outside_day_folders_are_read_without_a_date(read_orders):
+    rows = read_orders({ORDER_FILE: "{}", "orders/undated.json": "{}\n{}", "orders/more/a": "{}"})
+    assert_same_rows(rows.select("folder_date").collect(), [(START.date(),), *[(None,)] * 3])
+
+
 def test_a_line_is_broken_wherever_it_is_cut_off(read_orders):
     line = as_line(order())
     cuts = [line[:length] for length in range(1, len(line))]
@@ -120,15 +145,32 @@ def test_damaged_orders_are_recovered_as_they_were_sent(spark):
     ]
     recovered = recover_events(file_rows(spark, ORDERS, {ORDER_FILE: "\n".join(damaged)}), ORDERS)
     expected = [
-        ("pretty_printed", sent[1]),
-        ("run_together", sent[3]),
-        ("unfit_fields", sent[4]),
-        ("unfit_fields", sent[5]),
-        ("cut_off", sent[6] | dict.fromkeys(["total", "item_count", "created_at"])),
+        (2, "pretty_printed", sent[1]),
+        (19, "run_together", sent[3]),
+        (20, "unfit_fields", sent[4]),
+        (21, "unfit_fields", sent[5]),
+        (22, "cut_off", sent[6] | dict.fromkeys(["total", "item_count", "created_at"])),
     ]
     assert_same_rows(
-        recovered.select("fault", *FIELDS).collect(),
-        [(fault, *(event[name] for name in FIELDS)) for fault, event in expected],
+        recovered.select("line_no", "fault", *FIELDS).collect(),
+        [(*origin, *(event[name] for name in FIELDS)) for *origin, event in expected],
+    )
+
+
+def test_damaged_objects_inside_arrays_are_recovered(spark):
+    exact = "1234567890123456.78"
+    lines = [as_line(order(number, 70, exact, event_type="}],")) for number in range(8)]
+    mistyped = lines[1].replace(":70", ':"70"')
+    damaged = [
+        f" [{lines[0]}, {mistyped},{lines[2]}]",
+        f"[{lines[3]},{lines[4][:-9]}",
+        f"[{lines[5]}]{lines[6]}",
+    ]
+    recovered = recover_events(file_rows(spark, ORDERS, {ORDER_FILE: "\n".join(damaged)}), ORDERS)
+    found = [(1, "unfit_fields", 1), (2, "cut_off", 3), (2, "cut_off", 4), (3, "run_together", 6)]
+    assert_same_rows(
+        recovered.select("line_no", "fault", "order_id", "user_id", "total").collect(),
+        [(*each, 70, Decimal(exact)) for each in found],
     )
 
 

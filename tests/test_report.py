@@ -27,7 +27,7 @@ from tillwatch.jobs.report import (
     valid_top_n,
 )
 from tillwatch.plans.report.headline import headline_figures
-from tillwatch.storage import REPLACED_FOLDER
+from tillwatch.storage import Folder
 
 ORDERS = [
     order(1, 5, "612.40", 9, at(microseconds=123_999)),
@@ -96,7 +96,38 @@ def test_a_rerun_replaces_every_folder_and_deletes_nothing(report, tmp_path):
     written = report(ORDERS, ALERTS, top_n="1")
     assert len(written) == 5
     assert written["top-users-by-alerts"] == ["userId,alertCount", ",2"]
-    assert len(data_files(tmp_path / "out" / REPLACED_FOLDER)) == 4
+    assert {path.name for path in (tmp_path / "out").iterdir()} == written.keys()
+    assert len(data_files(tmp_path / "_replaced-out")) == 4
+
+
+@pytest.mark.parametrize("failing", ["write", "swap"])
+def test_a_failed_rerun_leaves_the_last_report_in_place(report, tmp_path, monkeypatch, failing):
+    def contents():
+        return {path: path.is_file() and path.read_bytes() for path in tmp_path.glob("out/**/*")}
+
+    def fail_once(*arguments, **options):
+        if next(calls) == 4:
+            raise OSError("made-up crash")
+        rename(*arguments, **options)
+
+    report(ORDERS[:1], ALERTS[:1])
+    before, rename, calls = contents(), Folder.rename, itertools.count(1)
+    if failing == "swap":
+        monkeypatch.setattr(Folder, "rename", fail_once)
+    else:
+        monkeypatch.setattr("tillwatch.jobs.report.write_report_file", lambda *_: 1 / 0)
+    with pytest.raises((OSError, ZeroDivisionError)):
+        report(ORDERS, ALERTS)
+    assert contents() == before
+
+
+def test_undated_files_count_and_a_broken_line_is_broken_in_every_table(report, tmp_path):
+    # A made-up line that is no JSON, though only inside a field that the summary does not need.
+    broken = '{"orderId":15,"total":900,"createdAt":[2026 3]}'
+    write_files(tmp_path, {"orders/undated.json": broken})
+    written = report([order(1)], [])
+    assert written["batch-report-csv"][1] == "2,0,0.0,10.0,1.0"
+    assert written["highest-order-totals"][1:] == ["1,1,10.00,2026-03-02T12:00:00.000Z", ",,,"]
 
 
 def test_the_largest_orders_are_found_among_many_files_with_ties(report):

@@ -11,6 +11,7 @@ from tests.builders import (
     alert_rows,
     as_line,
     at,
+    data_files,
     day_path,
     file_rows,
     order,
@@ -23,7 +24,7 @@ from tillwatch.catalog import QUERIES
 from tillwatch.events import ORDERS
 from tillwatch.jobs import merge
 from tillwatch.jobs.incremental import DailySummaryJob
-from tillwatch.sinks.table import REMOVED, VersionedTable
+from tillwatch.sinks.table import KEPT_VERSIONS, REMOVED, VersionedTable, id_ranges
 
 
 def test_updates_replace_and_remove_rows_by_key(spark, tmp_path):
@@ -35,7 +36,6 @@ def test_updates_replace_and_remove_rows_by_key(spark, tmp_path):
     stored.update(table(spark, f"key value {REMOVED}", [(1, "c", False), (2, "c", True)]), 300)
     expected = [(1, "c"), (3, "a"), (None, "b")]
     assert_same_rows(stored.read().collect(), expected)
-    stored.compact()
     reopened = VersionedTable(spark, str(tmp_path), ["key"])
     assert reopened.version == 300
     assert_same_rows(reopened.read().collect(), expected)
@@ -53,13 +53,48 @@ def test_a_version_is_written_once_and_a_stopped_write_is_never_seen(spark, tmp_
     assert stored.read().count() == 7
 
 
-def test_many_small_updates_are_folded_together(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillwatch.sinks.table.MAX_CHANGE_FOLDERS", 2)
-    stored = VersionedTable(spark, str(tmp_path), ["id"])
-    for last in range(1, 4):
-        stored.update(spark.range(last))
-    assert all("whole" in path for path in stored.read().inputFiles())
-    assert stored.read().count() == 3
+def test_however_many_updates_leave_other_partitions_unread_and_unwritten(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), ["id"], partition=id_ranges("id", 128))
+    stored.update(spark.range(300).withColumn("step", F.lit(0)))
+    others = {file: file.read_bytes() for file in tmp_path.rglob("_part=[01]/*.parquet")}
+    for file in others:
+        file.write_bytes(b"made-up damage that fails any read")
+    for step in range(1, 67):
+        stored.update(spark.range(299, 301, 1, 1).withColumn("step", F.lit(step)))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert dict(stored.read().groupBy("step").count().collect()) == {0: 299, 66: 2}
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(others) + 1 + KEPT_VERSIONS
+
+
+def test_a_growing_table_folds_only_partitions_in_many_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwatch.sinks.table.MAX_PIECES", 2)
+    stored = VersionedTable(spark, str(tmp_path), partition=id_ranges("id", 128))
+    stored.update(spark.range(130))
+    first_range = stored.read([0]).inputFiles()
+    for _ in range(2):
+        stored.update(spark.range(200, 201))
+    assert stored.read([0]).inputFiles() == first_range
+    assert (len(stored.read([1]).inputFiles()), stored.read().count()) == (1, 132)
+
+
+def test_a_table_never_removes_what_an_earlier_run_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwatch.sinks.table.KEPT_VERSIONS", 0)
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
+    earlier = data_files(tmp_path)
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(2))
+    assert set(earlier) < set(data_files(tmp_path))
+
+
+def test_a_merge_reads_only_the_id_ranges_that_have_arrived(spark, tmp_path):
+    far = 1 << 30
+    orders = merge.create_order_table(order_rows(spark, [order(1), order(far)]), f"{tmp_path}/o")
+    alerts = merge.create_alert_table(alert_rows(spark, [alert(1), alert(far)]), f"{tmp_path}/a")
+    for file in tmp_path.rglob("_part=0/*.parquet"):
+        file.write_bytes(b"made-up damage that fails any read")
+    merge.upsert_orders(orders, order_rows(spark, [order(far, total="11"), order(far + 1)]))
+    merge.insert_new_alerts(alerts, alert_rows(spark, [alert(far), alert(far + 1)]))
+    assert [table.read([far >> 22]).count() for table in (orders, alerts)] == [2, 2]
 
 
 def test_merging_the_same_orders_again_changes_nothing(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streaming jobs under the worst arrival orders, and stopped in the middle of a batch."""
 
+import itertools
 import json
 import os
 
@@ -20,9 +21,9 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows, run_sql
 from tillwatch.catalog import STREAM_JOBS
-from tillwatch.events import ORDERS
+from tillwatch.events import ALERTS, ORDERS
 from tillwatch.functions.reasons import HIGH_AMOUNT
-from tillwatch.sources.folders import stream_events
+from tillwatch.sources.folders import read_events, stream_events
 from tillwatch.sources.tables import load_history
 from tillwatch.statements import statement
 from tillwatch.storage import Folder
@@ -30,10 +31,10 @@ from tillwatch.streaming.alerts import raise_alerts
 from tillwatch.streaming.ingest import ingest_history
 from tillwatch.streaming.job import STREAM_DEFAULTS
 from tillwatch.streaming.orders import match_alerts
-from tillwatch.streaming.reach import MAX_SPANS, Reach
 from tillwatch.streaming.replay import Replay
+from tillwatch.streaming.sessions import track_sessions
 
-# The rule alerts go through Spark's own file sink instead of a table.
+# The rule alerts go into day folders instead of a table, and have a crash test of their own.
 TABLE_JOBS = [name for name in STREAM_JOBS if name != "stream_rule_alerts"]
 
 
@@ -108,10 +109,39 @@ def test_a_running_job_raises_alerts_from_json_files_into_day_folders(spark, tmp
     assert job.result().where("detected IS NOT NULL AND stored_at IS NOT NULL").count() == 1
 
 
-def test_a_reach_covers_its_batch_but_not_the_years_up_to_a_wrong_clock(spark):
-    times = [at(days=-20_000), *(at(hours=3 * step) for step in range(40))]
-    reach = Reach.of(order_rows(spark, [order(time=time) for time in times]), "created", 60)
-    assert len(reach.spans) == MAX_SPANS
-    near, far = [*times, at(seconds=-60)], [at(days=-100), at(seconds=-61), at(days=6)]
-    stored = order_rows(spark, [order(time=time) for time in near + far])
-    assert [row.created for row in stored.where(reach.contains("created")).collect()] == near
+def test_raised_alerts_join_an_existing_history_once_despite_crashes(spark, tmp_path, monkeypatch):
+    history = f"{tmp_path}/alerts"
+    old = "\n".join(as_line(alert(number)) for number in range(5))
+    write_files(tmp_path, {day_path("alerts", at(days=0), "old.json"): old})
+    replay = Replay()
+    orders = order_rows(spark, [order(10 + n, total="900", time=at(days=n)) for n in range(3)])
+    job = raise_alerts(replay.stream(orders, "*", delivery=F.lit(0)), f"{tmp_path}/job", history)
+    replay.deliver(0)
+
+    def crash_at(method, call):
+        real, calls = getattr(Folder, method), itertools.count(1)
+
+        def failing(*arguments, **options):
+            if next(calls) == call:
+                raise OSError("made-up crash")
+            real(*arguments, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, method, failing)
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                job.catch_up()
+        return read_events(spark, ALERTS, history).count()
+
+    assert crash_at("touch", 1) == 5
+    assert crash_at("rename", 2) == 6
+    job.catch_up()
+    assert sorted(row.order_id for row in job.result().collect()) == [0, 1, 2, 3, 4, 10, 11, 12]
+
+
+def test_a_late_order_joins_sessions_that_began_days_before(spark, tmp_path):
+    # One order every 30 minutes for five days. That at the end of the fourth day arrives last.
+    orders = order_rows(spark, [order(n, time=at(minutes=30 * n)) for n in range(241)])
+    replay = Replay(2)
+    stream = replay.stream(orders, "*", delivery=(F.col("order_id") == 192).cast("int"))
+    (session,) = replay.run(track_sessions(stream, str(tmp_path))).collect()
+    assert session[:4] == (1, at(days=0), at(days=5), 241)

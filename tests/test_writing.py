@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
     START,
@@ -26,6 +27,7 @@ from tillwatch.jobs import compact, synthesize
 from tillwatch.jobs.export import export_history
 from tillwatch.jobs.synthesize import HistoryShape
 from tillwatch.sinks.folders import write_events
+from tillwatch.sources.files import read_history_files
 from tillwatch.sources.folders import read_events
 from tillwatch.sources.tables import load_history, load_orders
 
@@ -89,6 +91,11 @@ def test_unreadable_numbers_take_defaults_but_an_unreadable_date_fails():
         HistoryShape.from_settings(base_date="24.04.2026")
 
 
+def test_a_shape_built_directly_is_clamped_too():
+    shape = HistoryShape(user_count=0, alert_rate=5, chunk_size=0)
+    assert (shape.user_count, shape.alert_rate, shape.chunk_size) == (1, 1.0, 1)
+
+
 def test_tagging_follows_the_rules_and_agrees_for_repeats(spark, medium_dir):
     rows = synthesize.tag_order_reasons(spark, medium_dir).collect()
     assert len(rows) == load_orders(spark, medium_dir).count()
@@ -151,6 +158,25 @@ def test_writing_and_reading_a_history_is_an_exact_round_trip(spark, awkward_dir
     assert_same_rows(read.collect(), (row.values() for row in expected))
 
 
+def test_the_files_written_do_not_depend_on_the_input_partitions(spark, tmp_path):
+    rows = order_rows(spark, [order(n, time=at(days=n % 3)) for n in range(120)])
+    # After a join Spark takes even these rows for a large table.
+    rows = rows.join(spark.range(10**6).toDF("order_id"), "order_id")
+    for partitions in (1, 12):
+        write_events(rows.repartition(partitions), ORDERS, f"{tmp_path}/{partitions}")
+        assert len(data_files(tmp_path / str(partitions))) == 3
+
+
+def test_compaction_keeps_bytes_that_are_not_utf8(spark, tmp_path):
+    # Made-up lines in Latin-1 and in UTF-8, in one file.
+    lines = ["Patrón".encode("latin-1"), "Patrón".encode(), b"\xff\x85\xc3"]
+    (tmp_path / "alerts").mkdir()
+    (tmp_path / "alerts/a.json").write_bytes(b"\r\n".join(lines))
+    root, _ = compact.compact_files(read_history_files(spark, str(tmp_path)), f"{tmp_path}/out")
+    (written,) = data_files(root)
+    assert sorted(written.read_bytes().splitlines()) == sorted(lines)
+
+
 def test_compaction_keeps_every_line_in_the_fewest_files(spark, tmp_path):
     # The lines need not be JSON, since compaction never parses them.
     texts = {day_path("orders", START, f"{n}.json"): f" {n % 9} ñ \r\n\n" for n in range(60)}
@@ -174,8 +200,13 @@ def test_compaction_keeps_every_line_in_the_fewest_files(spark, tmp_path):
     )
 
 
-def test_a_compaction_that_loses_lines_is_not_published(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(compact, "gather_full_chunks", lambda rows, *_, **__: rows.limit(1))
+@pytest.mark.parametrize(
+    "spoil",
+    [lambda rows: rows.limit(1), lambda rows: rows.withColumn("line", F.lit("longer"))],
+    ids=["lines", "bytes"],
+)
+def test_a_compaction_that_does_not_add_up_is_not_published(spark, tmp_path, monkeypatch, spoil):
+    monkeypatch.setattr(compact, "gather_full_chunks", lambda rows, *_, **__: spoil(rows))
     with pytest.raises(RuntimeError, match="do not add up"):
         compact.compact_files(file_rows(spark, ORDERS, {"orders/a": "1\n2"}), str(tmp_path))
     assert not (tmp_path / compact.ROOT).exists()

@@ -5,6 +5,7 @@ Everything in the library exchanges *event rows*: the seven fields under their c
 for orders, ``detected`` for alerts). The JSON names appear only where files are read or written.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -46,6 +47,10 @@ class EventKind:
             self.time_array,
         )
 
+    def fields_for(self, columns: Sequence[str]) -> tuple[Field, ...]:
+        """The fields with these column names, or all if none is named."""
+        return tuple(field for field in self.fields if not columns or field.column in columns)
+
     @property
     def live_prefix(self) -> str:
         """The folder that receives one file per event."""
@@ -65,6 +70,10 @@ class EventKind:
     def json_schema(self) -> str:
         return ", ".join(f"{field.json_name} {field.sql_type}" for field in self.fields)
 
+    @property
+    def table_columns(self) -> list[str]:
+        return [*(field.column for field in self.fields), "folder_date"]
+
     @property
     def table_schema(self) -> str:
         columns = [f"{field.column} {field.sql_type}" for field in self.fields]
@@ -80,8 +89,8 @@ class EventKind:
 
     def from_json_names(self, rows: DataFrame) -> DataFrame:
         """Turn freshly parsed JSON rows into event rows."""
-        names = {field.json_name: field.column for field in self.fields}
-        return self.with_time(rows.withColumnsRenamed(names))
+        rows = rows.withColumnsRenamed({field.json_name: field.column for field in self.fields})
+        return self.with_time(rows) if self.time_array.column in rows.columns else rows
 
     def stored_fields(self) -> list[Column]:
         """The seven fields under their JSON names, the event time still an array."""

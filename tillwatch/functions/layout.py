@@ -35,12 +35,6 @@ def day_folder_name(date: datetime.date) -> str:
     return f"year={date.year:04}/month={date.month:02}/day={date.day:02}"
 
 
-def date_of_day_columns() -> Column:
-    """The date that discovered partition columns name, null if they name none."""
-    year, month, day = (F.col(name).cast("string") for name in DAY_COLUMNS)
-    return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
-
-
 def date_of_path(path: Column | str) -> Column:
     """The date of the day folder in a file's path, null if there is none."""
     text = F.regexp_extract(path, _DAY_FOLDER, 1)

@@ -5,15 +5,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.events import KINDS
 from tillwatch.functions.amounts import sum_or_zero
 from tillwatch.functions.layout import CHUNK_SIZE, DAY_COLUMNS, day_columns
 from tillwatch.operators.chunks import gather_full_chunks
 from tillwatch.operators.stacking import stack
-from tillwatch.sinks.folders import count_written_lines
-from tillwatch.sources.files import file_lines, is_filled, split_lines
+from tillwatch.sinks.folders import adopt_prefixes, count_written_lines
+from tillwatch.sources.files import file_lines, line_lengths
 from tillwatch.sources.tables import load_all_files
-from tillwatch.storage import Folder, materialize, scratch_path, unique_name
+from tillwatch.storage import materialize, replacing, scratch_path, unique_name
 
 FOLDER = ("kind", "prefix", "folder_date")
 ROOT = "history"
@@ -28,16 +27,19 @@ def compact_files(files: DataFrame, output_path: str, chunk_size: int = CHUNK_SI
     """Copy every non-blank line, unchanged, into the fewest files of at most ``chunk_size`` lines.
 
     The copy has the prefixes and day folders of the source. It replaces ``output_path/history``
-    only once its line counts agree with the source, so a failed run leaves the last one in place.
+    only once its lines and bytes add up to the source's, so a failed run leaves the last in place.
     """
     spark = files.sparkSession
-    output, draft = Folder(spark, output_path), unique_name("_drafts/run")
-    _write_chunks(files, f"{output.path}/{draft}", chunk_size)
-    written = count_written_lines(spark, f"{output.path}/{draft}", ["kind", "prefix"])
-    folders = materialize(_compare(files, written))
-    if not folders.where(F.col("source_lines") != F.col("line_count")).isEmpty():
-        raise RuntimeError(f"the lines in {output.path}/{draft} do not add up to the source's")
-    return Compaction(_publish(output, draft), folders.drop("source_lines"))
+    with replacing(spark, output_path) as draft:
+        chunks = unique_name("chunks")
+        _write_chunks(files, f"{draft.path}/{chunks}", chunk_size)
+        written = count_written_lines(spark, f"{draft.path}/{chunks}", ["kind", "prefix"])
+        folders = materialize(_compare(files, written))
+        if not folders.where("source_lines != line_count OR source_bytes != byte_count").isEmpty():
+            raise RuntimeError("the compacted lines and bytes do not add up to the source's")
+        adopt_prefixes(draft, chunks, ROOT)
+        draft.discard_own(chunks)
+    return Compaction(f"{output_path}/{ROOT}", folders.drop("source_lines", "source_bytes"))
 
 
 def _write_chunks(files: DataFrame, root: str, chunk_size: int) -> None:
@@ -54,14 +56,19 @@ def _write_chunks(files: DataFrame, root: str, chunk_size: int) -> None:
 
 def _compare(files: DataFrame, written: DataFrame) -> DataFrame:
     """Put the counts of source files and of written folders side by side."""
-    lines = F.size(F.filter(split_lines("file_text"), is_filled)).alias("lines")
-    sources = files.where(~F.col("hidden")).select(*FOLDER, lines)
+    size = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda size, line: size + line)
+    sources = (
+        files.where(~F.col("hidden"))
+        .withColumn("lengths", line_lengths("file_text"))
+        .select(*FOLDER, F.size("lengths").alias("lines"), size.alias("bytes"))
+    )
     return (
         stack(sources, written.fillna({"prefix": ""}))
         .groupBy(*FOLDER)
         .agg(
             F.count("lines").alias("files_before"),
             sum_or_zero("lines").alias("source_lines"),
+            sum_or_zero("bytes").alias("source_bytes"),
             sum_or_zero("line_count").alias("line_count"),
             sum_or_zero("byte_count").alias("byte_count"),
             sum_or_zero("file_count").alias("files_after"),
@@ -69,20 +76,6 @@ def _compare(files: DataFrame, written: DataFrame) -> DataFrame:
     )
 
 
-def _publish(output: Folder, draft: str) -> str:
-    """Move a draft's ``kind=/prefix=`` folders into a new root, under their plain prefixes."""
-    root = output.vacate(ROOT)
-    output.create(ROOT)
-    for kind in KINDS:
-        history = f"{draft}/kind={kind.name}"
-        for name in output.names(history):
-            prefix = name.removeprefix("prefix=")
-            if prefix in (".", "..") or output.exists(f"{ROOT}/{prefix}"):
-                prefix = f"{kind.name}-{prefix}"
-            output.rename(f"{history}/{name}", f"{ROOT}/{prefix}")
-    return root
-
-
 def compact_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw files folder by folder, and compare file counts before and after."""
     return compact_files(load_all_files(spark, data_dir), scratch_path(spark, "compacted")).folders

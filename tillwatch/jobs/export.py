@@ -8,6 +8,7 @@ from tillwatch.functions.layout import CHUNK_SIZE, day_folder, json_line
 from tillwatch.functions.times import encode_time_array, utc_date
 from tillwatch.jobs.report import run_report
 from tillwatch.operators.skew import lookup
+from tillwatch.plans.orders import alerted_ids
 from tillwatch.sinks.folders import count_written_lines, write_bulk_history
 from tillwatch.sources.tables import load_histories, load_orders
 from tillwatch.storage import scratch_path
@@ -32,7 +33,8 @@ def file_by_order_day(orders: DataFrame, alerts: DataFrame) -> tuple[DataFrame,
     A row whose day cannot be told stays in its folder.
     """
     orders = orders.withColumn("folder_date", F.coalesce(utc_date("created"), "folder_date"))
-    order_days = orders.groupBy("order_id").agg(F.min("folder_date").alias("order_day"))
+    alerted = lookup(orders, alerted_ids(alerts), ["order_id"], "semi")
+    order_days = alerted.groupBy("order_id").agg(F.min("folder_date").alias("order_day"))
     alerts = (
         lookup(alerts, order_days, ["order_id"])
         .withColumn("folder_date", F.coalesce("order_day", "folder_date"))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import ORDERS
-from tillwatch.functions.amounts import AMOUNT, AMOUNT_SUM
+from tillwatch.functions.amounts import AMOUNT_SUM
 from tillwatch.operators.stacking import stack
 from tillwatch.plans.report import headline
-from tillwatch.sinks.table import VersionedTable
-from tillwatch.sources.files import file_lines, with_line_events
+from tillwatch.sinks.table import VersionedTable, day_partitions
+from tillwatch.sources.files import file_lines
+from tillwatch.sources.lines import with_line_events
 from tillwatch.sources.tables import load_all_files
 from tillwatch.storage import materialize, scratch_path
 
@@ -21,7 +22,7 @@ RUN_CUTOFFS = (
 )
 
 _FILE = ["kind", "file_path"]
-_COUNTED_FIELDS = f"orderId bigint, total {AMOUNT}, itemCount int"
+_COUNTED_FIELDS = ORDERS.fields_for(["order_id", "total", "item_count"])
 # A ledger row either names a handled file, or holds tallies and has no file_path.
 _LEDGER_SCHEMA = (
     "run int, kind string, file_path string, folder_date date, order_id bigint, "
@@ -40,7 +41,7 @@ class DailySummaryJob:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ledger = VersionedTable(spark, f"{path}/ledger", schema=_LEDGER_SCHEMA)
+        self.ledger = VersionedTable(spark, f"{path}/ledger", (), _LEDGER_SCHEMA, day_partitions())
         self.summary = VersionedTable(spark, f"{path}/summary", key=["folder_date"])
 
     @property
@@ -55,18 +56,19 @@ class DailySummaryJob:
 
     def record_files(self, files: DataFrame) -> None:
         """Enter the files that the ledger lacks. No text older than the oldest of them is read."""
-        handled = self.ledger.read(F.col("file_path").isNotNull())
-        new = materialize(files.select(*_FILE, "modified_at").join(handled, _FILE, "anti"))
+        handled = self.ledger.read().where(F.col("file_path").isNotNull())
+        listed = files.select(*_FILE, "folder_date", "modified_at")
+        new = materialize(listed.join(handled, _FILE, "anti"))
         oldest = new.agg(F.unix_micros(F.min("modified_at"))).first()[0]
         if oldest is not None:
             recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-            entries = stack(_tally_days(recent.join(new, _FILE, "semi")), new.select(*_FILE))
+            entries = stack(_tally_days(recent.join(new, _FILE, "semi")), new.drop("modified_at"))
             self.ledger.update(entries.withColumn("run", F.lit(self.due_run)))
 
     def refresh_summary(self) -> None:
         """Recompute the days for which this run has brought rows, and finish the run."""
         run, day = self.due_run, F.col("folder_date")
-        tallies = self.ledger.read(F.col("file_path").isNull())
+        tallies = self.ledger.read().where(F.col("file_path").isNull())
         changed = tallies.where(F.col("run") == run).select(day).distinct()
         days = {row.folder_date for row in changed.collect()}
         due = tallies.where(day.isin(days - {None}) | (day.isNull() & F.lit(None in days)))

@@ -11,10 +11,11 @@ from tillwatch.functions.times import decode_time_array
 from tillwatch.operators.stacking import stack
 from tillwatch.session import map_concurrently
 from tillwatch.sinks.folders import unpack_files
-from tillwatch.sources.files import file_lines, files_of, line_events, with_line_events
+from tillwatch.sources.files import LINE_ORIGIN, file_lines, files_of
 from tillwatch.sources.folders import read_events
+from tillwatch.sources.lines import with_line_events
 from tillwatch.sources.tables import load_all_files, load_files, load_history
-from tillwatch.storage import Folder, scratch_path
+from tillwatch.storage import replacing, scratch_path
 
 UNREADABLE = "unreadable"
 
@@ -56,22 +57,22 @@ def validate_files(files: DataFrame, output_path: str) -> ValidatedTables:
     A line is kept whole: if one of its events has a problem, none of them enters a typed table.
     """
     spark = files.sparkSession
-    names = (ORDERS.typed_folder, ALERTS.typed_folder, "quarantine")
-    tables = ValidatedTables(*map(Folder(spark, output_path).vacate, names))
     is_bad = F.size("problems") > 0
-    orders, alerts = (
-        with_problems(with_line_events(file_lines(files_of(files, kind)), kind.json_schema), kind)
-        for kind in KINDS
-    )
     shown = ["kind", "file_path", "line_no", F.col("line").alias("raw_line"), "problems"]
+    contents, quarantined = {}, []
     # Lines are parsed twice, so that no copy of the whole history has to be stored in between.
-    contents = {
-        tables.orders_path: line_events(orders.where(~is_bad), ORDERS),
-        tables.alerts_path: line_events(alerts.where(~is_bad), ALERTS),
-        tables.quarantine_path: stack(orders.select(shown), alerts.select(shown)).where(is_bad),
-    }
-    map_concurrently(spark, lambda path: contents[path].write.parquet(path), contents)
-    return tables
+    for kind in KINDS:
+        lines = with_line_events(file_lines(files_of(files, kind)), kind.fields)
+        lines = with_problems(lines, kind)
+        events = lines.where(~is_bad).select(*LINE_ORIGIN, F.inline("events"))
+        contents[kind.typed_folder] = kind.from_json_names(events)
+        quarantined.append(lines.where(is_bad).select(shown))
+    contents["quarantine"] = stack(*quarantined)
+    with replacing(spark, output_path) as draft:
+        map_concurrently(
+            spark, lambda name: contents[name].write.parquet(f"{draft.path}/{name}"), contents
+        )
+    return ValidatedTables(*(f"{output_path}/{name}" for name in contents))
 
 
 def event_times(events: DataFrame, kind: EventKind, zones: dict[str, str]) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Merging newly arrived events into stored tables. Merging them again changes nothing."""
+"""Merging newly arrived events into stored tables. Merging them again changes nothing.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+The tables are partitioned by ranges of order ids, and only the ranges of the arrived ids are read.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import ALERTS, ORDERS
 from tillwatch.plans.orders import CURRENT_ORDER_COLUMNS, VERSION_ORDER, latest_versions
-from tillwatch.sinks.table import VersionedTable
+from tillwatch.sinks.table import VersionedTable, id_ranges
 from tillwatch.sources.files import file_events
 from tillwatch.sources.tables import load_alerts, load_files, load_orders
 from tillwatch.storage import materialize, scratch_path
@@ -16,7 +19,7 @@ ALERT_IDENTITY = ("order_id", "user_id", "total", "razones", "detected")
 
 def create_order_table(orders: DataFrame, path: str) -> VersionedTable:
     """Open the table of each order's latest version, filling it from ``orders`` if it is new."""
-    table = VersionedTable(orders.sparkSession, path, key=["order_id"])
+    table = VersionedTable(orders.sparkSession, path, ["order_id"], partition=id_ranges("order_id"))
     latest = latest_versions(orders).select(*CURRENT_ORDER_COLUMNS)
     table.replace(latest.withColumn("change", F.lit("kept")), version=0)
     return table
@@ -26,7 +29,7 @@ def upsert_orders(table: VersionedTable, orders: DataFrame) -> None:
     """Insert unknown orders, and update those of which a strictly later version has arrived."""
     arrived = materialize(latest_versions(orders))
     version = F.struct(*VERSION_ORDER)
-    stored = table.read(_ids_near(arrived)).select("order_id", version.alias("stored"))
+    stored = table.read(table.partitions_of(arrived)).select("order_id", version.alias("stored"))
     change = F.when(F.col("stored").isNull(), "inserted").when(version > F.col("stored"), "updated")
     table.update(
         arrived.join(stored, "order_id", "left")
@@ -37,7 +40,7 @@ def upsert_orders(table: VersionedTable, orders: DataFrame) -> None:
 
 def create_alert_table(alerts: DataFrame, path: str) -> VersionedTable:
     """Open the table of distinct alerts, filling it from ``alerts`` if it is new."""
-    table = VersionedTable(alerts.sparkSession, path)
+    table = VersionedTable(alerts.sparkSession, path, partition=id_ranges("order_id"))
     table.replace(_distinct_alerts(alerts, "history"), version=0)
     return table
 
@@ -45,7 +48,7 @@ def create_alert_table(alerts: DataFrame, path: str) -> VersionedTable:
 def insert_new_alerts(table: VersionedTable, alerts: DataFrame, origin: str = "files") -> None:
     """Add the alerts that the table lacks. Stored alerts never change."""
     arrived = materialize(_distinct_alerts(alerts, origin))
-    stored = table.read(_ids_near(arrived) | F.col("order_id").isNull())
+    stored = table.read(table.partitions_of(arrived))
     same_alert = [arrived[name].eqNullSafe(stored[name]) for name in ALERT_IDENTITY]
     table.update(arrived.join(stored, same_alert, "anti"))
 
@@ -68,12 +71,6 @@ def _distinct_alerts(alerts: DataFrame, origin: str) -> DataFrame:
     )
 
 
-def _ids_near(arrived: DataFrame) -> Column:
-    """The range of the arrived order ids. Ids rise with time, so it skips most stored files."""
-    least, greatest = arrived.agg(F.min("order_id"), F.max("order_id")).first()
-    return F.col("order_id").between(least, greatest)
-
-
 def merge_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw order files into a table of each order's latest version."""
     table = create_order_table(load_orders(spark, data_dir), scratch_path(spark, "orders"))

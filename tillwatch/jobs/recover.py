@@ -4,23 +4,23 @@ The report must read files the way it always has, so nothing here changes a hist
 is a list of proper JSON lines that can be checked and sent in again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.events import KINDS, EventKind, Field
 from tillwatch.functions.evaluation import once
 from tillwatch.functions.layout import JSON_READ_OPTIONS, json_line
 from tillwatch.operators.stacking import stack
-from tillwatch.sources.files import file_lines, files_of, with_line_events
+from tillwatch.sources.files import LINE_END, file_lines, files_of
+from tillwatch.sources.lines import JSON_STRING, array_members, with_line_events
 from tillwatch.sources.tables import load_files
 
 # Other names that producers use for a field. Case and underscores never matter.
 SYNONYMS = {"razones": ("motivos", "reasons")}
 
-_ORIGIN = ("file_path", "folder_date")
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_VALUE = rf'(?:{_STRING}|\[(?:{_STRING}|[^\]"]++)*+\]|[^,"\[{{]++)'
-_COMPLETE_FIELDS = rf"^\s*+\{{(?:\s*+{_STRING}\s*+:\s*+{_VALUE}\s*+,)*+"
+_ORIGIN = ("file_path", "line_no", "folder_date")
+_VALUE = rf'(?:{JSON_STRING}|\[(?:{JSON_STRING}|[^\]"]++)*+\]|[^,"\[{{]++)'
+_COMPLETE_FIELDS = rf"^\s*+\{{(?:\s*+{JSON_STRING}\s*+:\s*+{_VALUE}\s*+,)*+"
 # No valid JSON holds this, not even inside a string, where the quotes would be escaped.
 _BETWEEN_OBJECTS = r'(?<=\})[ \t]*+(?=\{[ \t]*+"\w++"[ \t]*+:)'
 _PRETTY_PRINTED = r"(?<![^\r\n])\{[ \t]*+(?:[\r\n]++[ \t][^\r\n]*+)++[\r\n]++\}"
@@ -31,6 +31,7 @@ def recover_events(files: DataFrame, kind: EventKind) -> DataFrame:
 
     ``fault`` is ``pretty_printed``, ``run_together``, ``cut_off`` or ``unfit_fields``. A value
     that the reader accepts is never changed, and one that may have been cut short is never used.
+    Every object of an array line is examined, also those before the point where it is cut off.
     """
     names = [field.json_name for field in kind.fields]
     text = F.col("text")
@@ -56,28 +57,45 @@ def recover_events(files: DataFrame, kind: EventKind) -> DataFrame:
 
 def _damaged_objects(files: DataFrame, kind: EventKind) -> DataFrame:
     """The ``text`` of each object of which the reader has ``known`` less than all fields."""
-    spread_out = files.where(~F.col("hidden")).select(
-        *_ORIGIN,
-        F.explode(F.regexp_extract_all("file_text", F.lit(_PRETTY_PRINTED), 0)).alias("text"),
-        F.lit("pretty_printed").alias("fault"),
-        F.lit(0).alias("known"),
+    line, place = F.col("line"), F.col("place")
+    is_array = line.rlike(r"^[ \t]*+\[")
+    members = F.col("members")
+    in_array = F.concat(members["objects"], F.split(members["rest"], _BETWEEN_OBJECTS))
+    # The reader passes over all that follows a line's first value.
+    is_passed_over = place >= F.size("events")
+    is_broken = (F.size("events") == 1) & F.get("events", 0).isNull()
+    fault = (
+        F.when(is_broken & (is_array | ~is_passed_over), "cut_off")
+        .when(is_passed_over, "run_together")
+        .otherwise("unfit_fields")
     )
-    is_first = F.col("place") == 0
     known = _count_known(*(f"read.{field.json_name}" for field in kind.fields))
-    fault = F.when(~is_first, "run_together").when(F.col("read").isNull(), "cut_off")
     in_lines = (
-        with_line_events(file_lines(files), kind.json_schema)
-        .withColumn("read", F.get("events", 0))
-        .select("*", F.posexplode(F.split("line", _BETWEEN_OBJECTS)).alias("place", "text"))
-        .select(
-            *_ORIGIN,
-            "text",
-            fault.otherwise("unfit_fields").alias("fault"),
-            F.when(is_first, known).otherwise(0).alias("known"),
-        )
+        with_line_events(file_lines(files), kind.fields)
+        .withColumn("members", once(F.when(is_array, array_members(line))))
+        .withColumn("texts", F.when(is_array, in_array).otherwise(F.split(line, _BETWEEN_OBJECTS)))
+        .select("*", F.posexplode("texts").alias("place", "text"))
+        .withColumn("read", F.get("events", place))
+        .select(*_ORIGIN, "text", fault.alias("fault"), known.alias("known"))
         .where((F.col("known") < len(kind.fields)) & F.col("text").rlike(r"^\s*\{"))
     )
-    return stack(spread_out, in_lines)
+    return stack(_pretty_printed(files), in_lines)
+
+
+def _pretty_printed(files: DataFrame) -> DataFrame:
+    """The objects that are spread over several lines, each with the number of its first line."""
+    objects = F.regexp_extract_all("file_text", F.lit(_PRETTY_PRINTED), 0)
+    own_breaks, gap_breaks = (F.regexp_count(name, F.lit(LINE_END)) for name in ("text", "gap"))
+    breaks = F.sum(gap_breaks + own_breaks).over(Window.partitionBy("file_path").orderBy("place"))
+    return (
+        files.where(~F.col("hidden") & F.col("file_text").rlike(_PRETTY_PRINTED))
+        .withColumns({"text": objects, "gap": F.split("file_text", _PRETTY_PRINTED)})
+        .select("*", F.posexplode(F.arrays_zip("text", "gap")).alias("place", "found"))
+        .select("file_path", "folder_date", "place", "found.*")
+        .where(F.col("text").isNotNull())
+        .withColumn("line_no", breaks - own_breaks + 1)
+        .select(*_ORIGIN, "text", F.lit("pretty_printed").alias("fault"), F.lit(0).alias("known"))
+    )
 
 
 def _lenient_value(field: Field) -> Column:

@@ -18,8 +18,9 @@ from tillwatch.plans.report import headline, rankings
 from tillwatch.plans.report.rankings import TOP_N
 from tillwatch.session import map_concurrently
 from tillwatch.sinks.reports import read_report_file, write_report_file
-from tillwatch.sources.folders import read_events, read_events_between
-from tillwatch.storage import Folder
+from tillwatch.sources.folders import read_events_between, read_lines
+from tillwatch.sources.lines import line_events
+from tillwatch.storage import replacing
 
 PRINTED_ROWS = 20
 # Order files are tallied in this many lots. Of those, about ``top_n`` are read a second time.
@@ -74,7 +75,7 @@ class WrittenReport:
 
     spark: SparkSession
     path: str
-    top_n: int
+    top_n: int = TOP_N
 
     def read(self, folder: ReportFolder) -> DataFrame:
         path = f"{self.path}/{folder.name}"
@@ -111,19 +112,19 @@ def run_report(
     """Read both histories, replace the report folders under ``output_path`` and print the tables.
 
     A missing history is an error and an empty one counts 0. Files are listed once, so all tables
-    describe the same events even if more arrive during the run.
+    describe the same events even if more arrive during the run. The folders are replaced only
+    when all have been written.
     """
-    orders = read_events(spark, ORDERS, orders_path)
-    alerts = read_events(spark, ALERTS, alerts_path)
+    orders, alerts = (read_lines(spark, [path]) for path in (orders_path, alerts_path))
     report = WrittenReport(spark, output_path, valid_top_n(top_n))
     with _report_tables(orders, alerts, report.top_n) as tables:
+        with replacing(spark, output_path) as draft:
 
-        def write(folder: ReportFolder) -> None:
-            path = Folder(spark, output_path).vacate(folder.name)
-            order = largest_first(*folder.ranked_by)
-            write_report_file(tables[folder.title], path, folder.file_format, order)
+            def write(folder: ReportFolder) -> None:
+                path, order = f"{draft.path}/{folder.name}", largest_first(*folder.ranked_by)
+                write_report_file(tables[folder.title], path, folder.file_format, order)
 
-        map_concurrently(spark, write, folders)
+            map_concurrently(spark, write, folders)
         _print_table(SUMMARY_JSON.title, tables[SUMMARY_JSON.title])
         for each in RANKING_FOLDERS:
             _print_table(each.title, tables[each.title].orderBy(*largest_first(*each.ranked_by)))
@@ -138,20 +139,21 @@ def summarise_days(
     last_day: datetime.date,
 ) -> DataFrame:
     """The headline figures of the day folders from ``first_day`` to ``last_day``."""
-    orders = read_events_between(spark, ORDERS, orders_path, first_day, last_day)
-    alerts = read_events_between(spark, ALERTS, alerts_path, first_day, last_day)
+    days = first_day, last_day
+    orders = read_events_between(spark, ORDERS, orders_path, *days, ["total", "item_count"])
+    alerts = read_events_between(spark, ALERTS, alerts_path, *days, ["order_id"])
     return headline.headline_figures(orders, alerts)
 
 
 @contextmanager
 def _report_tables(
-    orders: DataFrame, alerts: DataFrame, top_n: int
+    order_lines: DataFrame, alert_lines: DataFrame, top_n: int
 ) -> Iterator[dict[str, DataFrame]]:
     """The four tables by title, cached for as long as they are being written and printed.
 
-    Parsing JSON is most of the work. Alerts are few and are parsed once into a cache. Orders are
-    too many to cache: one pass tallies them per lot of files and notes each lot's largest order,
-    which tells the few lots that can hold the largest of all.
+    Parsing JSON is most of the work, so each history is reduced in one pass, and only counts are
+    cached. Orders are tallied per lot of files. Each lot's largest order is noted too, which tells
+    the few lots that can hold the largest of all.
     """
     with ExitStack() as cleanup:
 
@@ -159,20 +161,44 @@ def _report_tables(
             cleanup.callback(rows.unpersist)
             return rows.persist()
 
-        alerts = cached(alerts.select("order_id", "user_id", "razones"))
-        lots = cached(_tally_lots(orders))
+        alerts = line_events(alert_lines, ALERTS, ["order_id", "user_id", "razones"])
+        orders = line_events(order_lines, ORDERS, ["order_id", "total", "item_count"])
+        counts, lots = cached(_count_alerts(alerts)), cached(_tally_lots(orders))
         # Filled now, or the tables would race to fill them and parse the same files several times.
-        map_concurrently(orders.sparkSession, DataFrame.count, [lots, alerts])
-        contenders = orders.where(_may_rank(lots, top_n))
+        map_concurrently(orders.sparkSession, DataFrame.count, [lots, counts])
+        by_order, by_user, by_reason = (counts.where(F.col("by") == n) for n in range(3))
+        tallies = by_order.selectExpr("count AS alert_rows", "ids AS alerted_ids")
+        users = by_user.selectExpr("id AS userId", "count AS alertCount")
+        reasons = by_reason.select("razon", "count")
+        shown = ["order_id", "user_id", "total", "created_at"]
+        contenders = line_events(order_lines.where(_may_rank(lots, top_n)), ORDERS, shown)
         tables = {
-            SUMMARY_JSON: stack(lots, headline.alert_tallies(alerts)).agg(*headline.figures()),
-            TOP_USERS: rankings.rank_users(rankings.count_user_alerts(alerts), top_n),
+            SUMMARY_JSON: stack(lots, tallies).agg(*headline.figures()),
+            TOP_USERS: rankings.rank_users(users, top_n),
             HIGHEST_TOTALS: rankings.rank_order_totals(contenders, top_n),
-            REASON_FREQUENCY: rankings.count_reasons(alerts),
+            REASON_FREQUENCY: reasons.orderBy(*largest_first(*rankings.REASON_RANKING)),
         }
         yield {folder.title: cached(table.drop("position")) for folder, table in tables.items()}
 
 
+def _count_alerts(alerts: DataFrame) -> DataFrame:
+    """Count alerts ``by`` order (0), user (1) and reason (2) at once.
+
+    The counts by order are only needed in sum, and come as one row with the number of ``ids``.
+    """
+    by = F.col("by")
+    no_reasons = F.array_repeat(F.lit(None).cast("string"), 2)
+    subjects = F.concat(no_reasons, F.coalesce(F.array_compact("razones"), F.array()))
+    return (
+        alerts.select("order_id", "user_id", F.posexplode(subjects).alias("by", "razon"))
+        .withColumns({"id": F.get(F.array("order_id", "user_id"), by), "by": F.least(by, F.lit(2))})
+        .groupBy("by", "id", "razon")
+        .count()
+        .groupBy("by", F.when(by > 0, F.col("id")).alias("id"), "razon")
+        .agg(F.sum("count").alias("count"), F.count("*").alias("ids"))
+    )
+
+
 def _lot() -> Column:
     return F.pmod(F.xxhash64("file_path"), F.lit(FILE_LOTS))
 

@@ -47,7 +47,10 @@ CANDIDATE_COLUMNS = ("order_id", "user_id", "total", "item_count", "created")
 
 @dataclass(frozen=True)
 class HistoryShape:
-    """What to generate. The same shape always gives the same events."""
+    """What to generate. The same shape always gives the same events.
+
+    Counts are raised to 1, and the rate is kept within 0 to 1 with four places.
+    """
 
     orders_count: int = 10_000
     user_count: int = 100
@@ -57,6 +60,11 @@ class HistoryShape:
     days_span: int = 30
     chunk_size: int = CHUNK_SIZE
 
+    def __post_init__(self) -> None:
+        for name in ("orders_count", "user_count", "days_span", "chunk_size"):
+            object.__setattr__(self, name, max(1, getattr(self, name)))
+        object.__setattr__(self, "alert_rate", rate(self.alert_rate, ALERT_RATE))
+
     @classmethod
     def from_settings(
         cls,
@@ -68,19 +76,19 @@ class HistoryShape:
         days_span: object = None,
         chunk_size: object = None,
     ) -> "HistoryShape":
-        """Read settings given as text. Counts are raised to 1 and the rate is kept within 0 to 1.
+        """Read settings given as text.
 
         A missing or unreadable number takes its default, but an unreadable date is an error.
         """
         date_text = str(datetime.date.today() if base_date is None else base_date)
         return cls(
-            orders_count=max(1, whole_number(orders_count, cls.orders_count)),
-            user_count=max(1, whole_number(user_count, cls.user_count)),
+            orders_count=whole_number(orders_count, cls.orders_count),
+            user_count=whole_number(user_count, cls.user_count),
             alert_rate=rate(alert_rate, cls.alert_rate),
             seed=whole_number(seed, cls.seed),
             base_date=datetime.date.fromisoformat(date_text),
-            days_span=max(1, whole_number(days_span, cls.days_span, bits=32)),
-            chunk_size=max(1, whole_number(chunk_size, cls.chunk_size, bits=32)),
+            days_span=whole_number(days_span, cls.days_span, bits=32),
+            chunk_size=whole_number(chunk_size, cls.chunk_size, bits=32),
         )
 
 

@@ -7,20 +7,20 @@ from tillwatch.events import KINDS, EventKind
 from tillwatch.session import map_concurrently
 from tillwatch.sources.files import file_events
 from tillwatch.sources.tables import load_files
-from tillwatch.storage import Folder
+from tillwatch.storage import replacing
 
 
 def build_tables(files: DataFrame, data_dir: str) -> None:
     """Replace the ``_files`` and ``_history`` tables of both kinds with what these files hold."""
     spark = files.sparkSession
-    folder = Folder(spark, data_dir)
+    with replacing(spark, data_dir) as draft:
 
-    def build(kind: EventKind) -> None:
-        own = files.where(F.col("kind") == kind.name).hint("rebalance", "folder_date")
-        texts = own.select("file_path", "modified_at", "file_text")
-        texts.write.parquet(folder.vacate(f"{kind.name}_files.parquet"))
-        events = file_events(load_files(spark, data_dir, kind), kind)
-        typed = events.select(*(field.column for field in kind.fields), "folder_date")
-        typed.write.parquet(folder.vacate(f"{kind.name}_history.parquet"))
+        def build(kind: EventKind) -> None:
+            own = files.where(F.col("kind") == kind.name).hint("rebalance", "folder_date")
+            texts = own.select("file_path", "modified_at", "file_text")
+            texts.write.parquet(f"{draft.path}/{kind.name}_files.parquet")
+            events = file_events(load_files(spark, draft.path, kind), kind)
+            typed = events.select(*kind.table_columns)
+            typed.write.parquet(f"{draft.path}/{kind.name}_history.parquet")
 
-    map_concurrently(spark, build, KINDS)
+        map_concurrently(spark, build, KINDS)

@@ -5,22 +5,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.events import ALERTS, KINDS, ORDERS, EventKind
 from tillwatch.functions.amounts import sum_or_zero
-from tillwatch.operators.small import spread_if_small
 from tillwatch.operators.stacking import stack
-from tillwatch.sources.files import (
-    file_events,
-    file_lines,
-    is_filled,
-    is_intact,
-    parse_line,
-    split_lines,
-)
+from tillwatch.sources.files import file_events, file_lines, split_lines
+from tillwatch.sources.lines import STRING_MARK, is_filled, line_objects, mark_strings
 from tillwatch.sources.tables import load_all_files, load_files
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
 _TYPE_BY_INITIAL = {
-    _STRING_MARK: "string",
+    STRING_MARK: "string",
     "{": "object",
     "[": "array",
     "t": "boolean",
@@ -34,13 +25,12 @@ def take_inventory(files: DataFrame) -> DataFrame:
     visible = ~F.col("hidden")
     lines = F.filter(split_lines("file_text"), is_filled)
     event_rows = F.aggregate(
-        F.transform(lines, lambda line: parse_line(line, "orderId bigint")),
+        lines,
         F.lit(0),
-        lambda rows, events: rows + F.when(is_intact(events), F.size(events)).otherwise(1),
+        lambda rows, line: rows + F.coalesce(F.array_size(line_objects(line)), F.lit(1)),
     )
     return (
-        spread_if_small(files)
-        .withColumn("event_rows", F.when(visible, event_rows))
+        files.withColumn("event_rows", F.when(visible, event_rows))
         .groupBy("kind", "prefix", "folder_date")
         .agg(
             F.count_if("hidden").alias("hidden_files"),
@@ -99,7 +89,7 @@ def find_json_fields(files: DataFrame) -> DataFrame:
         .where(~is_repeated)
         .groupBy(
             "kind",
-            F.substr("name", F.lit(len(_STRING_MARK) + 1)).alias("field_name"),
+            F.substr("name", F.lit(len(STRING_MARK) + 1)).alias("field_name"),
             _json_type(F.substring("initials", place + 1, 1)).alias("json_type"),
         )
         .agg(
@@ -112,16 +102,14 @@ def find_json_fields(files: DataFrame) -> DataFrame:
 
 
 def _json_objects(lines: DataFrame) -> DataFrame:
-    """Each object as a map of texts. Strings get a mark first, or "7" and 7 would look alike."""
-    marked = F.regexp_replace("line", _JSON_STRING, f'"{_STRING_MARK}$1"')
+    """Each object as a map of texts, in which names and strings start with a mark."""
     objects = F.when(
         F.btrim("line", F.lit(" \t")).startswith("["),
         F.from_json("line", "array<map<string,string>>"),
     ).otherwise(F.array(F.from_json("line", "map<string,string>")))
-    intact_objects = F.when(is_intact(F.col("objects")), F.col("objects"))
+    intact_objects = F.when(F.forall("objects", lambda each: each.isNotNull()), F.col("objects"))
     return (
-        spread_if_small(lines)
-        .withColumn("line", marked)
+        lines.withColumn("line", mark_strings("line"))
         .withColumn("objects", objects)
         .select("kind", "folder_date", F.explode(intact_objects).alias("object"))
     )

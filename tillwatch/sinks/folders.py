@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.events import EventKind
+from tillwatch.events import KINDS, EventKind
 from tillwatch.functions.layout import (
     CHUNK_SIZE,
     DAY_COLUMNS,
@@ -14,14 +14,8 @@ from tillwatch.functions.layout import (
     date_of_path,
     day_columns,
 )
-from tillwatch.operators.small import spread_if_small
 from tillwatch.session import map_concurrently
-from tillwatch.storage import Folder
-
-
-def by_day_folder(events: DataFrame, kind: EventKind) -> DataFrame:
-    """Events in their stored form, with the partition columns of their ``folder_date``."""
-    return events.select(*kind.stored_fields(), *day_columns("folder_date"))
+from tillwatch.storage import Folder, replacing, unique_name
 
 
 def write_events(
@@ -29,11 +23,14 @@ def write_events(
 ) -> None:
     """Write events as a new history, each under its ``folder_date``.
 
-    A small history is gathered by day, or every task would write many tiny files. The tasks of a
-    large one fill files by themselves, so it needs no shuffle and a busy day stays spread out.
+    Rows are gathered by day, or every task would write into every folder. Spark splits a busy day
+    among several tasks.
     """
     (
-        by_day_folder(spread_if_small(events, "folder_date"), kind)
+        events.select(*kind.stored_fields(), "folder_date")
+        .hint("rebalance", "folder_date")
+        .select("*", *day_columns("folder_date"))
+        .drop("folder_date")
         .write.options(**JSON_WRITE_OPTIONS, maxRecordsPerFile=chunk_size)
         .partitionBy(*DAY_COLUMNS)
         .json(path)
@@ -47,11 +44,43 @@ def write_bulk_history(
     chunk_size: int = CHUNK_SIZE,
 ) -> dict[EventKind, str]:
     """Replace ``orders-bulk`` and ``alerts-bulk`` under a root, and return their paths."""
-    paths = {kind: Folder(spark, root).vacate(kind.bulk_prefix) for kind in events}
-    map_concurrently(
-        spark, lambda kind: write_events(events[kind], kind, paths[kind], chunk_size), events
-    )
-    return paths
+    with replacing(spark, root) as draft:
+
+        def write(kind: EventKind) -> None:
+            write_events(events[kind], kind, f"{draft.path}/{kind.bulk_prefix}", chunk_size)
+
+        map_concurrently(spark, write, events)
+    return {kind: f"{root.rstrip('/')}/{kind.bulk_prefix}" for kind in events}
+
+
+def append_events_once(events: DataFrame, kind: EventKind, path: str, staging_path: str) -> None:
+    """Add events to a history exactly once per ``staging_path``, however often this is called.
+
+    The files are written aside and marked as complete, and only then moved in. A later call moves
+    what an interrupted one has left. The history gets nothing but data files, so its readers and
+    other writers need not know of this.
+    """
+    history, staging = (Folder(events.sparkSession, each) for each in (path, staging_path))
+    if not staging.names("complete"):
+        attempt = unique_name("attempt")
+        write_events(events, kind, f"{staging.path}/{attempt}")
+        staging.touch(f"complete/{attempt}")
+    (attempt,) = staging.names("complete")
+    # Spark's file names hold an id of the write, so they cannot clash with those in the history.
+    for file in staging.files(attempt):
+        staging.rename(file, file.removeprefix(f"{attempt}/"), into=history)
+
+
+def adopt_prefixes(folder: Folder, written: str, root: str) -> None:
+    """Move the ``kind=/prefix=`` folders that Spark has written to ``root``, as plain prefixes."""
+    folder.create(root)
+    for kind in KINDS:
+        history = f"{written}/kind={kind.name}"
+        for name in folder.names(history):
+            prefix = name.removeprefix("prefix=")
+            if prefix in (".", "..") or folder.exists(f"{root}/{prefix}"):
+                prefix = f"{kind.name}-{prefix}"
+            folder.rename(f"{history}/{name}", f"{root}/{prefix}")
 
 
 def count_written_lines(spark: SparkSession, path: str, levels: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +125,8 @@ def unpack_files(files: DataFrame, root: str, keep_prefixes: bool = False) -> Un
     """
     folder = ["kind", "prefix"] if keep_prefixes else ["kind"]
     (
-        spread_if_small(files.where(~F.col("hidden")), *folder, "folder_date")
+        files.where(~F.col("hidden"))
+        .hint("rebalance", *folder, "folder_date")
         .select(*folder, *day_columns("folder_date"), "file_text")
         .write.mode("append")
         .partitionBy(*folder, *DAY_COLUMNS)

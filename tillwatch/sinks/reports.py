@@ -15,9 +15,9 @@ _OPTIONS = {
 def write_report_file(
     table: DataFrame, path: str, file_format: str, order: Sequence[Column] = ()
 ) -> None:
-    """Write a finished table into a new folder as a single file, its rows in ``order``."""
+    """Write a table that is already sorted by ``order`` into a new folder, as a single file."""
     rows = table.coalesce(1)
-    # Coalescing cached partitions does not promise to keep their order, so the sort comes after.
+    # Coalescing may take the sorted partitions out of turn, so the writing task merges them again.
     rows = rows.sortWithinPartitions(*order) if order else rows
     rows.write.options(**_OPTIONS[file_format]).format(file_format).save(path)
 

@@ -1,35 +1,48 @@
 """A Parquet table that jobs can update safely however often they are stopped and restarted."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+import json
+from collections import deque
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillwatch.storage import Folder, unique_name
+from tillwatch.storage import Folder, LoopState, unique_name
 
 REMOVED = "_removed"
-MAX_CHANGE_FOLDERS = 64
+# Of a table without a key, a partition is rewritten only when it lies in so many pieces.
+MAX_PIECES = 16
+# A reader may lag so many versions behind a running job before its files are removed.
+KEPT_VERSIONS = 8
 
 # Markers are kept in subfolders, so that finding the newest stays quick in a long-lived table.
 _MARKERS_PER_SHELF = 256
-_VERSION = "_version"
-_BOOKKEEPING = (StructField(REMOVED, BooleanType()), StructField(_VERSION, LongType()))
+_PART = "_part"
+_LISTING = "_listing.json"
 
+# For each partition, the version folders that hold its rows.
+Listing = dict[int, list[str]]
 
-class _Commit(NamedTuple):
-    version: int
-    folder: str
+
+def id_ranges(column: str, ids_per_range: int = 1 << 22, partitions: int = 1 << 14) -> Column:
+    """Partitions of consecutive ids. As ids rise with time, a batch of events touches few."""
+    number = F.shiftright(F.coalesce(column, F.lit(0)), ids_per_range.bit_length() - 1)
+    return F.pmod(number, F.lit(partitions))
+
+
+def day_partitions(date: Column | str = "folder_date") -> Column:
+    """One partition per day. Rows without a date share that of 1970-01-01."""
+    return F.coalesce(F.unix_date(date), F.lit(0))
 
 
 class VersionedTable:
-    """A table stored as one Parquet folder per numbered update.
+    """A partitioned table of which an update reads and writes only the partitions it touches.
 
-    An update writes only the rows that changed, so its cost follows the size of the change. It
-    counts once its marker exists in ``_commits``: a stopped write is never seen, and an update
-    whose version is already there is skipped. Readers get the newest row of each ``key``; a
-    table without a key only grows. The table never removes files and expects a single writer.
+    Each update is a new folder with those partitions and a listing of where all are. It counts
+    once its marker exists in ``_commits``: a stopped write is never seen, and an update whose
+    version is already there is skipped. A table without a ``key`` only grows. It expects a single
+    writer, which removes no files but superseded ones that it wrote itself.
     """
 
     def __init__(
@@ -38,96 +51,107 @@ class VersionedTable:
         path: str,
         key: Sequence[str] = (),
         schema: StructType | str | None = None,
+        partition: Column | None = None,
     ):
-        """With a ``schema``, the table can be read before its first update."""
+        """With a ``schema``, the table can be read before its first update.
+
+        ``partition`` gives each row a whole number. Without it the table is one partition, which
+        suits only those with a row per day or hour.
+        """
         self.path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = spark
         self._key = list(key)
-        self._markers = Folder(spark, f"{path}/_commits")
+        self._partition = (F.lit(0) if partition is None else partition).cast("bigint")
+        self._folder = Folder(spark, path)
+        self._changes = LoopState(spark)
+        self._own_pieces: set[str] = set()
+        self._superseded: deque[set[str]] = deque()
 
     @property
     def version(self) -> int:
         """The number of the last update, -1 before the first."""
-        return max((commit.version for commit in self._live_commits()), default=-1)
+        newest = self._newest_folder()
+        return int(newest.partition("-")[0]) if newest else -1
 
     def exists(self) -> bool:
         return self.version >= 0
 
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        return {part for (part,) in rows.select(self._partition).distinct().collect()}
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of the whole table or of some partitions."""
+        listing = self._listing()
+        if self._schema is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        pieces = _pieces(listing, listing if partitions is None else partitions)
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.format("parquet").load([f"{self.path}/{piece}" for piece in sorted(pieces)])
+
     def update(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Add rows, replacing those with the same key; a true ``REMOVED`` column drops the key.
+        """Add rows, replacing those of the same key and partition.
 
-        Returns whether anything was written, which is not so if the version is already stored.
+        A row with a true ``REMOVED`` column only drops its key. Returns whether anything was
+        written, which is not so if the version is already stored.
         """
-        written = self._write_once(rows, version, whole=False)
-        if len(self._live_commits()) > MAX_CHANGE_FOLDERS:
-            self.compact()
-        return written
+        if version is not None and version <= self.version:
+            return False
+        listing = self._listing()
+        self._schema = self._schema or rows.drop(REMOVED).schema
+        if not self._key:
+            scattered = {part for part, folders in listing.items() if len(folders) >= MAX_PIECES}
+            self._commit(self.read(scattered).unionByName(rows), scattered, version)
+            return True
+        changes = self._changes.save(rows)
+        touched = self.partitions_of(changes)
+        same_key = [F.expr(f"stored.{name} <=> changed.{name}") for name in self._key]
+        kept = self.read(touched).alias("stored").join(changes.alias("changed"), same_key, "anti")
+        added = changes.where(~F.col(REMOVED)) if REMOVED in rows.columns else changes
+        self._commit(kept.unionByName(added.drop(REMOVED)), touched, version)
+        return True
 
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
         """Make these rows the whole table, unless the version is already stored."""
-        return self._write_once(rows, version, whole=True)
-
-    def compact(self) -> None:
-        """Fold all updates into one folder, so that readers need not merge them any more."""
-        self._write(self.read(), self.version, whole=True)
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. The bulk of the table is only checked against the changed keys.
-
-        ``where`` is applied before versions are merged so that it reaches the Parquet scan. If it
-        holds for one version of a row, it must hold for all later ones.
-        """
-        commits = self._live_commits()
-        if self._key and len(commits) > 1:
-            base, changes = self._scan(commits[:1], where), self._scan(commits[1:], where)
-            same_key = [base[name].eqNullSafe(changes[name]) for name in self._key]
-            newest = self._newest(changes) if len(commits) > 2 else changes
-            rows = base.join(changes, same_key, "anti").unionByName(newest)
-        else:
-            rows = self._scan(commits, where)
-        return rows.where(~F.col(REMOVED)).drop(_VERSION, REMOVED)
-
-    def read_unmerged(self, where: Column | None = None) -> DataFrame:
-        """The current rows and some replaced or removed ones, which saves merging the versions."""
-        return self._scan(self._live_commits(), where).drop(_VERSION, REMOVED)
-
-    def _scan(self, commits: Sequence[_Commit], where: Column | None) -> DataFrame:
-        reader = self._spark.read.format("parquet")
-        if self._schema:
-            reader = reader.schema(StructType([*self._schema, *_BOOKKEEPING]))
-        elif not commits:
-            raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        rows = reader.load([f"{self.path}/{commit.folder}" for commit in commits])
-        return rows if where is None else rows.where(where)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
-        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-    def _write_once(self, rows: DataFrame, version: int | None, whole: bool) -> bool:
-        stored = self.version
-        if version is not None and version <= stored:
+        if version is not None and version <= self.version:
             return False
-        self._write(rows, stored + 1 if version is None else version, whole)
+        self._schema = self._schema or rows.schema
+        self._commit(rows, set(self._listing()), version)
         return True
 
-    def _write(self, rows: DataFrame, version: int, whole: bool) -> None:
-        folder = unique_name(f"{version:010}-{'whole' if whole else 'change'}")
-        self._schema = self._schema or rows.drop(REMOVED).schema
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        rows = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
-        rows.write.parquet(f"{self.path}/{folder}")
-        self._markers.touch(f"{version // _MARKERS_PER_SHELF:010}/{folder}")
-
-    def _live_commits(self) -> list[_Commit]:
-        """The last commit that holds the whole table, and the changes since."""
-        live = []
-        for shelf in reversed(self._markers.names()):
-            for folder in reversed(self._markers.names(shelf)):
-                version, scope, _ = folder.split("-")
-                live.insert(0, _Commit(int(version), folder))
-                if scope == "whole":
-                    return live
-        return live
+    def _commit(self, rows: DataFrame, replaced: set[int], version: int | None) -> None:
+        version = self.version + 1 if version is None else version
+        folder, before = unique_name(f"{version:010}"), self._listing()
+        by_part = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        by_part.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        names = [name for name in self._folder.names(folder) if name.startswith(f"{_PART}=")]
+        listing = {part: folders for part, folders in before.items() if part not in replaced}
+        for part in (int(name.partition("=")[2]) for name in names):
+            listing[part] = [*listing.get(part, ()), folder]
+        contents = {"schema": self._schema.jsonValue(), "partitions": listing}
+        self._folder.write(f"{folder}/{_LISTING}", json.dumps(contents).encode())
+        self._folder.touch(f"_commits/{version // _MARKERS_PER_SHELF:010}/{folder}")
+
+        self._own_pieces |= {f"{folder}/{name}" for name in names}
+        self._superseded.append(_pieces(before, replaced) & self._own_pieces)
+        if len(self._superseded) > KEPT_VERSIONS:
+            for piece in self._superseded.popleft():
+                self._own_pieces.remove(piece)
+                self._folder.discard_own(piece)
+
+    def _newest_folder(self) -> str | None:
+        for shelf in reversed(self._folder.names("_commits")):
+            if markers := self._folder.names(f"_commits/{shelf}"):
+                return markers[-1]
+        return None
+
+    def _listing(self) -> Listing:
+        if not (newest := self._newest_folder()):
+            return {}
+        contents = json.loads(self._folder.read(f"{newest}/{_LISTING}"))
+        self._schema = self._schema or StructType.fromJson(contents["schema"])
+        return {int(part): folders for part, folders in contents["partitions"].items()}
+
+
+def _pieces(listing: Listing, partitions: Iterable[int]) -> set[str]:
+    return {f"{folder}/{_PART}={part}" for part in partitions for folder in listing.get(part, ())}

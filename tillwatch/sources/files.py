@@ -2,20 +2,23 @@
 
 A *file row* holds ``file_path`` (starting at the prefix), ``modified_at`` and the whole
 ``file_text``, plus what the path says: ``kind``, ``prefix``, ``folder_date`` and ``hidden``.
-Lines are parsed by the rules by which Spark's JSON reader parses the same files in folders.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import KINDS, EventKind
-from tillwatch.functions.evaluation import once
-from tillwatch.functions.layout import JSON_READ_OPTIONS, date_of_path, is_hidden, prefix_of_path
-from tillwatch.operators.small import spread_if_small
+from tillwatch.functions.layout import date_of_path, is_hidden, prefix_of_path
 from tillwatch.operators.stacking import stack
+from tillwatch.sources.lines import is_filled, line_events
 from tillwatch.storage import Folder
 
 FILE_SCHEMA = "file_path string, modified_at timestamp, file_text string"
+LINE_ORIGIN = ("file_path", "line_no", "prefix", "folder_date")
+LINE_END = r"\r\n?|\n"
+
+# An encoding in which every byte is one character.
+_BYTEWISE = "ISO-8859-1"
 
 
 def describe_files(files: DataFrame, kind: EventKind) -> DataFrame:
@@ -56,16 +59,26 @@ def files_of(files: DataFrame, kind: EventKind) -> DataFrame:
     return files.where(F.col("kind") == kind.name)
 
 
-def split_lines(text: Column | str) -> Column:
-    """The lines of a text, blank ones included. Lines end at LF, CRLF or CR."""
-    # Splitting at a single character needs no regular expression, and is five times as fast.
-    has_returns = F.contains(text, F.lit("\r"))
-    return F.when(has_returns, F.split(text, r"\r\n?|\n")).otherwise(F.split(text, "\n"))
+def split_lines(column: str) -> Column:
+    """The lines of a text, byte for byte and blank ones included. They end at LF, CRLF or CR."""
+    text = F.col(column)
+    # Splitting decodes the text, which would replace any bytes that are not valid UTF-8.
+    undecoded = F.transform(
+        F.split(F.decode(text.cast("binary"), _BYTEWISE), LINE_END),
+        lambda line: F.encode(line, _BYTEWISE).cast("string"),
+    )
+    return (
+        F.when(~F.is_valid_utf8(text), undecoded)
+        .when(text.contains("\r"), F.split(text, LINE_END))
+        # Splitting at a single character needs no regular expression, and is five times as fast.
+        .otherwise(F.split(text, "\n"))
+    )
 
 
-def is_filled(line: Column) -> Column:
-    """Whether a line holds more than spaces and tabs."""
-    return line.rlike(r"[^ \t]")
+def line_lengths(column: str) -> Column:
+    """The bytes of each non-blank line of a text, counted without decoding it as UTF-8."""
+    lines = F.split(F.decode(F.col(column).cast("binary"), _BYTEWISE), LINE_END)
+    return F.transform(F.filter(lines, is_filled), lambda line: F.length(line))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -80,38 +93,6 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_line(line: Column | str, json_schema: str) -> Column:
-    """The first JSON value of a line as an array of structs. Check it with ``is_intact``."""
-    return F.from_json(line, f"array<struct<{json_schema}>>", JSON_READ_OPTIONS)
-
-
-def is_intact(parsed: Column) -> Column:
-    """Whether a parsed line was an object or an array of objects."""
-    return F.forall(parsed, lambda event: event.isNotNull())
-
-
-def with_line_events(lines: DataFrame, json_schema: str) -> DataFrame:
-    """Add ``events``, the array of structs that each line holds.
-
-    An object is one event and an array of objects is one each. Any other line is broken and
-    counts as one null event.
-    """
-    parsed = F.col("events")
-    events = F.when(is_intact(parsed), parsed).otherwise(F.array(F.lit(None)))
-    return (
-        spread_if_small(lines)
-        .withColumn("events", parse_line("line", json_schema))
-        .withColumn("events", once(events))
-    )
-
-
 def file_events(files: DataFrame, kind: EventKind) -> DataFrame:
     """The event rows in the files of one kind, each with its ``file_path`` and ``line_no``."""
-    lines = file_lines(files_of(files, kind))
-    return line_events(with_line_events(lines, kind.json_schema), kind)
-
-
-def line_events(lines: DataFrame, kind: EventKind) -> DataFrame:
-    """Spread parsed lines into event rows."""
-    origin = ["file_path", "line_no", "prefix", "folder_date"]
-    return kind.from_json_names(lines.select(*origin, F.inline("events")))
+    return line_events(file_lines(files_of(files, kind)).select(*LINE_ORIGIN, "line"), kind)

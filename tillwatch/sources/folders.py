@@ -1,29 +1,31 @@
 """Event rows from ``year=/month=/day=`` folders of JSON lines, local or in an object store.
 
 The schemas are fixed and no content fails a read: an unfit value nulls its own field, and a
-broken line becomes a row of nulls, which reports count like any other. Rows that are read as a
-batch also hold their ``file_path``; a filter on it skips whole files.
+broken line becomes a row of nulls, which reports count like any other. Files outside day folders
+are read too, with a null ``folder_date``. Rows that are read as a batch also hold their
+``file_path``; a filter on it skips whole files.
 """
 
 import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import EventKind
-from tillwatch.functions.layout import (
-    DAY_COLUMNS,
-    JSON_READ_OPTIONS,
-    date_of_day_columns,
-    date_of_path,
-    day_folder_name,
-)
+from tillwatch.functions.layout import date_of_path, day_folder_name
+from tillwatch.sources.lines import is_filled, line_events
 from tillwatch.storage import Folder
 
 
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every non-blank ``line`` under some paths, with its ``folder_date`` and ``file_path``."""
+    return _lines(spark.read.format("text").option("recursiveFileLookup", True).load(list(paths)))
+
+
 def read_events(spark: SparkSession, kind: EventKind, path: str) -> DataFrame:
     """All events under a path. A missing path is an error; an empty one gives no rows."""
-    return _as_events(_reader(spark, kind).json(path), kind)
+    return line_events(read_lines(spark, [path]), kind)
 
 
 def read_events_between(
@@ -32,6 +34,7 @@ def read_events_between(
     path: str,
     first_day: datetime.date,
     last_day: datetime.date,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """The events in a range of day folders, ends included. Other folders are not even listed."""
     root = Folder(spark, path)
@@ -40,33 +43,24 @@ def read_events_between(
     offsets = range((last_day - first_day).days + 1)
     names = (day_folder_name(first_day + datetime.timedelta(days=offset)) for offset in offsets)
     folders = [f"{root.path}/{name}" for name in names if root.exists(name)]
-    reader = _reader(spark, kind).option("basePath", path)
-    return _as_events(reader.format("json").load(folders), kind)
+    return line_events(read_lines(spark, folders), kind, columns)
 
 
 def stream_events(
     spark: SparkSession, kind: EventKind, path: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The events under a path as a stream, including files that turn up late in old folders."""
-    reader = spark.readStream.schema(kind.json_schema).options(
-        **JSON_READ_OPTIONS,
+    reader = spark.readStream.options(
         recursiveFileLookup=True,
         # By default Spark ignores a file that looks a week older than the newest it has seen.
         maxFileAge="36500d",
     )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    rows = reader.json(path).withColumn("folder_date", date_of_path("_metadata.file_path"))
-    return kind.from_json_names(rows)
-
-
-def _reader(spark: SparkSession, kind: EventKind) -> DataFrameReader:
-    return spark.read.schema(kind.json_schema).options(**JSON_READ_OPTIONS)
+    return line_events(_lines(reader.text(path)).drop("file_path"), kind)
 
 
-def _as_events(rows: DataFrame, kind: EventKind) -> DataFrame:
-    in_day_folders = set(DAY_COLUMNS) <= set(rows.columns)
-    folder_date = date_of_day_columns() if in_day_folders else F.lit(None).cast("date")
-    names = [field.json_name for field in kind.fields]
-    origin = [folder_date.alias("folder_date"), F.col("_metadata.file_path")]
-    return kind.from_json_names(rows.select(*names, *origin))
+def _lines(text: DataFrame) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    lines = text.select(F.col("value").alias("line"), date_of_path(path).alias("folder_date"), path)
+    return lines.where(is_filled(F.col("line")))

@@ -5,12 +5,12 @@ import datetime
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-REPLACED_FOLDER = "_replaced"
 
 
 class Folder:
@@ -29,10 +29,6 @@ class Folder:
         """The path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._locate()).toString()
 
-    @property
-    def is_local(self) -> bool:
-        return self._files.getUri().getScheme() == "file"
-
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
@@ -53,20 +49,64 @@ class Folder:
         with contextlib.closing(self._files.create(self._locate(name), False)) as file:
             file.write(content)
 
-    def rename(self, name: str, new_name: str) -> None:
-        if not self._files.rename(self._locate(name), self._locate(new_name)):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
-
-    def vacate(self, name: str) -> str:
-        """Free a name for new output and return its path.
-
-        Earlier output is never deleted. It moves to ``_replaced``, which readers skip.
-        """
-        if self.exists(name):
-            now = datetime.datetime.now(datetime.UTC)
-            self.create(REPLACED_FOLDER)
-            self.rename(name, unique_name(f"{REPLACED_FOLDER}/{name}-{now:%Y%m%dT%H%M%S}"))
-        return f"{self.path}/{name}"
+    def read(self, name: str) -> bytes:
+        """The whole content of a small file."""
+        with contextlib.closing(self._files.open(self._locate(name))) as file:
+            return bytes(file.readAllBytes())
+
+    def files(self, name: str = "") -> list[str]:
+        """The paths, from this folder on, of the data files at any depth below a subfolder."""
+        found = []
+        for entry in self._files.listStatus(self._locate(name)) if self.exists(name) else []:
+            inner = f"{name}/{entry.getPath().getName()}".lstrip("/")
+            if entry.isDirectory():
+                found += self.files(inner)
+            elif not inner.rpartition("/")[2].startswith(("_", ".")):
+                found.append(inner)
+        return sorted(found)
+
+    def rename(self, name: str, new_name: str, into: "Folder | None" = None) -> None:
+        """Move an entry to a free name, here or in another folder of the same file system."""
+        target = (into or self)._locate(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._locate(name), target):
+            raise OSError(f"could not move {name} in {self.path} to {target.toString()}")
+
+    def discard_own(self, name: str) -> None:
+        """Remove a subfolder. Only for one that the caller has made, under a unique name."""
+        self._files.delete(self._locate(name), True)
+
+
+@contextlib.contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[Folder]:
+    """Give a draft folder, whose entries replace those of the same names under ``path`` at the end.
+
+    If the block or the swap fails, the earlier output stays in place. It is never deleted: once
+    replaced, it lies in ``replaced_path``, outside the output.
+    """
+    output, name = Folder(spark, path), unique_name("_draft")
+    draft = Folder(spark, f"{output.path}/{name}/new")
+    now = datetime.datetime.now(datetime.UTC)
+    attic = Folder(spark, unique_name(f"{replaced_path(spark, path)}/{now:%Y%m%dT%H%M%S}"))
+    try:
+        yield draft
+        with contextlib.ExitStack() as undo:
+            for entry in draft.names():
+                if output.exists(entry):
+                    output.rename(entry, entry, into=attic)
+                    undo.callback(attic.rename, entry, entry, into=output)
+                draft.rename(entry, entry, into=output)
+                undo.callback(output.rename, entry, entry, into=draft)
+            undo.pop_all()
+    finally:
+        output.discard_own(name)
+
+
+def replaced_path(spark: SparkSession, path: str) -> str:
+    """Where replaced output is kept: beside its folder, under a name that readers skip."""
+    folder = Folder(spark, Folder(spark, path).uri)._locate()
+    parent = folder.getParent() or folder
+    return f"{parent.toString().rstrip('/')}/_replaced-{folder.getName().replace('=', '-')}"
 
 
 def unique_name(label: str) -> str:
@@ -111,7 +151,7 @@ class LoopState:
     def save(self, rows: DataFrame) -> DataFrame:
         """Store the next state. The one returned before must not be used afterwards."""
         saved = _write_and_read(rows, f"{self._folder.path}/{self._step + 1}")
-        self._folder._files.delete(self._folder._locate(str(self._step)), True)
+        self._folder.discard_own(str(self._step))
         self._step += 1
         return saved
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import ALERTS
-from tillwatch.functions.layout import CHUNK_SIZE, DAY_COLUMNS, JSON_WRITE_OPTIONS
 from tillwatch.functions.reasons import rule_reasons
 from tillwatch.functions.times import encode_time_array, utc_date
-from tillwatch.sinks.folders import by_day_folder
+from tillwatch.sinks.folders import append_events_once
+from tillwatch.sinks.table import id_ranges
 from tillwatch.sources.folders import read_events
 from tillwatch.sources.tables import load_alerts, load_orders
-from tillwatch.storage import scratch_path
+from tillwatch.storage import Folder, scratch_path
 from tillwatch.streaming.job import StreamJob, first_copies, store_updates
 from tillwatch.streaming.replay import Replay
 
@@ -21,12 +21,17 @@ _ORDER_COLUMNS = ("order_id", "user_id", "total", "item_count", "created", "fold
 def pass_on_alerts(alerts: DataFrame, path: str) -> StreamJob:
     """Append each distinct alert to a table the first time it is seen."""
     known = alerts.select(*_ALERT_COLUMNS).dropna(subset=["order_id", "detected"])
-    return store_updates(first_copies(known), key=(), path=path)
+    return store_updates(first_copies(known), (), path, id_ranges("order_id"))
 
 
-def raise_alerts(orders: DataFrame, path: str) -> StreamJob:
-    """Append an alert to ``path/alerts`` for every order row that meets a rule, under its day."""
-    spark, history_path = orders.sparkSession, f"{path}/{ALERTS.live_prefix}"
+def raise_alerts(orders: DataFrame, path: str, history_path: str | None = None) -> StreamJob:
+    """Append an alert for every order row that meets a rule, under the order's day.
+
+    The history, by default ``path/alerts``, may hold other alerts already and have other writers.
+    It must be on the same file system as ``path``.
+    """
+    spark, history_path = orders.sparkSession, history_path or f"{path}/{ALERTS.live_prefix}"
+    Folder(spark, history_path).create()
     alerts = (
         orders.withColumn("razones", rule_reasons(F.col("total"), F.col("item_count")))
         .where(F.size("razones") > 0)
@@ -39,12 +44,11 @@ def raise_alerts(orders: DataFrame, path: str) -> StreamJob:
             }
         )
     )
-    writer = (
-        by_day_folder(alerts, ALERTS)
-        .writeStream.format("json")
-        .options(**JSON_WRITE_OPTIONS, maxRecordsPerFile=CHUNK_SIZE, path=history_path)
-        .partitionBy(*DAY_COLUMNS)
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_events_once(batch, ALERTS, history_path, f"{path}/batches/{batch_id}")
+
+    writer = alerts.writeStream.foreachBatch(append)
     return StreamJob(spark, path, writer, lambda: read_events(spark, ALERTS, history_path))
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import amount_sum, sum_or_zero
-from tillwatch.functions.times import DAY, HOUR, period_start, plus_seconds
+from tillwatch.functions.times import DAY, HOUR, period_start, plus_seconds, utc_date
 from tillwatch.operators.stacking import stack
 from tillwatch.plans.report import headline
 from tillwatch.plans.report.rankings import TOP_N, count_user_alerts, rank_users
-from tillwatch.sinks.table import VersionedTable
+from tillwatch.sinks.table import VersionedTable, day_partitions
 from tillwatch.sources.tables import load_alerts, load_orders
 from tillwatch.storage import scratch_path
 from tillwatch.streaming.job import StreamJob, first_copies, store_batches, store_updates
@@ -82,7 +82,8 @@ def track_reasons(
         .agg(F.count("*").alias("occurrences"))
         .select(F.col("window.start").alias("window_start"), "razon", "occurrences")
     )
-    return store_updates(counts, ["window_start", "razon"], path)
+    by_day = day_partitions(utc_date("window_start"))
+    return store_updates(counts, ["window_start", "razon"], path, by_day)
 
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:

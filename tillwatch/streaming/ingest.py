@@ -12,7 +12,7 @@ from tillwatch.sinks.folders import UnpackedFiles, unpack_files
 from tillwatch.sources.folders import stream_events
 from tillwatch.sources.tables import load_all_files
 from tillwatch.storage import scratch_path
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import StreamJob, streaming_session
 from tillwatch.streaming.replay import DELIVERIES
 
 
@@ -25,7 +25,7 @@ def ingest_history(
 ) -> StreamJob:
     """Append every file's event rows, exactly once, to a Parquet table partitioned by day."""
     table = f"{path}/table"
-    events = stream_events(spark, kind, history_path, max_files_per_batch)
+    events = stream_events(streaming_session(spark), kind, history_path, max_files_per_batch)
     writer = events.writeStream.format("parquet").partitionBy("folder_date").options(path=table)
     reader = spark.read.schema(events.schema)
     return StreamJob(spark, path, writer, lambda: reader.parquet(table))

@@ -1,30 +1,27 @@
 """What all streaming jobs share: checkpoints, state settings and sinks that survive a restart."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import functools
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.sinks.table import VersionedTable
-from tillwatch.storage import Folder
 
 # Without watermarks state grows with the keys, so it is kept on disk instead of the heap, and a
-# batch uploads only its changes. Times are stored in a form that Parquet can skip files by.
+# batch uploads only its changes.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-# Hadoop's local file system keeps checksums already, and through Spark's default checkpoint
-# manager it starts several processes for every rename.
-LOCAL_DISK_DEFAULTS = {
+# For a session without a cluster. Hadoop's local file system keeps checksums already, and through
+# Spark's default checkpoint manager it starts several processes for every rename.
+SINGLE_PROCESS_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
@@ -32,7 +29,26 @@ LOCAL_DISK_DEFAULTS = {
     ),
 }
 
-_STARTING = Lock()
+
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A session to read streams in: this one's settings, and the defaults where it has none.
+
+    The given session is left as it is, since other threads may be planning queries in it.
+    """
+    context, settings = spark.sparkContext, dict(STREAM_DEFAULTS)
+    if context.master.partition("[")[0] == "local":
+        # Every shuffle partition gets a state store, and one process needs one per core.
+        settings |= SINGLE_PROCESS_DEFAULTS
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return _session_with(spark, frozenset((settings | spark.conf.getAll).items()))
+
+
+@functools.lru_cache(maxsize=8)
+def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
 
 
 @dataclass(frozen=True)
@@ -48,13 +64,7 @@ class StreamJob:
         """Resume from the checkpoint: every ``interval``, or until all that has arrived is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        defaults = dict(STREAM_DEFAULTS)
-        if Folder(self.spark, self.path).is_local:
-            # Every shuffle partition gets a state store, and one machine needs one per core.
-            cores = self.spark.sparkContext.defaultParallelism
-            defaults |= LOCAL_DISK_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
-        with _unless_set(self.spark, defaults):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process all that has arrived, then stop."""
@@ -82,9 +92,11 @@ def store_batches(
     return StreamJob(stream.sparkSession, path, writer, result or table.read)
 
 
-def store_updates(updates: DataFrame, key: Sequence[str], path: str) -> StreamJob:
-    """Keep a streaming aggregation in a table. Each batch writes only the groups it changed."""
-    table = VersionedTable(updates.sparkSession, f"{path}/table", key, updates.schema)
+def store_updates(
+    updates: DataFrame, key: Sequence[str], path: str, partition: Column | None = None
+) -> StreamJob:
+    """Keep a streaming aggregation in a table. A batch writes only the partitions it changes."""
+    table = VersionedTable(updates.sparkSession, f"{path}/table", key, updates.schema, partition)
     return store_batches(updates, "update", path, table, table.update)
 
 
@@ -101,17 +113,3 @@ def first_copies(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need to hold only that long."""
-    with _STARTING:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import MINUTE, period_number, seconds_between
 from tillwatch.operators.stacking import stack
 from tillwatch.plans.orders import CURRENT_ORDER_COLUMNS, latest_versions
-from tillwatch.sinks.table import REMOVED, VersionedTable
+from tillwatch.sinks.table import REMOVED, VersionedTable, id_ranges
 from tillwatch.sources.tables import load_alerts, load_orders
 from tillwatch.storage import scratch_path
 from tillwatch.streaming.job import StreamJob, store_batches, store_updates
-from tillwatch.streaming.reach import Reach
 from tillwatch.streaming.replay import Replay
 
 MATCH_SECONDS = 10 * MINUTE
@@ -23,7 +22,7 @@ _MEETING = ["order_id", "period"]
 def track_current_orders(orders: DataFrame, path: str) -> StreamJob:
     """Keep each order's latest version. An older one that arrives later does not replace it."""
     latest = latest_versions(orders).select(*CURRENT_ORDER_COLUMNS)
-    return store_updates(latest, ["order_id"], path)
+    return store_updates(latest, ["order_id"], path, id_ranges("order_id"))
 
 
 def match_alerts(
@@ -39,16 +38,17 @@ def match_alerts(
         orders.select("order_id", "created").dropna(),
         alerts.select("order_id", "detected").dropna(),
     )
-    table = VersionedTable(orders.sparkSession, f"{path}/table", _MATCH, events.schema)
+    spark = orders.sparkSession
+    table = VersionedTable(spark, f"{path}/table", _MATCH, events.schema, id_ranges("order_id"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        reach = Reach.of(batch, F.coalesce("created", "detected"), within_seconds)
-        stored_orders = table.read_unmerged(reach.contains("created"))
-        stored_alerts = table.read_unmerged(F.col("created").isNull() & reach.contains("detected"))
+        stored = table.read(table.partitions_of(batch))
+        is_order = F.col("created").isNotNull()
+        stored_orders, stored_alerts = stored.where(is_order), stored.where(~is_order)
         table.update(_match_changes(batch, stored_orders, stored_alerts, within_seconds), batch_id)
 
     def result() -> DataFrame:
-        rows = table.read(F.col("created").isNotNull())
+        rows = table.read().where(F.col("created").isNotNull())
         return rows.withColumn("delay_seconds", seconds_between("created", "detected"))
 
     return store_batches(events, "append", path, table, store, result)

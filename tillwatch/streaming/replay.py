@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc_date
 from tillwatch.storage import Folder, scratch_path
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import StreamJob, streaming_session
 
 DELIVERIES = 3
 
@@ -30,7 +30,7 @@ class Replay:
         rows.write.partitionBy("delivery").parquet(f"{source.path}/waiting")
         source.create("arrived")
         self._sources.append(source)
-        reader = spark.readStream.schema(rows.drop("delivery").schema)
+        reader = streaming_session(spark).readStream.schema(rows.drop("delivery").schema)
         return reader.option("recursiveFileLookup", True).parquet(f"{source.path}/arrived")
 
     def deliver(self, number: int) -> None:

@@ -1,6 +1,6 @@
 """Sessions of closely spaced orders, kept from the stream."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import AMOUNT, AMOUNT_SUM, amount_sum
@@ -10,11 +10,12 @@ from tillwatch.sinks.table import REMOVED, VersionedTable
 from tillwatch.sources.tables import load_orders
 from tillwatch.storage import scratch_path
 from tillwatch.streaming.job import StreamJob, store_batches
-from tillwatch.streaming.reach import Reach
 from tillwatch.streaming.replay import Replay
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 
+# The partition of the rare sessions that outlast the period after the one in which they began.
+_LONG_SESSIONS = 2**62
 _SESSION_SCHEMA = (
     "user_id bigint, session_start timestamp, session_end timestamp, "
     f"order_rows bigint, total_sum {AMOUNT_SUM}, max_total {AMOUNT}"
@@ -22,26 +23,46 @@ _SESSION_SCHEMA = (
 
 
 def track_sessions(
-    orders: DataFrame, path: str, gap_seconds: int = SESSION_GAP_SECONDS
+    orders: DataFrame,
+    path: str,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    partition_seconds: int = DAY,
 ) -> StreamJob:
     """Keep each user's sessions, which end at a pause of more than ``gap_seconds``.
 
-    The table is the job's only state. A batch is merged with the stored sessions that it can
-    reach, so a late row extends a session or joins two into one.
+    The table is the job's only state, partitioned by the period in which sessions begin. A batch
+    is merged with the stored sessions that it can reach, so a late row extends a session or joins
+    two into one.
     """
-    key = ["user_id", "session_start"]
-    table = VersionedTable(orders.sparkSession, f"{path}/table", key, _SESSION_SCHEMA)
+    key, partition = ["user_id", "session_start"], _partition(partition_seconds)
+    table = VersionedTable(orders.sparkSession, f"{path}/table", key, _SESSION_SCHEMA, partition)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        reach = Reach.of(batch, "created", gap_seconds)
-        near = table.read(reach.overlaps("session_start", "session_end"))
+        near = table.read(_within_reach(batch, gap_seconds, partition_seconds))
         stored = _touched(near, batch, gap_seconds)
-        table.update(_merge(_bursts(batch, gap_seconds), stored, gap_seconds), batch_id)
+        merged = _merge(stack(_bursts(batch, gap_seconds), stored), gap_seconds)
+        changes = stack(merged, stored.withColumn(REMOVED, F.lit(True))).fillna({REMOVED: False})
+        table.update(changes, batch_id)
 
     timed = orders.select("user_id", "created", "total").dropna(subset=["user_id", "created"])
     return store_batches(timed, "append", path, table, store)
 
 
+def _partition(seconds: int) -> Column:
+    first, last = (period_number(time, seconds) for time in ("session_start", "session_end"))
+    return F.when(last <= first + 1, first).otherwise(_LONG_SESSIONS)
+
+
+def _within_reach(orders: DataFrame, gap_seconds: int, seconds: int) -> set[int]:
+    """The partitions that can hold a session within one gap of any of these orders."""
+    first, last = (
+        period_number(plus_seconds("created", shift), seconds)
+        for shift in (-gap_seconds, gap_seconds)
+    )
+    periods = orders.select(F.explode(F.sequence(first - 1, last))).distinct()
+    return {_LONG_SESSIONS, *(period for (period,) in periods.collect())}
+
+
 def _touched(sessions: DataFrame, orders: DataFrame, gap_seconds: int) -> DataFrame:
     """The sessions within one gap of the times between which their user ordered on some day."""
     visits = orders.groupBy(F.col("user_id").alias("visitor"), period_number("created", DAY)).agg(
@@ -70,21 +91,16 @@ def _bursts(orders: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _merge(bursts: DataFrame, stored: DataFrame, gap_seconds: int) -> DataFrame:
-    """The sessions that new bursts create or change, and the removal of those that they absorb."""
-    start, merged_start = F.col("session_start"), F.col("merged_start")
-    pieces = stack(bursts.withColumn("is_new", F.lit(True)), stored)
+def _merge(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join each user's bursts and sessions wherever no pause parts them."""
+    start = F.col("session_start")
     timeline = Window.partitionBy("user_id").orderBy(start)
     busy_until = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens = busy_until.isNull() | (start > plus_seconds(busy_until, gap_seconds))
-    # An absorbed session counts towards the merged one, and gets a second row for its removal.
-    is_absorbed = F.col("is_new").isNull() & (start != merged_start)
-    starts = F.when(is_absorbed, F.array(merged_start, start)).otherwise(F.array(merged_start))
     return (
         pieces.withColumn("opening", F.when(opens, start))
-        .withColumn("merged_start", F.max("opening").over(timeline))
-        .withColumn("session_start", F.explode(starts))
-        .groupBy("user_id", "session_start", (start != merged_start).alias(REMOVED))
+        .withColumn("session_start", F.max("opening").over(timeline))
+        .groupBy("user_id", "session_start")
         .agg(
             F.max("session_end").alias("session_end"),
             F.sum("order_rows").alias("order_rows"),
