@@ -77,6 +77,24 @@ def test_queries_run_on_tables_built_from_folders(spark, history, tmp_path):
     assert spark.read.parquet(result).first().totalOrders == 200
 
 
+def test_upkeep_commands_run_on_tables(spark, history, tmp_path, capsys):
+    data, output = f"--dataPath={tmp_path}/tables", f"--outputPath={tmp_path}/out"
+    cli.main(["tables", f"--historyPath={history}", data], spark)
+    cli.main(["load", data, "--loadNumber=1", output], spark)
+    cli.main(["expire", data, "--keepDays=1", output], spark)
+    cli.main(["erase", data, "--userIds=1,2", output], spark)
+    assert all((tmp_path / "out" / name).exists() for name in ("order-facts", "retained", "audit"))
+    assert "expired" in capsys.readouterr().out
+
+
+def test_compare(spark, paths, tmp_path, capsys):
+    for length in ("1", "2"):
+        cli.main(["report", *paths, f"--outputPath={tmp_path}/{length}", f"--topN={length}"], spark)
+    runs = [f"--oldPath={tmp_path}/1", f"--newPath={tmp_path}/2"]
+    cli.main(["compare", *runs, f"--outputPath={tmp_path}"], spark)
+    assert capsys.readouterr().out.count("entered") == 2
+
+
 def test_arguments_beat_the_environment_which_beats_the_config_file(spark, tmp_path, monkeypatch):
     config = tmp_path / "report.properties"
     config.write_text("orders.path=file\nalerts.path=file\ntop.n = 5\n# output.path=file\n")

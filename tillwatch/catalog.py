@@ -8,6 +8,9 @@ from tillwatch.events import ALERTS, ORDERS, EventKind
 from tillwatch.jobs import (
     backfill,
     compact,
+    compare,
+    erase,
+    expire,
     export,
     incremental,
     ingest,
@@ -15,6 +18,7 @@ from tillwatch.jobs import (
     recover,
     report_runs,
     synthesize,
+    warehouse,
 )
 from tillwatch.plans.behaviour import patterns, policies, velocity
 from tillwatch.plans.estimates import distinct, distribution
@@ -22,8 +26,8 @@ from tillwatch.plans.models import anomalies, clipping, forecast, propensity, se
 from tillwatch.plans.quality import fields, gaps, incidents, raw_files, reconciliation, versions
 from tillwatch.plans.reasons import combinations, rules, texts, usage
 from tillwatch.plans.report import cases, daily_rankings, headline, rankings
-from tillwatch.plans.trends import delays, drift, hours, periods
-from tillwatch.plans.users import links, offenders, profiles
+from tillwatch.plans.trends import causes, delays, drift, hours, periods
+from tillwatch.plans.users import links, offenders, profiles, returns
 from tillwatch.streaming import alerts, figures, orders, sessions
 from tillwatch.streaming.ingest import stream_ingest_history_files
 from tillwatch.streaming.job import StreamJob
@@ -37,6 +41,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         report_runs.batch_report_rerun,
         report_runs.batch_report_by_prefix,
         report_runs.date_range_summary,
+        compare.compare_report_runs,
         headline.history_summary,
         headline.daily_summary,
         rankings.top_users_by_alerts,
@@ -66,6 +71,9 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         merge.merge_order_files,
         merge.merge_alert_files,
         incremental.incremental_daily_summary,
+        warehouse.load_reporting_tables,
+        expire.expire_old_history,
+        erase.erase_user_events,
     ),
     "Data quality": (
         raw_files.history_folder_inventory,
@@ -87,6 +95,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         hours.hourly_alert_spikes,
         delays.detection_delay_by_day,
         drift.order_total_drift,
+        causes.alert_share_change_causes,
     ),
     "Reasons and rules": (
         texts.reason_templates,
@@ -102,6 +111,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
     "Users": (
         profiles.user_profile,
         profiles.weekly_cohort_retention,
+        returns.buyer_return_curves,
         offenders.user_alert_concentration,
         offenders.user_alert_streaks,
         offenders.smoothed_user_alert_rate,

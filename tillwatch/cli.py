@@ -15,19 +15,24 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tillwatch.catalog import QUERIES, STREAM_JOBS
-from tillwatch.events import ALERTS, ORDERS
+from tillwatch.events import ALERTS, KINDS, ORDERS
 from tillwatch.jobs.compact import compact_files
+from tillwatch.jobs.compare import compare_runs
+from tillwatch.jobs.erase import erase_users
+from tillwatch.jobs.expire import KEEP_DAYS, apply_retention
 from tillwatch.jobs.incremental import DailySummaryJob
 from tillwatch.jobs.ingest import validate_files
 from tillwatch.jobs.merge import merge_files
 from tillwatch.jobs.report import run_report, summarise_days
 from tillwatch.jobs.synthesize import HistoryShape, synthesize_history
 from tillwatch.jobs.tables import build_tables
+from tillwatch.jobs.warehouse import Warehouse
 from tillwatch.session import map_concurrently, start_session
 from tillwatch.sources.files import read_history_files
 from tillwatch.sources.folders import stream_events
+from tillwatch.sources.tables import load_all_files, load_history
 from tillwatch.streaming.ingest import ingest_history
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import StreamJob, streaming_session
 
 
 def report(
@@ -69,6 +74,12 @@ def days(
     summarise_days(spark, orders_path, alerts_path, *span).show(truncate=False)
 
 
+def compare(spark: SparkSession, *, old_path: str, new_path: str, output_path: str) -> None:
+    """Store and print what differs between the folders of two runs of the report."""
+    compared = compare_runs(spark, old_path, new_path, output_path)
+    compared.where("change != 'same'").orderBy("report", "new_position").show(truncate=False)
+
+
 def daily(spark: SparkSession, *, history_path: str, output_path: str) -> None:
     """Update a stored summary per day from the files that are new since the last run."""
     job = DailySummaryJob(spark, output_path)
@@ -125,7 +136,7 @@ def stream(
         raise SystemExit(f"the streaming queries are {', '.join(STREAM_JOBS)}")
     build, kinds = STREAM_JOBS[query_name]
     histories = {ORDERS: orders_path, ALERTS: alerts_path}
-    streams = (stream_events(spark, kind, histories[kind]) for kind in kinds)
+    streams = (stream_events(streaming_session(spark), kind, histories[kind]) for kind in kinds)
     job = build(*streams, f"{output_path}/{query_name}")
     _run_streams(spark, [job], interval)
     job.result().show(truncate=False)
@@ -136,6 +147,29 @@ def tables(spark: SparkSession, *, history_path: str, data_path: str) -> None:
     build_tables(read_history_files(spark, history_path), data_path)
 
 
+def load(spark: SparkSession, *, data_path: str, load_number: str, output_path: str) -> None:
+    """Add the histories of a folder of tables to fact and dimension tables, as a numbered load."""
+    histories = {kind: load_history(spark, data_path, kind) for kind in KINDS}
+    Warehouse(spark, output_path).load(int(load_number), histories)
+
+
+def expire(
+    spark: SparkSession, *, data_path: str, output_path: str, keep_days: str = str(KEEP_DAYS)
+) -> None:
+    """Divide the histories of a folder of tables into live rows, an archive and day sums."""
+    histories = {kind: load_history(spark, data_path, kind) for kind in KINDS}
+    retained = apply_retention(histories, output_path, int(keep_days))
+    retained.inventory().groupBy("kind", "tier").sum("row_count").show()
+
+
+def erase(spark: SparkSession, *, data_path: str, user_ids: str, output_path: str) -> None:
+    """Copy a folder of tables without the events of some users, whose ids are parted by commas."""
+    histories = {kind: load_history(spark, data_path, kind) for kind in KINDS}
+    users = [int(user) for user in user_ids.split(",")]
+    audit = erase_users(histories, load_all_files(spark, data_path), users, output_path)
+    audit.groupBy("source").sum("erased_rows", "kept_rows").show()
+
+
 def query(
     spark: SparkSession, *, query_name: str, data_path: str, result_path: str | None = None
 ) -> None:
@@ -153,6 +187,7 @@ COMMANDS = {
     "report": report,
     "synthesize": synthesize,
     "days": days,
+    "compare": compare,
     "daily": daily,
     "compact": compact,
     "validate": validate,
@@ -160,6 +195,9 @@ COMMANDS = {
     "ingest": ingest,
     "stream": stream,
     "tables": tables,
+    "load": load,
+    "expire": expire,
+    "erase": erase,
     "query": query,
 }
 
