@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, plan_of
-from tests.llm.corpus import documents, prose
-from tillwatch.llm import mixing, queries
-from tillwatch.llm.mixing import SizedCorpus, share_budget
+from tests.llm.corpus import documents
+from tillwatch.llm import queries
+from tillwatch.llm.mixing import SizedCorpus
 
 
 def copies_by_sorting(rows, target):
@@ -18,23 +18,27 @@ def copies_by_sorting(rows, target):
         missing -= row.size
 
 
-def test_the_excess_of_full_sources_is_reshared_until_none_is_above():
-    sizes, weights = {"a": 10, "b": 45, "c": 1000, "d": 0, "e": 7}, dict(a=5, b=2, c=1, d=5)
-    assert share_budget(sizes, weights, 200, 2) == dict(a=20, b=90, c=90, d=0, e=0)
-    assert share_budget(sizes, weights, 10**6, 1) == dict(a=10, b=45, c=1000, d=0, e=0)
+def test_the_excess_of_full_sources_is_reshared_until_none_is_above(spark):
+    sizes = {"a": 10, "b": 45, None: 1000, "d": 0, "e": 7}
+    corpus = SizedCorpus(documents(spark, [(1, "w " * n, None, name) for name, n in sizes.items()]))
+    mixes = corpus.nested_mixes({"a": 5, "b": 2, None: 1, "d": 5}, [16, 200, 10**6], max_epochs=2)
+    targets = [{row.source: row.target for row in mix.accounts().collect()} for mix in mixes]
+    expected = [(10, 4, 2, 0, 0), (20, 90, 90, 0, 0), (20, 90, 2000, 0, 0)]
+    assert targets == [dict(zip(sizes, each, strict=True)) for each in expected]
 
 
-def test_thresholds_equal_a_sort_and_smaller_mixes_lie_in_larger_ones(spark):
-    source = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 50 > 0, F.expr("string(id % 5)"))
+def test_thresholds_equal_a_sort_and_smaller_mixes_lie_in_larger_ones(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    source = F.expr("CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 > 0 THEN string(id % 5) END")
     docs = spark.range(9000).select(F.col("id").alias("doc_id"), source.alias("source"))
     corpus = SizedCorpus(docs.withColumn("text", F.lit("same")), size=F.col("doc_id") % 17 + 1)
-    weights = dict.fromkeys(corpus.source_sizes, 1) | {"hot": 3}
+    weights = dict.fromkeys([None, *"01234"], 1) | {"hot": 3}
     taken = []
     for mix in corpus.nested_mixes(weights, [5_000, 30_000.5, 150_000], max_epochs=3):
         accounts = mix.accounts().collect()
         targets, by_source = {row.source: row.target for row in accounts}, defaultdict(list)
         for row in corpus.sizes.collect():
-            by_source[row.source].append(row)
+            by_source[row.origin.source].append(row)
         taken.append(Counter({row.doc_id: row.copies for row in accounts}))
         expected = [pair for s in targets for pair in copies_by_sorting(by_source[s], targets[s])]
         assert taken[-1] == Counter(dict(expected))
@@ -60,7 +64,6 @@ def test_the_standard_mix_meets_its_targets_however_rows_are_divided(spark, medi
 def test_odd_rows(odd):
     mix = queries.standard_mix(odd)
     accounts, mixed = mix.accounts().collect(), mix.documents()
-    assert list(mix.corpus.source_sizes) == ["", "a", "b", None]
     assert len(accounts) == odd.count() and all(row.taken <= 2 * row.size for row in accounts)
     assert mixed.columns == odd.columns and set(mixed.collect()) <= set(odd.collect())
     expected = Counter(row.doc_id for row in accounts for _ in range(row.copies))
@@ -72,7 +75,8 @@ def test_an_empty_table_gives_an_empty_mix(empty):
     assert mix.accounts().collect() == mix.documents().collect() == []
 
 
-def test_more_sources_than_may_be_broadcast_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="more than 2 sources"):
-        SizedCorpus(documents(spark, [(n, prose(n, 3), None, str(n)) for n in range(3)]))
+def test_standard_weights_go_by_code_point_with_null_last(spark):
+    names = ["", "B", "a", "\uff21", "🚩", None]
+    docs = documents(spark, [(1, "w " * size, None, n) for n, size in zip(names, [50, 20, 10] * 2)])
+    targets = {row.source: row.target for row in queries.standard_mix(docs).accounts().collect()}
+    assert [targets[name] for name in names] == [75, 30, 15] * 2

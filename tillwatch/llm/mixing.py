@@ -1,59 +1,34 @@
-"""Mixing sources to target weights by hash thresholds, without sorting or shuffling documents.
+"""Mixing sources to target weights by hash thresholds, without sorting documents.
 
 A source is taken whole as often as fits into its target. The remainder comes from the documents
 whose hash lies below a threshold, which histograms of sizes by hash bucket locate: only the bucket
 in which the remainder runs out is looked at more closely. As every budget cuts the same hash
 order, the mix for a smaller budget is contained in the mix for a larger one.
+
+Nothing is collected per source, so sources may be as many as web domains. Spark broadcasts their
+quotas if it measures them to be small; otherwise the join is salted for the hot sources.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.draws import DEFAULT_SEED
 from tillwatch.llm.columns import id_of, leading_bits, named, text_of, whole_row, word_count
+from tillwatch.llm.joins import hot_among_documents
+from tillwatch.operators.sequences import Sequences, group_sum, running_sum
+from tillwatch.operators.skew import lookup
+from tillwatch.operators.stacking import stack
 from tillwatch.storage import materialize
 
-# Tables with a row per source are collected and broadcast, so the sources are counted first.
-MAX_SOURCES = 100_000
-
 _HASH_BITS = 60
-_BITS_PER_LEVEL = 10
-
-_QUOTAS = pa.schema(
-    {
-        "budget_no": pa.int32(),
-        "source": pa.string(),
-        "source_size": pa.int64(),
-        "target": pa.float64(),
-        "epochs": pa.int64(),
-        "threshold": pa.int64(),
-        "missing": pa.float64(),
-    }
-)
-
-Source = str | None
-
-
-def share_budget(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: float, max_epochs: float
-) -> dict[Source, float]:
-    """Divide a budget by weight; what passes ``max_epochs`` times a source's size is reshared.
+_BITS_PER_LEVEL = 12
 
-    A source without a positive weight gets nothing. If all are full, the rest stays unspent.
-    """
-    targets = dict.fromkeys(sizes, 0.0)
-    weighted = [source for source in sizes if weights.get(source, 0) > 0]
-    weight_left = sum(weights[source] for source in weighted)
-    for source in sorted(weighted, key=lambda source: sizes[source] / weights[source]):
-        fair = budget * weights[source] / weight_left
-        targets[source] = float(min(fair, max_epochs * sizes[source]))
-        budget -= targets[source]
-        weight_left -= weights[source]
-    return targets
+# By source, or as a table of ``source`` and ``weight`` with one row per source.
+Weights = Mapping[str | None, float] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -64,14 +39,14 @@ class Mix:
     quotas: DataFrame
 
     def accounts(self) -> DataFrame:
-        """Per document: its ``size``, its source's size and ``target``, ``copies``, ``taken``."""
+        """Per document: its ``size``, its source's size and ``target``, ``taken``, ``copies``."""
         return self._with_copies(self.corpus.sizes).select(
             "doc_id",
             "size",
             "source_size",
             "target",
             (F.col("size") * F.col("copies")).alias("taken"),
-            "source",
+            "origin.source",
             "copies",
         )
 
@@ -83,8 +58,9 @@ class Mix:
         return rows.select("row", repeats).select("row.*")
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
-        extra = (F.col("hash") < F.col("threshold")).cast("bigint")
-        return _join_quotas(rows, self.quotas).withColumn("copies", F.col("epochs") + extra)
+        copies = F.col("epochs") + (F.col("hash") < F.col("threshold")).cast("bigint")
+        rows = lookup(rows, self.quotas, ["origin"], hot=self.corpus.hot_sources)
+        return rows.withColumn("copies", copies)
 
 
 class SizedCorpus:
@@ -106,88 +82,114 @@ class SizedCorpus:
     ):
         hashed = F.xxhash64(F.lit(seed), id_of(id_col), text_of(text_col))
         size = word_count(text_of(text_col)) if size is None else size
-        self.docs = docs
-        self.placement = [
-            named(source_col).cast("string").alias("source"),
-            leading_bits(hashed, _HASH_BITS).alias("hash"),
-        ]
         measured = F.greatest(size.cast("bigint"), F.lit(0)).alias("size")
+        self.docs = docs
+        self.placement = [_origin(source_col), leading_bits(hashed, _HASH_BITS).alias("hash")]
         self.sizes = materialize(
             docs.select(id_of(id_col).alias("doc_id"), *self.placement, measured)
         )
-        totals = self.sizes.groupBy("source").agg(F.sum("size"))
-        totals = totals.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
-        if len(totals) > MAX_SOURCES:
-            raise ValueError(f"more than {MAX_SOURCES} sources; mix by a coarser column")
-        # In the order of their code points, with null last.
-        self.source_sizes: dict[Source, int] = dict(totals)
-
-    def mix(self, weights: Mapping[Source, float], budget: float, max_epochs: float = 1) -> Mix:
+        self.hot_sources = hot_among_documents(self.sizes, "origin")
+        # Each ``source`` with its ``source_size``.
+        self.sources = materialize(
+            self.sizes.groupBy("origin.source").agg(F.sum("size").alias("source_size"))
+        )
+
+    def total_size(self) -> int:
+        return self.sources.agg(F.sum("source_size")).first()[0] or 0
+
+    def mix(self, weights: Weights, budget: float, max_epochs: float = 1) -> Mix:
         return self.nested_mixes(weights, [budget], max_epochs)[0]
 
     def nested_mixes(
-        self, weights: Mapping[Source, float], budgets: Sequence[float], max_epochs: float = 1
+        self, weights: Weights, budgets: Sequence[float], max_epochs: float = 1
     ) -> list[Mix]:
-        """One mix per budget, all found in the same few passes over the sizes."""
-        quotas = []
-        for budget_no, budget in enumerate(budgets):
-            targets = share_budget(self.source_sizes, weights, budget, max_epochs)
-            for source, size in self.source_sizes.items():
-                epochs, missing = divmod(targets[source], size or 1)
-                quotas.append((budget_no, source, size, targets[source], int(epochs), 0, missing))
-        found = _find_thresholds(self.sizes, quotas)
-        return [Mix(self, found.where(F.col("budget_no") == n)) for n in range(len(budgets))]
-
-
-def _find_thresholds(sizes: DataFrame, quotas: list[tuple]) -> DataFrame:
-    """Raise each quota's threshold, ten bits at a time, until it covers what is missing."""
-    spark = sizes.sparkSession
-    settled = [quota for quota in quotas if not quota[-1]]
-    unsettled = [quota for quota in quotas if quota[-1]]
-    rows, shift = sizes.where(F.col("size") > 0), _HASH_BITS
-    while unsettled:
-        searching = _quota_table(spark, unsettled)
-        if shift < _HASH_BITS:
-            rows = materialize(_join_quotas(rows, searching, shift, "semi"))
-        shift -= _BITS_PER_LEVEL
-        boundaries = _boundary_buckets(rows, searching, shift).collect()
-        settled += [row[:-1] for row in boundaries if row.is_final]
-        unsettled = [row[:-1] for row in boundaries if not row.is_final]
-    return _quota_table(spark, settled)
+        """One mix per budget, all found in the same few passes over the sizes.
+
+        A budget is shared by weight. What passes ``max_epochs`` times a source's size is reshared,
+        or stays unspent once all are full. A source without a positive weight gets nothing.
+        """
+        if not isinstance(weights, DataFrame):
+            schema = pa.schema({"source": pa.string(), "weight": pa.float64()})
+            listed = pa.table([list(weights), list(weights.values())], schema=schema)
+            weights = self.docs.sparkSession.createDataFrame(listed)
+        weighted = materialize(
+            self.sources.select(_origin("source"), "source_size")
+            .join(weights.select(_origin("source"), "weight"), "origin", "left")
+            .withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
+            .withColumn("limit", F.col("source_size") * float(max_epochs))
+        )
+        quotas = self._find_thresholds(_share_budgets(weighted, budgets))
+        return [Mix(self, quotas.where(F.col("budget_no") == n)) for n in range(len(budgets))]
+
+    def _find_thresholds(self, quotas: DataFrame) -> DataFrame:
+        """Raise each quota's threshold, some bits at a time, until it covers what is missing."""
+        is_open = F.col("missing") > 0
+        settled, searching = [quotas.where(~is_open)], quotas.where(is_open)
+        rows, shift = self.sizes.where(F.col("size") > 0), _HASH_BITS
+        while not searching.isEmpty():
+            if shift < _HASH_BITS:
+                rows = rows.withColumn("bucket", F.shiftright("hash", shift))
+                wanted = searching.withColumn("bucket", F.shiftright("threshold", shift))
+                rows = materialize(rows.join(wanted, ["origin", "bucket"], "semi"))
+            shift -= _BITS_PER_LEVEL
+            moved = materialize(_boundary_buckets(rows, searching, shift))
+            settled.append(moved.where(~is_open))
+            searching = moved.where(is_open)
+        return materialize(stack(*settled).hint("rebalance"))
+
+
+def _origin(source_col: str) -> Column:
+    """A source as a join key under which null matches null."""
+    return F.struct(named(source_col).cast("string").alias("source")).alias("origin")
+
+
+def _share_budgets(sources: DataFrame, budgets: Sequence[float]) -> DataFrame:
+    """Each source's ``target`` under each budget, as whole ``epochs`` and a part still ``missing``.
+
+    Sources fill up in the order of limit per weight. Supposing that all before some source are
+    full gives a share per weight for the others, and the greatest of these is the true one.
+    """
+    ranked = sources.where(F.col("weight") > 0).withColumn("room", F.col("limit") / F.col("weight"))
+    ranked = Sequences.of(ranked, [], ["room", "origin"]).measure(
+        limits=running_sum("limit"), weights=running_sum("weight"), all_weights=group_sum("weight")
+    )
+    spent, weight_left = F.expr("limits - `limit`"), F.expr("all_weights - weights + weight")
+    shares = ranked.rows.agg(*(F.max((budget - spent) / weight_left) for budget in budgets)).first()
+    target, size = F.col("target"), F.greatest("source_size", F.lit(1))
+    return (
+        sources.select("*", F.posexplode(F.lit([share or 0.0 for share in shares])))
+        .withColumn("target", F.least("limit", F.col("col") * F.col("weight")))
+        .select(
+            F.col("pos").alias("budget_no"),
+            "origin",
+            "source_size",
+            target,
+            F.floor(target / size).alias("epochs"),
+            (target - F.floor(target / size) * size).alias("missing"),
+            F.lit(0).cast("bigint").alias("threshold"),
+        )
+    )
 
 
 def _boundary_buckets(rows: DataFrame, quotas: DataFrame, shift: int) -> DataFrame:
     """Each quota moved on to the bucket of ``2**shift`` hashes in which it runs out.
 
-    A bucket with a single hash is final. It is taken if that comes nearer to the target.
+    A bucket with a single hash settles the quota. It is taken if that comes nearer to the target.
     """
-    bucket_start = F.shiftleft(F.shiftright("hash", shift), shift)
-    histogram = rows.groupBy("source", bucket_start.alias("bucket_start")).agg(
-        F.sum("size").alias("size"), (F.min("hash") == F.max("hash")).alias("is_final")
+    start, size, missing = F.col("start"), F.col("size"), F.col("missing")
+    histogram = (
+        rows.groupBy("origin", F.shiftleft(F.shiftright("hash", shift), shift).alias("start"))
+        .agg(F.sum(size).alias("size"), (F.min("hash") == F.max("hash")).alias("is_single"))
+        .withColumn("parent", F.shiftright(start, shift + _BITS_PER_LEVEL))
     )
-    histogram = histogram.withColumnRenamed("bucket_start", "hash")
-    size, missing = F.col("size"), F.col("missing")
-    below = F.sum(size).over(Window.partitionBy("budget_no", "source").orderBy("hash")) - size
-    is_taken = F.col("is_final") & (2 * missing >= size)
+    searched = quotas.withColumn("parent", F.shiftright("threshold", shift + _BITS_PER_LEVEL))
+    below = F.sum(size).over(Window.partitionBy("budget_no", "origin").orderBy(start)) - size
+    is_taken = F.col("is_single") & (2 * missing >= size)
     return (
-        _join_quotas(histogram, quotas, shift + _BITS_PER_LEVEL)
+        histogram.join(searched, ["origin", "parent"])
         .withColumn("missing", missing - below)
         .where((missing > 0) & (missing <= size))
-        .withColumn("threshold", F.col("hash") + F.when(is_taken, 1 << shift).otherwise(0))
-        .select(*_QUOTAS.names, "is_final")
+        .withColumn("threshold", start + F.when(is_taken, 1 << shift).otherwise(0))
+        .withColumn("missing", F.when(F.col("is_single"), 0.0).otherwise(missing))
+        .select(*quotas.columns)
     )
-
-
-def _join_quotas(
-    rows: DataFrame, quotas: DataFrame, shift: int = _HASH_BITS, how: str = "inner"
-) -> DataFrame:
-    """Match rows to their source's quotas whose threshold agrees with them above ``shift``."""
-    quotas = quotas.withColumnRenamed("source", "quota_source")
-    same_source = F.col("source").eqNullSafe(F.col("quota_source"))
-    same_bucket = F.shiftright("hash", shift) == F.shiftright("threshold", shift)
-    return rows.join(F.broadcast(quotas), same_source & same_bucket, how).drop("quota_source")
-
-
-def _quota_table(spark: SparkSession, quotas: Iterable[tuple]) -> DataFrame:
-    rows = [dict(zip(_QUOTAS.names, quota, strict=True)) for quota in quotas]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _QUOTAS))

@@ -1,7 +1,5 @@
 """The corpus operators applied to the ``documents`` table of a data folder."""
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from tillwatch.llm.sharding import read_shards, text_bytes, write_shards
 from tillwatch.llm.simhash import fingerprint_hex, near_duplicate_groups
 from tillwatch.llm.token_store import read_token_store, write_token_store
 from tillwatch.llm.tokenizing import tokenizer_file
+from tillwatch.operators.sequences import Sequences, position
 from tillwatch.sources.tables import load_table
 from tillwatch.storage import scratch_path
 
@@ -37,8 +36,11 @@ def load_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus's words, with no source taken more than twice."""
     corpus = SizedCorpus(docs)
-    weights = dict(zip(corpus.source_sizes, itertools.cycle(SOURCE_WEIGHTS), strict=False))
-    return corpus.mix(weights, BUDGET_FACTOR * sum(corpus.source_sizes.values()), MAX_EPOCHS)
+    names = corpus.sources.withColumn("is_null", F.isnull("source"))
+    numbered = Sequences.of(names, [], ["is_null", "source"]).measure(place=position()).rows
+    turn = ((F.col("place") - 1) % len(SOURCE_WEIGHTS)).cast("int")
+    weights = numbered.withColumn("weight", F.get(F.lit(list(SOURCE_WEIGHTS)), turn))
+    return corpus.mix(weights, BUDGET_FACTOR * corpus.total_size(), MAX_EPOCHS)
 
 
 def store_and_verify(docs: DataFrame, path: str) -> DataFrame:
