@@ -47,7 +47,7 @@ def test_the_bit_vector_subsequence_equals_the_recurrence(first, second):
     def longest(a, b):
         if not a or not b:
             return 0
-        return 1 + longest(a[1:], b[1:]) if a[0] == b[0] else max(longest(a[1:], b), longest(a, b[1:]))
+        return max((a[0] == b[0]) + longest(a[1:], b[1:]), longest(a[1:], b), longest(a, b[1:]))
 
     assert longest_common_subsequence(first, second) == longest(first, second)
 
@@ -74,7 +74,8 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_left(spark, block_
     reworded = [(1000 + n, planted(paraphrase(item, n), 1000 + n)) for n, item in enumerate(ITEMS)]
     shuffled = [(2000 + n, " ".join(sorted(ITEMS[n].split()))) for n in range(20, 46)]
     clean = [(3000 + n, prose(3000 + n, 400)) for n in range(200)] + shuffled
-    docs, benchmark = documents(spark, copies + reworded + clean), table(spark, "item_id text", enumerate(ITEMS))
+    docs = documents(spark, copies + reworded + clean)
+    benchmark = table(spark, "item_id text", enumerate(ITEMS))
     found = items_found(find_contamination(docs, benchmark, Search(block_bytes=block_bytes)))
     assert all(found[n] == [n] for n, _ in copies)
     assert np.mean([found[n] == [n - 1000] for n, _ in reworded]) >= 0.95
@@ -105,7 +106,8 @@ def test_a_paraphrase_counts_only_with_its_answer(spark):
     texts = [f"{loose}? Forty-two.", f"{loose}? Unknown.", ITEMS[30], "forty two"]
     docs = documents(spark, [(n, planted(text, n)) for n, text in enumerate(texts)])
     search = Search(item_id_col="name", item_text_col="question", answer_col="solution")
-    assert items_found(find_contamination(docs, benchmark, search)) == {0: ["q1"], 1: [], 2: ["q1"], 3: []}
+    found = items_found(find_contamination(docs, benchmark, search))
+    assert found == {0: ["q1"], 1: [], 2: ["q1"], 3: []}
 
 
 def test_the_query_flags_the_documents_that_hold_an_item(spark, medium_dir):
@@ -121,7 +123,8 @@ def test_the_query_flags_the_documents_that_hold_an_item(spark, medium_dir):
 
 def test_odd_rows(spark, odd):
     far_end = " ".join(odd_rows()[-1][1].split()[-200:])
-    items = [(None, far_end), *[(1, prose(1, 80))] * 2, (2, None), (3, ""), (4, prose(3, 4, "south"))]
+    too_short = prose(3, 4, "south")
+    items = [(None, far_end), *[(1, prose(1, 80))] * 2, (2, None), (3, ""), (4, too_short)]
     benchmark = table(spark, "item_id text", items)
     rows = find_contamination(odd, benchmark).collect()
     assert len(rows) == odd.count()

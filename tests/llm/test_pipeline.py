@@ -60,10 +60,13 @@ def test_an_empty_corpus_passes_through_every_stage(spark, empty, data_dir):
 
 def test_scans_shards_and_fingerprints_run_no_python(spark, small_dir, odd, monkeypatch):
     plans, create = [], DataFrameWriter.__init__
-    monkeypatch.setattr(
-        DataFrameWriter, "__init__", lambda own, rows: plans.append(plan_of(rows)) or create(own, rows)
-    )
-    results = [query(spark, small_dir) for query in (queries.secret_findings, queries.document_shards)]
+
+    def record(writer, rows):
+        plans.append(plan_of(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    results = queries.secret_findings(spark, small_dir), queries.document_shards(spark, small_dir)
     plans += map(plan_of, [*results, compare_versions(odd, "text", "lang")])
     unwanted = ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop")
     assert len(plans) > 6 and not [step for step in unwanted for plan in plans if step in plan]

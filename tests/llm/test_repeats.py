@@ -49,9 +49,10 @@ def test_bucket_pointers_sort_suffixes_to_the_depth(pieces, depth):
 
 
 def test_the_query_equals_brute_force(spark, small_dir):
+    docs = queries.load_documents(spark, small_dir).collect()
     expected = [
         (*counts, len(spans), hashlib.sha256(kept).hexdigest())
-        for *counts, spans, kept in by_every_window(queries.load_documents(spark, small_dir).collect())
+        for *counts, spans, kept in by_every_window(docs)
     ]
     assert_same_rows(queries.repeated_passages(spark, small_dir).collect(), expected)
 

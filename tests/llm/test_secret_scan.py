@@ -10,9 +10,10 @@ from tests.llm.corpus import documents, prose
 from tillwatch.llm import queries
 from tillwatch.llm.secret_scan import DEFAULT_RULES, GENERIC_RULES, Rule, read_ledger, scan_secrets
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 # Each generic kind as a pattern, the group that must be long enough, and that length.
 KINDS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (ASSIGNMENT, 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
@@ -75,7 +76,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
         return found, sum(len(row.rule_versions) for row in ledger)
 
     pin, word = Rule("pin", r"\d{4}"), Rule("word", "madeup")
-    history = [(1, 1, "pin 1234"), (1, 2, "pin gone"), *((n, 1, "madeup 123") for n in range(2, 60))]
+    history = [(1, 1, "pin 1234"), (1, 2, "pin gone")]
+    history += [(n, 1, "madeup 123") for n in range(2, 60)]
     found, pairs = scan(history, [pin, word])
     assert (found[1, 1], found[1, 2], found[59, 1], pairs) == (["pin"], [], ["word"], 6)
     assert scan(history, [pin, word]) == (found, 6)

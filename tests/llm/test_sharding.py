@@ -15,8 +15,8 @@ def split_one_by_one(rows, limit, shard=1):
     if sum(size for _, _, size in rows) <= limit or len({bits for _, bits, _ in rows}) == 1:
         return [(doc_id, shard) for doc_id, _, _ in rows]
     place = 64 - shard.bit_length()
-    halves = ([row for row in rows if row[1] >> place & 1 == bit] for bit in (0, 1))
-    return [x for bit, half in enumerate(halves) for x in split_one_by_one(half, limit, 2 * shard + bit)]
+    low, high = ([row for row in rows if row[1] >> place & 1 == bit] for bit in (0, 1))
+    return split_one_by_one(low, limit, 2 * shard) + split_one_by_one(high, limit, 2 * shard + 1)
 
 
 @pytest.mark.parametrize("limit", [1000, 9000, 10**6])
@@ -56,6 +56,7 @@ def test_an_empty_table_has_no_shards(spark, empty, tmp_path):
 
 def test_the_query_accounts_for_every_byte(spark, small_dir):
     rows = queries.document_shards(spark, small_dir).collect()
-    sizes = {r.doc_id: len(r.text.encode()) for r in queries.load_documents(spark, small_dir).collect()}
+    docs = queries.load_documents(spark, small_dir).collect()
+    sizes = {row.doc_id: len(row.text.encode()) for row in docs}
     assert {row.doc_id: row.n_bytes for row in rows} == sizes
     assert sum({row.shard: row.shard_bytes for row in rows}.values()) == sum(sizes.values())

@@ -50,7 +50,8 @@ def clustered_codes():
     for _ in range(60):
         codes.append(chance.getrandbits(64))
         for _ in range(chance.randrange(12)):
-            codes.append(codes[-1] ^ sum(1 << b for b in chance.sample(range(64), chance.randint(1, 6))))
+            flipped = chance.sample(range(64), chance.randint(1, 6))
+            codes.append(codes[-1] ^ sum(1 << bit for bit in flipped))
     return np.unique(np.array(codes, np.uint64))
 
 
@@ -74,7 +75,8 @@ def test_the_index_finds_exactly_the_codes_within_the_distance(monkeypatch, dist
 def test_no_link_is_lost_between_pages(spark, distance, page_size):
     codes = clustered_codes().view(np.int64).tolist()
     rows = table(spark, "fingerprint", [(code,) for code in codes * 2])
-    links, pairs = fingerprint_links(rows, distance, page_size).collect(), close_pairs(codes, distance)
+    links = fingerprint_links(rows, distance, page_size).collect()
+    pairs = close_pairs(codes, distance)
     assert groups_of(codes, links) == groups_of(codes, pairs)
     assert page_size < len(codes) or len(links) < len(pairs) / 2
 
@@ -102,7 +104,8 @@ def test_odd_rows(odd):
     assert_same_rows(groups, [*[(1, 1)] * 3, (5, 1), (2, 2), (3, 2), (4, 2), (None, 2), *extremes])
     kept = drop_near_duplicates(odd)
     assert kept.columns == odd.columns
-    assert_same_rows((row[:4] for row in kept.collect()), [odd_rows()[n] for n in (0, 2, 3, 7, 9, 10)])
+    firsts = [row for place, row in enumerate(odd_rows()) if place in (0, 2, 3, 7, 9, 10)]
+    assert_same_rows((row[:4] for row in kept.collect()), firsts)
 
 
 def test_an_empty_table_has_no_groups(empty):

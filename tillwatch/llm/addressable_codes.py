@@ -115,7 +115,8 @@ class AddressableCodes:
             flags = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little").view(bool)
             longer = np.flatnonzero(flags[start % 8 :][: stop - start])
             onward = self._rank(level, start)
-            values[longer] |= self._from_level(depth + 1, onward, onward + len(longer)) << level.width
+            higher = self._from_level(depth + 1, onward, onward + len(longer))
+            values[longer] |= higher << level.width
         return values
 
     def _continues(self, level: _Level, index: int) -> bool:

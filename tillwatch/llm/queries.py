@@ -95,7 +95,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "sharded")
     directory = write_shards(load_documents(spark, data_dir), path)
     directory = directory.withColumnsRenamed({"n_docs": "shard_docs", "n_bytes": "shard_bytes"})
-    written = read_shards(spark, path).select("doc_id", text_bytes("text").alias("n_bytes"), "shard")
+    size = text_bytes("text").alias("n_bytes")
+    written = read_shards(spark, path).select("doc_id", size, "shard")
     return written.join(directory, "shard").select("doc_id", "n_bytes", *directory.columns)
 
 

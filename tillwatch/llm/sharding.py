@@ -19,7 +19,10 @@ _LOOKAHEAD_BITS = 3
 
 
 def build_directory(
-    docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    max_bytes: int = MAX_SHARD_BYTES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """One row per ``shard`` with documents: ``depth``, ``n_docs``, ``n_bytes``, ``oversized``.
 
@@ -87,7 +90,9 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumn("shard", F.col("shard").cast("bigint"))
 
 
-def fetch_document(spark: SparkSession, path: str, doc_id: int, id_col: str = "doc_id") -> DataFrame:
+def fetch_document(
+    spark: SparkSession, path: str, doc_id: int, id_col: str = "doc_id"
+) -> DataFrame:
     """The rows with one id, read from the only shard that can hold them."""
     is_own = _bucket(_hash(F.lit(doc_id).cast("bigint")), F.col("depth")) == F.col("shard")
     found = [row.shard for row in spark.read.parquet(f"{path}/directory").where(is_own).take(1)]

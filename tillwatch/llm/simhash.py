@@ -80,13 +80,12 @@ def near_duplicate_groups(
     A null id names a group only if it has no other. ``is_first`` marks the row of that id, of
     several texts the one with the least hash, and exact repeats of that row.
     """
-    text = text_of(text_col)
-    fingerprint = functools.partial(_fingerprints, shingle_words)
+    text, work = text_of(text_col), functools.partial(_fingerprints, shingle_words)
     rows = materialize(
         docs.select(
             id_of(id_col).alias("doc_id"),
             F.xxhash64(text).alias("text_hash"),
-            map_values(docs.sparkSession, text.cast("binary"), fingerprint, pa.int64()).alias("node"),
+            map_values(docs.sparkSession, text.cast("binary"), work, pa.int64()).alias("node"),
         )
     )
     components = connected_components(fingerprint_links(rows.select("node"), max_distance))
@@ -198,15 +197,16 @@ def _stretches(batches: Batches, size: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
     """The pages with the same lead whose shared bits alone do not put them too far apart."""
-    heads = pages.where(F.col("lead").isNotNull()).drop("codes")
-    others = heads.withColumnsRenamed({name: f"other_{name}" for name in ("page", "mask", "pattern")})
+    pages = pages.where(F.col("lead").isNotNull())
+    heads = pages.select("rotation", "lead", "page", "mask", "pattern")
+    others = heads.toDF("rotation", "lead", "other_page", "other_mask", "other_pattern")
     differing = F.expr("bit_count((pattern ^ other_pattern) & mask & other_mask)")
     queries = pages.select(F.col("page").alias("other_page"), F.col("codes").alias("queries"))
     return (
         heads.join(others, ["rotation", "lead"])
         .where((F.col("page") < F.col("other_page")) & (differing <= max_distance))
-        .join(pages.where(F.col("lead").isNotNull()).select("page", "codes"), "page")
-        .join(queries.where(F.col("lead").isNotNull()), "other_page")
+        .join(pages.select("page", "codes"), "page")
+        .join(queries, "other_page")
         .repartition("page", "other_page")
         .select("rotation", "codes", "queries")
     )

@@ -62,7 +62,8 @@ def subword_buckets(text: str) -> Iterator[np.ndarray]:
             if size > 1:
                 hashes = (hashes[:-1] ^ codes[size - 1 :]) * _MULTIPLIER
                 # Only the first and the last character of a subword may be an edge.
-                wanted = letter[:-1] | letter[1:] if size == 2 else wanted[:-1] & letter[size - 2 : -1]
+                inner = letter[size - 2 : -1]
+                wanted = inner | letter[1:] if size == 2 else inner & wanted[:-1]
             found.append(hashes[:_SLICE_CHARS][wanted[:_SLICE_CHARS]])
         yield np.concatenate(found) >> (32 - BUCKET_BITS)
 

@@ -38,7 +38,7 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
 def _refine(
     pointers: np.ndarray, suffixes: np.ndarray, slots: np.ndarray, keys: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sort suffixes into their slots of the suffix array; return those that still share a bucket."""
+    """Sort suffixes into their slots of the suffix array; return those still sharing a bucket."""
     order = keys.argsort()
     suffixes, opens_bucket = suffixes[order], run_starts(keys[order])
     pointers[suffixes] = np.maximum.accumulate(slots * opens_bucket)
