@@ -21,11 +21,11 @@ def digests(text):
     return {int.from_bytes(each, signed=True) for each in hashes}
 
 
-def assert_exact(row, old, new):
-    old, new = digests(old), digests(new)
-    assert (row.removed, row.added) == (sorted(old - new), sorted(new - old))
-    assert row.likeness == (len(old & new) / len(old | new) if old | new else 1.0)
-    assert (row.old_fingerprint == row.new_fingerprint) == (old == new)
+def assert_exact(row, base, other):
+    old, new, found = digests(row[base]), digests(row[other]), row[f"{other}_difference"]
+    assert (found.removed, found.added) == (sorted(old - new), sorted(new - old))
+    assert found.likeness == (len(old & new) / len(old | new) if old | new else 1.0)
+    assert (row[f"{base}_fingerprint"] == row[f"{other}_fingerprint"]) == (old == new)
 
 
 def lines(numbers):
@@ -39,16 +39,16 @@ def test_every_difference_is_recovered_with_wider_tables_as_needed(spark):
     pairs += [["a\nb\na", " b\r\n\na "], [None, ""], ["a", None]]
     rows = compare_versions(table(spark, "before after", pairs), "before", "after").collect()
     for row in rows:
-        assert_exact(row, row.before, row.after)
-        assert len(row.old_fingerprint.split()) <= 3 * WIDTH
-    assert {WIDTH, 4 * WIDTH, 64 * WIDTH} <= {row.width for row in rows}
+        assert_exact(row, "before", "after")
+        assert len(row.before_fingerprint.split()) <= 3 * WIDTH
+    assert {WIDTH, 4 * WIDTH, 64 * WIDTH} <= {row.after_difference.width for row in rows}
 
 
 def test_stored_fingerprints_alone_reveal_a_small_edit_of_a_very_long_text(spark):
     old, near, far = lines(range(50_000)), lines(range(3, 50_002)), lines(range(500))
     stored = compare_versions(table(spark, "a b", [(old, near), (lines([]), far)]), "a", "b")
-    tables = (sketch_from_text(F.col(f"{age}_fingerprint")) for age in ("old", "new"))
-    rows = stored.select("removed", "added", subtract_and_peel(*tables).alias("alone")).collect()
+    tables = (sketch_from_text(F.col(f"{name}_fingerprint")) for name in "ab")
+    rows = stored.select("b_difference.*", subtract_and_peel(*tables).alias("alone")).collect()
     small, large = sorted(rows, key=lambda row: len(row.added))
     assert small.alone[:3] == (small.removed, small.added, True) and len(small.removed) == 3
     assert not large.alone.complete and set(large.alone.added) < set(large.added)
@@ -56,11 +56,12 @@ def test_stored_fingerprints_alone_reveal_a_small_edit_of_a_very_long_text(spark
 
 def test_odd_rows(odd):
     docs = odd.withColumn("edited", F.concat("lang", F.lit(f"\n{prose(1, 80)}")))
+    docs = docs.withColumns(dict.fromkeys(["version_0", "text_fingerprint"], F.lit("extra")))
     rows = compare_versions(docs, "text", "edited").collect()
     assert len(rows) == odd.count()
     for row in rows:
-        assert_exact(row, row.text, row.edited)
-        assert row.old == row.found == "extra"
+        assert_exact(row, "text", "edited")
+        assert row.version_0 == row.row == "extra"
 
 
 def test_an_empty_table_has_no_differences(empty):

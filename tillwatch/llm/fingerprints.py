@@ -13,8 +13,7 @@ is an array of its non-empty cells in order, so the work follows the paragraphs,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.evaluation import once
-from tillwatch.llm.columns import let, text_of, whole_row
+from tillwatch.llm.columns import let, named, text_of, whole_row
 
 PARAGRAPH_BREAK = "\n"
 WIDTH = 32
@@ -29,8 +28,7 @@ _PEELING_STEPS = 12
 _CELL_FIELDS = ("cell", "count", "digests", "checks")
 _TABLE = "array<struct<cell: bigint, count: bigint, digests: bigint, checks: bigint>>"
 _ENTRIES = "array<struct<digest: bigint, sign: bigint>>"
-_DIFFERENCE = "struct<removed: array<bigint>, added: array<bigint>, complete: boolean, width: bigint>"
-_ADDED_COLUMNS = ("old_fingerprint", "new_fingerprint", "removed", "added", "likeness", "width")
+_DIFFERENCE = "struct<removed: array<long>, added: array<long>, complete: boolean, width: long>"
 
 
 def paragraph_digests(text: Column, separator: str = PARAGRAPH_BREAK) -> Column:
@@ -79,7 +77,8 @@ def subtract_and_peel(old: Column, new: Column, width: Column | int = WIDTH) ->
             undone = F.transform(pure, lambda entry: _entry(entry["digest"], -entry["sign"]))
             table = _combined(F.concat(before["table"], _cells_of(undone, width)))
             peeled = state(table, F.concat(before["found"], pure), F.lit(False))
-            return F.when(F.size(pure) > 0, peeled).otherwise(before.withField("stuck", F.lit(True)))
+            stuck = before.withField("stuck", F.lit(True))
+            return F.when(F.size(pure) > 0, peeled).otherwise(stuck)
 
         is_over = before["stuck"] | (F.size(before["table"]) == 0)
         return F.when(is_over, before).otherwise(let(_pure_entries(before["table"]), take_out))
@@ -89,7 +88,8 @@ def subtract_and_peel(old: Column, new: Column, width: Column | int = WIDTH) ->
             own = F.filter(last["found"], lambda entry: entry["sign"] == sign)
             return F.sort_array(F.transform(own, lambda entry: entry["digest"]))
 
-        return F.struct(digests(1), digests(-1), F.size(last["table"]) == 0, width).cast(_DIFFERENCE)
+        is_complete = F.size(last["table"]) == 0
+        return F.struct(digests(1), digests(-1), is_complete, width).cast(_DIFFERENCE)
 
     start = state(_combined(F.concat(old, negated)), F.array(), F.lit(False))
     return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_STEPS)), start, peel, report)
@@ -110,44 +110,49 @@ def recover_difference(old: Column, new: Column, width: int = WIDTH) -> Column:
     both that are in each, which is 1 if neither has any.
     """
 
-    def attempt(before: Column, growth: Column) -> Column:
+    def attempt(before: Column, wider: Column) -> Column:
         tables = (
-            F.when(growth == 1, version["table"]).otherwise(sketch(version["digests"], growth * width))
+            F.when(wider == width, version["table"]).otherwise(sketch(version["digests"], wider))
             for version in (old, new)
         )
-        found = subtract_and_peel(*tables, growth * width)
-        return F.when(before["complete"], before).otherwise(found)
+        return F.when(before["complete"], before).otherwise(subtract_and_peel(*tables, wider))
 
     def with_likeness(found: Column) -> Column:
         count = F.size(old["digests"])
         likeness = F.try_divide(count - F.size(found["removed"]), count + F.size(found["added"]))
         return found.withField("likeness", F.coalesce(likeness, F.lit(1.0)))
 
-    growths = F.lit([_GROWTH**number for number in range(_ATTEMPTS)]).cast("array<bigint>")
-    return F.aggregate(growths, F.lit(None).cast(_DIFFERENCE), attempt, with_likeness)
+    widths = F.lit([width * _GROWTH**number for number in range(_ATTEMPTS)]).cast("array<bigint>")
+    return F.aggregate(widths, F.lit(None).cast(_DIFFERENCE), attempt, with_likeness)
 
 
 def compare_versions(
     docs: DataFrame,
-    old_col: str,
-    new_col: str,
+    base_col: str,
+    *other_cols: str,
     separator: str = PARAGRAPH_BREAK,
     width: int = WIDTH,
 ) -> DataFrame:
-    """Add both fingerprints, the ``removed`` and ``added`` digests, ``likeness`` and ``width``.
+    """Add ``NAME_fingerprint`` for each text column, and ``NAME_difference`` from the base one.
 
-    Each row is compared on its own, over both whole texts. A null text is an empty one, and the
-    order and repetition of paragraphs do not matter. Columns with the added names are replaced.
+    A difference is as in ``recover_difference``. Each row is handled on its own, over its whole
+    texts. A null text is an empty one, and the order and repetition of paragraphs do not matter.
+    Input columns with the added names are replaced.
     """
-    old, new = (sketch_version(text_of(name), separator, width) for name in (old_col, new_col))
-    rows = docs.select(whole_row(docs.drop(*_ADDED_COLUMNS)), old.alias("old"), new.alias("new"))
-    rows = rows.withColumn("found", once(recover_difference(F.col("old"), F.col("new"), width)))
-    return rows.select(
-        "row.*",
-        sketch_to_text(F.col("old.table")).alias("old_fingerprint"),
-        sketch_to_text(F.col("new.table")).alias("new_fingerprint"),
-        *(f"found.{name}" for name in ("removed", "added", "likeness", "width")),
-    )
+    names = [base_col, *other_cols]
+    versions = [
+        sketch_version(text_of(name), separator, width).alias(f"version_{number}")
+        for number, name in enumerate(names)
+    ]
+    added = {}
+    for number, name in enumerate(names):
+        version = F.col(f"version_{number}")
+        added[f"{name}_fingerprint"] = sketch_to_text(version["table"])
+        if number:
+            added[f"{name}_difference"] = recover_difference(F.col("version_0"), version, width)
+    sketched = docs.select(whole_row(docs.drop(*added)), *versions)
+    compared = sketched.select("row", *(value.alias(name) for name, value in added.items()))
+    return compared.select("row.*", *map(named, added))
 
 
 def _trimmed(paragraph: Column) -> Column:
