@@ -12,6 +12,8 @@ from tillwatch.llm.columns import id_of, leading_bits, text_of, whole_row
 from tillwatch.storage import materialize
 
 MAX_SHARD_BYTES = 64 << 20
+# A directory of up to this many shards, about 100 TB at the default size, is broadcast.
+MAX_BROADCAST_SHARDS = 1 << 21
 
 _MAX_DEPTH = 62
 # One pass over the sizes looks this many bits deeper than even hashes would need.
@@ -51,14 +53,17 @@ def assign_shards(docs: DataFrame, directory: DataFrame, id_col: str = "doc_id")
     """Add each row's ``shard``, replacing a column of that name; null if its bucket is empty.
 
     Rows look up their slot in a directory about as long as the number of shards. A shallow shard
-    fills several slots, and the few deeper than the directory share one.
+    fills several slots, and those deeper than the directory share one.
     """
-    bits = directory.count().bit_length() + 1
+    count = directory.count()
+    bits = (count // 2).bit_length()
     shard, depth = F.col("shard"), F.col("depth")
     spare = F.greatest(bits - depth, F.lit(0))
     base = F.call_function("shiftright", shard, F.greatest(depth - bits, F.lit(0)))
     filled = F.sequence(_shift_left(base, spare), _shift_left(base + 1, spare) - 1)
     slots = directory.select(shard, depth, F.explode(filled).alias("slot"))
+    if count <= MAX_BROADCAST_SHARDS:
+        slots = F.broadcast(slots)
     hashed = F.col("hash")
     is_own = (_bucket(hashed, F.lit(bits)) == F.col("slot")) & (_bucket(hashed, depth) == shard)
     rows = docs.select(whole_row(docs.drop("shard")), _hash(id_of(id_col)).alias("hash"))
