@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.evaluation import once
 from tillwatch.llm.columns import let, named, text_of
-from tillwatch.operators.skew import lookup
+from tillwatch.llm.joins import salted_lookup
 from tillwatch.storage import Folder, materialize
 
 
@@ -88,7 +88,7 @@ def scan_secrets(
         chosen = chosen.join(unseen, ["blob", "path_hash"])
         _scan(chosen, rules).write.mode("append").parquet(ledger_path)
     findings = _findings_by_blob(read_ledger(versions.sparkSession, ledger_path), rules)
-    return lookup(paths, findings, ["blob"]).select(
+    return salted_lookup(paths, findings, "blob").select(
         "path.*",
         F.lower(F.hex("blob")).alias("blob"),
         F.coalesce("findings", F.array()).alias("findings"),
