@@ -34,9 +34,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return standard_mix(docs).documents()
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, store_path: str | None = None
+) -> DataFrame:
     """Write the token store, and return each document's place and checksum in it."""
-    return store_and_verify(docs, scratch_path(spark, "tokens"))
+    return store_and_verify(docs, store_path or scratch_path(spark, "tokens"))
 
 
 STAGES = [
@@ -48,9 +50,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, handing each result on as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, store_path: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, handing each result on as Parquet in the shared folder.
+
+    Without a ``store_path``, the token store lasts only until the application ends.
+    """
     docs, handover = load_documents(spark, sf_dir), LoopState(spark)
     for _, stage in STAGES:
-        docs = handover.save(stage(spark, docs, sf_dir))
+        options = {"store_path": store_path} if stage is encode_tokens else {}
+        docs = handover.save(stage(spark, docs, sf_dir, **options))
     return docs
