@@ -30,10 +30,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def vocabulary_size(path: str) -> int:
-    return Tokenizer.from_file(path).get_vocab_size()
-
-
 def encode_texts(path: str, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Encode whole texts without special tokens, a few megabytes at a time.
 
