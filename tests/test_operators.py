@@ -134,9 +134,19 @@ def test_neighbour_sums_count_each_neighbour_once(spark, block_rows):
     linked = defaultdict(set)
     for members in groups:
         for member in members:
-            linked[member] |= set(members) - {member}
+            linked[member] |= set(members)
     seats = [(name, member) for name, group in enumerate(groups) for member in group]
     neighbours = Neighbours(table(spark, "group member", seats), block_rows)
-    totals = neighbours.with_total(neighbours.members, F.expr("member * member * member"), "total")
+    totals = neighbours.total(table(spark, "member value", [(each, each**3) for each in linked]))
     expected = [(member, sum(other**3 for other in others)) for member, others in linked.items()]
-    assert_same_rows(totals.select("member", "total").collect(), expected)
+    assert_same_rows(totals.collect(), expected)
+
+
+def test_the_work_on_popular_groups_grows_only_with_their_members(spark):
+    def stored_rows(members):
+        chance = random.Random(5)
+        seats = [(group, n) for n in range(members) for group in chance.sample(range(20), 5)]
+        routes = Neighbours(table(spark, "group member", seats)).routes
+        return sum(route.table.count() for route in routes)
+
+    assert stored_rows(4000) < 4 * stored_rows(1000) < 300_000

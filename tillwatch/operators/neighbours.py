@@ -1,164 +1,171 @@
 """Sums over the members that share a group with each member, each of them counted once.
 
-A group of n members stands for n * n links, so links are never listed. Members with the same
-groups are merged into one cohort, and each cohort adds up the totals of its groups. That counts
-too often itself and any cohort that it meets in several groups, so just these repeats are found
-and subtracted. The search starts from whichever side is cheaper for a cohort, as in Chiba and
-Nishizeki, "Arboricity and Subgraph Listing Algorithms" (1985).
-
-The cost is about linear for one giant group, for many large ones, for a crowd that meets
-repeatedly, and for crowds that each pick a few of the same popular groups. It is quadratic in the
-number of different combinations of groups that overlap in more than one; that work is spread over
-tasks in blocks.
+A group of n members stands for n * n links, so links are avoided wherever sums can stand in.
+
+Two members count for each other in the largest group that they share. Within a group, all members
+with the same larger groups are therefore alike, and are merged into a *circle*. A giant group, or
+a crowd that meets again and again, is just one circle per group.
+
+A circle needs the sum of its group without the circles that it has met in a larger one. By
+inclusion and exclusion, that is the sum of the group, less that of its overlap with each of those
+groups, plus that of its overlap with each two, and so on. Each such *pool* of circles is summed
+once for all. The series is cut short in any pool where comparing its circles directly is cheaper.
+
+The work is linear in the members as long as each has a bounded number of popular groups. It can
+grow to quadratic, never beyond, if members have dozens in ever new combinations.
 """
 
-import functools
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import find_hot_keys, lookup
+from tillwatch.operators.stacking import stack
+from tillwatch.session import map_concurrently
 from tillwatch.storage import materialize
 
-# One task pairs about so many rows of a key with as many others.
+# One task compares about so many rows of a pool with as many others.
 BLOCK_ROWS = 1000
 
-_OVERLAP = ["larger", "group"]
+
+class _Route:
+    """A stored table that adds ``weight`` times each ``source``'s value to its ``target``."""
+
+    def __init__(self, rows: DataFrame):
+        self.table = materialize(rows.toDF("source", "target", "weight"))
+        self._hot = find_hot_keys(self.table, ["source"])
+
+    def carry(self, values: DataFrame) -> DataFrame:
+        sent = lookup(self.table, values.toDF("source", "value"), ["source"], "inner", self._hot)
+        return sent.groupBy("target").agg(F.sum(F.col("weight") * F.col("value")))
 
 
 class Neighbours:
     """The links implied by distinct rows of ``group`` and ``member``."""
 
     def __init__(self, memberships: DataFrame, block_rows: int = BLOCK_ROWS):
-        self._cohorts = materialize(
-            memberships.groupBy("member").agg(_set_digest("group").alias("cohort"))
-        )
-        seats = lookup(memberships, self._cohorts, ["member"], "inner")
-        seats = materialize(seats.select(_digest("group").alias("group"), "cohort").distinct())
-        inward, outward = _routes(seats, block_rows)
-        self._inward, self._outward = materialize(inward), materialize(outward)
-        self._crowded = find_hot_keys(self._cohorts, ["cohort"])
-        self._busy = find_hot_keys(self._inward, ["cohort"])
-        self._popular = find_hot_keys(self._outward, ["pool"])
-
-    @property
-    def members(self) -> DataFrame:
-        """Each ``member`` with its ``cohort``."""
-        return self._cohorts
-
-    def with_total(self, members: DataFrame, value: Column, name: str) -> DataFrame:
-        """Given all ``members`` with any more columns, add the sum of the neighbours' values."""
-        own = members.groupBy("cohort").agg(F.sum(value).alias("_sum"))
-        pools = lookup(self._inward, own, ["cohort"], "inner", self._busy)
-        pools = pools.groupBy("pool").agg(F.sum("_sum").alias("_sum"))
-        around = lookup(self._outward, pools, ["pool"], "inner", self._popular)
-        around = around.groupBy("cohort").agg(F.sum(F.col("weight") * F.col("_sum")).alias("_sum"))
-        joined = lookup(members, around, ["cohort"], "inner", self._crowded)
-        return joined.withColumn(name, F.col("_sum") - value).drop("_sum")
-
-
-def _routes(seats: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Into which ``pool`` each cohort pays its value, and with what ``weight`` it draws on pools.
-
-    There is a pool for each group, for each circle, and for each cohort of several groups.
-    """
-    count, one = F.count("*"), F.lit(1)
-    sized = lookup(seats, seats.groupBy("group").agg(count.alias("size")), ["group"], "inner")
-    busy_keys = find_hot_keys(seats, ["cohort"])
-    several = materialize(
-        sized.groupBy("cohort")
-        .agg(count.alias("groups"), (count > F.avg("size")).alias("busy"))
-        .where(F.col("groups") > 1)
-    )
-    regulars = materialize(lookup(sized, several, ["cohort"], "inner", busy_keys))
-    circles, meetings = _quiet_repeats(regulars.where(~F.col("busy")), block_rows)
-    inward = _union(
-        seats.select("cohort", "group"),
-        circles.select("cohort", "circle"),
-        several.select("cohort", "cohort"),
+        count, one = F.count("*"), F.lit(1)
+        groups = memberships.groupBy("group").agg(count.alias("size"))
+        groups = materialize(groups.withColumn("pool", F.monotonically_increasing_id()))
+        sized = materialize(lookup(memberships, groups, ["group"]).select("pool", "size", "member"))
+        # For a member with more groups than they have members, listing neighbours is cheapest.
+        members = sized.groupBy("member").agg((count > F.avg("size")).alias("busy"))
+        sized = materialize(lookup(sized, members, ["member"]))
+
+        links = materialize(_links_of_busy(sized, block_rows))
+        seats = materialize(_circles(sized.where(~F.col("busy"))))
+        circles = materialize(seats.drop("member").dropDuplicates(["circle"]))
+        terms = stack(links, *_series(circles, block_rows))
+        terms = terms.groupBy("circle", "pool", "is_shared").agg(F.sum("weight").alias("weight"))
+        terms = materialize(terms.where(F.col("weight") != 0))
+        seats = stack(seats, links.select("member", "circle").distinct())
+        own_pools = seats.select("circle", F.col("circle").alias("pool")).distinct()
+        steps = [
+            seats.select("member", "circle", one),
+            stack(own_pools, terms.where("is_shared")).select("circle", "pool", one),
+            terms.select("pool", "circle", "weight"),
+            seats.select("circle", "member", one),
+        ]
+        self.routes = map_concurrently(memberships.sparkSession, _Route, steps)
+
+    def total(self, values: DataFrame) -> DataFrame:
+        """Given each ``member``'s ``value``, the sum of its own and those of its neighbours."""
+        for route in self.routes:
+            values = route.carry(values)
+        return values.toDF("member", "value")
+
+
+def _links_of_busy(sized: DataFrame, block_rows: int) -> DataFrame:
+    """Terms for each pair with a busy member, in which each ``member`` is a circle by itself."""
+    rows = sized.withColumn("circle", _name("member"))
+    pairs = _pair_in_blocks(rows, rows.where("busy"), "member", block_rows)
+    ends = F.array(F.struct("member", "other"), F.expr("struct(other AS member, member AS other)"))
+    return (
+        pairs.select(F.inline(ends))
+        .distinct()
+        .select("member", _name("member").alias("circle"), _name("other").alias("pool"))
+        .withColumns({"weight": F.lit(1), "is_shared": F.lit(False)})
     )
-    outward = _union(
-        seats.select("cohort", "group", one),
-        meetings.select("cohort", "other", -one),
-        _busy_repeats(regulars, block_rows).select("cohort", "other", -F.col("excess")),
-        # A cohort has come in with each of its groups, and gone out with each of its circles.
-        several.select("cohort", "cohort", one - F.col("groups")),
-        circles.groupBy("cohort").count().select("cohort", "cohort", "count"),
-    )
-    return inward.toDF("cohort", "pool"), outward.toDF("cohort", "pool", "weight")
-
-
-def _busy_repeats(regulars: DataFrame, block_rows: int) -> DataFrame:
-    """How many times in ``excess`` of once a ``cohort`` meets an ``other``, if either is busy."""
-    busy = regulars.where("busy").select("group", "size", F.col("cohort").alias("other"))
-    repeats = (
-        _join_in_blocks(regulars, busy, ["group"], block_rows)
-        .where(F.col("other") != F.col("cohort"))
-        .groupBy("cohort", "busy", "other")
-        .agg((F.count("*") - 1).alias("excess"))
-        .where(F.col("excess") > 0)
+
+
+def _circles(quiet: DataFrame) -> DataFrame:
+    """Each member's ``circle`` in each ``group``, with the ``larger`` groups that define it."""
+    largest_first = F.sort_array(F.collect_list(F.struct("size", "pool")), asc=False)["pool"]
+    return (
+        quiet.groupBy("member")
+        .agg(largest_first.alias("groups"))
+        .select("*", F.posexplode("groups").alias("place", "group"))
+        .select("member", "group", F.slice("groups", 1, F.col("place")).alias("larger"))
+        .withColumn("circle", _name("group", "larger"))
     )
-    ends = F.array(F.array("cohort", "other"), F.when(~F.col("busy"), F.array("other", "cohort")))
-    both_ways = repeats.select(F.explode(F.array_compact(ends)).alias("ends"), "excess")
-    return both_ways.selectExpr("ends[0] AS cohort", "ends[1] AS other", "excess")
 
 
-def _quiet_repeats(quiet: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Whom the cohorts of few groups have, in each group, already met in a larger one.
+def _series(circles: DataFrame, block_rows: int) -> Iterator[DataFrame]:
+    """The terms of every circle's sum: a ``weight`` times a shared ``pool`` or another circle.
 
-    Within a group, cohorts that also belong to the same larger groups form a ``circle``, so a
-    crowd that acts together again and again is a single row. Returns each cohort's circles, and
-    for each cohort every ``other`` circle that it has met before, its own included.
+    Each pass goes one group deeper. A circle's first ``open`` larger groups are still to be dealt
+    with in a pool, which ensures that each set of groups is reached only once.
     """
-    largest_first = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
-    smaller_groups = F.slice("groups", F.col("index") + 2, F.size("groups"))
-    overlaps = materialize(
-        quiet.groupBy("cohort")
-        .agg(largest_first.alias("groups"))
-        .select("*", F.posexplode("groups").alias("index", "larger"))
-        .select("cohort", "larger", F.explode(smaller_groups).alias("group"))
-    )
-    hot = find_hot_keys(overlaps, _OVERLAP)
-    crowded = overlaps.groupBy(*_OVERLAP).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = materialize(lookup(overlaps, crowded, _OVERLAP, "inner", hot))
-    circles = shared.groupBy("cohort", "group").agg(_set_digest(*_OVERLAP).alias("circle"))
-    others = shared.join(circles, ["cohort", "group"]).withColumnRenamed("circle", "other")
-    others = others.select(*_OVERLAP, "size", "other").distinct()
-    meetings = _join_in_blocks(shared, others, _OVERLAP, block_rows)
-    return circles, meetings.select("cohort", "other").distinct()
-
-
-def _join_in_blocks(
-    cohorts: DataFrame, others: DataFrame, key: Sequence[str], block_rows: int
-) -> DataFrame:
-    """Join many to many. The ``size`` cohorts of a key and its others meet block by block."""
-    blocks = others.groupBy(*key).agg(F.ceil(F.count("*") / block_rows).alias("columns"))
-    rows, columns = F.ceil(F.col("size") / block_rows), F.col("columns")
-    hot = find_hot_keys(cohorts, key)
-    left = (
-        lookup(cohorts, blocks, key, "inner", hot)
-        .withColumn("row", F.pmod(F.xxhash64("cohort"), rows))
-        .withColumn("column", F.explode(F.sequence(F.lit(0), columns - 1)))
-    )
-    right = (
-        lookup(others, blocks, key, "inner", hot)
-        .withColumn("column", F.pmod(F.xxhash64("other"), columns))
-        .select(*key, "column", "other", F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"))
-    )
-    return left.join(right, [*key, "row", "column"])
+    count, size, still_open = F.count("*"), F.col("size"), F.slice("larger", 1, F.col("open"))
+    rows = circles.select("circle", _name("group", "group").alias("pool"), F.size("larger"))
+    rows, sign = rows.toDF("circle", "pool", "open"), 1
+    while True:
+        pools = materialize(
+            rows.groupBy("pool").agg(
+                count.alias("size"),
+                F.sum(F.col("open") + 1).alias("least_terms"),
+                F.sum(F.pow(2, "open")).alias("most_terms"),
+            )
+        )
+        hot = find_hot_keys(rows, ["pool"])
+        # Alone in a pool, a circle with an open group has already met all that there is.
+        rows = lookup(rows, pools, ["pool"], hot=hot).where((size > 1) | (F.col("open") == 0))
+        rows = materialize(rows.join(circles, "circle").withColumn("larger", still_open))
+        deeper = rows.where(_is_cheaper(F.col("least_terms"))).select(
+            "circle", F.col("pool").alias("parent"), F.posexplode("larger").alias("open", "group")
+        )
+        shared = materialize(_worth_sharing(pools, deeper))
+
+        compared = lookup(rows, shared, ["pool"], "anti", hot)
+        compared = compared.withColumn("self", F.struct("circle", "larger"))
+        yield (
+            _pair_in_blocks(compared, compared, "self", block_rows)
+            .where(~F.arrays_overlap("larger", "other.larger"))
+            .selectExpr("circle", "other.circle AS pool", f"{sign} AS weight", "false AS is_shared")
+        )
+        if shared.isEmpty():
+            return
+        summed = lookup(rows, shared, ["pool"], "semi", hot)
+        yield summed.selectExpr("circle", "pool", f"{sign} AS weight", "true AS is_shared")
+        rows = lookup(deeper, shared.toDF("parent"), ["parent"], "semi", hot)
+        overlap = _name(F.hex("parent"), "group").alias("pool")
+        rows, sign = materialize(rows.select("circle", overlap, "open")), -sign
+
+
+def _worth_sharing(pools: DataFrame, deeper: DataFrame) -> DataFrame:
+    """The pools whose whole series, or one more step and comparing then, beats comparing now."""
+    overlaps = deeper.groupBy(F.col("parent").alias("pool"), "group").count()
+    later = overlaps.groupBy("pool").agg(F.sum(F.pow("count", 2)).alias("later_pairs"))
+    one_more_step = F.col("size") + F.coalesce("later_pairs", F.lit(0))
+    candidates = pools.where(_is_cheaper(F.col("least_terms"))).join(later, "pool", "left")
+    return candidates.where(_is_cheaper(F.least("most_terms", one_more_step))).select("pool")
 
 
-def _digest(column: str) -> Column:
-    """A 128-bit name for a value."""
-    return F.unhex(F.md5(F.col(column).cast("string")))
+def _is_cheaper(terms: Column) -> Column:
+    """Whether so many terms, each paid into and drawn from, are fewer than a pool's pairs."""
+    return 2 * terms < F.pow("size", 2)
 
 
-def _set_digest(*columns: str) -> Column:
-    """Aggregate distinct rows to a 128-bit name for their set, without gathering them."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in range(2))
-    return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
+def _pair_in_blocks(rows: DataFrame, others: DataFrame, column: str, block_rows: int) -> DataFrame:
+    """Give each row the ``column`` of every ``other`` in its pool, a square block to a task."""
+    blocks = F.ceil(F.col("size") / block_rows)
+    own, every = F.pmod(F.xxhash64("circle"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    left = rows.select("*", own.alias("row"), every.alias("column"))
+    right = others.select("pool", column, own.alias("column"), every.alias("row"))
+    return left.join(right.withColumnRenamed(column, "other"), ["pool", "row", "column"])
 
 
-def _union(*tables: DataFrame) -> DataFrame:
-    return functools.reduce(DataFrame.union, tables)
+def _name(*parts: Column | str) -> Column:
+    """A 128-bit name. Members, circles and pools are named from parts of different shapes."""
+    return F.unhex(F.md5(F.struct(*parts).cast("string")))

@@ -65,7 +65,7 @@ def find_rings(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     )
     return (
         lookup(members, rings, ["ring_id"], "inner")
-        .join(_count_links(Neighbours(baskets)), "user_id")
+        .join(_count_links(baskets, Neighbours(baskets)), "user_id")
         .select("user_id", "ring_id", "ring_size", "linked_users", "ring_alerted_users")
     )
 
@@ -83,11 +83,12 @@ def propagate_risk(
     """
     if not 0 <= neighbour_weight < 1:
         raise ValueError("neighbour_weight must be at least 0 and less than 1")
-    neighbours = Neighbours(shared_baskets(orders))
+    baskets = shared_baskets(orders)
+    neighbours = Neighbours(baskets)
     own_risk = (F.col("alerted_orders") + PRIOR_ALERTS) / (F.col("order_count") + PRIOR_ORDERS)
     state = LoopState(orders.sparkSession)
     users = state.save(
-        _count_links(neighbours)
+        _count_links(baskets, neighbours)
         .join(user_alert_counts(orders, alerts), "user_id", "left")
         .fillna(0)
         .withColumns(dict.fromkeys(["own_risk", "risk", "previous"], own_risk))
@@ -95,18 +96,19 @@ def propagate_risk(
     )
     # The error is bounded in the mean square over all links, of which one user may hold the most.
     link_count = users.agg(F.sum("linked_users")).first()[0] or 1
-    risk, previous, mean = F.col("risk"), F.col("previous"), F.col("around") / F.col("linked_users")
+    risk, previous = F.col("risk"), F.col("previous")
+    mean = (F.col("around") - risk) / F.col("linked_users")
     plain_step = (1 - neighbour_weight) * F.col("own_risk") + neighbour_weight * mean
     for factor in _step_factors(neighbour_weight, tolerance / math.sqrt(link_count)):
         step = {"risk": previous + factor * (plain_step - previous), "previous": risk}
-        users = neighbours.with_total(users, risk, "around").withColumns(step).drop("around")
-        users = state.save(users)
+        around = neighbours.total(users.select("user_id", risk)).toDF("user_id", "around")
+        users = state.save(users.join(around, "user_id").withColumns(step).drop("around"))
     return users.select("user_id", "own_risk", "linked_users", "risk")
 
 
-def _count_links(neighbours: Neighbours) -> DataFrame:
-    counted = neighbours.with_total(neighbours.members, F.lit(1), "linked_users")
-    return counted.withColumnRenamed("member", "user_id")
+def _count_links(baskets: DataFrame, neighbours: Neighbours) -> DataFrame:
+    reached = neighbours.total(baskets.select("member", F.lit(1)).distinct())
+    return reached.selectExpr("member AS user_id", "value - 1 AS linked_users")
 
 
 def _step_factors(weight: float, tolerance: float) -> Iterator[float]:
