@@ -1,9 +1,11 @@
 """What all streaming jobs share: checkpoints, state settings and sinks that survive a restart."""
 
+import contextlib
 import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,7 +49,9 @@ def streaming_session(spark: SparkSession) -> SparkSession:
 def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     session = spark.newSession()
     for name, value in settings - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # Settings of the whole application cannot be changed for one session.
+        with contextlib.suppress(AnalysisException):
+            session.conf.set(name, value)
     return session
 
 
