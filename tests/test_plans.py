@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from tests.builders import write_files
 from tests.comparison import plan_of
 from tillwatch.catalog import QUERIES
-from tillwatch.events import KINDS
+from tillwatch.events import KINDS, ORDERS
 from tillwatch.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING
+from tillwatch.sources.folders import read_events
 
 
 @pytest.fixture
@@ -37,11 +39,17 @@ def test_rankings_per_group_are_cut_before_the_shuffle(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["decode_local_datetime", "encode_order_events", "tag_order_reasons", "read_order_files"],
+    "name", ["decode_local_datetime", "encode_order_events", "tag_order_reasons"]
 )
 def test_row_by_row_queries_do_not_shuffle(plan, name):
-    assert "Exchange" not in plan(name)
+    assert "Exchange" not in plan(name) and "order_history.parquet" in plan(name)
+
+
+def test_folders_are_read_without_a_shuffle_or_a_stored_copy(spark, tmp_path):
+    write_files(tmp_path, {"a.json": "{}"})
+    events = read_events(spark, ORDERS, str(tmp_path))
+    assert "Exchange" not in plan_of(events)
+    assert events.inputFiles() == [(tmp_path / "a.json").as_uri()]
 
 
 @pytest.mark.parametrize(

@@ -130,8 +130,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     """Checkpoint rows in the shared folder, then free the shuffle files that they were made from.
 
-    Spark would keep those until the driver next collects its garbage, so that the shuffles of
-    successive steps would need disk space all at once.
+    Spark would keep those until the next garbage collection, so that the shuffles of successive
+    steps would need disk space all at once.
     """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
