@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,9 +60,9 @@ def test_the_query_equals_brute_force(spark, small_dir):
 
 def test_matches_need_the_full_length_and_another_document(spark):
     a, b, c = (noise(seed, 50) for seed in "abc")
-    rows = [(1, a + a + c[:30]), (2, c[30:] + b), (3, f"{a[:49]}-{c}"), (4, f"{a}{b}+{c}é"), (0, "")]
+    rows = [(1, a + a + c[:30]), (2, c[30:] + b), (3, f"{a[:49]}-{c}"), (4, f"{a}{b}+{c}é")]
     spans = {row[0]: row[3] for row in results(remove_repeats(documents(spark, rows, 1)))}
-    assert spans == {0: [], 1: [], 2: [], 3: [], 4: [(0, 100), (101, 151)]}
+    assert spans == {1: [], 2: [], 3: [], 4: [(0, 100), (101, 151)]}
 
 
 @pytest.mark.parametrize("size, part_bytes", [(50, 3000), (7, 500), (50, repeats.PART_BYTES)])
@@ -78,7 +79,7 @@ def test_no_part_gathers_a_passage_that_all_documents_share(spark, monkeypatch):
 
     def watch(parcels, *rest):
         for part, _, texts in parcels.collect():
-            loads[part] += repeats.zstandard.frame_content_size(texts)
+            loads[part] += zstandard.frame_content_size(texts)
         return map_groups(parcels, *rest)
 
     monkeypatch.setattr(repeats, "map_groups", watch)

@@ -11,14 +11,12 @@ an aggregation over those finds the first document of all.
 """
 
 import functools
-import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +30,17 @@ from tillwatch.llm.arrays import (
     slices_by_size,
 )
 from tillwatch.llm.columns import id_and_text
+from tillwatch.llm.joins import salted_lookup
 from tillwatch.llm.segments import Cuts, Segments, cut_documents
 from tillwatch.llm.suffixes import bucket_pointers, scramble, substring_hashes
 from tillwatch.llm.tasks import Batches, map_batches, map_groups
 from tillwatch.operators.skew import lookup, shuffle_tasks
+from tillwatch.operators.stacking import stack
 from tillwatch.storage import checkpoint_and_release
 
 MIN_REPEAT_BYTES = 50
 PART_BYTES = 4 << 20
+WAVES = 3
 
 # Segments overlap, and so take about this many times the bytes of their texts.
 _EXPANSION = 4
@@ -50,7 +51,7 @@ _SLICE_BYTES = 1 << 16
 _MARK_BITS = 26
 
 _LOADS = pa.schema({"mark": pa.int64(), "n_bytes": pa.int64()})
-_PARCELS = pa.schema({"part": pa.int64(), "numbers": pa.binary(), "texts": pa.binary()})
+_PARCELS = pa.schema({"part": pa.int32(), "numbers": pa.binary(), "texts": pa.binary()})
 _FINDINGS = pa.schema(
     dict.fromkeys(["doc_id", "start", "end", "crc"], pa.int64()) | {"window": pa.binary()}
 )
@@ -63,7 +64,10 @@ _RESULT = pa.schema(
 
 @dataclass(frozen=True)
 class _Layout:
+    """Anchors are divided among ``waves``, and in each wave among ``parts``."""
+
     window: int
+    waves: int
     parts: int
     part_bytes: int
 
@@ -74,6 +78,7 @@ def remove_repeats(
     text_col: str = "text",
     min_bytes: int = MIN_REPEAT_BYTES,
     part_bytes: int = PART_BYTES,
+    waves: int = WAVES,
 ) -> DataFrame:
     """Remove each byte inside ``min_bytes`` bytes that also stand in a document of smaller id.
 
@@ -82,12 +87,18 @@ def remove_repeats(
     Matches are judged on the input and never cross documents. Null and short texts stay as they
     are, and very long ones are searched whole. Rows of equal id take nothing from each other, and
     rows without an id neither lose bytes nor cause any loss.
+
+    The parts are sorted in several ``waves``. Each reads the texts again and frees its shuffle
+    before the next, so more waves need less disk.
     """
+    if min_bytes < 2:
+        raise ValueError("min_bytes must be at least 2")
     rows = id_and_text(docs, id_col, text_col).withColumn("text", F.col("text").cast("binary"))
     searched = rows.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
     total = searched.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(math.ceil(_EXPANSION * total / part_bytes), shuffle_tasks(docs.sparkSession))
-    runs = _repeated_runs(searched, _Layout(min_bytes, parts, part_bytes))
+    tasks = shuffle_tasks(docs.sparkSession)
+    parts = tasks * (1 + _EXPANSION * total // (waves * tasks * part_bytes))
+    runs = _repeated_runs(searched, _Layout(min_bytes, waves, parts, part_bytes))
     by_document = runs.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end", "crc")).alias("runs")
     )
@@ -96,13 +107,19 @@ def remove_repeats(
 
 def _repeated_runs(rows: DataFrame, layout: _Layout) -> DataFrame:
     """Possibly overlapping runs of bytes to remove: ``doc_id``, ``start``, ``end``, ``crc``."""
-    hot = rows.sparkSession.sparkContext.broadcast(_hot_anchors(rows, layout))
-    parcels = map_batches(rows, functools.partial(_send, layout, hot), _PARCELS)
+    spark = rows.sparkSession
+    hot = spark.sparkContext.broadcast(_hot_anchors(rows, layout))
     resolve = functools.partial(_resolve_part, layout.window)
-    findings = checkpoint_and_release(map_groups(parcels, "part", resolve, _FINDINGS))
+
+    def sort_wave(wave: int) -> DataFrame:
+        parcels = map_batches(rows, functools.partial(_send, layout, wave, hot), _PARCELS)
+        dealt = parcels.repartitionById(shuffle_tasks(spark), "part")
+        return checkpoint_and_release(map_groups(dealt, "part", resolve, _FINDINGS))
+
+    findings = stack(*map(sort_wave, range(layout.waves)))
     undecided = findings.where(F.col("window").isNotNull())
     firsts = undecided.groupBy("window").agg(F.min("doc_id").alias("first_id"))
-    late = lookup(undecided, firsts, ["window"], "inner").where(F.col("doc_id") > F.col("first_id"))
+    late = salted_lookup(undecided, firsts, "window", "inner").where("doc_id > first_id")
     late = late.select("doc_id", "start", "end", F.crc32("window").alias("crc"))
     return findings.where(F.col("window").isNull()).drop("window").unionByName(late)
 
@@ -129,9 +146,9 @@ def _is_marked(marks: np.ndarray, numbers: np.ndarray, bits: np.ndarray) -> np.n
     return (numbers[places] == marks >> 6) & (bits[places] >> (marks & 63) & 1 == 1)
 
 
-def _buffers(batches: Batches, window: int) -> Iterator[list[Cuts]]:
+def _buffers(slices: Iterator[Cuts]) -> Iterator[list[Cuts]]:
     held, size = [], 0
-    for cuts in cut_documents(batches, window):
+    for cuts in slices:
         held.append(cuts)
         size += cuts.lengths.sum()
         if size >= _BUFFER_BYTES:
@@ -146,36 +163,33 @@ def _measure(layout: _Layout, batches: Batches) -> Batches:
 
     What goes unreported of any anchor therefore adds up to at most one average part.
     """
-    for buffer in _buffers(batches, layout.window):
+    for buffer in _buffers(cut_documents(batches, layout.window)):
         loads = np.concatenate([_marks(cuts.anchors) << 32 | cuts.lengths for cuts in buffer])
         marks, lengths = np.divmod(np.sort(loads), 1 << 32)
         firsts = np.flatnonzero(run_starts(marks))
         sums = np.add.reduceat(lengths, firsts)
-        heavy = sums > lengths.sum() / layout.parts
+        heavy = sums > lengths.sum() / (layout.waves * layout.parts)
         yield pa.record_batch([marks[firsts[heavy]], sums[heavy]], schema=_LOADS)
 
 
-def _send(layout: _Layout, hot: Broadcast, batches: Batches) -> Batches:
+def _send(layout: _Layout, wave: int, hot: Broadcast, batches: Batches) -> Batches:
     """One parcel of segments per buffer and part. The parts for hot anchors are negative."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    for buffer in _buffers(batches, layout.window):
+    for buffer in _buffers(cut_documents(batches, layout.window, wave, layout.waves)):
         segments = Segments.concatenate([cuts.segments() for cuts in buffer])
         anchors = np.concatenate([cuts.anchors for cuts in buffer])
-        parts = (anchors % layout.parts).astype(np.int64)
+        parts = (anchors % layout.parts).astype(np.int32)
         salted = np.flatnonzero(_is_marked(_marks(anchors), *hot.value))
         salts = scramble((segments.doc_ids[salted] ^ segments.starts[salted] << 40).view(np.uint64))
-        parts[salted] = ~(salts % layout.parts).astype(np.int64)
+        parts[salted] = ~(salts % layout.parts).astype(np.int32)
         order = parts.argsort(kind="stable")
         firsts = np.flatnonzero(run_starts(parts[order]))
-        packed = [segments.take(own).pack(compressor) for own in np.split(order, firsts[1:])]
-        yield pa.record_batch([parts[order[firsts]], *zip(*packed, strict=True)], schema=_PARCELS)
+        packed = segments.take(order).pack(firsts)
+        yield pa.record_batch([parts[order[firsts]], *packed], schema=_PARCELS)
 
 
 def _resolve_part(window: int, parcels: pa.Table) -> pa.Table:
     """The runs of windows that a smaller id holds too; of a salted part also all other windows."""
-    decompressor = zstandard.ZstdDecompressor()
-    packed = zip(parcels["numbers"].to_pylist(), parcels["texts"].to_pylist(), strict=True)
-    segments = Segments.concatenate([Segments.unpack(*parcel, decompressor) for parcel in packed])
+    segments = Segments.unpack(parcels["numbers"].to_pylist(), parcels["texts"].to_pylist())
     is_salted = parcels["part"][0].as_py() < 0
     if not is_salted:
         segments = segments.take(_with_company(segments.texts, window))

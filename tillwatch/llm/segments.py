@@ -5,6 +5,7 @@ anchors. Consecutive windows mostly share one, and travel together as a segment.
 every text is in exactly one segment. This is minimum substring partitioning (Li et al., 2013).
 """
 
+import itertools
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ from tillwatch.llm.suffixes import scramble, sliding_minimum, substring_hashes
 ANCHOR_BYTES = 16
 
 _SLICE_BYTES = 1 << 16
+_RECORD = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -47,19 +49,26 @@ class Segments:
             pa.concat_arrays([part.texts for part in parts]),
         )
 
-    def pack(self, compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
-        """The numbers and the texts, compressed. Shuffled row by row they would take thrice that."""
+    def pack(self, firsts: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+        """Compress the runs that begin at ``firsts`` into parcels of numbers and of texts."""
         data, offsets = flat_bytes(self.texts)
-        numbers = np.concatenate([np.diff(self.doc_ids, prepend=0), self.starts, np.diff(offsets)])
-        byte_planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-        return compressor.compress(byte_planes), compressor.compress(data)
+        records = np.rec.fromarrays([self.doc_ids, self.starts, np.diff(offsets)], _RECORD)
+        cuts = np.append(firsts, len(records))
+        numbers = _compressed(records.tobytes(), cuts * _RECORD.itemsize)
+        return numbers, _compressed(data, offsets[cuts])
 
     @staticmethod
-    def unpack(numbers: bytes, texts: bytes, decompressor: zstandard.ZstdDecompressor) -> "Segments":
-        byte_planes = np.frombuffer(decompressor.decompress(numbers), np.uint8).reshape(8, -1)
-        steps, starts, lengths = byte_planes.T.copy().view("<i8").reshape(3, -1)
-        data = np.frombuffer(decompressor.decompress(texts), np.uint8)
-        return Segments(steps.cumsum(), starts, binary_array(data, offsets_of(lengths)))
+    def unpack(numbers: Iterable[bytes], texts: Iterable[bytes]) -> "Segments":
+        decompress = zstandard.ZstdDecompressor().decompress
+        records = np.frombuffer(b"".join(map(decompress, numbers)), _RECORD)
+        data = np.frombuffer(b"".join(map(decompress, texts)), np.uint8)
+        pieces = binary_array(data, offsets_of(records["length"]))
+        return Segments(records["doc_id"], records["start"].astype(np.int64), pieces)
+
+
+def _compressed(data: bytes | np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    compress, view = zstandard.ZstdCompressor(level=1).compress, memoryview(data)
+    return [compress(view[start:stop]) for start, stop in itertools.pairwise(cuts.tolist())]
 
 
 @dataclass(frozen=True)
@@ -78,8 +87,13 @@ class Cuts:
         return Segments(self.doc_ids, self.starts, binary_array(copied, offsets_of(self.lengths)))
 
 
-def cut_documents(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Cuts]:
-    """Cut batches of ``doc_id`` and ``text``, a small slice of their bytes at a time."""
+def cut_documents(
+    batches: Iterable[pa.RecordBatch], window: int, wave: int = 0, waves: int = 1
+) -> Iterator[Cuts]:
+    """Cut batches of ``doc_id`` and ``text``, a small slice of their bytes at a time.
+
+    The anchors are divided among some ``waves``, and only the segments of one are given.
+    """
     anchor_bytes = min(ANCHOR_BYTES, (window + 1) // 2)
     for batch in batches:
         doc_ids, (data, offsets) = batch["doc_id"].to_numpy(), flat_bytes(batch["text"])
@@ -94,10 +108,11 @@ def cut_documents(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Cu
             positions = low + np.flatnonzero(is_first)
             lengths = np.diff(positions, append=high) + window - 1
             rows = offsets.searchsorted(positions, "right") - 1
-            whole = positions < tails[rows]
-            positions, lengths, rows = positions[whole], lengths[whole], rows[whole]
             anchors = scramble(anchors[positions - low])
-            yield Cuts(anchors, doc_ids[rows], positions - offsets[rows], lengths, data, positions)
+            due = np.flatnonzero((positions < tails[rows]) & ((anchors >> 32) % waves == wave))
+            positions, rows = positions[due], rows[due]
+            starts = positions - offsets[rows]
+            yield Cuts(anchors[due], doc_ids[rows], starts, lengths[due], data, positions)
 
 
 def _slices(offsets: np.ndarray, end: int) -> Iterator[tuple[int, int]]:
