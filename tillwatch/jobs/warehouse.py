@@ -120,8 +120,11 @@ class Warehouse:
         rows = events.select(*kind.table_columns, kind.time).drop(kind.time_array.column)
         facts = self._with_key(self._with_key(rows, DAY), USER, rows)
         if kind == ALERTS:
-            # With the load, this number identifies an alert. It follows from the rows alone.
+            # With the load, this number identifies an alert. It follows from the rows alone, as
+            # the last sort key only spreads a flood of exact copies over tasks.
+            facts = facts.withColumn("task", F.spark_partition_id())
             facts = Sequences.of(facts, [], facts.columns).measure(alert_no=position()).rows
+            facts = facts.drop("task")
         self.facts[kind].update(facts.withColumn("load", F.lit(number)), number)
 
     def _with_key(
