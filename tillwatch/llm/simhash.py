@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import run_starts
 from tillwatch.llm.columns import id_of, text_of, whole_row
 from tillwatch.llm.gray_index import Forest, GrayIndex, leaves, shared_bits
+from tillwatch.llm.joins import salted_lookup
 from tillwatch.llm.tasks import Batches, map_batches, map_values
 from tillwatch.operators.graph import connected_components
-from tillwatch.operators.skew import lookup
 from tillwatch.storage import materialize
 
 SHINGLE_WORDS = 3
@@ -89,11 +89,11 @@ def near_duplicate_groups(
         )
     )
     components = connected_components(fingerprint_links(rows.select("node"), max_distance))
-    grouped = lookup(rows, components, ["node"])
+    grouped = salted_lookup(rows, components, "node")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")))
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
     firsts = grouped.groupBy("component").agg(F.min(precedence).alias("first"))
-    return lookup(grouped, firsts, ["component"]).select(
+    return salted_lookup(grouped, firsts, "component").select(
         "doc_id",
         "text_hash",
         F.col("node").alias("fingerprint"),
