@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from tests.builders import table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import documents, odd_rows, prose
 from tillwatch.llm import gray_index, queries
 from tillwatch.llm.simhash import (
@@ -98,6 +98,12 @@ def test_one_row_stays_of_a_third_that_are_near_copies(spark):
     assert_same_rows(kept.collect(), [row for row in rows if row[0] % 3 != 1 or row[0] == 1])
 
 
+def test_texts_are_shuffled_only_once(odd, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Once for the texts and once for the keys of those that stay.
+    assert len(re.findall(r"hashpartitioning\(\S*key#", plan_of(drop_near_duplicates(odd)))) == 2
+
+
 def test_odd_rows(odd):
     groups = near_duplicate_groups(odd).select("doc_id", "component_id").collect()
     extremes = [(each, each) for each in (None, -(2**63), 2**63 - 1)]

@@ -111,8 +111,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each of the ``near_duplicate_groups``: its first."""
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key"))
-    key = F.struct(id_of(id_col).alias("doc_id"), F.xxhash64(text_of(text_col)).alias("text_hash"))
+    firsts = groups.where("is_first").select(F.concat_ws(" ", "doc_id", "text_hash").alias("key"))
+    key = F.concat_ws(" ", id_of(id_col), F.xxhash64(text_of(text_col)))
     rows = docs.select(whole_row(docs), key.alias("key")).dropDuplicates(["key"])
     return rows.join(firsts, "key", "semi").select("row.*")
 
