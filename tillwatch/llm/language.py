@@ -1,6 +1,7 @@
 """Language identification: learn from a bounded sample, then label every text without a shuffle."""
 
 import functools
+import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,7 @@ _CALIBRATION_STEP = 5
 # Besides each whole text, excerpts of so many words teach the model about short texts.
 _EXCERPT_WORDS = (1, 2, 3, 5, 8, 16, 32)
 
-_EXAMPLES = pa.schema(
-    {
-        "lang": pa.string(),
-        "place": pa.int32(),
-        "buckets": pa.list_(pa.int32()),
-        "counts": pa.list_(pa.int32()),
-    }
-)
+_MODEL = pa.schema({"pickled": pa.binary()})
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "accepted": pa.bool_()})
 
 
@@ -45,7 +39,7 @@ def fit_language_model(
     """Train and calibrate a model on a sample of distinct whole texts of each language.
 
     A language's sample ends at ``texts_per_language`` texts, or with the text that passes
-    ``chars_per_language``. Executors reduce it to bags of subwords, and only those are collected.
+    ``chars_per_language``. Gradient descent is sequential, so one task trains on that sample.
     Rows with a null label or without a letter teach nothing, and copies count once. With no
     usable row the model knows no language. The model does not depend on how rows are partitioned.
     """
@@ -53,15 +47,8 @@ def fit_language_model(
         named(label_col).cast("string").alias("lang"), unicode_text_of(text_col).alias("text")
     ).where(F.col("lang").isNotNull())
     sample = _sample(labelled, texts_per_language, chars_per_language, seed)
-    bags = map_batches(sample, _bags, _EXAMPLES).toArrow()
-    bags = bags.sort_by([("lang", "ascending"), ("place", "ascending")])
-    labels = bags["lang"].unique().to_pylist()
-    seen, unseen = [], []
-    for lang, place, buckets, counts in zip(*bags.columns, strict=True):
-        label = labels.index(lang.as_py())
-        example = Example(label, buckets.values.to_numpy(), counts.values.to_numpy())
-        (seen if place.as_py() % _CALIBRATION_STEP else unseen).append(example)
-    return calibrate(train(seen, labels, seed=seed), unseen)
+    fitted = map_batches(sample.repartition(1), functools.partial(_fit, seed), _MODEL).collect()
+    return pickle.loads(fitted[0].pickled) if fitted else train([], [])
 
 
 def identify_language(
@@ -112,15 +99,16 @@ def _sample(labelled: DataFrame, max_texts: int, max_chars: int, seed: int) -> D
     )
 
 
-def _bags(batches: Batches) -> Batches:
-    for batch in batches:
-        rows = []
-        for row in batch.to_pylist():
-            for text in [row["text"], *_excerpts(row["text"], row["place"])]:
-                buckets, counts = (part.astype(np.int32) for part in subword_bag(text))
-                if len(buckets):
-                    rows.append(row | {"buckets": buckets, "counts": counts})
-        yield pa.RecordBatch.from_pylist(rows, _EXAMPLES)
+def _fit(seed: int, batches: Batches) -> Batches:
+    sample = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+    labels = sorted({lang for lang, _, _ in sample})
+    seen, unseen = [], []
+    for lang, place, text in sample:
+        bags = map(subword_bag, [text, *_excerpts(text, place)])
+        examples = [Example(labels.index(lang), *bag) for bag in bags if len(bag[0])]
+        (seen if place % _CALIBRATION_STEP else unseen).extend(examples)
+    model = calibrate(train(seen, labels, seed=seed), unseen)
+    yield pa.record_batch([[pickle.dumps(model)]], schema=_MODEL)
 
 
 def _excerpts(text: str, seed: int) -> list[str]:

@@ -69,7 +69,8 @@ def subword_buckets(text: str) -> Iterator[np.ndarray]:
 
 
 def subword_bag(text: str) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate(list(subword_buckets(text))), return_counts=True)
+    buckets, counts = np.unique(np.concatenate(list(subword_buckets(text))), return_counts=True)
+    return buckets, counts.astype(np.uint32)
 
 
 def train(
