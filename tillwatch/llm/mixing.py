@@ -25,7 +25,7 @@ from tillwatch.operators.stacking import stack
 from tillwatch.storage import materialize
 
 _HASH_BITS = 60
-_BITS_PER_LEVEL = 12
+_BITS_PER_LEVEL = 6
 
 # By source, or as a table of ``source`` and ``weight`` with one row per source.
 Weights = Mapping[str | None, float] | DataFrame
