@@ -44,6 +44,21 @@ def noise(seed: object, length: int) -> str:
     return "".join(random.Random(str(seed)).choices(string.ascii_letters, k=length))
 
 
+def paragraphs(text: str | None) -> set[str]:
+    return {line.strip(" \t\r") for line in (text or "").split("\n")} - {""}
+
+
+def likeness(one: str | None, other: str | None) -> float:
+    """The share of common paragraphs by brute force, with a third for each end that is kept."""
+
+    def ends(lines: set[str]) -> set[tuple[str, str]]:
+        return {end for line in lines for end in (("opening", line[:16]), ("closing", line[-16:]))}
+
+    old, new = paragraphs(one), paragraphs(other)
+    shared = len(old & new) + len(ends(old - new) & ends(new - old)) / 3
+    return shared / (len(old) + len(new) - shared) if old | new else 1.0
+
+
 def odd_rows() -> list[tuple]:
     """Nulls in every column, empty and very long texts, repeated rows and a repeated id."""
     return [

@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.builders import table
-from tests.llm.corpus import prose
+from tests.llm.corpus import likeness, paragraphs, prose
 from tillwatch.llm.fingerprints import (
     WIDTH,
     compare_versions,
@@ -16,15 +16,14 @@ from tillwatch.llm.fingerprints import (
 
 
 def digests(text):
-    paragraphs = {line.strip(" \t\r") for line in (text or "").split("\n")} - {""}
-    hashes = (xxhash.xxh64_digest(paragraph.encode(), 42) for paragraph in paragraphs)
+    hashes = (xxhash.xxh64_digest(paragraph.encode(), 42) for paragraph in paragraphs(text))
     return {int.from_bytes(each, signed=True) for each in hashes}
 
 
 def assert_exact(row, base, other):
     old, new, found = digests(row[base]), digests(row[other]), row[f"{other}_difference"]
     assert (found.removed, found.added) == (sorted(old - new), sorted(new - old))
-    assert found.likeness == (len(old & new) / len(old | new) if old | new else 1.0)
+    assert found.likeness == likeness(row[base], row[other])
     assert (row[f"{base}_fingerprint"] == row[f"{other}_fingerprint"]) == (old == new)
 
 
@@ -50,10 +49,25 @@ def test_stored_fingerprints_alone_reveal_a_small_edit_of_a_very_long_text(spark
     tables = (sketch_from_text(F.col(f"{name}_fingerprint")) for name in "ab")
     rows = stored.select("b_difference.*", subtract_and_peel(*tables).alias("alone")).collect()
     small, large = sorted(rows, key=lambda row: len(row.added))
-    assert small.alone[:3] == (small.removed, small.added, True) and len(small.removed) == 3
+    assert small.alone[:4] == (small.removed, small.added, True, small.kept_ends)
+    assert len(small.removed) == 3
     assert not large.alone.complete and set(large.alone.added) < set(large.added)
 
 
+def test_a_revised_paragraph_is_more_alike_than_an_unrelated_one(spark):
+    start, middle, end, other = (prose(seed, 20) for seed in range(4))
+    expected = {
+        start + middle + end: (0, 1),
+        start + other + end: (2, 0.5),
+        start + middle + other: (1, 0.2),
+        other + middle + end: (1, 0.2),
+        other: (0, 0),
+    }
+    pairs = table(spark, "a b", [(start + middle + end, version) for version in expected])
+    rows = compare_versions(pairs, "a", "b").select("b", "b_difference.*").collect()
+    assert {row.b: (row.kept_ends, round(row.likeness, 9)) for row in rows} == expected
+
+
 def test_odd_rows(odd):
     docs = odd.withColumn("edited", F.concat("lang", F.lit(f"\n{prose(1, 80)}")))
     docs = docs.withColumns(dict.fromkeys(["version_0", "text_fingerprint"], F.lit("extra")))

@@ -6,6 +6,9 @@ keeps a count, the XOR of its digests and the XOR of their checksums. Subtractin
 all shared paragraphs. A cell left with a single digest gives it away, and peeling that digest from
 its other cells frees more. If peeling gets stuck, the tables are built again, four times as wide.
 
+The value stored under a digest is a hash of each end of its paragraph. A local edit spares at least
+one end, so the peeled values tell a revised paragraph from an unrelated one.
+
 Everything is a column expression of built-in functions within one row, without a shuffle. A table
 is an array of its non-empty cells in order, so the work follows the paragraphs, not the width.
 """
@@ -18,6 +21,11 @@ from tillwatch.llm.columns import let, named, text_of, whole_row
 PARAGRAPH_BREAK = "\n"
 WIDTH = 32
 
+_END_CHARS = 16
+# The hashes of a paragraph's opening and closing characters share one 64-bit number.
+_CLOSING_BITS = (1 << 32) - 1
+_OPENING_BITS = ~_CLOSING_BITS
+
 _ROWS = 3
 _GROWTH = 4
 # The widest attempt has 4**15 times the first one's cells, far more than any text has paragraphs.
@@ -25,27 +33,32 @@ _ATTEMPTS = 16
 # Tables that need more steps are close to full, and a wider one is then quicker.
 _PEELING_STEPS = 12
 
-_CELL_FIELDS = ("cell", "count", "digests", "checks")
-_TABLE = "array<struct<cell: bigint, count: bigint, digests: bigint, checks: bigint>>"
-_ENTRIES = "array<struct<digest: bigint, sign: bigint>>"
-_DIFFERENCE = "struct<removed: array<long>, added: array<long>, complete: boolean, width: long>"
+_CELL_FIELDS = ("cell", "count", "digests", "checks", "ends")
+_TABLE = "array<struct<cell: long, count: long, digests: long, checks: long, ends: long>>"
+_ENTRIES = "array<struct<digest: long, ends: long, sign: long>>"
+_DIFFERENCE = (
+    "struct<removed: array<long>, added: array<long>, complete: boolean, kept_ends: long,"
+    " width: long>"
+)
 
 
-def paragraph_digests(text: Column, separator: str = PARAGRAPH_BREAK) -> Column:
-    """The 64-bit digests of the distinct paragraphs, trimmed. Null or blank text has none."""
+def paragraph_entries(text: Column, separator: str = PARAGRAPH_BREAK) -> Column:
+    """The ``digest`` and ``ends`` of each distinct trimmed paragraph; none for a null text."""
     pieces = F.split(F.coalesce(text, F.lit("")), separator)
     paragraphs = F.array_remove(F.transform(pieces, lambda piece: _trimmed(piece)), "")
-    return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
+    return F.transform(
+        F.array_distinct(paragraphs),
+        lambda paragraph: _entry(F.xxhash64(paragraph), _ends(paragraph), F.lit(1)),
+    )
 
 
-def sketch(digests: Column, width: Column | int = WIDTH) -> Column:
-    """The table of distinct digests: at most three times ``width`` cells, however many they are."""
-    entries = F.transform(digests, lambda digest: _entry(digest, F.lit(1)))
+def sketch(entries: Column, width: Column | int = WIDTH) -> Column:
+    """The table of distinct entries: at most three times ``width`` cells, however many they are."""
     return _combined(_cells_of(entries, F.lit(width)))
 
 
 def sketch_to_text(table: Column) -> Column:
-    """A table as text to store, such as ``3.1.9F.C2 2A.1.9F.C2``; empty if it has no cell."""
+    """A table as text to store, such as ``3.1.9F.C2.7 2A.1.9F.C2.7``; empty without cells."""
     cells = F.transform(
         table, lambda cell: F.concat_ws(".", *(F.hex(cell[name]) for name in _CELL_FIELDS))
     )
@@ -54,7 +67,8 @@ def sketch_to_text(table: Column) -> Column:
 
 def sketch_from_text(text: Column) -> Column:
     def parse(fields: Column) -> Column:
-        return _cell(*(F.conv(fields[place], 16, -10).cast("bigint") for place in range(4)))
+        places = range(len(_CELL_FIELDS))
+        return _cell(*(F.conv(fields[place], 16, -10).cast("bigint") for place in places))
 
     cells = F.array_remove(F.split(text, " "), "")
     return F.transform(cells, lambda cell: let(F.split(cell, r"\."), parse))
@@ -63,7 +77,8 @@ def sketch_from_text(text: Column) -> Column:
 def subtract_and_peel(old: Column, new: Column, width: Column | int = WIDTH) -> Column:
     """Recover a difference from two tables alone: the ``removed`` and ``added`` digests, sorted.
 
-    If it is not ``complete``, the tables were too narrow and the lists hold only a part.
+    ``kept_ends`` counts the openings and closings that removed and added paragraphs have in common.
+    If it is not ``complete``, the tables were too narrow and the difference holds only a part.
     """
     width = F.lit(width).cast("bigint")
     negated = F.transform(new, lambda cell: cell.withField("count", -cell["count"]))
@@ -74,7 +89,7 @@ def subtract_and_peel(old: Column, new: Column, width: Column | int = WIDTH) ->
 
     def peel(before: Column, _: Column) -> Column:
         def take_out(pure: Column) -> Column:
-            undone = F.transform(pure, lambda entry: _entry(entry["digest"], -entry["sign"]))
+            undone = F.transform(pure, lambda entry: entry.withField("sign", -entry["sign"]))
             table = _combined(F.concat(before["table"], _cells_of(undone, width)))
             peeled = state(table, F.concat(before["found"], pure), F.lit(False))
             stuck = before.withField("stuck", F.lit(True))
@@ -84,22 +99,22 @@ def subtract_and_peel(old: Column, new: Column, width: Column | int = WIDTH) ->
         return F.when(is_over, before).otherwise(let(_pure_entries(before["table"]), take_out))
 
     def report(last: Column) -> Column:
-        def digests(sign: int) -> Column:
-            own = F.filter(last["found"], lambda entry: entry["sign"] == sign)
-            return F.sort_array(F.transform(own, lambda entry: entry["digest"]))
-
+        removed = F.filter(last["found"], lambda entry: entry["sign"] > 0)
+        added = F.filter(last["found"], lambda entry: entry["sign"] < 0)
+        digests = (F.sort_array(side["digest"]) for side in (removed, added))
+        kept_ends = F.size(F.array_intersect(_single_ends(removed), _single_ends(added)))
         is_complete = F.size(last["table"]) == 0
-        return F.struct(digests(1), digests(-1), is_complete, width).cast(_DIFFERENCE)
+        return F.struct(*digests, is_complete, kept_ends, width).cast(_DIFFERENCE)
 
     start = state(_combined(F.concat(old, negated)), F.array(), F.lit(False))
     return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_STEPS)), start, peel, report)
 
 
 def sketch_version(text: Column, separator: str = PARAGRAPH_BREAK, width: int = WIDTH) -> Column:
-    """A text's paragraph ``digests`` and their ``table``, ready to be compared several times."""
+    """A text's paragraph ``entries`` and their ``table``, ready to be compared several times."""
     return let(
-        paragraph_digests(text, separator),
-        lambda digests: F.struct(digests.alias("digests"), sketch(digests, width).alias("table")),
+        paragraph_entries(text, separator),
+        lambda entries: F.struct(entries.alias("entries"), sketch(entries, width).alias("table")),
     )
 
 
@@ -107,19 +122,20 @@ def recover_difference(old: Column, new: Column, width: int = WIDTH) -> Column:
     """``subtract_and_peel`` for two ``sketch_version`` columns, retried wider until complete.
 
     It also has the ``width`` that sufficed, and the ``likeness``: the share of all paragraphs of
-    both that are in each, which is 1 if neither has any.
+    both that are in each, where a kept end counts as a third of a paragraph. It is 1 only if both
+    have the same paragraphs, or none.
     """
 
     def attempt(before: Column, wider: Column) -> Column:
         tables = (
-            F.when(wider == width, version["table"]).otherwise(sketch(version["digests"], wider))
+            F.when(wider == width, version["table"]).otherwise(sketch(version["entries"], wider))
             for version in (old, new)
         )
         return F.when(before["complete"], before).otherwise(subtract_and_peel(*tables, wider))
 
     def with_likeness(found: Column) -> Column:
-        count = F.size(old["digests"])
-        likeness = F.try_divide(count - F.size(found["removed"]), count + F.size(found["added"]))
+        shared = F.size(old["entries"]) - F.size(found["removed"]) + found["kept_ends"] / 3
+        likeness = F.try_divide(shared, F.size(old["entries"]) + F.size(new["entries"]) - shared)
         return found.withField("likeness", F.coalesce(likeness, F.lit(1.0)))
 
     widths = F.lit([width * _GROWTH**number for number in range(_ATTEMPTS)]).cast("array<bigint>")
@@ -159,8 +175,23 @@ def _trimmed(paragraph: Column) -> Column:
     return F.btrim(paragraph, F.lit(" \t\r"))
 
 
-def _entry(digest: Column, sign: Column) -> Column:
-    return F.struct(digest.alias("digest"), sign.cast("bigint").alias("sign"))
+def _ends(paragraph: Column) -> Column:
+    opening = F.xxhash64(F.left(paragraph, F.lit(_END_CHARS))).bitwiseAND(_OPENING_BITS)
+    closing = F.xxhash64(F.right(paragraph, F.lit(_END_CHARS))).bitwiseAND(_CLOSING_BITS)
+    return opening.bitwiseOR(closing)
+
+
+def _single_ends(entries: Column) -> Column:
+    """The hashes of the entries' openings and closings, each on its own."""
+
+    def halves(ends: Column) -> Column:
+        return F.array(ends.bitwiseAND(_OPENING_BITS), ends.bitwiseAND(_CLOSING_BITS))
+
+    return F.flatten(F.transform(entries["ends"], halves))
+
+
+def _entry(digest: Column, ends: Column, sign: Column) -> Column:
+    return F.struct(digest.alias("digest"), ends.alias("ends"), sign.cast("bigint").alias("sign"))
 
 
 def _cell(*fields: Column) -> Column:
@@ -181,7 +212,7 @@ def _row_cells(entries: Column, row: int, width: Column) -> Column:
     def place(entry: Column) -> Column:
         digest = entry["digest"]
         cell = F.pmod(F.xxhash64(digest, F.lit(row)), width) + row * width
-        return _cell(cell, entry["sign"], digest, _checksum(digest))
+        return _cell(cell, entry["sign"], digest, _checksum(digest), entry["ends"])
 
     return F.transform(entries, place)
 
@@ -196,6 +227,7 @@ def _combined(cells: Column) -> Column:
                 total["count"] + ordered[place]["count"],
                 total["digests"].bitwiseXOR(ordered[place]["digests"]),
                 total["checks"].bitwiseXOR(ordered[place]["checks"]),
+                total["ends"].bitwiseXOR(ordered[place]["ends"]),
             )
 
         def add_between(starts: Column) -> Column:
@@ -217,19 +249,18 @@ def _combined(cells: Column) -> Column:
 
 
 def _pure_entries(table: Column) -> Column:
-    """The digests that stand alone in a cell, as their checksum proves."""
+    """The entries that stand alone in a cell, as their checksum proves."""
     pure = F.filter(
         table,
         lambda cell: (F.abs(cell["count"]) == 1) & (cell["checks"] == _checksum(cell["digests"])),
     )
+    entries = F.transform(pure, lambda cell: _entry(cell["digests"], cell["ends"], cell["count"]))
 
-    def distinct_entries(cells: Column) -> Column:
-        # Only for plain numbers does array_distinct take linear time, so each sign goes alone.
-        def signed(sign: int) -> Column:
-            own = F.filter(cells, lambda cell: cell["count"] == sign)
-            digests = F.array_distinct(F.transform(own, lambda cell: cell["digests"]))
-            return F.transform(digests, lambda digest: _entry(digest, F.lit(sign)))
+    def without_repeats(ordered: Column) -> Column:
+        def is_new(entry: Column, place: Column) -> Column:
+            return (place == 0) | (entry["digest"] != ordered[place - 1]["digest"])
 
-        return F.concat(signed(1), signed(-1))
+        return F.filter(ordered, is_new)
 
-    return let(pure, distinct_entries)
+    # On structs, array_distinct would take quadratic time.
+    return let(F.sort_array(entries), without_repeats)
