@@ -27,6 +27,11 @@ def test_the_summary_reads_three_columns_once(plan):
     assert scanned(plan("history_summary")) == expected
 
 
+@pytest.mark.parametrize("name", ["calendar_rollup", "rolling_week_metrics"])
+def test_figures_by_period_read_each_history_once(plan, name):
+    assert len(scanned(plan(name))) == len(KINDS)
+
+
 @pytest.mark.parametrize("name", ["top_users_by_alerts", "highest_order_totals"])
 def test_rankings_keep_only_the_best_of_each_task(plan, name):
     text = plan(name)

@@ -4,6 +4,8 @@ Ids are packed 64 to a word before the first shuffle. That shrinks runs of conse
 64 times, costs nothing where ids are sparse, and makes the union of two sets a bitwise or.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,31 +15,49 @@ _WORD_SHIFT = 6
 
 def pack_ids(rows: DataFrame, key: str, *kept: str) -> DataFrame:
     """Each non-null id as the number of its ``word`` and its one bit among the word's ``bits``."""
-    place = F.pmod(key, F.lit(WORD_BITS)).cast("int")
-    return rows.where(F.col(key).isNotNull()).select(
-        *kept,
-        F.shiftright(key, _WORD_SHIFT).alias("word"),
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), place).alias("bits"),
-    )
+    known = rows.where(F.col(key).isNotNull())
+    return known.select(*kept, _word(key).alias("word"), _bit(key).alias("bits"))
 
 
 def unpack_id(word: Column | str, place: Column) -> Column:
     return F.shiftleft(word, _WORD_SHIFT) + place
 
 
-def distinct_ids_by_period(rows: DataFrame, key: str, periods: Column, count: str) -> DataFrame:
-    """Counts that add up, per ``period``, to the exact number of distinct ids in it.
+def tally_by_period(
+    rows: DataFrame, periods: Column, distinct: Mapping[str, str], sums: Mapping[str, Column]
+) -> DataFrame:
+    """Figures from one scan that add up, per ``period``, to exact distinct counts and to sums.
 
-    ``periods`` is the array of periods that a ``folder_date`` belongs to; they may overlap. Rows
-    are copied per period only after the last shuffle, where a word has at most one row per day.
+    ``distinct`` gives at least one count's id column, and ``sums`` each sum's values. ``periods``
+    is the array of periods that a ``folder_date`` belongs to; they may overlap. Rows are copied
+    per period only after the last shuffle, where a word has at most one row per day. Each result
+    row has the latest ``folder_date`` that went into it.
     """
+    key_no = F.col("key_no")
+    ids = F.posexplode(F.array(*distinct.values())).alias("key_no", "counted_id")
+    # The sums travel with the first kind of id, under a null word where a row lacks it.
+    day_sums = (F.sum(F.when(key_no == 0, value)).alias(name) for name, value in sums.items())
+    count = F.bit_count(F.bit_or("bits"))
     return (
-        pack_ids(rows, key, "folder_date")
-        .groupBy("word", "folder_date")
-        .agg(F.bit_or("bits").alias("bits"))
-        .repartition("word")
+        rows.select("*", ids)
+        .groupBy(key_no, _word("counted_id").alias("word"), "folder_date")
+        .agg(F.bit_or(_bit("counted_id")).alias("bits"), *day_sums)
+        .repartition(key_no, "word")
         .withColumn("period", F.explode(periods))
-        .groupBy("word", "period")
-        .agg(F.bit_count(F.bit_or("bits")).alias(count))
-        .drop("word")
+        .groupBy(key_no, "word", "period")
+        .agg(
+            F.max("folder_date").alias("folder_date"),
+            *(F.when(key_no == number, count).alias(name) for number, name in enumerate(distinct)),
+            *(F.sum(name).alias(name) for name in sums),
+        )
+        .drop("key_no", "word")
     )
+
+
+def _word(key: str) -> Column:
+    return F.shiftright(key, _WORD_SHIFT)
+
+
+def _bit(key: str) -> Column:
+    place = F.pmod(key, F.lit(WORD_BITS)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import amount_sum, sum_or_zero
 from tillwatch.functions.times import days_from
-from tillwatch.operators.distinct import distinct_ids_by_period
+from tillwatch.operators.distinct import tally_by_period
 from tillwatch.operators.stacking import stack
 from tillwatch.sources.tables import load_histories
 
@@ -18,10 +18,11 @@ LEVELS = ("all", "year", "month", "day")
 def roll_up_calendar(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """One row per day, month and year of the day folders, and one for the whole history."""
     periods = F.array(*map(_calendar_period, LEVELS))
+    counts = {"order_count": "order_id", "user_count": "user_id"}
+    alert_days = alerts.groupBy("folder_date").agg(F.count("*").alias("alert_rows"))
     facts = stack(
-        _day_facts(orders, alerts, periods),
-        distinct_ids_by_period(orders, "order_id", periods, "order_count"),
-        distinct_ids_by_period(orders, "user_id", periods, "user_count"),
+        tally_by_period(orders, periods, counts, _order_sums()),
+        alert_days.withColumn("period", F.explode(periods)),
         # The overall row exists even for an empty history.
         orders.sparkSession.range(0, 1, 1, 1).select(_calendar_period("all").alias("period")),
     )
@@ -34,9 +35,8 @@ def roll_window(orders: DataFrame, alerts: DataFrame, window_days: int = WINDOW_
     """For every day folder, the figures of the ``window_days`` calendar days that end with it."""
     last_days = days_from("folder_date", window_days)
     facts = stack(
-        _day_facts(orders, alerts, last_days),
-        distinct_ids_by_period(orders, "user_id", last_days, "active_users"),
-        distinct_ids_by_period(alerts, "user_id", last_days, "alerted_users"),
+        tally_by_period(orders, last_days, {"active_users": "user_id"}, _order_sums()),
+        tally_by_period(alerts, last_days, {"alerted_users": "user_id"}, {"alert_rows": F.lit(1)}),
     )
     windows = facts.groupBy("period").agg(
         F.max("folder_date").alias("folder_date"),
@@ -58,13 +58,8 @@ def _calendar_period(level: str) -> Column:
     return F.struct(F.lit(level).alias("level"), *numbers)
 
 
-def _day_facts(orders: DataFrame, alerts: DataFrame, periods: Column) -> DataFrame:
-    """Each day's row counts and revenue, once for every ``period`` that it belongs to."""
-    order_days = orders.groupBy("folder_date").agg(
-        F.count("*").alias("order_rows"), F.sum("total").alias("total_sum")
-    )
-    alert_days = alerts.groupBy("folder_date").agg(F.count("*").alias("alert_rows"))
-    return stack(order_days, alert_days).withColumn("period", F.explode(periods))
+def _order_sums() -> dict[str, Column]:
+    return {"order_rows": F.lit(1), "total_sum": F.col("total")}
 
 
 def _sums(*names: str) -> list[Column]:
