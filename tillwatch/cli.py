@@ -4,17 +4,14 @@ An option that is not on the command line is looked up in the environment (--ord
 TILLWATCH_ORDERS_PATH), then in the --config file (as orders.path).
 """
 
-import argparse
 import datetime
 import inspect
-import os
-import sys
-from collections.abc import Callable, Mapping, Sequence
-from pathlib import Path
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from tillwatch.catalog import QUERIES, STREAM_JOBS
+from tillwatch.dispatch import dispatch
 from tillwatch.events import ALERTS, KINDS, ORDERS
 from tillwatch.jobs.compact import compact_files
 from tillwatch.jobs.compare import compare_runs
@@ -27,7 +24,7 @@ from tillwatch.jobs.report import run_report, summarise_days
 from tillwatch.jobs.synthesize import HistoryShape, synthesize_history
 from tillwatch.jobs.tables import build_tables
 from tillwatch.jobs.warehouse import Warehouse
-from tillwatch.session import map_concurrently, start_session
+from tillwatch.session import map_concurrently
 from tillwatch.sources.files import read_history_files
 from tillwatch.sources.folders import stream_events
 from tillwatch.sources.tables import load_all_files, load_history
@@ -183,6 +180,12 @@ def query(
         result.show(truncate=False)
 
 
+def list_queries() -> None:
+    """Print every query's name and purpose."""
+    for name, function in QUERIES.items():
+        print(f"{name}: {inspect.getdoc(function)}")
+
+
 COMMANDS = {
     "report": report,
     "synthesize": synthesize,
@@ -199,29 +202,13 @@ COMMANDS = {
     "expire": expire,
     "erase": erase,
     "query": query,
+    "list": list_queries,
 }
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run a command, in the given session or in one of its own."""
-    parser = _parser()
-    given, unknown = parser.parse_known_args(arguments)
-    if unknown:
-        # Schedulers add arguments of their own, so these are no error.
-        print(f"Ignoring {' '.join(unknown)}", file=sys.stderr)
-    if given.command == "list":
-        for name, function in QUERIES.items():
-            print(f"{name}: {inspect.getdoc(function)}")
-        return
-    command = COMMANDS[given.command]
-    settings = _settings(command, vars(given))
-    if missing := [name for name, value in settings.items() if value is inspect.Parameter.empty]:
-        parser.error(f"{given.command} needs {' and '.join(map(_flag, missing))}")
-    if spark:
-        command(spark, **settings)
-        return
-    with start_session(f"tillwatch {given.command}") as own_session:
-        command(own_session, **settings)
+    dispatch("tillwatch", __doc__, COMMANDS, arguments, spark)
 
 
 def _run_streams(spark: SparkSession, jobs: Sequence[StreamJob], interval: str | None) -> None:
@@ -231,44 +218,3 @@ def _run_streams(spark: SparkSession, jobs: Sequence[StreamJob], interval: str |
     for job in jobs:
         job.start(interval)
     spark.streams.awaitAnyTermination()
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, command in COMMANDS.items():
-        about = command.__doc__
-        options = commands.add_parser(name, help=about, description=about, allow_abbrev=False)
-        options.add_argument("--config", help="a file of name=value lines")
-        for option in _defaults(command):
-            options.add_argument(_flag(option), dest=option)
-    commands.add_parser("list", help="Print every query's name and purpose.")
-    return parser
-
-
-def _settings(command: Callable, given: Mapping[str, str | None]) -> dict[str, object]:
-    """Each option from the first place that has it, even if its value there is unusable."""
-    configured = _read_config(given["config"]) if given["config"] else {}
-    settings = {}
-    for name, default in _defaults(command).items():
-        from_environment = os.environ.get(f"TILLWATCH_{name.upper()}")
-        places = (given[name], from_environment, configured.get(name.replace("_", ".")))
-        settings[name] = next((value for value in places if value is not None), default)
-    return settings
-
-
-def _defaults(command: Callable) -> dict[str, object]:
-    """A command's options are its keyword parameters."""
-    parameters = inspect.signature(command).parameters.values()
-    return {each.name: each.default for each in parameters if each.kind is each.KEYWORD_ONLY}
-
-
-def _flag(option: str) -> str:
-    first, *others = option.split("_")
-    return f"--{first}{''.join(word.capitalize() for word in others)}"
-
-
-def _read_config(path: str) -> dict[str, str]:
-    lines = Path(path).read_text(encoding="utf-8").splitlines()
-    entries = (line.partition("=") for line in lines if "=" in line)
-    return {name.strip(): value.strip() for name, _, value in entries}
