@@ -27,9 +27,8 @@ def test_the_summary_reads_three_columns_once(plan):
     assert scanned(plan("history_summary")) == expected
 
 
-@pytest.mark.parametrize("name", ["calendar_rollup", "rolling_week_metrics"])
-def test_figures_by_period_read_each_history_once(plan, name):
-    assert len(scanned(plan(name))) == len(KINDS)
+def test_the_calendar_rollup_reads_each_history_once(plan):
+    assert len(scanned(plan("calendar_rollup"))) == len(KINDS)
 
 
 @pytest.mark.parametrize("name", ["top_users_by_alerts", "highest_order_totals"])

@@ -24,7 +24,7 @@ def unpack_id(word: Column | str, place: Column) -> Column:
 
 
 def tally_by_period(
-    rows: DataFrame, periods: Column, distinct: Mapping[str, str], sums: Mapping[str, Column]
+    rows: DataFrame, periods: Column, distinct: Mapping[str, str], **sums: Column
 ) -> DataFrame:
     """Figures from one scan that add up, per ``period``, to exact distinct counts and to sums.
 

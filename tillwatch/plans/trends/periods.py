@@ -19,10 +19,9 @@ def roll_up_calendar(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """One row per day, month and year of the day folders, and one for the whole history."""
     periods = F.array(*map(_calendar_period, LEVELS))
     counts = {"order_count": "order_id", "user_count": "user_id"}
-    alert_days = alerts.groupBy("folder_date").agg(F.count("*").alias("alert_rows"))
     facts = stack(
-        tally_by_period(orders, periods, counts, _order_sums()),
-        alert_days.withColumn("period", F.explode(periods)),
+        tally_by_period(orders, periods, counts, order_rows=F.lit(1), total_sum=F.col("total")),
+        _alert_days(alerts).withColumn("period", F.explode(periods)),
         # The overall row exists even for an empty history.
         orders.sparkSession.range(0, 1, 1, 1).select(_calendar_period("all").alias("period")),
     )
@@ -34,9 +33,14 @@ def roll_up_calendar(orders: DataFrame, alerts: DataFrame) -> DataFrame:
 def roll_window(orders: DataFrame, alerts: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """For every day folder, the figures of the ``window_days`` calendar days that end with it."""
     last_days = days_from("folder_date", window_days)
+    # A day's users fill many bitmap words. Copying sums with each costs more than this narrow scan.
+    order_days = orders.groupBy("folder_date").agg(
+        F.count("*").alias("order_rows"), F.sum("total").alias("total_sum")
+    )
     facts = stack(
-        tally_by_period(orders, last_days, {"active_users": "user_id"}, _order_sums()),
-        tally_by_period(alerts, last_days, {"alerted_users": "user_id"}, {"alert_rows": F.lit(1)}),
+        stack(order_days, _alert_days(alerts)).withColumn("period", F.explode(last_days)),
+        tally_by_period(orders, last_days, {"active_users": "user_id"}),
+        tally_by_period(alerts, last_days, {"alerted_users": "user_id"}),
     )
     windows = facts.groupBy("period").agg(
         F.max("folder_date").alias("folder_date"),
@@ -58,8 +62,8 @@ def _calendar_period(level: str) -> Column:
     return F.struct(F.lit(level).alias("level"), *numbers)
 
 
-def _order_sums() -> dict[str, Column]:
-    return {"order_rows": F.lit(1), "total_sum": F.col("total")}
+def _alert_days(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy("folder_date").agg(F.count("*").alias("alert_rows"))
 
 
 def _sums(*names: str) -> list[Column]:
