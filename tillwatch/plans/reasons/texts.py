@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.evaluation import once
 from tillwatch.functions.reasons import reason_template
 from tillwatch.operators.graph import connected_components
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import NO_HOT_KEYS, find_hot_keys, lookup
 from tillwatch.plans.report.rankings import count_reasons
 from tillwatch.sources.tables import load_alerts
 from tillwatch.storage import materialize
@@ -16,8 +16,8 @@ from tillwatch.storage import materialize
 CHARACTERS_PER_EDIT = 8
 MIN_SHARED_WORDS = 0.8
 
-# Wordings are compared if they agree in one of so many pairs of MinHashes of their trigrams.
-_BLOCKING_KEYS = 16
+# Pairs grow with the square of a block's size, so even a small block is worth spreading.
+_MIN_HOT_BLOCK = 1000
 _FULL_WIDTH_OFFSET = 0xFEE0
 _ASCII = "".join(map(chr, range(ord("!"), ord("~") + 1)))
 _FULL_WIDTH = "".join(chr(ord(character) + _FULL_WIDTH_OFFSET) for character in _ASCII)
@@ -115,38 +115,122 @@ def _rules_of_notes(wordings: DataFrame) -> DataFrame:
 
 
 def _lookalikes(wordings: DataFrame) -> DataFrame:
-    """Each wording with every ``leader`` that it is like.
+    """Each wording with commoner ones that it is like, as ``leader``; always with the commonest.
 
-    A wording is compared only with the commonest of each block that it falls into, never pair by
-    pair with all of them.
+    Alike wordings are certain to meet in a block, that of a piece of text or of a rare word. A
+    wording is compared with the head of each of its blocks, and then with all further members that
+    are commoner than its best match so far. So the variants of one head are not paired up.
     """
-    characters = F.col("characters")
-    trigrams = F.transform(
-        characters,
-        lambda first, at: F.xxhash64(first, F.get(characters, at + 1), F.get(characters, at + 2)),
+    ranked = materialize(
+        wordings.select("wording", _standing().alias("own"))
+        .orderBy("own")
+        .withColumn("rank", F.monotonically_increasing_id())
     )
-
-    def minhash(seed: Column) -> Column:
-        return F.array_min(F.transform("trigrams", lambda trigram: F.xxhash64(seed, trigram)))
-
-    keys = F.transform(
-        F.sequence(F.lit(1), F.lit(_BLOCKING_KEYS)),
-        lambda number: F.xxhash64(minhash(number), minhash(-number)),
+    rare_words = materialize(_rare_words(ranked))
+    members = materialize(_pieces(ranked).unionByName(rare_words))
+    heads = members.groupBy("block").agg(F.min("rank").alias("head"))
+    probes = materialize(_stretches(ranked).unionByName(rare_words))
+    probes = materialize(lookup(probes, heads, ["block"], "inner").where("head < rank"))
+    alike_heads = materialize(_alike_pairs(probes.selectExpr("rank", "head AS other"), ranked))
+
+    best = alike_heads.groupBy("rank").agg(F.min("other").alias("best"))
+    unsettled = (
+        lookup(probes, best, ["rank"], hot=NO_HOT_KEYS)
+        .withColumn("best", F.coalesce("best", "rank"))
+        .where("head < best")
     )
-    blocks = materialize(
-        wordings.withColumn("characters", F.split("wording", ""))
-        .withColumn("trigrams", once(F.array_distinct(trigrams)))
-        .select(_standing().alias("own"), F.explode(keys).alias("block"))
+    hot = find_hot_keys(unsettled, ["block"], _MIN_HOT_BLOCK)
+    members = members.select("block", F.struct(*members.drop("block").columns).alias("member"))
+    further = (
+        lookup(unsettled, members, ["block"], "inner", hot)
+        .where("head < member.rank AND member.rank < best")
+        .where("size <= member.max_other_size AND member.size <= max_other_size")
+        .where("earliest <= member.latest AND member.earliest <= latest")
+        .selectExpr("rank", "member.rank AS other")
     )
-    leaders = blocks.groupBy("block").agg(F.min("own").alias("leader"))
+    alike = alike_heads.unionByName(_alike_pairs(further, ranked))
+    return alike.select("wording", "leader", F.lit(0).alias("preference"))
+
+
+def _alike_pairs(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Those pairs of a ``rank`` and an ``other`` whose ``wording`` and ``leader`` are alike."""
+    pairs = materialize(pairs.distinct())
+    leaders = ranked.selectExpr("rank AS other", "own AS leader")
     return (
-        lookup(blocks, leaders, ["block"], "inner")
-        .where(F.col("leader") < F.col("own"))
-        .select("own.wording", "leader")
-        .distinct()
+        lookup(pairs, leaders, ["other"], "inner")
+        .join(ranked.select("rank", "wording"), "rank")
         .withColumn("is_alike", once(_are_alike(F.col("wording"), F.col("leader.wording"))))
         .where("is_alike")
-        .select("wording", "leader", F.lit(0).alias("preference"))
+    )
+
+
+def _max_edits(size: Column) -> Column:
+    """The most edits between a wording of this length and an alike one, which may be longer."""
+    return (size / (CHARACTERS_PER_EDIT - 1)).cast("int")
+
+
+def _piece_width(size: Column) -> Column:
+    return (size / (_max_edits(size) + 1)).cast("int")
+
+
+def _pieces(ranked: DataFrame) -> DataFrame:
+    """Blocks for one more piece of each wording than edits can spoil.
+
+    For some n, an alike wording holds piece n unchanged after n edits, so within n places of here.
+    """
+    size, number = F.col("own.size"), F.col("number")
+    pieces = F.regexp_extract_all("wording", F.format_string("(?s)(.{%d})", _piece_width(size)))
+    cut = (
+        ranked.where(_max_edits(size) > 0)
+        .select("rank", size, F.posexplode(pieces).alias("number", "text"))
+        .where(number <= _max_edits(F.col("size")))
+    )
+    start = number * _piece_width(F.col("size"))
+    return _text_blocks(cut, start - number, start + number)
+
+
+def _stretches(ranked: DataFrame) -> DataFrame:
+    """Blocks for every stretch of a wording that could be a piece of an alike one."""
+    size = F.col("own.size")
+    other_sizes = F.sequence(size - _max_edits(size), size + _max_edits(size))
+    widths = F.array_distinct(F.transform(other_sizes, _piece_width))
+    stretches = F.regexp_extract_all("wording", F.format_string("(?s)(?=(.{%d})).", "width"))
+    cut = (
+        ranked.where(_max_edits(size) > 0)
+        .withColumn("width", F.explode(widths))
+        .select("rank", size, F.posexplode(stretches).alias("start", "text"))
+    )
+    return _text_blocks(cut, F.col("start"), F.col("start"))
+
+
+def _text_blocks(cut: DataFrame, earliest: Column, latest: Column) -> DataFrame:
+    """One row per wording and ``text``, however often it occurs there."""
+    return (
+        cut.groupBy("rank", "size", F.xxhash64(F.lit("piece"), "text").alias("block"))
+        .agg(F.min(earliest).alias("earliest"), F.max(latest).alias("latest"))
+        .withColumn("max_other_size", F.col("size") + _max_edits(F.col("size")))
+    )
+
+
+def _rare_words(ranked: DataFrame) -> DataFrame:
+    """Blocks for each word that could be the rarest one shared with a wording of like words."""
+    distinct = F.array_distinct(F.split("wording", " "))
+    words = ranked.select("rank", F.explode(distinct).alias("word"))
+    uses = words.groupBy("word").agg(F.count("*").alias("uses"))
+    wording, size, rarer = Window.partitionBy("rank"), F.col("size"), F.col("rarer")
+    return (
+        lookup(words, uses, ["word"], "inner")
+        .withColumn("size", F.count("*").over(wording).cast("int"))
+        .withColumn("rarer", F.row_number().over(wording.orderBy("uses", "word")) - 1)
+        .where((size - rarer) / size >= MIN_SHARED_WORDS)
+        .select(
+            "rank",
+            "size",
+            F.xxhash64(F.lit("word"), "word").alias("block"),
+            F.lit(0).alias("earliest"),
+            F.lit(0).alias("latest"),
+            F.round((size - rarer) / MIN_SHARED_WORDS - rarer).cast("int").alias("max_other_size"),
+        )
     )
 
 
