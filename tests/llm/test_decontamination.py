@@ -100,6 +100,16 @@ def test_candidates_recall_what_checking_every_window_finds(spark):
     assert len(list(index.candidates(hashed, limits.min_cosine))) < len(everywhere) / 100
 
 
+def test_verbatim_copies_are_found_however_low_their_cosine(spark):
+    items = [prose(f"short {n}", 6 + n) for n in range(20)]
+    texts = [f"{prose(n, n)} {item} {prose(-n, n % 3)}" for n, item in enumerate(items)]
+    benchmark = table(spark, "item_id text", enumerate([*items, *ITEMS]))
+    search = Search(thresholds=Thresholds(min_cosine=1))
+    rows = find_contamination(documents(spark, enumerate(texts)), benchmark, search).collect()
+    found = {r.doc_id: [(m.item_id, m.first_word, m.lcs_share) for m in r.matches] for r in rows}
+    assert found == {n: [(n, n - n % 8, 1)] for n in range(20)}
+
+
 def test_a_paraphrase_counts_only_with_its_answer(spark):
     benchmark = table(spark, "name question solution", [("q1", ITEMS[30], "forty two")])
     loose = paraphrase(ITEMS[30], 1).rsplit(" ", 5)[0]
