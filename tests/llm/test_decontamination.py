@@ -110,6 +110,20 @@ def test_verbatim_copies_are_found_however_low_their_cosine(spark):
     assert found == {n: [(n, n - n % 8, 1)] for n in range(20)}
 
 
+def test_long_excerpts_are_found_anywhere_in_an_item_and_short_ones_left(spark):
+    items = {size: prose(f"long {size}", size).split() for size in (20, 59, 128, 191)}
+    long = [(20, 0, 15), (59, 0, 44), (128, 33, 110)]
+    long += [(size, at, at + 32) for size in items for at in range(size - 31)]
+    short = [(20, 0, 12), (59, 0, 29), (128, 50, 70)]
+    texts = [" ".join(items[size][start:stop]) for size, start, stop in long + short]
+    texts.append(paraphrase(" ".join(items[128][32:96]), 0))
+    docs = documents(spark, [(n, planted(text, n)) for n, text in enumerate(texts)])
+    benchmark = table(spark, "item_id text", [(n, " ".join(words)) for n, words in items.items()])
+    found = items_found(find_contamination(docs, benchmark))
+    assert sum(found[n] == [size] for n, (size, _, _) in enumerate(long)) == len(long)
+    assert [found[n] for n in range(len(long), len(texts))] == [[], [], [], [128]]
+
+
 def test_a_paraphrase_counts_only_with_its_answer(spark):
     benchmark = table(spark, "name question solution", [("q1", ITEMS[30], "forty two")])
     loose = paraphrase(ITEMS[30], 1).rsplit(" ", 5)[0]
