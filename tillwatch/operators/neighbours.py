@@ -2,9 +2,13 @@
 
 A group of n members stands for n * n links, so links are avoided wherever sums can stand in.
 
-Two members count for each other in the largest group that they share. Within a group, all members
-with the same larger groups are therefore alike, and are merged into a *circle*. A giant group, or
-a crowd that meets again and again, is just one circle per group.
+In small groups, a member takes the sum of each of its groups. Their pairs are formed only once, to
+find those that this would count several times. The very smallest groups are listed as links.
+
+Members of a large group are *crowded*, and the links among them are never all formed. Two of them
+count for each other in the largest group that they share. Within a group, all members with the
+same larger groups are therefore alike, and are merged into a *circle*. A giant group, or a crowd
+that meets again and again, is just one circle per group.
 
 A circle needs the sum of its group without the circles that it has met in a larger one. By
 inclusion and exclusion, that is the sum of the group, less that of its overlap with each of those
@@ -15,18 +19,22 @@ The work is linear in the members as long as each has a bounded number of popula
 grow to quadratic, never beyond, if members have dozens in ever new combinations.
 """
 
+import contextlib
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import find_hot_keys, lookup
+from tillwatch.operators.skew import find_hot_keys, lookup, partition
 from tillwatch.operators.stacking import stack
 from tillwatch.session import map_concurrently
 from tillwatch.storage import materialize
 
 # One task compares about so many rows of a pool with as many others.
 BLOCK_ROWS = 1000
+# Sizes at which the method changes. Any values give the same sums.
+LISTED_GROUP = 3
+SMALL_GROUP = 64
 
 
 class _Route:
@@ -34,46 +42,113 @@ class _Route:
 
     def __init__(self, rows: DataFrame):
         self.table = materialize(rows.toDF("source", "target", "weight"))
-        self._hot = find_hot_keys(self.table, ["source"])
+        hot = find_hot_keys(self.table, ["source"])
+        self._tasks = hot.tasks
+        self._salts = F.when(hot.include(["source"]), hot.spread).otherwise(1)
+        self._placed = self._place(self.table, F.pmod(F.hash("target"), self._salts))
+
+    def send(self, values: DataFrame) -> DataFrame:
+        """The terms of each ``target``'s sum."""
+        source = F.col("source").cast(self.table.schema["source"].dataType)
+        values = values.toDF("source", "value").withColumn("source", source)
+        values = self._place(values, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        sent = self._placed.join(values, ["source", "salt"])
+        return sent.select("target", (F.col("weight") * F.col("value")).alias("value"))
 
-    def carry(self, values: DataFrame) -> DataFrame:
-        sent = lookup(self.table, values.toDF("source", "value"), ["source"], "inner", self._hot)
-        return sent.groupBy("target").agg(F.sum(F.col("weight") * F.col("value")))
+    def pin(self, cleanup: contextlib.ExitStack) -> None:
+        if self._tasks:
+            cleanup.callback(self._placed.unpersist)
+            self._placed.persist().count()
+
+    def _place(self, rows: DataFrame, salt: Column) -> DataFrame:
+        rows, key = rows.withColumn("salt", salt), ["source", "salt"]
+        return partition(rows, key, self._tasks).sortWithinPartitions(key) if self._tasks else rows
 
 
 class Neighbours:
     """The links implied by distinct rows of ``group`` and ``member``."""
 
     def __init__(self, memberships: DataFrame, block_rows: int = BLOCK_ROWS):
-        count, one = F.count("*"), F.lit(1)
+        count = F.count("*")
         groups = memberships.groupBy("group").agg(count.alias("size"))
         groups = materialize(groups.withColumn("pool", F.monotonically_increasing_id()))
         sized = materialize(lookup(memberships, groups, ["group"]).select("pool", "size", "member"))
         # For a member with more groups than they have members, listing neighbours is cheapest.
-        members = sized.groupBy("member").agg((count > F.avg("size")).alias("busy"))
+        members = sized.groupBy("member").agg(
+            (count > F.avg("size")).alias("busy"), (F.max("size") > SMALL_GROUP).alias("crowded")
+        )
         sized = materialize(lookup(sized, members, ["member"]))
 
-        links = materialize(_links_of_busy(sized, block_rows))
-        seats = materialize(_circles(sized.where(~F.col("busy"))))
-        circles = materialize(seats.drop("member").dropDuplicates(["circle"]))
-        terms = stack(links, *_series(circles, block_rows))
-        terms = terms.groupBy("circle", "pool", "is_shared").agg(F.sum("weight").alias("weight"))
-        terms = materialize(terms.where(F.col("weight") != 0))
-        seats = stack(seats, links.select("member", "circle").distinct())
-        own_pools = seats.select("circle", F.col("circle").alias("pool")).distinct()
-        steps = [
-            seats.select("member", "circle", one),
-            stack(own_pools, terms.where("is_shared")).select("circle", "pool", one),
-            terms.select("pool", "circle", "weight"),
-            seats.select("circle", "member", one),
-        ]
-        self.routes = map_concurrently(memberships.sparkSession, _Route, steps)
+        paths = _through_small_groups(sized.where(F.col("size") <= SMALL_GROUP))
+        if not (crowded := sized.where("crowded")).isEmpty():
+            paths.append(_through_circles(crowded, block_rows))
+        self._paths = [map_concurrently(memberships.sparkSession, _Route, path) for path in paths]
+        self.routes = [route for path in self._paths for route in path]
 
     def total(self, values: DataFrame) -> DataFrame:
         """Given each ``member``'s ``value``, the sum of its own and those of its neighbours."""
-        for route in self.routes:
-            values = route.carry(values)
-        return values.toDF("member", "value")
+        terms = []
+        for first, *onward in self._paths:
+            sent = first.send(values)
+            for route in onward:
+                sent = route.send(sent.groupBy("target").sum("value"))
+            terms.append(sent)
+        return stack(*terms).groupBy("target").sum("value").toDF("member", "value")
+
+    @contextlib.contextmanager
+    def pinned(self) -> Iterator[None]:
+        """Keep large routes on the executors, so that repeated totals shuffle only values."""
+        with contextlib.ExitStack() as cleanup:
+            for route in self.routes:
+                route.pin(cleanup)
+            yield
+
+
+def _through_small_groups(small: DataFrame) -> list[list[DataFrame]]:
+    """Chains of routes that together count each pair once, unless both members are crowded."""
+    one, pair = F.lit(1), ["member", "other"]
+    is_summed = (F.count("*") > LISTED_GROUP) & (F.count_if("crowded") <= 1)
+    seats = F.collect_list(F.struct("member", "crowded")).alias("seats")
+    groups = materialize(small.groupBy("pool").agg(seats, is_summed.alias("summed")))
+    pairs = (
+        groups.withColumn("a", F.explode("seats"))
+        .withColumn("b", F.explode("seats"))
+        .selectExpr("a.member", "b.member AS other", "a.crowded AND b.crowded AS crowded", "summed")
+        .where("member <= other")
+    )
+
+    def weigh(rows: DataFrame) -> DataFrame:
+        counted = F.count_if("summed") + F.bool_or("crowded").cast("int")
+        return rows.groupBy(*pair).agg((1 - counted).alias("weight")).where("weight != 0")
+
+    links = (
+        find_hot_keys(pairs, pair)
+        .route(pairs, pair, usual=weigh, hot=weigh)
+        .withColumn("source", F.explode(F.array_distinct(F.array(*pair))))
+        .selectExpr("source", "if(source = member, other, member)", "weight")
+    )
+    summed = groups.where("summed").select("pool", F.explode("seats.member").alias("member"))
+    sums = [summed.select("member", "pool", one), summed.select("pool", "member", one)]
+    return [[links]] if summed.isEmpty() else [[links], sums]
+
+
+def _through_circles(crowded: DataFrame, block_rows: int) -> list[DataFrame]:
+    """The chain of routes that counts each pair of crowded members once."""
+    one = F.lit(1)
+    links = materialize(_links_of_busy(crowded, block_rows))
+    seats = materialize(_circles(crowded.where(~F.col("busy"))))
+    circles = materialize(seats.drop("member").dropDuplicates(["circle"]))
+    terms = stack(links, *_series(circles, block_rows))
+    terms = terms.groupBy("circle", "pool", "is_shared").agg(F.sum("weight").alias("weight"))
+    terms = materialize(terms.where(F.col("weight") != 0))
+    seats = stack(seats, links.select("member", "circle").distinct())
+    own_pools = seats.select("circle", F.col("circle").alias("pool")).distinct()
+    return [
+        seats.select("member", "circle", one),
+        stack(own_pools, terms.where("is_shared")).select("circle", "pool", one),
+        terms.select("pool", "circle", "weight"),
+        seats.select("circle", "member", one),
+    ]
 
 
 def _links_of_busy(sized: DataFrame, block_rows: int) -> DataFrame:

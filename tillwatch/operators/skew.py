@@ -16,6 +16,12 @@ MIN_HOT_ROWS_SETTING = "spark.tillwatch.minHotRows"
 MIN_TASKS = 8
 MAX_TASKS = 10_000
 
+# A shuffle that is sized by its rows gives each task about so many, or as many as the session
+# setting says. Spark itself merges tasks by compressed bytes, a small part of what rows need in
+# a hash table or a sort.
+TASK_ROWS = 500_000
+TASK_ROWS_SETTING = "spark.tillwatch.taskRows"
+
 SKETCH_MERGERS = 256
 
 # Even the smallest hot key is expected this often in the sample.
@@ -26,11 +32,13 @@ _SIGHTINGS = 100
 class HotKeys:
     """The hashes of the hot keys, and over how many tasks the hottest should be spread.
 
-    They only steer where rows are processed: any set of hashes gives the same results.
+    ``tasks`` is ``tasks_for`` all the rows that were searched. These figures only steer where rows
+    are processed: any values give the same results.
     """
 
     hashes: tuple[int, ...] = ()
     spread: int = 1
+    tasks: int | None = None
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -49,12 +57,13 @@ class HotKeys:
         """Compute the same result in one way for the usual keys and in another for the hot.
 
         The usual rows arrive partitioned by the key, so that groupings and windows that include
-        it share a single shuffle.
+        it share a single shuffle, whose tasks grow in number with the rows.
         """
         if not self:
-            return usual(rows.repartition(*key))
+            return usual(partition(rows, key, self.tasks))
         is_hot = self.include(key)
-        return usual(rows.where(~is_hot).repartition(*key)).unionByName(hot(rows.where(is_hot)))
+        others = partition(rows.where(~is_hot), key, self.tasks)
+        return usual(others).unionByName(hot(rows.where(is_hot)))
 
 
 # For rows that are already aggregated to a few per key.
@@ -79,11 +88,22 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_R
         .orderBy(F.desc("count"), "hash")
         .take(tasks + 1)
     )
-    task_share = counts.pop(None, 0) / tasks
+    sampled = counts.pop(None, 0)
+    task_share = sampled / tasks
     hashes = tuple(key_hash for key_hash, count in counts.items() if count > task_share)
-    if not hashes:
-        return NO_HOT_KEYS
-    return HotKeys(hashes, spread=math.ceil(4 * max(counts.values()) / task_share))
+    spread = math.ceil(4 * max(counts.values()) / task_share) if hashes else 1
+    return HotKeys(hashes, spread, tasks_for(rows.sparkSession, sampled / fraction))
+
+
+def tasks_for(spark: SparkSession, row_count: float) -> int | None:
+    """How many tasks keep each one's share of so many rows bounded; None if any number does."""
+    tasks = math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
+def partition(rows: DataFrame, key: Sequence[str], tasks: int | None) -> DataFrame:
+    """Shuffle rows by a key into exactly so many tasks, or into as many as Spark chooses."""
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
 
 
 def lookup(
@@ -92,26 +112,29 @@ def lookup(
     key: Sequence[str],
     how: str = "left",
     hot: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join rows to a table with at most a few rows per key, salting the keys hot among ``rows``.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Finding hot keys evaluates ``rows`` once
-    more, so pass ``hot`` if they are known or cheaper to find further upstream.
+    more, so pass ``hot`` if they are known or cheaper to find further upstream. With ``tasks``,
+    Spark does not merge the tasks of a shuffled join into fewer than that.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return left.join(partition(right, on, tasks) if tasks else right, on, how)
+
     if hot is None:
         hot = find_hot_keys(rows, key)
     if not hot:
-        return rows.join(table, list(key), how)
+        return join(rows, table, list(key))
     # Equal numbers of different types hash differently, so both sides hash the rows' types.
     table_key = [F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in key]
     every_salt = F.sequence(F.lit(0), F.when(hot.include(table_key), hot.spread - 1).otherwise(0))
     # The input partition separates even exact copies, and is the same when a task runs again.
     salt = F.when(hot.include(key), F.spark_partition_id() % hot.spread).otherwise(0)
-    return (
-        rows.withColumn("_salt", salt)
-        .join(table.withColumn("_salt", F.explode(every_salt)), [*key, "_salt"], how)
-        .drop("_salt")
-    )
+    copies = table.withColumn("_salt", F.explode(every_salt))
+    return join(rows.withColumn("_salt", salt), copies, [*key, "_salt"]).drop("_salt")
 
 
 def merger() -> Column:

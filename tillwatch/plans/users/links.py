@@ -7,14 +7,14 @@ the same clock minute.
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.events import timed
 from tillwatch.functions.times import MINUTE, period_number
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.neighbours import Neighbours
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import find_hot_keys, lookup
 from tillwatch.plans.orders import user_alert_counts
 from tillwatch.sources.tables import load_histories
 from tillwatch.storage import LoopState, materialize
@@ -39,16 +39,24 @@ def shared_baskets(orders: DataFrame) -> DataFrame:
         .where(F.col("total") > 0)
         .select("user_id", "total", "item_count", period_number("created", MINUTE).alias("minute"))
     )
+    ends = {"first_member": F.min("user_id"), "last_member": F.max("user_id")}
     # Nearly all baskets have one buyer, and are ruled out here.
-    shared = (
-        placed.groupBy(*basket)
-        .agg(F.min("user_id").alias("first_member"), F.max("user_id").alias("last_member"))
-        .where(F.col("first_member") < F.col("last_member"))
-    )
+    is_shared = F.col("first_member") < F.col("last_member")
+
+    def usual(rows: DataFrame) -> DataFrame:
+        buyers = Window.partitionBy(*basket)
+        marked = rows.withColumns({name: end.over(buyers) for name, end in ends.items()})
+        return marked.where(is_shared).distinct()
+
+    def hot(rows: DataFrame) -> DataFrame:
+        # There are never more hot baskets than tasks.
+        baskets = rows.groupBy(*basket).agg(*(end.alias(name) for name, end in ends.items()))
+        return rows.join(F.broadcast(baskets.where(is_shared)), basket).distinct()
+
     return materialize(
-        lookup(placed, shared, basket, "inner")
+        find_hot_keys(placed, basket)
+        .route(placed, basket, usual, hot)
         .select(F.struct(*basket).alias("group"), F.col("user_id").alias("member"), "first_member")
-        .distinct()
     )
 
 
@@ -99,10 +107,11 @@ def propagate_risk(
     risk, previous = F.col("risk"), F.col("previous")
     mean = (F.col("around") - risk) / F.col("linked_users")
     plain_step = (1 - neighbour_weight) * F.col("own_risk") + neighbour_weight * mean
-    for factor in _step_factors(neighbour_weight, tolerance / math.sqrt(link_count)):
-        step = {"risk": previous + factor * (plain_step - previous), "previous": risk}
-        around = neighbours.total(users.select("user_id", risk)).toDF("user_id", "around")
-        users = state.save(users.join(around, "user_id").withColumns(step).drop("around"))
+    with neighbours.pinned():
+        for factor in _step_factors(neighbour_weight, tolerance / math.sqrt(link_count)):
+            step = {"risk": previous + factor * (plain_step - previous), "previous": risk}
+            around = neighbours.total(users.select("user_id", risk)).toDF("user_id", "around")
+            users = state.save(users.join(around, "user_id").withColumns(step).drop("around"))
     return users.select("user_id", "own_risk", "linked_users", "risk")
 
 
