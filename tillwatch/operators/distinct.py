@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.skew import partition, tasks_for
+
 WORD_BITS = 64
 _WORD_SHIFT = 6
 
@@ -38,11 +40,15 @@ def tally_by_period(
     # The sums travel with the first kind of id, under a null word where a row lacks it.
     day_sums = (F.sum(F.when(key_no == 0, value)).alias(name) for name, value in sums.items())
     count = F.bit_count(F.bit_or("bits"))
-    return (
+    days = (
         rows.select("*", ids)
         .groupBy(key_no, _word("counted_id").alias("word"), "folder_date")
         .agg(F.bit_or(_bit("counted_id")).alias("bits"), *day_sums)
-        .repartition(key_no, "word")
+    )
+    # Sparse ids hardly share words, so the tasks must be enough for one word per id.
+    tasks = tasks_for(rows.sparkSession, rows.count() * len(distinct))
+    return (
+        partition(days, ["key_no", "word"], tasks)
         .withColumn("period", F.explode(periods))
         .groupBy(key_no, "word", "period")
         .agg(
