@@ -56,3 +56,7 @@ def fixed_tasks(spark, data_dir, configure, monkeypatch):
 @pytest.mark.parametrize("name", ["rolling_week_metrics", "calendar_rollup"])
 def test_distinct_counts_per_period_are_sized_by_their_rows(fixed_tasks, name):
     assert fixed_tasks(name, "word") >= NEEDED_TASKS
+
+
+def test_the_distinct_orders_of_users_are_sized_by_their_rows(fixed_tasks):
+    assert fixed_tasks("smoothed_user_alert_rate", "order_id") >= NEEDED_TASKS

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import HotKeys, lookup
+from tillwatch.operators.skew import HotKeys, find_hot_keys, lookup
 
 USER = ("user_id",)
+ORDER = ("order_id",)
 
 # Among the events of one order, the greatest in these columns is its latest version.
 VERSION_ORDER = ("stored_at", "total", "item_count", "user_id", "created")
@@ -60,7 +61,9 @@ def alerted_ids(alerts: DataFrame) -> DataFrame:
 def mark_alerted(rows: DataFrame, alerts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add ``alerted``: whether any alert names the row's order id. See ``lookup`` for ``hot``."""
     marks = alerted_ids(alerts).withColumn("alerted", F.lit(True))
-    marked = lookup(rows, marks, ["order_id"], hot=hot)
+    if hot is None:
+        hot = find_hot_keys(rows, ORDER)
+    marked = lookup(rows, marks, ORDER, hot=hot, tasks=hot.tasks)
     return marked.withColumn("alerted", F.col("alerted").isNotNull())
 
 
@@ -72,9 +75,10 @@ def order_reasons(alerts: DataFrame) -> DataFrame:
 def user_alert_counts(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per user, the distinct orders (``order_count``) and the alerted ones among them."""
     placed = orders.select("user_id", "order_id").dropna()
+    hot = find_hot_keys(placed, ORDER)
+    distinct = hot.route(placed, ORDER, usual=DataFrame.distinct, hot=DataFrame.distinct)
     return (
-        mark_alerted(placed, alerts)
-        .distinct()
+        mark_alerted(distinct, alerts, hot)
         .groupBy("user_id")
         .agg(F.count("*").alias("order_count"), F.count_if("alerted").alias("alerted_orders"))
     )
