@@ -60,3 +60,7 @@ def test_distinct_counts_per_period_are_sized_by_their_rows(fixed_tasks, name):
 
 def test_the_distinct_orders_of_users_are_sized_by_their_rows(fixed_tasks):
     assert fixed_tasks("smoothed_user_alert_rate", "order_id") >= NEEDED_TASKS
+
+
+def test_the_medians_of_users_are_sized_by_their_rows(fixed_tasks):
+    assert fixed_tasks("user_spend_outliers", "user_id") >= NEEDED_TASKS
