@@ -64,3 +64,7 @@ def test_the_distinct_orders_of_users_are_sized_by_their_rows(fixed_tasks):
 
 def test_the_medians_of_users_are_sized_by_their_rows(fixed_tasks):
     assert fixed_tasks("user_spend_outliers", "user_id") >= NEEDED_TASKS
+
+
+def test_the_timelines_of_users_are_sized_by_their_rows(fixed_tasks):
+    assert fixed_tasks("orders_after_alert", "user_id") >= NEEDED_TASKS
