@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import HotKeys, find_hot_keys, lookup
@@ -44,6 +44,21 @@ def first_times(events: DataFrame, time: str) -> DataFrame:
     return known.groupBy("order_id").agg(F.min(time).alias(time)).dropna()
 
 
+def find_hot_orders(orders: DataFrame) -> HotKeys:
+    """The hot ones among the non-null order ids."""
+    return find_hot_keys(orders.where(F.col("order_id").isNotNull()), ORDER)
+
+
+def aggregate_orders(orders: DataFrame, hot: HotKeys, *figures: Column) -> DataFrame:
+    """The ``figures`` of each non-null order id, in tasks of bounded size."""
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id").agg(*figures)
+
+    known = orders.where(F.col("order_id").isNotNull())
+    return hot.route(known, ORDER, usual=aggregate, hot=aggregate)
+
+
 def order_sizes(orders: DataFrame) -> DataFrame:
     """The greatest ``total`` and ``item_count`` of each order id: what a rule could have seen."""
     return (

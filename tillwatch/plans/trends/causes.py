@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import sum_or_zero
 from tillwatch.functions.reasons import AMOUNT_LIMIT, ITEM_LIMIT
 from tillwatch.functions.times import week_start
-from tillwatch.operators.skew import NO_HOT_KEYS
-from tillwatch.plans.orders import mark_alerted
+from tillwatch.plans.orders import aggregate_orders, find_hot_orders, mark_alerted
 from tillwatch.sources.tables import load_histories
 
 
@@ -15,16 +14,15 @@ def count_segments(orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """Distinct ``orders`` and the ``alerted`` ones, by first week and by the rules they meet."""
     high, many = F.max("total") > AMOUNT_LIMIT, F.max("item_count") >= ITEM_LIMIT
     segment = F.when(high & many, "both").when(high, "amount").when(many, "items")
-    distinct = (
-        orders.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            week_start(F.min("folder_date")).alias("week_start"),
-            segment.otherwise("neither").alias("segment"),
-        )
+    hot = find_hot_orders(orders)
+    distinct = aggregate_orders(
+        orders,
+        hot,
+        week_start(F.min("folder_date")).alias("week_start"),
+        segment.otherwise("neither").alias("segment"),
     )
     return (
-        mark_alerted(distinct, alerts, NO_HOT_KEYS)
+        mark_alerted(distinct, alerts, hot)
         .groupBy("week_start", "segment")
         .agg(F.count("*").alias("orders"), F.count_if("alerted").alias("alerted"))
     )
