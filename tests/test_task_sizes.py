@@ -72,3 +72,8 @@ def test_the_timelines_of_users_are_sized_by_their_rows(fixed_tasks):
 
 def test_the_segments_of_orders_are_sized_by_their_rows(fixed_tasks):
     assert fixed_tasks("alert_share_change_causes", "order_id") >= NEEDED_TASKS
+
+
+@pytest.mark.parametrize("name", ["rule_threshold_backtest", "reason_threshold_fit"])
+def test_the_greatest_values_of_orders_are_sized_by_their_rows(fixed_tasks, name):
+    assert fixed_tasks(name, "order_id") >= NEEDED_TASKS

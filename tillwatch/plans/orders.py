@@ -59,13 +59,10 @@ def aggregate_orders(orders: DataFrame, hot: HotKeys, *figures: Column) -> DataF
     return hot.route(known, ORDER, usual=aggregate, hot=aggregate)
 
 
-def order_sizes(orders: DataFrame) -> DataFrame:
+def order_sizes(orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The greatest ``total`` and ``item_count`` of each order id: what a rule could have seen."""
-    return (
-        orders.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.max("total").alias("total"), F.max("item_count").alias("item_count"))
-    )
+    greatest = (F.max(name).alias(name) for name in ("total", "item_count"))
+    return aggregate_orders(orders, find_hot_orders(orders) if hot is None else hot, *greatest)
 
 
 def alerted_ids(alerts: DataFrame) -> DataFrame:

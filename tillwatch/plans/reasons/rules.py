@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import AMOUNT, amount_sum, or_zero
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.operators.sequences import Sequences, group_sum, running_sum
-from tillwatch.operators.skew import NO_HOT_KEYS, lookup
+from tillwatch.operators.skew import lookup
 from tillwatch.operators.stacking import stack
-from tillwatch.plans.orders import alerted_ids, mark_alerted, order_reasons, order_sizes
+from tillwatch.plans.orders import (
+    ORDER,
+    alerted_ids,
+    find_hot_orders,
+    mark_alerted,
+    order_reasons,
+    order_sizes,
+)
 from tillwatch.sources.tables import load_histories
 from tillwatch.storage import materialize
 
@@ -72,8 +79,9 @@ def backtest_limits(
         )
 
     trials = itertools.starmap(trial, itertools.product(amount_limits, item_limits))
+    hot = find_hot_orders(orders)
     return (
-        mark_alerted(order_sizes(orders), alerts, NO_HOT_KEYS)
+        mark_alerted(order_sizes(orders, hot), alerts, hot)
         .agg(F.array(*trials).alias("trials"), F.count_if(alerted).alias("alerted"))
         .select(F.inline("trials"), alerted)
         .withColumns(
@@ -96,7 +104,9 @@ def fit_thresholds(
     other orders. The best limit is always some carrier's own value, since moving up to the next
     one loses only other orders, so no further candidates are tried.
     """
-    examples = materialize(order_sizes(orders).dropna().join(alerted_ids(alerts), "order_id"))
+    hot = find_hot_orders(orders)
+    sizes = order_sizes(orders, hot).dropna()
+    examples = materialize(lookup(sizes, alerted_ids(alerts), ORDER, "inner", hot, hot.tasks))
     carried = lookup(order_reasons(alerts), examples, ["order_id"], "inner")
     # The rows without a reason stand for all examples.
     reach = materialize(_orders_at_or_above(stack(carried, examples)))
