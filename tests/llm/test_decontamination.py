@@ -17,7 +17,7 @@ from tillwatch.llm import decontamination, queries
 from tillwatch.llm.characters import word_hashes
 from tillwatch.llm.decontamination import Search, drop_contaminated, find_contamination
 from tillwatch.llm.latent_space import SPARSE_ROWS, right_singular_vectors
-from tillwatch.llm.passage_search import Thresholds, longest_common_subsequence
+from tillwatch.llm.passage_search import Thresholds, longest_common_subsequence, tf_idf
 
 ITEMS = [prose(f"item {n}", 14 + n % 46) for n in range(300)]
 
@@ -68,6 +68,26 @@ def test_the_randomised_decomposition_finds_the_leading_vectors(spark):
     assert np.abs(np.linalg.svd(matrix).Vh[:5] @ found) == pytest.approx(np.eye(5), abs=1e-3)
 
 
+def test_the_space_is_that_of_every_passage_of_every_document(spark, monkeypatch):
+    chance, vocabulary = random.Random(0), [f"word{n}" for n in range(30)]
+    passages = [" ".join(chance.choices(chance.sample(vocabulary, 6), k=64)) for _ in range(5004)]
+    items, corpus = passages[:4], passages[4:]
+    docs = documents(spark, enumerate(map(" ".join, zip(corpus[::2], corpus[1::2]))))
+    fitted = []
+    monkeypatch.setattr(decontamination, "PassageIndex", lambda *parts: fitted.extend(parts))
+    find_contamination(docs, table(spark, "item_id text", enumerate(items)), Search(rank=20))
+    _, idf, terms, basis = fitted
+    used = tf_idf(word_hashes(" ".join(vocabulary)), idf)[0]
+    matrix = np.zeros((len(passages), len(used)))
+    for row, passage in zip(matrix, passages):
+        own, weights = tf_idf(word_hashes(passage), idf)
+        row[used.searchsorted(own)] = weights
+    matrix[len(items) :] *= np.sqrt(0.5 * len(items) / len(corpus))
+    latent = matrix @ basis[terms.searchsorted(used)]
+    squares = np.linalg.svdvals(matrix)[:20] ** 2
+    assert latent.T @ latent == pytest.approx(np.diag(squares), abs=1e-4)
+
+
 @pytest.mark.parametrize("block_bytes", [Search.block_bytes, 50_000])
 def test_copies_and_paraphrases_are_found_and_clean_documents_left(spark, block_bytes):
     copies = [(n, planted(item.upper().replace(" ", ", "), n)) for n, item in enumerate(ITEMS)]

@@ -1,10 +1,10 @@
 """Finding benchmark items, copied or reworded, inside documents by latent semantic retrieval.
 
-One pass over the corpus counts in how many passages each term occurs. A distributed randomised
-SVD of TF-IDF passages, all of the benchmark's and a bounded sample of the corpus's, gives the
-latent space. A second pass scores every window of every document against the benchmark's passages
-there, and checks the candidates word by word. Verbatim copies are also looked up by hash, so that
-none is lost however many passages crowd the space. Texts are never shuffled.
+One pass over the corpus counts the terms of every passage. The IDF comes from these counts, and so
+does the latent space: a distributed randomised SVD of the TF-IDF rows of all passages, the
+benchmark's and the corpus's. A second pass scores every window of every document against the
+benchmark's passages there, and checks the candidates word by word. Verbatim copies are also looked
+up by hash, so that none is lost however many passages crowd the space. Texts are never shuffled.
 """
 
 import functools
@@ -20,8 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
-from tillwatch.functions.draws import DEFAULT_SEED, Draws
-from tillwatch.llm.arrays import offsets_of, ragged_range, run_starts, slices_by_size
+from tillwatch.functions.draws import DEFAULT_SEED
+from tillwatch.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    ragged_range,
+    run_starts,
+    slices_by_size,
+)
 from tillwatch.llm.characters import word_hashes
 from tillwatch.llm.columns import id_of, named, unicode_text_of, whole_row
 from tillwatch.llm.latent_space import SPARSE_ROWS, right_singular_vectors
@@ -33,19 +40,22 @@ from tillwatch.llm.passage_search import (
     PassageIndex,
     Thresholds,
     overlapping_passages,
-    split_passages,
     terms_of,
-    tf_idf,
 )
 from tillwatch.llm.tasks import Batches, map_batches, map_values
-from tillwatch.storage import materialize
+from tillwatch.storage import LoopState, materialize
 
-# The sampled corpus passages together weigh this much of the benchmark's.
+# The corpus's passages together weigh this much of the benchmark's.
 _BACKGROUND_WEIGHT = 0.5
+# A corpus of fewer passages weighs less in proportion, so that no single one shapes the space.
+_FULL_WEIGHT_PASSAGES = 2000
 # Without a stated answer, so much of a passage's end is its answer, as in a completion task.
 _ANSWER_SHARE = 0.25
 _SLICE_BYTES = 1 << 20
 
+# A passage is one 32-bit entry per distinct term, with the count above the term's bits.
+_PACKED = pa.schema({"term_counts": pa.binary()})
+_ENTRY = np.dtype("<i4")
 _COUNTS = pa.schema({"term": pa.int32(), "passages": pa.int64()})
 
 
@@ -54,9 +64,9 @@ class Search:
     """The columns, the size of the latent space and the thresholds of a search.
 
     The space has ``rank`` dimensions over the benchmark's terms and the corpus's
-    ``frequent_terms`` commonest. It is fitted on the benchmark and on one passage each of about
-    ``sample_passages`` distinct documents. A benchmark of more than ``block_bytes`` is searched
-    in blocks of about that size, one after the other, which bounds what is broadcast.
+    ``frequent_terms`` commonest. It is fitted on every passage of the benchmark and the corpus.
+    A benchmark of more than ``block_bytes`` is searched in blocks of about that size, one after
+    the other, which bounds what is broadcast.
     """
 
     text_col: str = "text"
@@ -66,7 +76,6 @@ class Search:
     thresholds: Thresholds = Thresholds()
     rank: int = 128
     frequent_terms: int = 4096
-    sample_passages: int = 2000
     block_bytes: int = 8 << 20
     seed: int = DEFAULT_SEED
 
@@ -99,9 +108,16 @@ def drop_contaminated(
     return marked.where(F.size("matches") == 0).select("row.*")
 
 
+def count_terms(texts: DataFrame) -> DataFrame:
+    """One row of ``term_counts`` per passage of every ``text``. Counted rows stay as they are."""
+    if texts.columns == _PACKED.names:
+        return texts
+    return map_batches(texts.select("text"), _count_terms, _PACKED)
+
+
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """The smoothed IDF of every term, over all passages of all texts."""
-    counts = map_batches(texts.select("text"), _count_terms, _COUNTS)
+    """The smoothed IDF of every term, over all passages of texts or of their ``count_terms``."""
+    counts = map_batches(count_terms(texts), _count_passages, _COUNTS)
     counts = counts.groupBy("term").agg(F.sum("passages").alias("passages")).toArrow()
     passages = np.zeros(TERMS + 1)
     passages[counts["term"].to_numpy()] = counts["passages"].to_numpy()
@@ -111,7 +127,10 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 def build_index(
     items: pa.Table, background: DataFrame, idf: np.ndarray, search: Search = DEFAULT_SEARCH
 ) -> PassageIndex | None:
-    """Fit the space to items (``text``, ``answer``) and sampled texts; None if they lack words."""
+    """Fit the space to items (``text``, ``answer``) and a corpus; None if the items lack words.
+
+    The ``background`` is read several times, so give a large one as its stored ``count_terms``.
+    """
     passages = list(_passages(items))
     if not passages:
         return None
@@ -119,11 +138,12 @@ def build_index(
     terms = np.union1d(terms_of(np.concatenate([passage.words for passage in passages])), commonest)
     spark = background.sparkSession
     weigh = functools.partial(_weigh, spark.sparkContext.broadcast((terms, idf)))
-    weight = math.sqrt(_BACKGROUND_WEIGHT * len(passages) / max(search.sample_passages, 1))
-    own = spark.createDataFrame(items.select(["text"])).withColumn("weight", F.lit(None))
-    texts = own.unionByName(background.withColumn("weight", F.lit(weight)))
-    rows = materialize(map_batches(texts, weigh, SPARSE_ROWS).hint("rebalance"))
-    basis = right_singular_vectors(rows, len(terms), search.rank, search.seed)
+    corpus = count_terms(background)
+    share = _BACKGROUND_WEIGHT * len(passages) / max(corpus.count(), _FULL_WEIGHT_PASSAGES)
+    own = spark.createDataFrame(pa.table(_pack([passage.words for passage in passages])))
+    own = own.coalesce(1).withColumn("weight", F.lit(1.0))
+    rows = own.unionByName(corpus.withColumn("weight", F.lit(math.sqrt(share))))
+    basis = right_singular_vectors(rows, len(terms), search.rank, search.seed, weigh)
     return PassageIndex(passages, idf, terms, basis)
 
 
@@ -138,10 +158,9 @@ def _with_matches(docs: DataFrame, kept: Column, benchmark: DataFrame, search: S
     size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0
     blocks = math.ceil(size / search.block_bytes)
 
-    idf = inverse_frequencies(rows)
-    chance = search.sample_passages / max(rows.count(), 1)
-    sampled = rows.select("text").where(Draws(search.seed, "text").chance("background", chance))
-    background = materialize(sampled.distinct())
+    scratch = LoopState(spark)
+    background = scratch.save(count_terms(rows))
+    idf = inverse_frequencies(background)
 
     kind = _matches_type(to_arrow_type(items.schema["item_id"].dataType))
     rows = rows.withColumn("matches", F.array().cast(from_arrow_type(kind)))
@@ -156,6 +175,7 @@ def _with_matches(docs: DataFrame, kept: Column, benchmark: DataFrame, search: S
             if block + 1 < blocks:
                 rows = materialize(rows)
                 shared.unpersist()
+    scratch.discard()
     return rows.withColumn("matches", F.sort_array("matches"))
 
 
@@ -169,17 +189,38 @@ def _hashed_slices(texts: pa.Array) -> Iterator[list[np.ndarray]]:
         yield [word_hashes(text) for text in texts[rows].to_pylist()]
 
 
+def _pack(texts: list[np.ndarray]) -> pa.RecordBatch:
+    """Cut texts of word hashes into passages, and count the terms of each."""
+    sizes = np.array([len(words) for words in texts])
+    firsts = offsets_of(-(-sizes // PASSAGE_WORDS))
+    passages = ragged_range(firsts[:-1] * PASSAGE_WORDS, sizes) // PASSAGE_WORDS
+    pairs = np.sort(passages << TERM_BITS | terms_of(np.concatenate(texts)))
+    starts = np.flatnonzero(run_starts(pairs))
+    pairs, counts = pairs[starts], np.diff(starts, append=len(pairs))
+    entries = (counts << TERM_BITS | pairs & (TERMS - 1)).astype(_ENTRY)
+    offsets = pairs.searchsorted(np.arange(firsts[-1] + 1) << TERM_BITS)
+    packed = binary_array(entries.view(np.uint8), offsets * _ENTRY.itemsize)
+    return pa.record_batch([packed.cast(pa.binary())], schema=_PACKED)
+
+
+def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms and counts of packed passages, end to end, and the offsets between passages."""
+    data, offsets = flat_bytes(batch["term_counts"])
+    entries = data.view(_ENTRY)
+    return entries & (TERMS - 1), entries >> TERM_BITS, offsets // _ENTRY.itemsize
+
+
 def _count_terms(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from map(_pack, _hashed_slices(batch["text"]))
+
+
+def _count_passages(batches: Batches) -> Batches:
     """A partition's passages per term, and under one more term the number of all its passages."""
     counts = np.zeros(TERMS + 1, np.int64)
     for batch in batches:
-        for texts in _hashed_slices(batch["text"]):
-            sizes = np.array([len(words) for words in texts])
-            firsts = offsets_of(-(-sizes // PASSAGE_WORDS))
-            passages = ragged_range(firsts[:-1] * PASSAGE_WORDS, sizes) // PASSAGE_WORDS
-            pairs = np.sort(passages << TERM_BITS | terms_of(np.concatenate(texts)))
-            np.add.at(counts, pairs[run_starts(pairs)] & (TERMS - 1), 1)
-            counts[TERMS] += firsts[-1]
+        counts[:TERMS] += np.bincount(_unpack(batch)[0], minlength=TERMS)
+        counts[TERMS] += len(batch)
     terms = np.flatnonzero(counts)
     yield pa.record_batch([terms.astype(np.int32), counts[terms]], schema=_COUNTS)
 
@@ -193,22 +234,20 @@ def _passages(items: pa.Table) -> Iterator[Passage]:
 
 
 def _weigh(shared: Broadcast, batches: Batches) -> Batches:
-    """TF-IDF rows: one passage of a text with a ``weight``, and all passages of one without."""
+    """The TF-IDF row of each packed passage, as long as its ``weight``, in the known terms."""
     known, idf = shared.value
     columns_of = np.full(TERMS, -1, np.int32)
     columns_of[known] = np.arange(len(known))
     for batch in batches:
-        rows = []
-        for text, weight in zip(*batch.to_pydict().values(), strict=True):
-            split = overlapping_passages if weight is None else split_passages
-            passages = split(word_hashes(text))
-            if weight is not None and passages:
-                passages = [passages[len(text) % len(passages)]]
-            for terms, values in (tf_idf(words, idf) for words in passages):
-                columns = columns_of[terms]
-                values = values[columns >= 0] * (weight or 1)
-                rows.append({"columns": columns[columns >= 0], "values": values})
-        yield pa.RecordBatch.from_pylist(rows, SPARSE_ROWS)
+        terms, counts, offsets = _unpack(batch)
+        values = counts.astype(np.float32) * idf.take(terms)
+        lengths = np.sqrt(np.add.reduceat(np.square(values), offsets[:-1]))
+        values *= (batch["weight"].to_numpy() / lengths).astype(np.float32).repeat(np.diff(offsets))
+        columns = columns_of.take(terms)
+        kept = np.flatnonzero(columns >= 0)
+        offsets = kept.searchsorted(offsets).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, part[kept]) for part in (columns, values)]
+        yield pa.record_batch(lists, schema=SPARSE_ROWS)
 
 
 def _find(shared: Broadcast, limits: Thresholds, kind: pa.DataType, texts: pa.Array) -> pa.Array:

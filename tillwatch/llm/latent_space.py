@@ -5,36 +5,49 @@ columns × rank numbers are broadcast and collected, however many rows there are
 """
 
 import functools
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from tillwatch.llm.arrays import offsets_of, run_starts
 from tillwatch.llm.tasks import Batches, map_batches, map_groups
 
 SPARSE_ROWS = pa.schema({"columns": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
 
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
-_ROWS_PER_STEP = 128
+# So many rows of a dense matrix are gathered at once, which keeps them in the processor's cache.
+_ENTRIES_PER_STEP = 1024
+# A column that is filled in more than this share of the rows is multiplied faster as a dense one.
+_DENSE_SHARE = 0.04
 # A squared length this far below the greatest is rounding error of 32-bit numbers.
 _NOISE_LEVEL = 1e-11
 # Partial products are added up in strips, each from at most this many tasks.
 _STRIP_ROWS = 512
-_MAX_TASKS = 64
+_MAX_TASKS = 512
 
 _STRIPS = pa.schema({"first": pa.int32(), "sums": pa.binary()})
 
 
-def right_singular_vectors(rows: DataFrame, width: int, rank: int, seed: int = 0) -> np.ndarray:
-    """The leading ``rank`` vectors, as columns, of ``SPARSE_ROWS`` that are ``width`` wide."""
+def right_singular_vectors(
+    rows: DataFrame,
+    width: int,
+    rank: int,
+    seed: int = 0,
+    decode: Callable[[Batches], Batches] = iter,
+) -> np.ndarray:
+    """The leading ``rank`` vectors, as columns, of ``SPARSE_ROWS`` that are ``width`` wide.
+
+    Rows may be stored in a more compact form, which ``decode`` expands inside the tasks.
+    """
     size = min(rank + _OVERSAMPLING, width)
-    product = np.random.default_rng(seed).standard_normal((width, size), np.float32)
-    for _ in range(_POWER_STEPS + 1):
-        basis = _orthonormal(product)
-        product = _gram_product(rows, basis)
-    rotation = np.linalg.eigh(basis.T @ product).eigenvectors
+    basis = _orthonormal(np.random.default_rng(seed).standard_normal((width, size), np.float32))
+    for _ in range(_POWER_STEPS):
+        basis = _orthonormal(_gram_product(rows, basis, decode))
+    rotation = np.linalg.eigh(_gram_product(rows, basis, decode, in_basis=True)).eigenvectors
     return basis @ rotation[:, ::-1][:, :rank]
 
 
@@ -50,11 +63,16 @@ def _orthonormal(tall: np.ndarray) -> np.ndarray:
     return tall @ (directions * scales).astype(np.float32)
 
 
-def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """AᵀA times the basis, for the matrix A of all rows."""
-    shared = rows.sparkSession.sparkContext.broadcast(basis)
-    strips = map_batches(rows.coalesce(_MAX_TASKS), functools.partial(_multiply, shared), _STRIPS)
-    product = np.zeros_like(basis)
+def _gram_product(
+    rows: DataFrame, basis: np.ndarray, decode: Callable[[Batches], Batches], in_basis: bool = False
+) -> np.ndarray:
+    """AᵀAB for the matrix A of all rows and the basis B, or BᵀAᵀAB if ``in_basis``."""
+    context = rows.sparkSession.sparkContext
+    shared = context.broadcast(basis)
+    # Each task sends a whole product, so their number follows the cores and not the rows.
+    rows = rows.coalesce(min(2 * context.defaultParallelism, _MAX_TASKS))
+    strips = map_batches(rows, functools.partial(_multiply, shared, decode, in_basis), _STRIPS)
+    product = _no_product(basis, in_basis)
     for first, sums in map_groups(strips, "first", _add, _STRIPS).collect():
         strip = np.frombuffer(sums, np.float32).reshape(-1, basis.shape[1])
         product[first : first + len(strip)] = strip
@@ -62,22 +80,61 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     return product
 
 
-def _multiply(shared: Broadcast, batches: Batches) -> Batches:
+def _no_product(basis: np.ndarray, in_basis: bool) -> np.ndarray:
+    width, size = basis.shape
+    return np.zeros((size if in_basis else width, size), np.float32)
+
+
+def _multiply(
+    shared: Broadcast, decode: Callable[[Batches], Batches], in_basis: bool, batches: Batches
+) -> Batches:
     basis = shared.value
-    product = np.zeros(basis.shape, np.float32)
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_STEP):
-            some = batch.slice(start, _ROWS_PER_STEP)
-            used, places = np.unique(some["columns"].flatten().to_numpy(), return_inverse=True)
-            dense = np.zeros((len(some), len(used)), np.float32)
-            owners = np.arange(len(some)).repeat(some["columns"].value_lengths().to_numpy())
-            dense[owners, places] = some["values"].flatten().to_numpy()
-            product[used] += dense.T @ (dense @ basis[used])
+    product = _no_product(basis, in_basis)
+    for batch in decode(batches):
+        common, dense, owners, columns, values = _split_columns(batch)
+        latent = _sparse_product(np.bincount(owners, minlength=len(batch)), columns, values, basis)
+        latent += dense @ basis[common]
+        if in_basis:
+            product += latent.T @ latent
+            continue
+        order, counts = columns.argsort(), np.bincount(columns)
+        used = np.flatnonzero(counts)
+        product[used] += _sparse_product(counts[used], owners[order], values[order], latent)
+        product[common] += dense.T @ latent
     for first in range(0, len(product), _STRIP_ROWS):
         strip = product[first : first + _STRIP_ROWS]
         yield pa.record_batch([[first], [strip.tobytes()]], schema=_STRIPS)
 
 
+def _split_columns(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The common columns and their dense matrix, and each other entry's row, column and value."""
+    columns, values = (batch[name].flatten().to_numpy() for name in SPARSE_ROWS.names)
+    owners = np.arange(len(batch)).repeat(batch["columns"].value_lengths().to_numpy())
+    is_common = np.bincount(columns) > _DENSE_SHARE * len(batch)
+    # All other entries fall into place 0, which is then left out.
+    places = (is_common.cumsum() * is_common).take(columns)
+    dense = np.zeros((len(batch), is_common.sum() + 1), np.float32)
+    dense.ravel()[owners * dense.shape[1] + places] = values
+    rare = np.flatnonzero(places == 0)
+    return np.flatnonzero(is_common), dense[:, 1:], owners[rare], columns[rare], values[rare]
+
+
+def _sparse_product(
+    lengths: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray
+) -> np.ndarray:
+    """Sparse rows, given end to end, times a dense matrix. Rows of equal length go together."""
+    product = np.zeros((len(lengths), 1, dense.shape[1]), np.float32)
+    starts, order = offsets_of(lengths), lengths.argsort()
+    for rows in np.split(order, np.flatnonzero(run_starts(lengths[order])))[1:]:
+        places = starts[rows, None] + np.arange(lengths[rows[0]])
+        weights, wanted = values[places][:, None], columns[places]
+        step = _ENTRIES_PER_STEP // (places.shape[1] + 1) + 1
+        for first in range(0, len(rows), step):
+            some = slice(first, first + step)
+            product[rows[some]] = weights[some] @ dense.take(wanted[some], axis=0)
+    return product[:, 0]
+
+
 def _add(strips: pa.Table) -> pa.Table:
     parts = (np.frombuffer(sums.as_py(), np.float32).astype(float) for sums in strips["sums"])
     total = sum(parts).astype(np.float32)

@@ -169,13 +169,18 @@ class PassageIndex:
         _, passage, answer = self._passages[number]
         start = max(first_word - len(passage) // 2, 0)
         stop = first_word + self._widths[number] * _BLOCK_WORDS + len(passage) // 2
-        nearby = words[start:stop].tolist()
-        common = longest_common_subsequence(passage.tolist(), nearby)
-        lcs_share = common / len(passage)
+        wanted, nearby = passage.tolist(), words[start:stop].tolist()
         run = limits.run_words(len(passage))
+        least_share = min(limits.paraphrase_lcs, limits.copy_lcs)
+        # No subsequence is longer than the number of words that are there in any order.
+        present = sum(map(set(nearby).__contains__, wanted))
+        if present < run and present / len(passage) < least_share:
+            return None
+        common = longest_common_subsequence(wanted, nearby)
+        lcs_share = common / len(passage)
         is_verbatim = common >= run and _holds_run(words[start:stop], passage, run)
         if not is_verbatim:
-            if common < limits.min_words or lcs_share < min(limits.paraphrase_lcs, limits.copy_lcs):
+            if common < limits.min_words or lcs_share < least_share:
                 return None
             if self._share_found(passage, nearby) < limits.min_weight:
                 return None

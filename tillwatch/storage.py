@@ -155,6 +155,10 @@ class LoopState:
         self._step += 1
         return saved
 
+    def discard(self) -> None:
+        """Free the newest state, which must not be used afterwards."""
+        self._folder.discard_own(str(self._step))
+
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
