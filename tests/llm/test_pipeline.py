@@ -9,7 +9,7 @@ import corpus_pipeline
 from tests.builders import table
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import SYLLABLES, documents, prose
-from tillwatch.llm import queries
+from tillwatch.llm import decontamination, queries
 from tillwatch.llm.fingerprints import compare_versions
 from tillwatch.storage import materialize
 
@@ -79,3 +79,18 @@ def test_results_survive_the_loss_of_all_shuffle_output(spark, small_dir, query)
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert_same_rows(result.collect(), before)
+
+
+def test_decontamination_learns_from_all_that_it_is_given(spark, data_dir, monkeypatch):
+    fit, fitted_rows = decontamination.right_singular_vectors, []
+
+    def count_and_fit(rows, *options):
+        fitted_rows.append(rows.count())
+        return fit(rows, *options)
+
+    monkeypatch.setattr(decontamination, "right_singular_vectors", count_and_fit)
+    docs = documents(spark, [*((n, prose(n, 100)) for n in range(2500)), (-1, ITEM)])
+    kept = corpus_pipeline.decontaminate(spark, docs, data_dir)
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(2500))
+    # Two passages of each clean document, the item's copy and the item itself.
+    assert fitted_rows == [2 * 2500 + 2]
