@@ -13,7 +13,13 @@ from tillwatch.operators import sequences
 from tillwatch.operators.chunks import gather_full_chunks
 from tillwatch.operators.graph import connected_components, follow_chains
 from tillwatch.operators.neighbours import Neighbours
-from tillwatch.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING, find_hot_keys, lookup
+from tillwatch.operators.skew import (
+    MIN_HOT_ROWS,
+    MIN_HOT_ROWS_SETTING,
+    TASK_ROWS_SETTING,
+    find_hot_keys,
+    lookup,
+)
 
 
 @pytest.fixture
@@ -40,6 +46,14 @@ def test_a_sample_finds_the_hot_key_once_splitting_pays(spark, configure, hot_ke
     assert rows.where(find_hot_keys(rows, ["key"]).include(["key"])).count() == 100_000
 
 
+def test_keys_too_large_for_a_task_are_hot_however_small_their_share(spark, configure):
+    configure(TASK_ROWS_SETTING, 100)
+    # Twenty keys of 150 rows, each with a fortieth of all rows.
+    rows = spark.range(6000).selectExpr("if(id < 3000, id % 20, id) AS key")
+    hot = rows.where(find_hot_keys(rows, ["key"]).include(["key"]))
+    assert {key for (key,) in hot.collect()} == set(range(20))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     rows = skewed(spark, 600, 3)

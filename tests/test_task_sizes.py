@@ -14,6 +14,7 @@ from tillwatch.statements import statement
 ORDER_COUNT = 1200
 TASK_ROWS = 100
 NEEDED_TASKS = ORDER_COUNT // TASK_ROWS
+HOT_USER_TASKS = NEEDED_TASKS // 4
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,11 @@ def test_the_medians_of_users_are_sized_by_their_rows(fixed_tasks):
     assert fixed_tasks("user_spend_outliers", "user_id") >= NEEDED_TASKS
 
 
+@pytest.mark.parametrize("key", [r"user_id#\w+, order_id", "total", "distance"])
+def test_the_medians_of_hot_users_are_sized_by_their_rows(fixed_tasks, key):
+    assert fixed_tasks("user_spend_outliers", key) >= HOT_USER_TASKS
+
+
 def test_the_timelines_of_users_are_sized_by_their_rows(fixed_tasks):
     assert fixed_tasks("orders_after_alert", "user_id") >= NEEDED_TASKS
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.sequences import Sequences, group_sum, running_sum
+from tillwatch.operators.skew import aggregate_by
 
 
 def ranked_values(rows: DataFrame, by: Sequence[str], value: str, *extras: Column) -> DataFrame:
@@ -14,8 +15,7 @@ def ranked_values(rows: DataFrame, by: Sequence[str], value: str, *extras: Colum
     ``rows`` counts the value, ``rows_up_to`` it and all lower ones, and ``group_rows`` the group.
     """
     counts = rows.groupBy(*by, value).agg(F.count("*").alias("rows"), *extras)
-    ordered = Sequences.of(counts, by, [value])
-    return ordered.measure(rows_up_to=running_sum("rows"), group_rows=group_sum("rows")).rows
+    return _rank(counts, by, value)
 
 
 def percentile(value: str, percent: int) -> Column:
@@ -39,13 +39,16 @@ def with_median(rows: DataFrame, by: Sequence[str], value: str, median: str) ->
 
 
 def with_hot_median(rows: DataFrame, by: Sequence[str], value: str, median: str) -> DataFrame:
-    """``with_median`` for the rows of hot, non-null keys, which are not shuffled at all.
+    """``with_median`` for the rows of hot, non-null keys, which are read several times.
 
-    The medians are broadcast, as there are never more hot keys than tasks.
+    The medians are broadcast, as there are never more hot keys than ``MAX_TASKS``.
     """
-    medians = (
-        ranked_values(rows, by, value)
-        .groupBy(*by, "group_rows")
-        .agg(percentile(value, 50).alias(median))
-    )
+    counts = aggregate_by(rows, [*by, value], F.count("*").alias("rows"))
+    ranked = _rank(counts, by, value)
+    medians = ranked.groupBy(*by, "group_rows").agg(percentile(value, 50).alias(median))
     return rows.join(F.broadcast(medians), list(by))
+
+
+def _rank(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    ordered = Sequences.of(counts, by, [value])
+    return ordered.measure(rows_up_to=running_sum("rows"), group_rows=group_sum("rows")).rows

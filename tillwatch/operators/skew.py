@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot if it holds more than one task's share of the rows, and also so many of them that
-# splitting it pays. The session setting changes the latter limit.
+# A key is hot if it holds more than one task's share of the rows or half of ``TASK_ROWS``, and also
+# so many of them that splitting it pays. The session setting changes the last limit.
 MIN_HOT_ROWS = 50_000
 MIN_HOT_ROWS_SETTING = "spark.tillwatch.minHotRows"
 
@@ -75,8 +75,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_R
 
     A lower ``min_rows`` finds smaller keys too, from a larger sample.
     """
-    tasks = min(max(shuffle_tasks(rows.sparkSession), MIN_TASKS), MAX_TASKS)
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(min_rows)))
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(min_rows)))
     fraction = _SIGHTINGS / max(min_rows, _SIGHTINGS)
     counts = dict(
         rows.select(*key)
@@ -86,13 +86,16 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_R
         .count()
         .where(F.col("count") >= min_rows * fraction)
         .orderBy(F.desc("count"), "hash")
-        .take(tasks + 1)
+        .take(MAX_TASKS + 1)
     )
     sampled = counts.pop(None, 0)
-    task_share = sampled / tasks
+    tasks = tasks_for(spark, sampled / fraction)
+    # A usual key comes on top of its task's share of the other keys, so it may fill only half.
+    shares = max(shuffle_tasks(spark), 2 * (tasks or 1), MIN_TASKS)
+    task_share = sampled / min(shares, MAX_TASKS)
     hashes = tuple(key_hash for key_hash, count in counts.items() if count > task_share)
     spread = math.ceil(4 * max(counts.values()) / task_share) if hashes else 1
-    return HotKeys(hashes, spread, tasks_for(rows.sparkSession, sampled / fraction))
+    return HotKeys(hashes, spread, tasks)
 
 
 def tasks_for(spark: SparkSession, row_count: float) -> int | None:
@@ -106,6 +109,18 @@ def partition(rows: DataFrame, key: Sequence[str], tasks: int | None) -> DataFra
     return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
 
 
+def aggregate_by(rows: DataFrame, key: Sequence[str], *figures: Column) -> DataFrame:
+    """The ``figures`` of each key, in tasks of bounded size. Evaluates ``rows`` up to three times.
+
+    The rows of a hot key are combined before the shuffle, so that no task receives them all.
+    """
+
+    def aggregate(part: DataFrame) -> DataFrame:
+        return part.groupBy(*key).agg(*figures)
+
+    return find_hot_keys(rows, key).route(rows, key, usual=aggregate, hot=aggregate)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -11,9 +11,10 @@ from tillwatch.functions.reasons import AMOUNT_LIMIT
 from tillwatch.functions.times import MINUTE, seconds_between, utc_date
 from tillwatch.operators.percentiles import with_hot_median, with_median
 from tillwatch.operators.sequences import Sequences, preceding
-from tillwatch.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
+from tillwatch.operators.skew import NO_HOT_KEYS, HotKeys, aggregate_by, find_hot_keys
 from tillwatch.plans.orders import USER, mark_alerted, purchases
 from tillwatch.sources.tables import load_histories, load_orders
+from tillwatch.storage import materialize
 
 RESUBMIT_SECONDS = MINUTE
 NEAR_LIMIT_FROM = 400
@@ -73,9 +74,9 @@ def find_spend_outliers(
 ) -> DataFrame:
     """Orders that exceed their user's median total by so many median absolute deviations."""
     total, median, deviation = F.col("total"), F.col("median_total"), F.col("median_deviation")
+    purchase, greatest = ["user_id", "order_id"], F.max(total).alias("total")
 
-    def screen(add_median: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("user_id", "order_id").agg(F.max(total).alias("total"))
+    def screen(add_median: Callable[..., DataFrame], totals: DataFrame) -> DataFrame:
         centred = (
             add_median(totals, USER, "total", "median_total")
             .where(F.col("group_rows") >= min_orders)
@@ -88,10 +89,14 @@ def find_spend_outliers(
             .withColumn("median_deviation", deviation.cast(AMOUNT))
         )
 
+    def usual(rows: DataFrame) -> DataFrame:
+        return screen(with_median, rows.groupBy(*purchase).agg(greatest))
+
+    def hot(rows: DataFrame) -> DataFrame:
+        return screen(with_hot_median, materialize(aggregate_by(rows, purchase, greatest)))
+
     priced = orders.select("user_id", "order_id", "total").dropna()
-    outliers = find_hot_keys(orders, USER).route(
-        priced, USER, usual=partial(screen, with_median), hot=partial(screen, with_hot_median)
-    )
+    outliers = find_hot_keys(orders, USER).route(priced, USER, usual, hot)
     return mark_alerted(outliers, alerts, find_hot_keys(orders, ["order_id"])).select(
         "user_id", "order_id", "total", "median_total", "median_deviation", "alerted"
     )
