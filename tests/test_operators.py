@@ -69,6 +69,16 @@ def test_lookups_and_sequences_spread_a_hot_key_over_tasks(spark, cluster_like):
     assert largest_task(numbered.rows.where("place > 0")) < 1200
 
 
+@pytest.mark.parametrize("groups", [1, 1000])
+def test_sequences_get_more_tasks_for_more_rows(spark, configure, groups):
+    configure(TASK_ROWS_SETTING, 200)
+    rows = spark.range(3000).withColumn("key", F.col("id") % groups)
+    numbered = sequences.Sequences.of(rows, ["key"], ["id"]).measure(place=sequences.position())
+    assert largest_task(numbered.rows.where("place > 0")) < 400
+    expected = [(n, n % groups, n // groups + 1) for n in range(3000)]
+    assert_same_rows(numbered.rows.collect(), expected)
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_sliced_windows_equal_a_walk_through_each_group(spark, configure, by):
     configure("spark.sql.shuffle.partitions", 7)

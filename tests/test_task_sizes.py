@@ -76,6 +76,10 @@ def test_the_timelines_of_users_are_sized_by_their_rows(fixed_tasks):
     assert fixed_tasks("orders_after_alert", "user_id") >= NEEDED_TASKS
 
 
+def test_the_timelines_of_hot_users_are_sized_by_their_rows(fixed_tasks):
+    assert fixed_tasks("orders_after_alert", "entry") >= HOT_USER_TASKS
+
+
 def test_the_segments_of_orders_are_sized_by_their_rows(fixed_tasks):
     assert fixed_tasks("alert_share_change_causes", "order_id") >= NEEDED_TASKS
 

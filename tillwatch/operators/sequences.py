@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import or_zero
-from tillwatch.operators.skew import HotKeys, find_hot_keys, shuffle_tasks
+from tillwatch.operators.skew import HotKeys, find_hot_keys, partition, shuffle_tasks
 from tillwatch.storage import materialize
 
 _SLICE = "_slice"
@@ -97,12 +97,13 @@ class Sequences:
             rows = materialize(rows)
             hot = find_hot_keys(rows, by)
         if not hot:
-            return cls(by, order, rows, None)
-        sliced = _cut(rows.where(hot.include(by)), [*by, *order])
+            return cls(by, order, partition(rows, by, hot.tasks) if hot.tasks else rows, None)
+        sliced = _cut(rows.where(hot.include(by)), [*by, *order], hot.tasks)
         # Any other group is a single slice. Slices are dealt out in turn, as hashing them would
         # give some tasks several large ones.
         others = rows.where(~hot.include(by)).withColumn(_SLICE, F.hash(*by))
-        dealt = others.unionByName(sliced).repartitionById(shuffle_tasks(rows.sparkSession), _SLICE)
+        tasks = max(shuffle_tasks(rows.sparkSession), hot.tasks or 1)
+        dealt = others.unionByName(sliced).repartitionById(tasks, _SLICE)
         return cls(by, order, dealt, sliced)
 
     @property
@@ -154,9 +155,10 @@ class Sequences:
         )
 
 
-def _cut(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _cut(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    ranges = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
     # Range bounds come from a sample, so the slices are stored to be the same for every reader.
-    return materialize(rows.repartitionByRange(*keys).withColumn(_SLICE, F.spark_partition_id()))
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _sum(value: Column, _sort_key: Column) -> Column:

@@ -9,7 +9,7 @@ from tillwatch.events import timed
 from tillwatch.functions.times import DAY, HOUR, plus_seconds, seconds_between
 from tillwatch.operators.graph import follow_chains
 from tillwatch.operators.sequences import Sequences, following, preceding, running_sum
-from tillwatch.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
+from tillwatch.operators.skew import NO_HOT_KEYS, HotKeys, aggregate_by, find_hot_keys
 from tillwatch.operators.stacking import stack
 from tillwatch.plans.orders import USER
 from tillwatch.sources.tables import load_alerts, load_histories
@@ -37,13 +37,12 @@ def find_held_orders(
     def with_last_alert(hot: HotKeys, rows: DataFrame) -> DataFrame:
         # The rows of an order make one entry, and so do a user's alerts at the same instant.
         entry = F.when(is_alert, F.unix_micros(moment)).otherwise(F.col("order_id"))
-        merged = {"order_id": F.max, "total": F.max, "moment": F.min}
-        entries = (
-            rows.groupBy("user_id", is_alert, entry.alias("entry"))
-            .agg(*(merge(name).alias(name) for name, merge in merged.items()))
-            .where(moment.isNotNull())
-            .drop("entry")
-        )
+        keyed, key = rows.withColumn("entry", entry), ["user_id", "is_alert", "entry"]
+        merges = {"order_id": F.max, "total": F.max, "moment": F.min}
+        figures = [merge(name).alias(name) for name, merge in merges.items()]
+        # Usual users already lie in tasks of bounded size.
+        merged = aggregate_by(keyed, key, *figures) if hot else keyed.groupBy(*key).agg(*figures)
+        entries = merged.where(moment.isNotNull()).drop("entry")
         timelines = Sequences.of(entries, USER, ["moment", "is_alert", "order_id"], hot)
         last_alert = preceding(F.when(is_alert, F.struct("moment", "order_id")))
         return timelines.measure(alert=last_alert).rows
