@@ -44,6 +44,11 @@ def test_encoding_word_by_word_equals_the_tokenizer(tokenizer, texts):
     assert encoded(queries.TOKENIZER, texts) == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_an_accent_split_from_its_letter_joins_the_marks_after_it(tokenizer):
+    texts = ["İ.", "aİ!?", "\u0958.", "\ufb2a,", "é."]
+    assert encoded(queries.TOKENIZER, texts) == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_words_are_remembered_only_where_that_is_right(tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 5)
     monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 200)

@@ -77,7 +77,7 @@ class WordEncoder(PlainEncoder):
     """Gives the same ids several times faster by asking the tokenizer once per distinct word.
 
     This holds for lower-casing tokenizers that mark word ends, as their tokens span neither white
-    space nor the step from a letter to a punctuation mark.
+    space nor the step from an ASCII letter to a punctuation mark.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -129,7 +129,9 @@ class WordEncoder(PlainEncoder):
 def _stems_and_marks(words: pa.Array) -> pa.Array:
     """Two parts per word: "Yes!!" gives "yes" and "!!"; one of any other shape, itself and ""."""
     stems = pc.ascii_rtrim(words, _TRAILING_MARKS)
-    is_simple = pc.utf8_is_alpha(stems)
+    # Other letters, such as "İ", may be normalized to end in an accent, which joins the marks.
+    ends_in_ascii = pc.string_is_ascii(pc.utf8_slice_codeunits(stems, -1))
+    is_simple = pc.and_(pc.utf8_is_alpha(stems), ends_in_ascii)
     data, offsets = flat_bytes(pc.if_else(is_simple, pc.ascii_lower(words), words))
     stem_bytes = pc.if_else(is_simple, pc.binary_length(stems), pc.binary_length(words))
     cuts = np.repeat(offsets, 2)[:-1]
