@@ -9,6 +9,7 @@ from tests.comparison import plan_of
 from tillwatch.catalog import QUERIES
 from tillwatch.events import KINDS, ORDERS
 from tillwatch.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING
+from tillwatch.sinks.table import VersionedTable, id_ranges
 from tillwatch.sources.folders import read_events
 
 
@@ -18,6 +19,24 @@ def plan(spark, small_dir, configure):
     return lambda name: plan_of(QUERIES[name](spark, small_dir))
 
 
+@pytest.fixture
+def scans(spark, configure, monkeypatch):
+    """How often the writes and collects so far have scanned a path that holds some text."""
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    frame, locations = type(spark.range(0)), []
+
+    def noting(action):
+        def run(rows):
+            locations.extend(re.findall(r"Location: [^\[]*\[(.*?)\]", plan_of(rows)))
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(frame, "collect", noting(frame.collect))
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    return lambda text: sum(text in location for location in locations)
+
+
 def scanned(plan_text):
     return sorted(re.findall(r"ReadSchema: struct<(.*)>", plan_text))
 
@@ -31,6 +50,15 @@ def test_the_calendar_rollup_reads_each_history_once(plan):
     assert len(scanned(plan("calendar_rollup"))) == len(KINDS)
 
 
+def test_an_update_reads_its_rows_once_and_their_keys_only_to_replace(spark, tmp_path, scans):
+    stored = VersionedTable(spark, str(tmp_path), ["id"], partition=id_ranges("id", 128))
+    stored.update(spark.range(100))
+    stored.update(spark.range(200, 300))
+    assert scans("/loop-") == 2
+    stored.update(spark.range(250, 400))
+    assert scans("/loop-") == 4
+
+
 @pytest.mark.parametrize("name", ["top_users_by_alerts", "highest_order_totals"])
 def test_rankings_keep_only_the_best_of_each_task(plan, name):
     text = plan(name)

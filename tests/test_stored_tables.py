@@ -41,6 +41,19 @@ def test_updates_replace_and_remove_rows_by_key(spark, tmp_path):
     assert_same_rows(reopened.read().collect(), expected)
 
 
+def test_updates_may_be_empty_or_hold_null_and_repeated_keys(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), ["key"], partition=id_ranges("key", 128))
+    first = [(None, "a"), (1, "a"), (1, "a"), (-1, None)]
+    rows = table(spark, "key value", first)
+    for changes in (rows.limit(0), rows, rows.limit(0), rows.distinct().where("rand() > 2")):
+        assert stored.update(changes)
+    assert_same_rows(stored.read().collect(), first)
+    stored.update(table(spark, f"key value {REMOVED}", [(200, "b", True), (300, "b", False)]))
+    last = [(None, "c"), (None, "c"), (1, "c"), (400, "c")]
+    stored.update(table(spark, "key value", last))
+    assert_same_rows(stored.read().collect(), [*last, (-1, None), (300, "b")])
+
+
 def test_a_version_is_written_once_and_a_stopped_write_is_never_seen(spark, tmp_path, monkeypatch):
     stored = VersionedTable(spark, str(tmp_path))
     assert stored.update(spark.range(2), version=0)

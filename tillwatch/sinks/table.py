stream_current_orders: read each batch less often

Symptom: Every upsert into a stored table read its saved batch three times, so 3.3 million order rows cost 25.7 million rows read.
Evidence: Finding the touched partitions took a scan and two stages per batch (3.17 million rows in all), and another 1.00 million keys were read and shuffled for a join with no stored rows.
Fix: VersionedTable.update no longer reads a batch to find out where it goes. It notes the partitions while saving the batch, and joins on the keys only if one of them holds rows.
Effect: at 1 GB of input CPU 1634 -> 776 s, shuffle 3.97 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 4.24 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5346 -> 3687 s, shuffle 24.48 -> 24.14 GB, spill 0.00 -> 0.00 GB, read 26.00 -> 24.82 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 787 -> 805 s, shuffle 3.93 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -4,7 +4,7 @@ import json
 from collections import deque
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,7 +77,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.version >= 0
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
+    def partitions_of(self, rows: DataFrame, noted: Observation | None = None) -> set[int]:
+        """The partitions of some rows. This reads them, unless their write has ``noted`` these."""
+        if noted is not None:
+            return set(noted.get[_PART])
         return {part for (part,) in rows.select(self._partition).distinct().collect()}
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
@@ -103,10 +106,14 @@ class VersionedTable:
             scattered = {part for part, folders in listing.items() if len(folders) >= MAX_PIECES}
             self._commit(self.read(scattered).unionByName(rows), scattered, version)
             return True
-        changes = self._changes.save(rows)
-        touched = self.partitions_of(changes)
-        same_key = [F.expr(f"stored.{name} <=> changed.{name}") for name in self._key]
-        kept = self.read(touched).alias("stored").join(changes.alias("changed"), same_key, "anti")
+        noted, parts = Observation(), F.collect_set(self._partition).alias(_PART)
+        changes = self._changes.save(rows.observe(noted, parts))
+        touched = self.partitions_of(changes, noted)
+        kept = self.read(touched)
+        # Spark would read and shuffle the changed keys even if there is nothing to replace.
+        if touched & listing.keys():
+            same_key = [F.expr(f"stored.{name} <=> changed.{name}") for name in self._key]
+            kept = kept.alias("stored").join(changes.alias("changed"), same_key, "anti")
         added = changes.where(~F.col(REMOVED)) if REMOVED in rows.columns else changes
         self._commit(kept.unionByName(added.drop(REMOVED)), touched, version)
         return True
