@@ -59,6 +59,11 @@ def test_an_update_reads_its_rows_once_and_their_keys_only_to_replace(spark, tmp
     assert scans("/loop-") == 4
 
 
+def test_erasing_reads_a_history_only_to_search_copy_and_count_it(spark, small_dir, scans):
+    QUERIES["erase_user_events"](spark, small_dir)
+    assert [scans(f"{small_dir}/{kind.name}_history") for kind in KINDS] == [3, 3]
+
+
 @pytest.mark.parametrize("name", ["top_users_by_alerts", "highest_order_totals"])
 def test_rankings_keep_only_the_best_of_each_task(plan, name):
     text = plan(name)

@@ -64,6 +64,30 @@ def test_erasing_rewrites_only_the_lines_that_lose_an_event(spark, tmp_path):
     assert {row.erased_rows for row in again.collect()} == {0}
 
 
+@pytest.mark.parametrize("users", [[9], []], ids=["one user", "nobody"])
+def test_erasing_keeps_repeats_and_null_rows_whole_and_in_their_history(spark, tmp_path, users):
+    stay = {
+        ORDERS: [order(1, 2), order(2, None), order(None, None), dict.fromkeys(order())] * 2,
+        ALERTS: [alert(2, None, razones=[None, "x"]), alert(None, None, detected_at=[])] * 2,
+    }
+    go = {
+        ORDERS: [order(1, None), order(1, None), order(None, 9)],
+        ALERTS: [alert(1, 9), alert(1, 9), alert(3, None)],
+    }
+    # Made-up lines, in a file outside any day folder.
+    files = file_rows(spark, ORDERS, {"orders/a.json": '{"orderId":3,"userId":9}\n{"orderId":2}'})
+    typed = histories(spark, *(stay[kind] + go[kind] for kind in KINDS))
+
+    audit = erase.erase_users(typed, files, users, str(tmp_path))
+    for kind, rows in (histories(spark, *stay.values()) if users else typed).items():
+        written = load_history(spark, str(tmp_path), kind).select(*rows.columns)
+        assert_same_rows(written.collect(), rows.collect())
+    counts = audit.groupBy("source").sum("erased_rows", "erased_by_order", "kept_rows").collect()
+    erased = [("order_history", 3, 2, 8), ("alert_history", 3, 1, 4), ("order_files", 1, 0, 1)]
+    untouched = [(source, 0, 0, lost + kept) for source, lost, _, kept in erased]
+    assert_same_rows(counts, erased if users else untouched)
+
+
 def test_an_erasure_that_leaves_an_event_behind_is_not_published(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(erase, "_kept_lines", lambda lines, *_: lines)
     files = file_rows(spark, ALERTS, {"alerts/_hidden": '{"userId":9}'})
